@@ -1,0 +1,163 @@
+"""Inputs that several queries start from, as DataFrames and as SQL."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.models.segments import STANDARD_MODEL
+from tillroll.operators.cleaning import clean_lines, sale_lines
+from tillroll.operators.customers import MEASURES, rfm
+from tillroll.operators.products import catalog
+from tillroll.plans.gold import publish
+from tillroll.schema import LINE_COLUMNS
+from tillroll.sources import landed
+from tillroll.sources.line_archive import unpack_export
+from tillroll.sources.scratch import materialize, scratch_folder, scratch_location
+
+
+def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned lines of a data folder."""
+    return clean_lines(landed.invoice_lines(spark, data_dir))
+
+
+def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned lines with their copies, for queries to which copies make no difference."""
+    return sale_lines(landed.invoice_lines(spark, data_dir))
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold customer table."""
+    return publish("customer_features", silver_of(spark, data_dir), scratch_folder(spark))
+
+
+def stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog."""
+    return materialize(catalog(sales_of(spark, data_dir)))
+
+
+def stored_segments(silver: DataFrame) -> DataFrame:
+    """Every customer's segment under the standard model."""
+    return materialize(STANDARD_MODEL.assign(rfm(silver)))
+
+
+def export_files(spark: SparkSession, data_dir: str) -> str:
+    """The location of a data folder's CSV export, unpacked into files."""
+    uri = scratch_location(spark, "export")
+    unpack_export(landed.invoice_csv(spark, data_dir), uri)
+    return uri
+
+
+LINE = ", ".join(LINE_COLUMNS)
+IS_SALE = "invoice IS NOT NULL AND customer_id IS NOT NULL AND quantity > 0"
+FEED_LINES = f"(SELECT {LINE} FROM invoice_feed)"
+ALL_LINES = f"(SELECT {LINE} FROM invoice_lines UNION ALL {FEED_LINES})"
+MONTH_START = "date_trunc('month', invoice_date)::DATE"
+FIGURES = """sum(quantity * price) AS revenue, sum(quantity)::BIGINT AS sales_volume,
+    count(DISTINCT invoice) AS order_count, count(DISTINCT customer_id) AS customer_count"""
+CALENDAR_PARTS = """year(invoice_date)::INT AS year, quarter(invoice_date)::INT AS quarter,
+    month(invoice_date)::INT AS month, (dayofweek(invoice_date) + 1)::INT AS day_of_week"""
+
+
+def silver_sql(lines: str) -> str:
+    """The cleaned rows of a table of lines."""
+    return f"""(SELECT * REPLACE (trim(description, ' ') AS description)
+        FROM (SELECT DISTINCT * FROM {lines}) WHERE {IS_SALE})"""
+
+
+def customers_sql(silver: str) -> str:
+    """Each customer's last purchase and three measures."""
+    return f"""(SELECT customer_id, max(invoice_date) AS last_purchase,
+        (max(max(invoice_date)::DATE) OVER () - max(invoice_date)::DATE)::INT AS recency,
+        count(*) AS frequency, sum(quantity * price) AS monetary
+        FROM {silver} GROUP BY customer_id)"""
+
+
+def scaled_sql(customers: str, fitted_on: str) -> str:
+    """Customers with standard scores from the statistics of ``fitted_on``."""
+    scores = ", ".join(
+        f"""CASE WHEN {name} IS NOT NULL THEN coalesce(({name} - (SELECT avg({name}) FROM fit))
+            / nullif((SELECT stddev_samp({name}) FROM fit), 0), 0) END AS {name}_scaled"""
+        for name in MEASURES
+    )
+    return f"""(WITH fit AS {fitted_on}
+        SELECT customer_id, recency, frequency, monetary, {scores} FROM {customers})"""
+
+
+def segments_sql(silver: str) -> str:
+    """Each customer's measures and nearest centre under the standard model."""
+    return f"""(
+    SELECT * EXCLUDE (last_purchase, distances),
+        (list_position(distances, list_min(distances)) - 1)::INT AS cluster,
+        list_min(distances) AS distance,
+        ['VIP', 'Loyal', 'Potential', 'At Risk'][cluster + 1] AS customer_segment
+    FROM (SELECT *, CASE WHEN recency + monetary IS NOT NULL THEN
+        [sqrt(((recency - 200) / 200 - c[1]) ** 2 + ((frequency - 60) / 100 - c[2]) ** 2
+              + ((monetary - 2000) / 4000 - c[3]) ** 2)
+         FOR c IN [[-0.9, 3.1, 3.3], [-0.7, 0.8, 0.7], [-0.5, -0.2, -0.23], [1.3, -0.3, -0.31]]]
+        END AS distances FROM {customers_sql(silver)}))"""
+
+
+def performance_sql(silver: str) -> str:
+    """The gold sales table."""
+    return f"""(SELECT invoice_date, country, {FIGURES}, {CALENDAR_PARTS},
+        revenue / order_count AS aov FROM {silver} GROUP BY invoice_date, country)"""
+
+
+def catalog_sql(silver: str) -> str:
+    """The product catalog."""
+    return f"""(SELECT stock_code, description FROM {silver} QUALIFY row_number() OVER (
+        PARTITION BY stock_code ORDER BY length(description) DESC NULLS LAST, description) = 1)"""
+
+
+def whole_sql(text: str, integer_type: str = "INT") -> str:
+    """Text as a whole number."""
+    return f"""CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+')
+        THEN try_cast({text} AS {integer_type}) END"""
+
+
+def number_sql(text: str) -> str:
+    """Text as a number."""
+    pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
+
+
+def quantity_sql(text: str) -> str:
+    """Text as a number cut toward zero."""
+    return f"try_cast(trunc({number_sql(text)}) AS INT)"
+
+
+def time_sql(text: str) -> str:
+    """Text as a timestamp, if writing that timestamp gives the same text."""
+    parsed = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
+    return f"CASE WHEN strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text} THEN {parsed} END"
+
+
+def fields_sql(archive: str) -> str:
+    """Archived lines with their values as the list ``f``, which is null for broken quoting."""
+    field = '("(?:[^"]|"")*"|[^",]*)'
+    return f"""(SELECT *, CASE WHEN regexp_full_match(raw_line || ',', '({field},)+') THEN
+        [nullif(CASE WHEN v[1] = '"' THEN replace(v[2:-2], '""', '"') ELSE v END, '')
+         FOR v IN regexp_extract_all(raw_line || ',', '{field},', 1)] END AS f FROM {archive})"""
+
+
+def rollup_sql(grains: str) -> str:
+    """Dated silver lines, repeated for each period of the listed grains and for all countries."""
+    return f"""(SELECT * EXCLUDE (country), CASE WHEN NOT all_countries THEN country END AS country,
+        date_trunc(nullif(grain, 'all'), invoice_date)::DATE AS period_start
+        FROM (SELECT *, unnest([false, true]) AS all_countries
+              FROM (SELECT *, unnest([{grains}]) AS grain FROM {DATED})))"""
+
+
+SILVER = silver_sql("invoice_lines")
+DATED = f"(SELECT * FROM {SILVER} WHERE invoice_date IS NOT NULL)"
+CODED = f"(SELECT * FROM {SILVER} WHERE stock_code IS NOT NULL)"
+RFM = f"(SELECT * EXCLUDE (last_purchase) FROM {customers_sql(SILVER)})"
+FEATURES = scaled_sql(RFM, RFM)
+PERFORMANCE = performance_sql(SILVER)
+CATALOG = catalog_sql(SILVER)
+STANDARD_SEGMENTS = segments_sql(SILVER)
+
+EXPORT_RECORDS = f"""(
+SELECT file_name, f[1] AS invoice, f[2] AS stock_code, f[3] AS description,
+    {whole_sql("f[4]")} AS quantity, {time_sql("f[5]")} AS invoice_date,
+    if(f[6] = 'NaN', 'NaN'::DOUBLE, {number_sql("f[6]")}) AS price,
+    if(f[7] = 'NaN', 'NaN'::DOUBLE, {number_sql("f[7]")}) AS customer_id, f[8] AS country
+FROM {fields_sql("invoice_csv")} WHERE line_no <> 1 AND trim(raw_line, ' ') <> '')"""
