@@ -15,7 +15,6 @@ from tillroll.schema import FEED_SCHEMA, LINE_SCHEMA
 from tillroll.session import start_session
 
 TABLES = ("invoice_lines", "invoice_text", "invoice_feed", "invoice_csv", "invoice_uploads")
-ARCHIVE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 
 

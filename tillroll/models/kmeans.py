@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.vectors import as_vector, in_training_order
+from tillroll.models.vectors import as_vector, clustering_input
 
 # The seed of the segment model, and MLlib's default limits for training.
 SEED = 42
@@ -72,17 +72,15 @@ class Points:
         return self.table.select(self.key, *self.axes).dropna(subset=list(self.axes))
 
     @cached_property
-    def count(self) -> int:
-        """The number of points."""
-        return self.rows.count()
+    def _vectors(self) -> DataFrame | None:
+        return clustering_input(self.rows.withColumn("features", as_vector(self.axes)), self.key)
 
     def fit(self, k: int, seed: int = SEED) -> list[Centre]:
-        """Train ``k`` centres that each have a point, or one per distinct point if there are fewer."""
-        if self.count == 0:
-            return []
-        ordered = in_training_order(self.rows, self.key, self.count)
-        trainer = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        model = trainer.fit(ordered.select(as_vector(self.axes).alias("features")))
+        """Train ``k`` centres that each have a point; fewer only for lack of distinct points."""
+        if self._vectors is None or k == 1:
+            mean = tuple(self.rows.agg(*map(F.avg, self.axes)).first())
+            return [] if None in mean else [mean]
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(self._vectors)
         sized = zip(model.clusterCenters(), model.summary.clusterSizes)
         centres = [tuple(map(float, centre)) for centre, size in sized if size]
         return centres if len(centres) == k else self._add_centres(centres, k)

@@ -1,22 +1,22 @@
 """What each customer will do in the next 90 days: stop buying, or spend how much.
 
-Both models learn from snapshots of the past. A snapshot describes every customer as of some
+The models learn from snapshots of the past. A snapshot describes every customer as of some
 date, next to what they did in the 90 days after it. Four snapshots cover a year, so that no one
 season is taken for the rule, and the latest of them ends on the cutoff.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import line_amount, rounded, sum_or_zero
+from tillroll.functions.amounts import line_amount, ratio, rounded, sum_or_zero
 from tillroll.functions.calendar import day_of
 from tillroll.models.vectors import as_vector
 from tillroll.operators.cleaning import dated
@@ -66,23 +66,47 @@ def _on_log_scale(feature: str) -> Column:
 
 
 @dataclass(frozen=True)
-class OutlookModel:
-    """A linear score over the logarithms of ``FEATURES``."""
+class LogLinear:
+    """A positive quantity whose logarithm is linear in the logarithms of ``FEATURES``."""
 
     intercept: float
     weights: Mapping[str, float]
 
-    def _exp_score(self) -> Column:
+    @classmethod
+    def fit(cls, trainer: Estimator, labelled: DataFrame) -> "LogLinear | None":
+        """Learn the ``label`` of snapshot rows; None unless there are two different labels."""
+        if not labelled.agg(F.min("label") < F.max("label")).first()[0]:
+            return None
+        vector = as_vector([_on_log_scale(feature) for feature in FEATURES])
+        fitted = trainer.fit(labelled.withColumn("features", vector))
+        return cls(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
+
+    def value(self) -> Column:
+        """The quantity for a snapshot row; always finite."""
         terms = (_on_log_scale(feature) * weight for feature, weight in self.weights.items())
         return F.exp(F.least(sum(terms, F.lit(self.intercept)), F.lit(_LARGEST_EXPONENT)))
 
-    def probability(self) -> Column:
-        """The prediction of a churn model for a snapshot row."""
-        return 1 - 1 / (1 + self._exp_score())
 
-    def amount(self) -> Column:
-        """The prediction of a spend model for a snapshot row."""
-        return self._exp_score()
+# Rules of thumb for a history too short or too uniform to learn from: churn has even odds after
+# about 90 silent days, and customers who stay go on spending as they recently have.
+CHURN_PRIOR = LogLinear(-4.5, {"recency": 1.0})
+SPEND_PRIOR = LogLinear(0.0, {"fading_spend": 1.0})
+
+
+@dataclass(frozen=True)
+class OutlookModel:
+    """The odds that a customer buys nothing in the horizon, and what they spend otherwise."""
+
+    churn_odds: LogLinear
+    spend_if_active: LogLinear = SPEND_PRIOR
+
+    def churn_probability(self) -> Column:
+        """The probability of churn for a snapshot row."""
+        return 1 - 1 / (1 + self.churn_odds.value())
+
+    def expected_spend(self) -> Column:
+        """The expected spend for a snapshot row, allowing for churn."""
+        return self.spend_if_active.value() / (1 + self.churn_odds.value())
 
     def save(self, spark: SparkSession, uri: str) -> None:
         """Store the model as one readable JSON file."""
@@ -91,43 +115,44 @@ class OutlookModel:
     @classmethod
     def load(cls, spark: SparkSession, uri: str) -> "OutlookModel":
         """Read a model stored by ``save``."""
-        return cls(**json.loads(files.read_text(spark, uri)))
+        parts = json.loads(files.read_text(spark, uri))
+        return cls(**{name: LogLinear(**part) for name, part in parts.items()})
 
 
-# Rules of thumb for a history too short or too uniform to learn from: churn has even odds after
-# about 90 silent days, and customers go on spending as they recently have.
-CHURN_PRIOR = OutlookModel(-4.5, {"recency": 1.0})
-SPEND_PRIOR = OutlookModel(0.0, {"fading_spend": 1.0})
-
+def training_examples(daily: DataFrame, cutoff: date) -> DataFrame:
+    """The stored snapshots whose outcomes were all known by ``cutoff``."""
+    dates = [cutoff - timedelta(HORIZON_DAYS * back) for back in range(1, TRAINING_SNAPSHOTS + 1)]
+    return materialize(snapshots(daily, dates))
 
-def train_churn(daily: DataFrame, cutoff: date) -> OutlookModel:
-    """Logistic regression of buying nothing in the horizon, on outcomes known by ``cutoff``."""
-    trainer = LogisticRegression(regParam=_REGULARISATION)
-    return _train(daily, cutoff, F.col("churned").cast("double"), trainer) or CHURN_PRIOR
 
+def train_churn(examples: DataFrame) -> OutlookModel:
+    """Learn the odds of churn by logistic regression."""
+    labelled = examples.withColumn("label", F.col("churned").cast("double"))
+    odds = LogLinear.fit(LogisticRegression(regParam=_REGULARISATION), labelled)
+    return OutlookModel(odds or CHURN_PRIOR)
 
-def train_spend(daily: DataFrame, cutoff: date) -> OutlookModel:
-    """Poisson regression of the horizon's spend: never negative, and right in total."""
-    trainer = GeneralizedLinearRegression(family="poisson", regParam=_REGULARISATION)
-    return _train(daily, cutoff, F.greatest("next_spend", F.lit(0.0)), trainer) or SPEND_PRIOR
 
+def train_spend(examples: DataFrame) -> OutlookModel:
+    """Learn churn, and by linear regression the logarithm of what the other customers spend.
 
-def _train(
-    daily: DataFrame, cutoff: date, label: Column, trainer: Estimator
-) -> OutlookModel | None:
-    dates = [cutoff - timedelta(HORIZON_DAYS * back) for back in range(1, TRAINING_SNAPSHOTS + 1)]
-    examples = materialize(snapshots(daily, dates).select(*FEATURES, label.alias("label")))
-    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
-        return None
-    vector = as_vector([_on_log_scale(feature) for feature in FEATURES])
-    fitted = trainer.fit(examples.select(vector.alias("features"), "label"))
-    return OutlookModel(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
+    Larger accounts weigh more in the fit. A mean of logarithms understates the mean, so the
+    predictions are then scaled to add up to what the examples really spent.
+    """
+    spenders = examples.where(F.col("next_spend") > 0).withColumns(
+        {"label": F.log("next_spend"), "weight": F.exp(_on_log_scale("fading_spend") / 2)}
+    )
+    trainer = LinearRegression(regParam=_REGULARISATION, weightCol="weight")
+    spend = LogLinear.fit(trainer, spenders) or SPEND_PRIOR
+    model = replace(train_churn(examples), spend_if_active=spend)
+    spent = F.sum(F.greatest("next_spend", F.lit(0.0)))
+    shortfall = examples.agg(F.log(ratio(spent, F.sum(model.expected_spend())))).first()[0] or 0.0
+    return replace(model, spend_if_active=replace(spend, intercept=spend.intercept + shortfall))
 
 
 def churn_backtest(daily: DataFrame, cutoff: date, model: OutlookModel) -> DataFrame:
     """Each customer's churn probability as of ``cutoff``, next to whether they did churn."""
     return snapshots(daily, [cutoff]).select(
-        "customer_id", "recency", "churned", model.probability().alias("churn_probability")
+        "customer_id", "recency", "churned", model.churn_probability().alias("churn_probability")
     )
 
 
@@ -137,5 +162,5 @@ def spend_backtest(daily: DataFrame, cutoff: date, model: OutlookModel) -> DataF
         "customer_id",
         F.col("monetary").alias("past_spend"),
         F.col("next_spend").alias("actual_spend"),
-        model.amount().alias("predicted_spend"),
+        model.expected_spend().alias("predicted_spend"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_of
 from tillroll.models.kmeans import SEED
-from tillroll.models.vectors import in_training_order
+from tillroll.models.vectors import clustering_input
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.lookup import lookup
 from tillroll.operators.rows import expand_copies, top_per_group
@@ -37,34 +37,33 @@ def product_purchases(sales: DataFrame) -> DataFrame:
     return pairs.agg(F.min(day_of()).alias("first_day"), F.max(day_of()).alias("last_day"))
 
 
-def _taste_groups(owned: DataFrame, customers: int) -> DataFrame:
+def _taste_groups(owned: DataFrame) -> DataFrame:
     """Each customer's ``taste`` group, by spherical k-means, and number of ``products``."""
     slot = F.pmod(F.xxhash64("stock_code"), F.lit(PROFILE_SLOTS))
     profiles = owned.groupBy("customer_id").agg(
         F.collect_set(slot).alias("slots"), F.count("*").alias("products")
     )
-    if customers <= TASTE_GROUPS:
-        return profiles.select("customer_id", "products", F.lit(0).alias("taste"))
     encoder = HashingTF(
         inputCol="slots", outputCol="features", numFeatures=PROFILE_SLOTS, binary=True
     )
     vectors = encoder.transform(materialize(profiles))
+    training = clustering_input(vectors, "customer_id")
+    if training is None:
+        return vectors.select("customer_id", "products", F.lit(0).alias("taste"))
     trainer = KMeans(
         k=TASTE_GROUPS,
         seed=SEED,
-        initMode="random",
         maxIter=_TRAINING_ITERATIONS,
         distanceMeasure="cosine",
         predictionCol="taste",
     )
-    model = trainer.fit(in_training_order(vectors, "customer_id", customers).select("features"))
-    return model.transform(vectors).select("customer_id", "products", "taste")
+    return trainer.fit(training).transform(vectors).select("customer_id", "products", "taste")
 
 
-def _group_rankings(owned: DataFrame, groups: DataFrame, customers: int) -> DataFrame:
+def _group_rankings(owned: DataFrame, groups: DataFrame) -> DataFrame:
     """Every product's ``place`` in every taste group, by the group's buyers of it."""
     purchases = lookup(owned, groups.select("customer_id", "taste"), ["customer_id"], "inner")
-    prior_votes = F.count("*") * (PRIOR_CUSTOMERS / max(customers, 1))
+    prior_votes = F.count("*") * (PRIOR_CUSTOMERS / max(groups.count(), 1))
     votes = [F.count_if(F.col("taste") == taste) + prior_votes for taste in range(TASTE_GROUPS)]
     scored = (
         purchases.groupBy("stock_code")
@@ -76,9 +75,8 @@ def _group_rankings(owned: DataFrame, groups: DataFrame, customers: int) -> Data
 
 def recommend(owned: DataFrame, size: int = 10) -> DataFrame:
     """``size`` ranked suggestions per customer, from stored ``(customer_id, stock_code)`` pairs."""
-    customers = owned.select("customer_id").distinct().count()
-    groups = materialize(_taste_groups(owned, customers))
-    rankings = materialize(_group_rankings(owned, groups, customers))
+    groups = materialize(_taste_groups(owned))
+    rankings = materialize(_group_rankings(owned, groups))
     depths = groups.select("customer_id", "taste", (F.col("products") + size).alias("place"))
     offers = lookup(expand_copies(depths, "place"), rankings, ["taste", "place"], "inner")
     best = top_per_group(offers.join(owned, _PURCHASE, "anti"), ["customer_id"], ["place"], size)

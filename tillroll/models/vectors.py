@@ -22,11 +22,16 @@ def flat_columns(vector: str, names: Sequence[str]) -> list[Column]:
     return [elements[index].alias(name) for index, name in enumerate(names)]
 
 
-def in_training_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Lay rows out by their unique key alone.
+def clustering_input(vectors: DataFrame, key: str) -> DataFrame | None:
+    """The ``features`` of stored rows, laid out by their unique key alone.
 
     MLlib draws its random numbers per partition, so a seed repeats a result only if the layout is
     the same. This one depends neither on the input's order and files nor on the cluster's size.
+    None unless there are two different vectors, without which MLlib's k-means fails.
     """
-    tasks = max(_MIN_TRAINING_TASKS, math.ceil(row_count / _TRAINING_ROWS_PER_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    digest = F.xxhash64("features")
+    count, is_varied = vectors.agg(F.count("*"), F.min(digest) < F.max(digest)).first()
+    if not is_varied:
+        return None
+    tasks = max(_MIN_TRAINING_TASKS, math.ceil(count / _TRAINING_ROWS_PER_TASK))
+    return vectors.repartition(tasks, key).sortWithinPartitions(key).select("features")

@@ -8,6 +8,7 @@ from tillroll.operators.lookup import lookup
 from tillroll.operators.uploads import judge_lines, typed_records
 from tillroll.session import side_by_side
 from tillroll.sources.csv_export import read_export, read_inferred
+from tillroll.sources.line_archive import archive_files
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import replace_partitions, replace_table
 
@@ -39,6 +40,24 @@ def ingest_uploads(archive: DataFrame, bronze_uri: str, quarantine_uri: str) ->
     return judged
 
 
+def ingest_upload_files(
+    spark: SparkSession, uploads_uri: str, bronze_uri: str, quarantine_uri: str
+) -> DataFrame:
+    """Land the sound lines of a folder of hand-made CSV files, and quarantine the others.
+
+    Returns the number of lines with each status.
+    """
+    judged = ingest_uploads(archive_files(spark, uploads_uri), bronze_uri, quarantine_uri)
+    return judged.groupBy("status").agg(F.count("*").alias("lines"))
+
+
+def gate_feed(
+    spark: SparkSession, feed_uri: str, published_uri: str, quarantine_uri: str
+) -> DataFrame:
+    """Audit each delivery of a stored feed; publish those that pass and quarantine the rest."""
+    return gate_deliveries(spark.read.parquet(feed_uri), published_uri, quarantine_uri)
+
+
 def gate_deliveries(feed: DataFrame, published_uri: str, quarantine_uri: str) -> DataFrame:
     """Publish each delivery that passes its audit, whole and unchanged, and quarantine the rest.
 

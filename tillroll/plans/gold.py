@@ -26,19 +26,33 @@ _RECIPES = {
 GOLD_TABLES = tuple(_RECIPES)
 
 
-def publish(name: str, silver: DataFrame, gold_uri: str, file_format: str = "parquet") -> DataFrame:
+def publish(
+    name: str,
+    silver: DataFrame,
+    gold_uri: str,
+    file_format: str = "parquet",
+    replace_schema: bool = False,
+) -> DataFrame:
     """Replace one of the ``GOLD_TABLES`` from either form of silver, and return it as stored."""
     derive, store = _RECIPES[name]
     table = GoldTable(silver.sparkSession, files.child(gold_uri, name), file_format)
-    return store(table, derive(conform_silver(silver)))
+    rows = derive(conform_silver(silver))
+    return table.replace(rows) if replace_schema else store(table, rows)
 
 
 def build_gold(
-    spark: SparkSession, silver_uri: str, gold_uri: str, file_format: str = "parquet"
+    spark: SparkSession,
+    silver_uri: str,
+    gold_uri: str,
+    file_format: str = "parquet",
+    replace_schema: bool = False,
 ) -> dict[str, DataFrame]:
-    """Replace all ``GOLD_TABLES`` from the stored silver table, and return them by name."""
+    """Replace the customer, performance and catalog tables from stored silver.
+
+    The customer table keeps its schema unless ``replace_schema`` is set. Returns them by name.
+    """
     silver = spark.read.parquet(silver_uri)
-    jobs = (partial(publish, name, silver, gold_uri, file_format) for name in GOLD_TABLES)
+    jobs = (partial(publish, n, silver, gold_uri, file_format, replace_schema) for n in GOLD_TABLES)
     return dict(zip(GOLD_TABLES, side_by_side(spark, jobs)))
 
 
@@ -58,10 +72,12 @@ def build_segments(
     segments_uri: str,
     file_format: str = "parquet",
     seed: int = SEED,
+    rank_by_value: bool = True,
     replace_schema: bool = False,
 ) -> DataFrame:
     """Cluster the stored gold customer table, replace the segment table, and return it."""
-    segments = cluster_customers(GoldTable(spark, features_uri, file_format).read(), seed=seed)
+    features = GoldTable(spark, features_uri, file_format).read()
+    segments = cluster_customers(features, seed=seed, rank_by_value=rank_by_value)
     table = GoldTable(spark, segments_uri, file_format)
     return table.replace(segments) if replace_schema else table.replace_rows(segments)
 
@@ -79,6 +95,28 @@ def build_segment_model(
     return SegmentModel.load(spark, model_uri).describe(features)
 
 
+def assign_segments(
+    spark: SparkSession,
+    customers_uri: str,
+    model_uri: str,
+    segments_uri: str,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Label a stored customer table with a saved model, and replace the segment table."""
+    customers = GoldTable(spark, customers_uri, file_format).read()
+    segments = SegmentModel.load(spark, model_uri).assign(customers).drop("cluster", "distance")
+    return GoldTable(spark, segments_uri, file_format).replace_rows(segments)
+
+
+def build_fact_export(
+    spark: SparkSession, silver_uri: str, gold_uri: str, export_uri: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Export stored silver for dashboards, with the stored product names and customer segments."""
+    lookups = read_gold(spark, gold_uri, file_format, ["product_catalog", "customer_segments"])
+    silver = conform_silver(spark.read.parquet(silver_uri))
+    return export_facts(silver, *lookups.values(), export_uri)
+
+
 def export_facts(silver: DataFrame, names: DataFrame, segments: DataFrame, uri: str) -> DataFrame:
     """Replace the flat table for dashboards, partitioned so that a date filter skips months."""
     return replace_table(reporting_facts(silver, names, segments), uri, ["year", "month"])

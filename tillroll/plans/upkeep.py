@@ -6,8 +6,9 @@ figures, so a job that is repeated, or that follows a failed one, applies every
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import sale_lines
@@ -16,6 +17,7 @@ from tillroll.operators.products import catalog
 from tillroll.operators.sales import hourly_totals, performance
 from tillroll.operators.sessions import SESSION_GAP_MINUTES, buying_sessions
 from tillroll.plans.increments import MONTH, UNDATED, IncrementalSilver, month_label
+from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.tables import GoldTable, replace_partitions
 
@@ -136,3 +138,22 @@ def hourly_table(silver: IncrementalSilver, uri: str) -> MonthlyTable:
 def session_table(silver: IncrementalSilver, uri: str) -> MonthlyTable:
     """Buying sessions, including those that a line arriving out of order has joined."""
     return SessionTable(silver, uri, buying_sessions, "session_end")
+
+
+def merge_into_lake(lines: DataFrame, root: str) -> None:
+    """Merge raw lines into the silver below ``root``, and update its three gold tables."""
+    spark = lines.sparkSession
+    silver = IncrementalSilver(spark, files.child(root, "silver", "increments"))
+    gold_uri = partial(files.child, root, "gold")
+    silver.merge(lines)
+    updates = [
+        partial(upsert_customers, silver, GoldTable(spark, gold_uri("live_customers"))),
+        performance_table(silver, gold_uri("live_performance")).catch_up,
+        partial(upsert_catalog, lines, GoldTable(spark, gold_uri("live_catalog"))),
+    ]
+    side_by_side(spark, updates)
+
+
+def apply_delivery(spark: SparkSession, lines_uri: str, root: str) -> None:
+    """Merge a Parquet table of raw lines into silver and the live gold tables, without a rebuild."""
+    merge_into_lake(spark.read.parquet(lines_uri), root)

@@ -13,7 +13,7 @@ def customer_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = materialize(outlook.daily_purchases(silver_of(spark, data_dir)))
     cutoff = cutoff_before_end(daily, outlook.HORIZON_DAYS)
     model_uri = scratch_location(spark, "churn.json")
-    outlook.train_churn(daily, cutoff).save(spark, model_uri)
+    outlook.train_churn(outlook.training_examples(daily, cutoff)).save(spark, model_uri)
     return outlook.churn_backtest(daily, cutoff, outlook.OutlookModel.load(spark, model_uri))
 
 
@@ -22,7 +22,7 @@ def customer_spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = materialize(outlook.daily_purchases(silver_of(spark, data_dir)))
     cutoff = cutoff_before_end(daily, outlook.HORIZON_DAYS)
     model_uri = scratch_location(spark, "spend.json")
-    outlook.train_spend(daily, cutoff).save(spark, model_uri)
+    outlook.train_spend(outlook.training_examples(daily, cutoff)).save(spark, model_uri)
     return outlook.spend_backtest(daily, cutoff, outlook.OutlookModel.load(spark, model_uri))
 
 

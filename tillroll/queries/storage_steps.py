@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.scaling import Scaling
-from tillroll.operators.cleaning import sale_lines, typed
+from tillroll.operators.cleaning import sale_lines
 from tillroll.operators.customers import rfm
 from tillroll.operators.products import catalog
 from tillroll.plans.audits import MARKER_ROWS, write_marker
@@ -30,8 +30,7 @@ from tillroll.sources.tables import GoldTable, replace_table
 
 def export_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export read by its headers, with the types that Spark infers from the values."""
-    lines = standard_names(read_inferred(spark, export_files(spark, data_dir)))
-    return lines.withColumn("invoice_date", typed(lines, "invoice_date"))
+    return standard_names(read_inferred(spark, export_files(spark, data_dir)))
 
 
 EXPORT_WITH_INFERRED_TYPES_SQL = f"SELECT {LINE} FROM {EXPORT_RECORDS}"

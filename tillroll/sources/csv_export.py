@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +59,15 @@ def stream_export(
 def read_inferred(spark: SparkSession, uri: str) -> DataFrame:
     """CSV files of any layout, with names from the header and types inferred from the values.
 
-    This reads the files twice, and one bad value turns its whole column into text.
+    This reads the files twice, and one bad value turns its whole column into text. A folder
+    without files gives an empty table with the export's usual columns.
     """
-    return spark.read.options(**_DIALECT, inferSchema=True).csv(uri)
+    try:
+        inferred = spark.read.options(**_DIALECT, inferSchema=True).csv(uri).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_export(spark, uri)
+    wall_clock = {T.TimestampType(): T.TimestampNTZType()}
+    fields = [T.StructField(f.name, wall_clock.get(f.dataType, f.dataType)) for f in inferred]
+    return spark.read.options(**_DIALECT).csv(uri, schema=T.StructType(fields))

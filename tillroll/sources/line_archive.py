@@ -9,6 +9,17 @@ from tillroll.sources.scratch import materialize
 
 _FOLDER_COLUMN = "export"
 _FOLDER_SUFFIX = ".parts"
+# The text writer can't give each part a header. The CSV writer can, and with special characters
+# that no line holds, it passes the lines through unchanged.
+_VERBATIM = {
+    "sep": "\r",
+    "comment": "\n",
+    "quote": "",
+    "escapeQuotes": False,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def is_header() -> Column:
@@ -66,18 +77,8 @@ def unpack_export(archive: DataFrame, uri: str) -> None:
     records = archive.where(~is_header()).select(
         folder.alias(_FOLDER_COLUMN), F.col("raw_line").alias(",".join(HEADER_NAMES))
     )
-    # With a separator and a quote that no line contains, the writer passes lines through as is.
-    records.hint("rebalance", _FOLDER_COLUMN).write.partitionBy(_FOLDER_COLUMN).csv(
-        uri,
-        mode="append",
-        header=True,
-        sep="\r",
-        quote="",
-        escapeQuotes=False,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = records.hint("rebalance", _FOLDER_COLUMN).write.partitionBy(_FOLDER_COLUMN)
+    writer.options(**_VERBATIM).csv(uri, mode="append", header=True)
 
 
 def unpacked_file_name() -> Column:

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillroll.plans.upkeep import merge_into_lake
 from tillroll.sources import files
 from tillroll.sources.csv_export import stream_export
 from tillroll.sources.feed import in_arrival_order, stream_feed
@@ -23,6 +24,22 @@ def run_stream(writer: DataStreamWriter, checkpoint_uri: str, every: str | None
     writer.trigger(**trigger).start(checkpointLocation=checkpoint_uri).awaitTermination()
 
 
+def follow_export(
+    spark: SparkSession, csv_uri: str, bronze_uri: str, checkpoint_uri: str, every: str | None = None
+) -> None:
+    """Append the CSV files that appear in a folder to bronze, each exactly once."""
+    run_stream(land_export_files(spark, csv_uri, bronze_uri), checkpoint_uri, every)
+
+
+def follow_feed(
+    spark: SparkSession, feed_uri: str, root: str, checkpoint_uri: str, every: str | None = None
+) -> None:
+    """Merge the feed files that appear in a folder into silver and the live gold tables."""
+    writer = stream_feed(spark, feed_uri).writeStream
+    merging = writer.foreachBatch(lambda batch, _: merge_into_lake(batch, root))
+    run_stream(merging, checkpoint_uri, every)
+
+
 def replay_feed(
     feed: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves: int = 3
 ) -> None:
