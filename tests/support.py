@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from tillroll.schema import FEED_SCHEMA, LINE_SCHEMA
 from tillroll.session import start_session
@@ -24,6 +25,7 @@ def local_session(**settings):
         "tillroll-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.enabled": "false",
@@ -72,7 +74,7 @@ def arrow_table(rows, schema):
 
 def table(spark, rows, schema=LINE_SCHEMA):
     """A DataFrame of dicts or tuples; ``schema`` is a struct type or a DDL string."""
-    schema = LINE_SCHEMA.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
@@ -104,6 +106,11 @@ def connect(data_dir):
     return connection
 
 
+def sql_rows(sql, data_dir):
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result, sql, data_dir):
     """Same column names, types and rows, in any row order."""
     with connect(data_dir) as connection:

@@ -4,12 +4,19 @@ Invoice times have no zone. ``date_trunc`` and ``timestampdiff`` would move them
 session's zone and shift those that fall into a daylight-saving gap, so neither is used here.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAINS = ("day", "month", "quarter", "year", "all")
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A constant time without a zone; ``lit`` would attach one."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(time: str = "invoice_date") -> Column:
     """The calendar date of a time."""
     return F.col(time).cast("date")

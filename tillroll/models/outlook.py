@@ -5,7 +5,6 @@ date, next to what they did in the 90 days after it. Four snapshots cover a year
 season is taken for the rule, and the latest of them ends on the cutoff.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
@@ -110,12 +109,12 @@ class OutlookModel:
 
     def save(self, spark: SparkSession, uri: str) -> None:
         """Store the model as one readable JSON file."""
-        files.write_text(spark, uri, json.dumps(asdict(self), indent=2))
+        files.write_json(spark, uri, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, uri: str) -> "OutlookModel":
         """Read a model stored by ``save``."""
-        parts = json.loads(files.read_text(spark, uri))
+        parts = files.read_json(spark, uri)
         return cls(**{name: LogLinear(**part) for name, part in parts.items()})
 
 

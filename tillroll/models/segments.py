@@ -4,7 +4,6 @@ K-means numbers its clusters arbitrarily. They are put in order of monetary valu
 named, because otherwise the customers who spend least could come out as VIPs.
 """
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -69,12 +68,12 @@ class SegmentModel:
 
     def save(self, spark: SparkSession, uri: str) -> None:
         """Store the model as one readable JSON file."""
-        files.write_text(spark, uri, json.dumps(asdict(self), indent=2))
+        files.write_json(spark, uri, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, uri: str) -> "SegmentModel":
         """Read a model stored by ``save``."""
-        stored = json.loads(files.read_text(spark, uri))
+        stored = files.read_json(spark, uri)
         centres = tuple(map(tuple, stored["centres"]))
         return cls(Scaling(**stored["scaling"]), centres, tuple(stored["names"]))
 

@@ -2,17 +2,19 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.calendar import wall_clock
 from tillroll.functions.columns import literal_table
 from tillroll.operators.cleaning import is_sale
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
 from tillroll.sources import files
-from tillroll.sources.tables import check_schema
+from tillroll.sources.tables import check_schema, partition_value
 
 MONTH = "invoice_month"
 UNDATED = "undated"
@@ -22,10 +24,18 @@ _BYTES_PER_BROADCAST_KEY = 16
 
 def month_label(time: str = "invoice_date") -> Column:
     """The month partition of a row, such as ``2024-02``; undated rows have one of their own."""
-    month = F.concat_ws(
-        "-", F.year(time).cast("string"), F.lpad(F.month(time).cast("string"), 2, "0")
-    )
-    return F.when(F.col(time).isNotNull(), month).otherwise(UNDATED)
+    label = F.concat(F.lpad(F.year(time), 4, "0"), F.lit("-"), F.lpad(F.month(time), 2, "0"))
+    return F.coalesce(label, F.lit(UNDATED))
+
+
+def label_of(moment: datetime) -> str:
+    """The ``month_label`` of one moment."""
+    return f"{moment.year:04d}-{moment.month:02d}"
+
+
+def since(moment: datetime, time: str = "invoice_date") -> Column:
+    """A filter for rows from ``moment`` on that also skips the partitions of earlier months."""
+    return (F.col(MONTH) >= label_of(moment)) & (F.col(time) >= wall_clock(moment))
 
 
 @dataclass(frozen=True)
@@ -47,13 +57,13 @@ class IncrementalSilver:
     def last_increment(self) -> int:
         """The number of the last complete increment; 0 before the first."""
         markers = files.matching(self.spark, files.child(self.uri, "increment=*", "_SUCCESS"))
-        return max((int(_partition_value(uri, "increment")) for uri in markers), default=0)
+        return max((int(partition_value(uri, "increment")) for uri in markers), default=0)
 
     def months(self) -> dict[str, int]:
         """For each month with lines, the last increment that added some. Reads no data."""
         last, latest = self.last_increment(), {}
         for uri in files.matching(self.spark, files.child(self.uri, "increment=*", f"{MONTH}=*")):
-            month, increment = _partition_value(uri, MONTH), int(_partition_value(uri, "increment"))
+            month, increment = partition_value(uri, MONTH), int(partition_value(uri, "increment"))
             if increment <= last:
                 latest[month] = max(increment, latest.get(month, 0))
         return latest
@@ -105,14 +115,14 @@ class IncrementalSilver:
         writer.partitionBy(MONTH).parquet(files.child(self.uri, f"increment={last + 1}"))
 
     def _possible_copies(self, sales: DataFrame) -> DataFrame:
-        """Narrow the history before it is shuffled: a copy has the same month and invoice."""
-        months, count = sales.agg(F.collect_set(month_label()), F.count("*")).first()
+        """Narrow the history before it is shuffled: a copy has the same time and invoice."""
+        time = F.col("invoice_date")
+        extent = sales.agg(F.collect_set(month_label()), F.min(time), F.count("*"))
+        months, earliest, count = extent.first()
         history = self.stored(months)
+        if earliest:
+            history = history.where(time.isNull() | (time >= wall_clock(earliest)))
         if count * _BYTES_PER_BROADCAST_KEY > broadcast_limit(self.spark):
             return history
         invoices = F.broadcast(sales.select(F.xxhash64("invoice").alias("invoice_hash")))
         return history.join(invoices, F.xxhash64("invoice") == F.col("invoice_hash"), "semi")
-
-
-def _partition_value(uri: str, column: str) -> str:
-    return uri.rpartition(f"/{column}=")[2].partition("/")[0]

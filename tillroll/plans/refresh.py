@@ -1,6 +1,5 @@
 """A full refresh of a lake, from raw lines to audits, that can be picked up where it stopped."""
 
-import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -55,16 +54,12 @@ class RefreshRecord:
     def finish(self, stage: Stage, refresh_id: str, run: int) -> None:
         """Note that a stage is done, together with the state in which it left its files."""
         entry = {"refresh_id": refresh_id, "run": run, "files": self._fingerprints(stage)}
-        uri = self._uri(f"{run:06d}", f"{stage.name}.json")
-        files.write_text(self.lake.spark, uri, json.dumps(entry, indent=2))
+        files.write_json(self.lake.spark, self._uri(f"{run:06d}", f"{stage.name}.json"), entry)
 
     def last_entry(self, stage_name: str) -> dict:
         """What the latest run to finish a stage noted; empty if none did or its note is torn."""
         notes = files.matching(self.lake.spark, self._uri("*", f"{stage_name}.json"))
-        try:
-            return json.loads(files.read_text(self.lake.spark, notes[-1])) if notes else {}
-        except json.JSONDecodeError:
-            return {}
+        return files.read_progress(self.lake.spark, notes[-1]) if notes else {}
 
     def is_finished(self, stage: Stage, refresh_id: str) -> bool:
         """Whether this refresh did the stage, and neither its input nor its output changed since."""

@@ -1,32 +1,34 @@
 """Jobs that bring gold tables up to date with an ``IncrementalSilver`` without rebuilding them.
 
-Rows carry the ``increment`` that last changed them. That number is stored together with the
-figures, so a job that is repeated, or that follows a failed one, applies every line exactly once.
+Each of them can be repeated, or follow a failed attempt, and still counts every line exactly once.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import wall_clock
 from tillroll.operators.cleaning import sale_lines
 from tillroll.operators.customers import purchase_totals, with_recency
 from tillroll.operators.products import catalog
 from tillroll.operators.sales import hourly_totals, performance
 from tillroll.operators.sessions import SESSION_GAP_MINUTES, buying_sessions
-from tillroll.plans.increments import MONTH, UNDATED, IncrementalSilver, month_label
+from tillroll.plans.increments import MONTH, IncrementalSilver, label_of, month_label, since
 from tillroll.session import side_by_side
 from tillroll.sources import files
-from tillroll.sources.tables import GoldTable, replace_partitions
+from tillroll.sources.tables import GoldTable, partition_value, replace_partitions
 
 
 def upsert_customers(silver: IncrementalSilver, table: GoldTable) -> None:
     """Add the lines of unseen increments to the stored customer measures.
 
-    Only new lines are read. Every customer's row is rewritten all the same, because a later
-    purchase by anyone changes the recency of all.
+    Rows carry the ``increment`` that last changed them, so what has been added is stored in the
+    same write as the sums. Only new lines are read. Every customer's row is rewritten all the
+    same, because a later purchase by anyone changes the recency of all.
     """
     stored = table.read() if table.exists() else None
     applied = 0 if stored is None else stored.agg(F.max("increment")).first()[0] or 0
@@ -64,18 +66,10 @@ class MonthlyTable:
     uri: str
     derive: Callable[[DataFrame], DataFrame]
     time: str
-    keeps_undated: bool = False
-
-    def _rows(self, lines: DataFrame, increment: int) -> DataFrame:
-        stamps = {"increment": F.lit(increment), MONTH: month_label(self.time)}
-        return self.derive(lines).withColumns(stamps)
-
-    def _replace(self, rows: DataFrame, months: Collection[str]) -> None:
-        replace_partitions(rows.hint("rebalance", MONTH), self.uri, MONTH, months)
 
     def stored(self) -> DataFrame:
-        """The stored rows with their month and the ``increment`` as of which it was built."""
-        spark, no_rows = self.silver.spark, self._rows(self.silver.no_lines(), 0)
+        """The stored rows with their month and the ``increment`` as of which it was written."""
+        spark, no_rows = self.silver.spark, self._stamped(self.derive(self.silver.no_lines()), 0)
         if not files.exists(spark, self.uri):
             return no_rows
         return spark.read.schema(no_rows.schema).parquet(self.uri)
@@ -84,60 +78,74 @@ class MonthlyTable:
         """The table, equal to ``derive`` on all of silver as of the last ``catch_up``."""
         return self.stored().drop("increment", MONTH)
 
-    def _built_months(self) -> dict[str, int]:
-        spark = self.silver.spark
-        if not files.exists(spark, self.uri):
-            return {}
-        stamps = spark.read.schema(f"increment int, {MONTH} string").parquet(self.uri)
-        return dict(stamps.groupBy(MONTH).agg(F.min("increment")).collect())
-
     def catch_up(self) -> list[str]:
-        """Rebuild the months that gained lines, and return them. Other files stay untouched."""
-        changed, built = self.silver.months(), self._built_months()
-        stale = sorted(
-            month
-            for month, increment in changed.items()
-            if increment > built.get(month, 0) and (self.keeps_undated or month != UNDATED)
-        )
-        if stale:
-            self._rebuild(stale, built, max(changed.values()))
-        return stale
-
-    def _rebuild(self, stale: list[str], built: Collection[str], increment: int) -> None:
-        self._replace(self._rows(self.silver.stored(stale), increment), months=())
-
-
-class SessionTable(MonthlyTable):
-    """Sessions by the month in which they end. New lines can move a session into another month."""
-
-    def _rebuild(self, stale: list[str], built: Collection[str], increment: int) -> None:
-        # Whatever ended more than a gap before the first changed month is final. The others are
-        # formed again, from the start of the earliest of them.
-        gap = F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
-        reach = F.lit(f"{stale[0]}-01").cast("timestamp_ntz") - gap
-        reopened = self.stored().where(F.col("session_end") >= reach)
-        first_end = reopened.agg(F.min(MONTH)).first()[0] if built else None
-        first = min(stale[0], first_end or stale[0])
-        rewritten = self.stored().where(F.col(MONTH) >= first)
-        first_start = rewritten.agg(F.min(month_label("session_start"))).first()[0] if built else None
-        lines = self.silver.stored().where(F.col(MONTH) >= min(first, first_start or first))
-        sessions = self._rows(lines, increment).where(F.col(MONTH) >= first)
-        self._replace(sessions, [month for month in built if month >= first])
+        """Apply the increments not seen yet, and return the months in which they have lines."""
+        spark, note_uri = self.silver.spark, files.child(self.uri, "_applied.json")
+        applied = files.read_progress(spark, note_uri).get("increment", 0)
+        gained = {month: last for month, last in self.silver.months().items() if last > applied}
+        if gained:
+            increment = max(gained.values())
+            rows, months = self._replacement(gained, applied)
+            laid_out = self._stamped(rows, increment).hint("rebalance", MONTH)
+            replace_partitions(laid_out, self.uri, MONTH, months)
+            files.write_json(spark, note_uri, {"increment": increment})
+        return sorted(gained)
+
+    def _stamped(self, rows: DataFrame, increment: int) -> DataFrame:
+        return rows.withColumns({"increment": F.lit(increment), MONTH: month_label(self.time)})
+
+    def _replacement(self, months: Collection[str], applied: int) -> tuple[DataFrame, list[str]]:
+        """All rows of the partitions to replace, and the partitions that may be left empty."""
+        return self.derive(self.silver.stored(months)), []
+
+
+@dataclass(frozen=True)
+class LiveTable(MonthlyTable):
+    """A monthly table of spans from ``start`` to ``time``, for lines that arrive roughly in order.
+
+    A line can't affect a span that ended more than ``reach_minutes`` before it. Only the spans
+    within reach of the earliest new line are formed again, not their whole months.
+    """
+
+    start: str
+    reach_minutes: int
+
+    def _replacement(self, months: Collection[str], applied: int) -> tuple[DataFrame, list[str]]:
+        lines, spans = self.silver.stored(), self.stored()
+        earliest = _earliest(lines.where(F.col("increment") > applied), "invoice_date")
+        if earliest is None:
+            return self.derive(self.silver.no_lines()), []
+        horizon = earliest - timedelta(minutes=self.reach_minutes)
+        reopened_from = _earliest(spans.where(since(horizon, self.time)), self.start) or earliest
+        formed = self.derive(lines.where(since(min(reopened_from, earliest))))
+
+        is_open, first_month = F.col(self.time) >= wall_clock(horizon), label_of(horizon)
+        final = spans.where((F.col(MONTH) == first_month) & ~is_open).select(*formed.columns)
+        # A span that has grown may end in a later month now, and leave its old one empty.
+        folders = files.matching(self.silver.spark, files.child(self.uri, f"{MONTH}=*"))
+        existing = [partition_value(folder, MONTH) for folder in folders]
+        return final.unionByName(formed.where(is_open)), [m for m in existing if m >= first_month]
+
+
+def _earliest(rows: DataFrame, time: str) -> datetime | None:
+    return rows.agg(F.min(time)).first()[0]
 
 
 def performance_table(silver: IncrementalSilver, uri: str) -> MonthlyTable:
     """The gold sales table. Distinct counts can't be added to, so a changed month is recounted."""
-    return MonthlyTable(silver, uri, performance, "invoice_date", keeps_undated=True)
+    return MonthlyTable(silver, uri, performance, "invoice_date")
 
 
-def hourly_table(silver: IncrementalSilver, uri: str) -> MonthlyTable:
+def hourly_table(silver: IncrementalSilver, uri: str) -> LiveTable:
     """Sales per clock hour and country."""
-    return MonthlyTable(silver, uri, hourly_totals, "hour_start")
+    return LiveTable(silver, uri, hourly_totals, "hour_start", "hour_start", reach_minutes=60)
 
 
-def session_table(silver: IncrementalSilver, uri: str) -> MonthlyTable:
+def session_table(silver: IncrementalSilver, uri: str) -> LiveTable:
     """Buying sessions, including those that a line arriving out of order has joined."""
-    return SessionTable(silver, uri, buying_sessions, "session_end")
+    return LiveTable(
+        silver, uri, buying_sessions, "session_end", "session_start", SESSION_GAP_MINUTES
+    )
 
 
 def merge_into_lake(lines: DataFrame, root: str) -> None:

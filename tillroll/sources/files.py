@@ -4,10 +4,17 @@ Locations are Hadoop URIs (``hdfs://``, ``abfss://``, ``s3a://`` or plain paths)
 the session's settings. Table data never passes through here, only reports, models and records.
 """
 
+import json
+import logging
+from collections.abc import Mapping
 from contextlib import closing
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def child(uri: str, *names: str) -> str:
     """The location of ``names`` below ``uri``."""
@@ -60,11 +67,27 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
-def read_text(spark: SparkSession, uri: str) -> str:
-    """The contents of a small UTF-8 file."""
+def write_json(spark: SparkSession, uri: str, content: Mapping[str, Any]) -> None:
+    """Replace the JSON file at ``uri``."""
+    write_text(spark, uri, json.dumps(content, indent=2))
+
+
+def read_json(spark: SparkSession, uri: str) -> dict[str, Any]:
+    """The contents of a small JSON file."""
     file_system, path = _resolve(spark, uri)
     with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def read_progress(spark: SparkSession, uri: str) -> dict[str, Any]:
+    """A JSON note of work done. One that is absent or unreadable is empty: the work is redone."""
+    if not exists(spark, uri):
+        return {}
+    try:
+        return read_json(spark, uri)
+    except (Py4JJavaError, ValueError):
+        log.warning("Ignoring the unreadable progress note %s", uri)
+        return {}
 
 
 def make_temporary_folder(spark: SparkSession, uri: str) -> None:

@@ -55,6 +55,11 @@ def replace_partitions(
             rows.drop(column).limit(0).write.format(file_format).mode("overwrite").save(folder)
 
 
+def partition_value(uri: str, column: str) -> str:
+    """The value of a partition column in the location of a folder or file."""
+    return uri.rpartition(f"/{column}=")[2].partition("/")[0]
+
+
 def check_schema(offered: T.StructType, stored: T.StructType) -> None:
     """Raise ``SchemaMismatch`` unless both have the same column names and types, in any order."""
     has = {field.name: field.dataType.simpleString() for field in offered}

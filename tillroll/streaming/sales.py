@@ -18,7 +18,7 @@ from tillroll.operators.cleaning import dated, is_sale
 from tillroll.operators.deliveries import is_late
 from tillroll.operators.segment_reports import enrich
 from tillroll.plans.increments import IncrementalSilver
-from tillroll.plans.upkeep import MonthlyTable, upsert_customers
+from tillroll.plans.upkeep import LiveTable, MonthlyTable, upsert_customers
 from tillroll.sources import files
 from tillroll.sources.tables import GoldTable
 
@@ -59,7 +59,7 @@ def keep_customers(feed: DataFrame, silver: IncrementalSilver, table: GoldTable)
 
 
 def keep_live_table(
-    feed: DataFrame, table: MonthlyTable, late_uri: str | None = None
+    feed: DataFrame, table: LiveTable, late_uri: str | None = None
 ) -> DataStreamWriter:
     """Keep a table of the dated sales that arrive on time; late ones go to ``late_uri``.
 
