@@ -24,7 +24,7 @@ def local_session(**settings):
     spark = start_session(
         "tillroll-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

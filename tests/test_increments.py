@@ -5,7 +5,7 @@ from tests.support import assert_same_frames, at, bag, data_files, line, table,
 from tillroll.operators.changes import customer_changes
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.sales import performance
-from tillroll.plans.increments import IncrementalSilver
+from tillroll.plans.increments import UNDATED, IncrementalSilver
 from tillroll.plans.upkeep import performance_table, session_table, upsert_customers
 from tillroll.sources.tables import GoldTable, SchemaMismatch
 
@@ -30,8 +30,8 @@ def test_merging_equals_rebuilding(request, session, tmp_path):
 
 def test_an_unfinished_increment_is_invisible_and_replaced(spark, silver):
     silver.merge(table(spark, [line(invoice="1")]))
-    write_rows(f"{silver.uri}/increment=2/invoice_month=2024-05/part-0.parquet", [line()])
-    assert silver.months() == {"2024-01": 1} and silver.read().count() == 1
+    write_rows(f"{silver.uri}/increment=2/invoice_month=202405/part-0.parquet", [line()])
+    assert silver.months() == {202401: 1} and silver.read().count() == 1
     silver.merge(table(spark, [line(invoice="2")]))
     assert bag(silver.read(), "invoice") == {("1",): 1, ("2",): 1}
 
@@ -62,13 +62,13 @@ def test_customers_catch_up_exactly_once(spark, silver, tmp_path):
 def test_backfill_replaces_only_the_months_that_gained_lines(spark, silver, tmp_path):
     figures = performance_table(silver, str(tmp_path / "performance"))
     silver.merge(table(spark, [line(), line(invoice_date="2024-02-01")]))
-    assert figures.catch_up() == ["2024-01", "2024-02"]
-    january = data_files(f"{figures.uri}/invoice_month=2024-01")
+    assert figures.catch_up() == [202401, 202402]
+    january = data_files(f"{figures.uri}/invoice_month=202401")
     late = [line(), line(invoice_date="2024-02-01", stock_code="B2"), line(invoice_date=None)]
-    for expected in (["2024-02", "undated"], []):
+    for expected in ([UNDATED, 202402], []):
         silver.merge(table(spark, late))
         assert figures.catch_up() == expected
-    assert data_files(f"{figures.uri}/invoice_month=2024-01") == january
+    assert data_files(f"{figures.uri}/invoice_month=202401") == january
     assert_same_frames(figures.read(), performance(silver.read()))
 
 

@@ -76,6 +76,12 @@ def test_lookup_spreads_a_hot_key_even_across_key_types(cluster):
     assert joined.count() == 4000 and largest_task_share(joined) < 0.5
 
 
+def test_lookup_spreads_a_hot_group_of_copies(cluster):
+    copies = cluster.range(4000, numPartitions=40).select(F.floor(F.col("id") / 3999).alias("key"))
+    joined = lookup(copies, cluster.range(2).toDF("key"), ["key"], "semi")
+    assert joined.count() == 4000 and largest_task_share(joined) < 0.5
+
+
 def test_broadcast_check_measures_text_uncompressed(spark):
     notes = spark.range(3000).withColumn("note", F.repeat(F.lit("x"), 4000))
     assert fits_broadcast(notes.select("id")) and not fits_broadcast(notes)

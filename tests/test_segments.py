@@ -56,9 +56,9 @@ def test_separate_groups_are_found_and_named_by_value(spark):
         (n, typical[n // 25][0] + n % 5, typical[n // 25][1] + n % 3, typical[n // 25][2] + n % 7)
         for n in range(100)
     ]
-    segments = cluster_customers(scaled(spark, [*rows, (100, 3, 1, None)]))
+    segments = cluster_customers(scaled(spark, [*rows, (100, 3, 1, None), (101, 3, 1, np.nan)]))
     labels = dict(segments.select("customer_id", "customer_segment").collect())
-    assert labels == {**{n: SEGMENT_NAMES[n // 25] for n in range(100)}, 100: None}
+    assert labels == {**{n: SEGMENT_NAMES[n // 25] for n in range(100)}, 100: None, 101: None}
 
 
 @pytest.mark.parametrize("distinct", [1, 3])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # A field is wholly quoted with inner quotes doubled, or free of quotes. The possessive loops
 # need no backtracking stack, so a pasted note of any length can be matched.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -37,24 +36,10 @@ def unescaped_name(uri_name: Column) -> Column:
     return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line with their quotes still on; null if the quoting is broken.
+def is_csv_line(line: Column, fields: int | None = None) -> Column:
+    """Whether a line is properly quoted CSV, with exactly this many ``fields`` if given.
 
     Spark's CSV parser repairs broken quoting silently, so it can't be used to detect it.
     """
-    terminated = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_CSV_LINE), F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"))
-    )
-
-
-def csv_value(field: Column) -> Column:
-    """The text that an element of ``csv_fields`` stands for."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
-
-
-def filled_csv_value(field: Column) -> Column:
-    """As ``csv_value``, but null for an empty field, quoted or not."""
-    return F.when(~field.isin("", '""'), csv_value(field))
+    further = "*+" if fields is None else f"{{{fields - 1}}}"
+    return line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){further}\z")

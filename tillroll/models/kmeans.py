@@ -4,10 +4,12 @@ MLlib trains from a random start. A model is then only a short list of centres,
 measuring and continuing from given centres are plain expressions and aggregations.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import cycle
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
@@ -23,24 +25,24 @@ TOLERANCE = 1e-4
 Centre = tuple[float, ...]
 
 
-def squared_distance(axes: Sequence[str], centre: Centre) -> Column:
-    """The squared Euclidean distance from each row to a centre."""
-    # One SQL text instead of a dozen column operations, since loops build this many times.
-    offsets = [f"(`{axis}` - double('{float(at)!r}'))" for axis, at in zip(axes, centre, strict=True)]
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
+def _squared_distance(axes: Sequence[str], place: Sequence[float | str]) -> str:
+    """SQL for the squared distance from each row to a place, given as numbers or column names."""
+    terms = [at if isinstance(at, str) else f"double('{float(at)!r}')" for at in place]
+    return " + ".join(f"pow(`{axis}` - {at}, 2)" for axis, at in zip(axes, terms, strict=True))
 
 
-def nearest(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
+def nearest(axes: Sequence[str], centres: Sequence[Sequence[float | str]]) -> Column:
     """``(cost, cluster)``: squared distance and number of the nearest centre, the lower on ties.
 
-    Null for a row with a null coordinate, and if there are no centres.
+    Null for a row with a null or NaN coordinate, and if there are no centres.
     """
     options = [
-        F.struct(squared_distance(axes, centre).alias("cost"), F.lit(number).alias("cluster"))
+        F.expr(f"struct({_squared_distance(axes, centre)} AS cost, {number} AS cluster)")
         for number, centre in enumerate(centres)
     ]
     nothing = F.lit(None).cast("struct<cost: double, cluster: int>")
-    return F.when(sum(map(F.col, axes)).isNotNull(), F.least(nothing, nothing, *options))
+    is_point = F.nanvl(sum(map(F.col, axes)), F.lit(None)).isNotNull()
+    return F.when(is_point, F.least(nothing, nothing, *options))
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,10 @@ class Cluster:
     cost: float
 
     @property
-    def variance(self) -> float:
+    def variance(self) -> float | None:
         """The mean squared distance of the points to their mean."""
+        if not self.size:
+            return None
         return max(self.cost / self.size - math.dist(self.centre, self.mean) ** 2, 0.0)
 
 
@@ -99,9 +103,8 @@ class Points:
         """The clusters that each list of centres forms, all from one pass over the points."""
         if not any(models):
             return [[] for _ in models]
-        choices = F.posexplode(F.array(*(nearest(self.axes, centres) for centres in models)))
         found = (
-            self.rows.select(*self.axes, choices.alias("model", "choice"))
+            self._assigned(models)
             .groupBy("model", "choice.cluster")
             .agg(F.count("*"), F.array(*map(F.avg, self.axes)), F.sum("choice.cost"))
             .collect()
@@ -132,24 +135,51 @@ class Points:
         """
         if not clusterings:
             return []
-        views = F.posexplode(F.array(*(self._view(clusters) for clusters in clusterings)))
-        own, spreads = F.col("view.own"), F.col("view.spreads")
-        size = F.col("view.sizes")[own]
-        within = spreads[own] * F.try_divide(size, size - 1)
-        between = F.array_min(F.filter(spreads, lambda _, number: number != own))
-        score = F.when(size > 1, F.try_divide(between - within, F.greatest(within, between)))
-        scored = self.rows.select(views.alias("clustering", "view")).groupBy("clustering")
-        means = dict(scored.agg(F.avg(F.coalesce(score, F.lit(0.0)))).collect())
-        return [means[number] for number in range(len(clusterings))]
-
-    def _view(self, clusters: Sequence[Cluster]) -> Column:
-        """A point's own cluster, and the size of and its mean squared distance to every cluster."""
         spreads = [
-            squared_distance(self.axes, c.mean) + c.variance if c.size else F.lit(None)
-            for c in clusters
+            F.expr(f"{_squared_distance(self.axes, self._names('mean', n))} + variance_{n}")
+            for n in range(max(map(len, clusterings)))
         ]
-        return F.struct(
-            nearest(self.axes, [c.centre for c in clusters])["cluster"].alias("own"),
-            F.lit([c.size for c in clusters]).cast("array<bigint>").alias("sizes"),
-            F.array(*spreads).alias("spreads"),
+        points = self._assigned(
+            [[cluster.centre for cluster in clusters] for clusters in clusterings],
+            [self._moments(clusters) for clusters in clusterings],
+        )
+        own = F.col("choice.cluster")
+        size = F.array(*(f"size_{n}" for n in range(len(spreads))))[own]
+        within = F.col("spreads")[own] * F.try_divide("size", F.col("size") - 1)
+        between = F.array_min(F.filter("spreads", lambda _, number: number != own))
+        score = F.coalesce(F.try_divide(between - within, F.greatest(within, between)), F.lit(0.0))
+        placed = points.withColumns({"size": size, "spreads": F.array(*spreads)})
+        means = dict(placed.groupBy("model").agg(F.avg(score)).collect())
+        return [means[number] for number in range(len(clusterings))]
+
+    def _names(self, kind: str, number: int) -> list[str]:
+        return [f"{kind}_{number}_{index}" for index in range(len(self.axes))]
+
+    def _moments(self, clusters: Sequence[Cluster]) -> dict[str, float | None]:
+        figures = {}
+        for number, cluster in enumerate(clusters):
+            figures.update(zip(self._names("mean", number), cluster.mean))
+            figures.update({f"size_{number}": cluster.size, f"variance_{number}": cluster.variance})
+        return figures
+
+    def _assigned(
+        self, models: Sequence[Sequence[Centre]], figures: Sequence[Mapping] = ()
+    ) -> DataFrame:
+        """Each point once per ``model``, with its nearest ``choice`` and the model's ``figures``.
+
+        The models' numbers enter as data, not as constants of the expressions, so Spark compiles
+        the same short code for every iteration and for any number of models.
+        """
+        names = [self._names("centre", number) for number in range(max(map(len, models)))]
+        records = [dict(extra) for extra in figures or [{}] * len(models)]
+        for record, centres in zip(records, models):
+            # Shorter models repeat their centres; a repeat loses the tie against its original.
+            for centre_names, centre in zip(names, cycle(centres)):
+                record.update(zip(centre_names, centre))
+        fields = ", ".join(f"{name}: double" for name in max(records, key=len))
+        parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
+        return (
+            self.rows.select("*", F.posexplode(parsed).alias("model", "numbers"))
+            .select(*self.rows.columns, "model", "numbers.*")
+            .withColumn("choice", nearest(self.axes, names))
         )

@@ -46,7 +46,7 @@ def _taste_groups(owned: DataFrame) -> DataFrame:
     encoder = HashingTF(
         inputCol="slots", outputCol="features", numFeatures=PROFILE_SLOTS, binary=True
     )
-    vectors = encoder.transform(materialize(profiles))
+    vectors = materialize(encoder.transform(profiles).drop("slots"))
     training = clustering_input(vectors, "customer_id")
     if training is None:
         return vectors.select("customer_id", "products", F.lit(0).alias("taste"))

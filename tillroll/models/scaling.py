@@ -14,15 +14,19 @@ SCALED_MEASURES = tuple(f"{name}_scaled" for name in MEASURES)
 
 
 def feature_statistics(table: DataFrame, features: Sequence[str] = MEASURES) -> DataFrame:
-    """Per ``feature``: the ``customers`` with a value, their ``mean`` and sample ``std_dev``."""
+    """Per ``feature``: the ``customers`` with a value, their ``mean`` and sample ``std_dev``.
+
+    NaN is skipped like null, so that one bad price can't void the scores of all customers.
+    """
 
     def statistics(name: str) -> Column:
+        value = F.nanvl(F.col(name).cast("double"), F.lit(None))
         # Merging partial means can leave a trace of deviation in a constant feature.
-        is_constant = (F.count(name) > 1) & (F.min(name) == F.max(name))
+        is_constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
         return F.struct(
-            F.count(name).alias("customers"),
-            F.avg(name).alias("mean"),
-            F.when(is_constant, 0.0).otherwise(F.stddev_samp(name)).alias("std_dev"),
+            F.count(value).alias("customers"),
+            F.avg(value).alias("mean"),
+            F.when(is_constant, 0.0).otherwise(F.stddev_samp(value)).alias("std_dev"),
         )
 
     wide = table.agg(*(statistics(name).alias(name) for name in features))

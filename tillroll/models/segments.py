@@ -101,7 +101,7 @@ def _label(clusters: Sequence[Cluster], names: Sequence[str]) -> Column:
     """Name customers by cluster, in order of what the clusters' actual members spend."""
     ranked = sorted(clusters, key=lambda cluster: (-cluster.mean[_MONETARY], cluster.mean))
     choice = nearest(SCALED_MEASURES, [cluster.centre for cluster in ranked])
-    return segment_name(choice["cluster"], names)
+    return F.get(F.lit(list(names)), choice["cluster"])
 
 
 def train_model(

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import as_rows
 from tillroll.functions.parsing import parse_number, parse_quantity, parse_timestamp
-from tillroll.operators.rows import count_copies, expand_copies
+from tillroll.operators.rows import count_copies, distinct_rows, expand_copies
 from tillroll.schema import COMPACT_CUSTOMER_NAME, LINE_SCHEMA, standard_names
 from tillroll.sources.scratch import materialize
 
@@ -74,12 +74,12 @@ def clean_lines(bronze: DataFrame) -> DataFrame:
     stripping or converting were entered separately, and both stay. The optimizer moves the filter
     below the deduplication, so only sales are shuffled.
     """
-    return sale_lines(bronze.distinct())
+    return sale_lines(distinct_rows(bronze))
 
 
 def clean_lines_as_landed(bronze: DataFrame) -> DataFrame:
     """The lines of ``clean_lines`` with quantity and price as they landed, and ``CustomerID``."""
-    lines = standard_names(bronze).distinct()
+    lines = distinct_rows(standard_names(bronze))
     tidied = {"description": F.trim("description"), "invoice_date": typed(lines, "invoice_date")}
     sales = lines.where(is_sale(lines)).withColumns(tidied)
     return sales.withColumnRenamed("customer_id", COMPACT_CUSTOMER_NAME)

@@ -1,15 +1,18 @@
 """Joining a large table to a keyed one when a few keys may hold much of the large table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
+from tillroll.operators.sketches import heavy_values
 from tillroll.session import broadcast_limit, shuffle_tasks
 
 _FIELD_OVERHEAD_BYTES = 16
-_SMALLEST_HOT_SHARE = 1e-4
+# This bounds the list of hot keys at a few hundred. Milder skew is left to adaptive execution.
+_SMALLEST_HOT_SHARE = 0.002
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,7 +30,7 @@ def lookup(
     """Join ``facts`` to a ``dimension`` with one row, or a few, per key. Null matches nothing.
 
     A dimension measured to be small is broadcast. Otherwise both sides are shuffled, and the rows
-    of hot keys are spread over all tasks. Both inputs are read more than once, so they should be
+    of hot keys are spread over many tasks. Both inputs are read more than once, so they should be
     stored tables or cheap to compute. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     if fits_broadcast(dimension):
@@ -38,19 +41,25 @@ def lookup(
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    tasks = shuffle_tasks(facts.sparkSession)
-    is_hot = _is_hot_key(facts, keys, share=max(0.5 / tasks, _SMALLEST_HOT_SHARE))
-    # A hash of the row, not a random number, so that a retried task routes its rows the same way.
-    row_hash = F.xxhash64(*map(named, facts.columns))
-    salts = F.when(is_hot, tasks).otherwise(1).cast("bigint")
-    salted = facts.withColumn("_salt", F.pmod(row_hash, salts))
+    salts = _salts_per_key(facts, keys)
+    # Unlike a random number, the task's own number sends rows the same way when it is retried.
+    # Unlike a hash of the row, it also spreads a hot key whose rows are all copies.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_hot_key(facts: DataFrame, keys: Sequence[str], share: float) -> Column:
-    """True for every key on more than ``share`` of the facts, and for at most ``1 / share``."""
+def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to split each key, so that no part is above half a task's fair share."""
+    part_share = 0.5 / shuffle_tasks(facts.sparkSession)
     # Hashes depend on the type, and the two sides of a join may use different ones.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    frequent = facts.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    return key_hash.isin(frequent)
+    hashes = facts.select(key_hash.alias("key"))
+    parts = {
+        int(hot.value): math.ceil(hot.row_estimate / hot.total_rows / part_share)
+        for hot in heavy_values(hashes, ["key"], max(part_share, _SMALLEST_HOT_SHARE)).collect()
+    }
+    if not parts:
+        return F.lit(1)
+    by_hash = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+    return F.when(key_hash.isin(list(parts)), by_hash[key_hash]).otherwise(1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import ratio, rounded, sum_or_zero
 from tillroll.operators.cleaning import coded, dated, has_keys
 from tillroll.operators.lookup import lookup
+from tillroll.operators.rows import distinct_rows
 from tillroll.operators.running import running_max
 from tillroll.schema import standard_names
 from tillroll.sources.scratch import materialize
@@ -21,8 +22,7 @@ def net_revenue(bronze: DataFrame) -> DataFrame:
     units = F.abs(F.col("quantity").cast("bigint"))
     sold, returned = F.when(F.col("quantity") > 0, units), F.when(F.col("quantity") < 0, units)
     products = (
-        _customer_lines(bronze)
-        .distinct()
+        distinct_rows(_customer_lines(bronze))
         .groupBy("stock_code")
         .agg(
             sum_or_zero(sold).alias("units_sold"),
@@ -47,11 +47,9 @@ def match_returns(bronze: DataFrame) -> DataFrame:
     """
     keys = ["customer_id", "stock_code"]
     lines = coded(dated(_customer_lines(bronze)))
-    returns = materialize(
-        lines.where(F.col("quantity") < 0)
-        .distinct()
-        .select(*keys, "invoice_date", "invoice", "quantity", F.xxhash64("*").alias("tie_break"))
-    )
+    returned = distinct_rows(lines.where(F.col("quantity") < 0))
+    tie_break = F.xxhash64("*").alias("tie_break")
+    returns = materialize(returned.select(*keys, "invoice_date", "invoice", "quantity", tie_break))
     sales = lines.where(F.col("quantity") > 0).select(*keys, "invoice_date", "invoice")
     candidates = (
         lookup(sales, returns.select(*keys).distinct(), keys, "semi")

@@ -11,9 +11,24 @@ from tillroll.session import shuffle_tasks
 COPIES_PER_TASK = 100_000
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct, which compares equal field by field with null equal to null.
+
+    Grouping by it beats grouping by the columns: Spark then skips a small first-level hash table
+    that nearly unique rows miss after paying to hash all their text.
+    """
+    return F.struct(*map(named, rows.columns))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row once. Copies are dropped before the shuffle too, so their number doesn't matter."""
+    return rows.select(whole_row(rows).alias("row")).distinct().select("row.*")
+
+
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
-    """Each distinct row with its number of occurrences. Null equals null."""
-    return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(name))
+    """Each distinct row with its number of occurrences."""
+    counted = rows.groupBy(whole_row(rows).alias("row")).agg(F.count("*").alias(name))
+    return counted.select("row.*", name)
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:

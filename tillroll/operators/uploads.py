@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_number, parse_timestamp, parse_whole
-from tillroll.functions.text import csv_fields, csv_value, filled_csv_value, is_blank
+from tillroll.functions.text import is_blank, is_csv_line
 from tillroll.schema import HEADER_NAMES
-from tillroll.sources.csv_export import typed_columns
+from tillroll.sources.csv_export import split_record, typed_columns
 from tillroll.sources.line_archive import is_header
 
 FIELD_COUNT = len(HEADER_NAMES)
@@ -28,33 +28,28 @@ _INFERRED_TYPES = {
 }
 
 
-def _with_fields(archive: DataFrame) -> DataFrame:
-    return archive.withColumn("fields", csv_fields(F.col("raw_line")))
-
-
-def _value_under(header_name: str) -> Column:
-    return filled_csv_value(F.get("fields", HEADER_NAMES.index(header_name)))
+def _with_record(archive: DataFrame) -> DataFrame:
+    """Add ``record``, the values of a line; null unless it is well formed and has eight."""
+    line = F.col("raw_line")
+    return archive.withColumn("record", F.when(is_csv_line(line, FIELD_COUNT), split_record(line)))
 
 
 def judge_lines(archive: DataFrame) -> DataFrame:
     """Every line below a header with its ``status``: ``ok``, ``blank`` or its first defect."""
-    status = (
-        F.when(is_blank(F.col("raw_line")), "blank")
-        .when(F.col("fields").isNull(), "bad_quoting")
-        .when(F.size("fields") != FIELD_COUNT, "field_count")
-    )
-    for defect, header_name, convert in _VALUE_CHECKS:
-        value = _value_under(header_name)
-        status = status.when(value.isNotNull() & convert(value).isNull(), defect)
-    return _with_fields(archive.where(~is_header())).select(
+    line, record = F.col("raw_line"), F.col("record")
+    form = F.when(is_blank(line), "blank").when(is_csv_line(line), "field_count")
+    status = F.when(record.isNull(), form.otherwise("bad_quoting"))
+    for defect, name, convert in _VALUE_CHECKS:
+        status = status.when(record[name].isNotNull() & convert(record[name]).isNull(), defect)
+    return _with_record(archive.where(~is_header())).select(
         "file_name", "line_no", "raw_line", status.otherwise("ok").alias("status")
     )
 
 
 def typed_records(sound_lines: DataFrame) -> DataFrame:
     """Lines that ``judge_lines`` found ``ok``, as rows of the bronze table."""
-    values = [_value_under(name) for name in HEADER_NAMES]
-    return _with_fields(sound_lines).select(*typed_columns(values))
+    records = sound_lines.select(split_record(F.col("raw_line")).alias("record"))
+    return records.select(*typed_columns(F.col("record")))
 
 
 def infer_types(archive: DataFrame) -> DataFrame:
@@ -63,21 +58,21 @@ def infer_types(archive: DataFrame) -> DataFrame:
     Only well-formed lines with eight fields have a say. A file's types show whether it is the one
     that would turn a column of the combined table into text.
     """
-    no_fields = F.array_repeat(F.lit(None).cast("string"), FIELD_COUNT)
-    record = F.when(F.size("fields") == FIELD_COUNT, F.col("fields")).otherwise(no_fields)
-    fields = _with_fields(archive).select("*", F.posexplode(record).alias("index", "field"))
-    value = F.col("value")
-    per_file = (
-        fields.withColumn("value", F.when(~is_header(), filled_csv_value(F.col("field"))))
-        # Grouping by the header's text instead of aggregating it keeps this a hash aggregation.
-        .groupBy(
-            "file_name",
-            (F.col("index") + 1).alias("position"),
-            F.when(is_header(), csv_value(F.col("field"))).alias("header_name"),
-        ).agg(
-            F.count(value).alias("value_count"),
-            *(F.count(convert(value)).alias(kind) for kind, convert in _INFERRED_TYPES.items()),
-        )
+    values = F.array(*(F.col("record")[name] for name in HEADER_NAMES))
+    cells = _with_record(archive).select(
+        "file_name",
+        (is_header() & F.col("record").isNotNull()).alias("is_name"),
+        F.posexplode(values).alias("index", "text"),
+    )
+    value = F.when(~F.col("is_name"), F.col("text"))
+    # Grouping by the header's text instead of aggregating it keeps this a hash aggregation.
+    per_file = cells.groupBy(
+        "file_name",
+        (F.col("index") + 1).alias("position"),
+        F.when(F.col("is_name"), F.coalesce("text", F.lit(""))).alias("header_name"),
+    ).agg(
+        F.count(value).alias("value_count"),
+        *(F.count(convert(value)).alias(kind) for kind, convert in _INFERRED_TYPES.items()),
     )
     own_and_overall = F.explode(F.array("file_name", F.lit(None)))
     positions = archive.sparkSession.range(1, FIELD_COUNT + 1, numPartitions=1)

@@ -11,31 +11,31 @@ from pyspark.sql import types as T
 from tillroll.functions.calendar import wall_clock
 from tillroll.functions.columns import literal_table
 from tillroll.operators.cleaning import is_sale
+from tillroll.operators.rows import whole_row
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
 from tillroll.sources import files
 from tillroll.sources.tables import check_schema, partition_value
 
 MONTH = "invoice_month"
-UNDATED = "undated"
+UNDATED = 0
 FIRST_INCREMENT = 1
 _BYTES_PER_BROADCAST_KEY = 16
 
 
-def month_label(time: str = "invoice_date") -> Column:
-    """The month partition of a row, such as ``2024-02``; undated rows have one of their own."""
-    label = F.concat(F.lpad(F.year(time), 4, "0"), F.lit("-"), F.lpad(F.month(time), 2, "0"))
-    return F.coalesce(label, F.lit(UNDATED))
+def month_key(time: str = "invoice_date") -> Column:
+    """The month partition of a row, such as 202402; undated rows have one of their own."""
+    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(UNDATED))
 
 
-def label_of(moment: datetime) -> str:
-    """The ``month_label`` of one moment."""
-    return f"{moment.year:04d}-{moment.month:02d}"
+def month_key_of(moment: datetime) -> int:
+    """The ``month_key`` of one moment."""
+    return moment.year * 100 + moment.month
 
 
 def since(moment: datetime, time: str = "invoice_date") -> Column:
     """A filter for rows from ``moment`` on that also skips the partitions of earlier months."""
-    return (F.col(MONTH) >= label_of(moment)) & (F.col(time) >= wall_clock(moment))
+    return (F.col(MONTH) >= month_key_of(moment)) & (F.col(time) >= wall_clock(moment))
 
 
 @dataclass(frozen=True)
@@ -59,25 +59,25 @@ class IncrementalSilver:
         markers = files.matching(self.spark, files.child(self.uri, "increment=*", "_SUCCESS"))
         return max((int(partition_value(uri, "increment")) for uri in markers), default=0)
 
-    def months(self) -> dict[str, int]:
+    def months(self) -> dict[int, int]:
         """For each month with lines, the last increment that added some. Reads no data."""
         last, latest = self.last_increment(), {}
         for uri in files.matching(self.spark, files.child(self.uri, "increment=*", f"{MONTH}=*")):
-            month, increment = partition_value(uri, MONTH), int(partition_value(uri, "increment"))
+            month, increment = (int(partition_value(uri, name)) for name in (MONTH, "increment"))
             if increment <= last:
                 latest[month] = max(increment, latest.get(month, 0))
         return latest
 
     @property
     def _stored_schema(self) -> str:
-        bookkeeping = f"padded_description string, increment int, {MONTH} string"
+        bookkeeping = f"padded_description string, increment int, {MONTH} int"
         return f"{self.line_schema.toDDL()}, {bookkeeping}"
 
     def no_lines(self) -> DataFrame:
         """An empty table with the columns of ``stored``."""
         return literal_table(self.spark, [], self._stored_schema)
 
-    def stored(self, months: Collection[str] | None = None) -> DataFrame:
+    def stored(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows with their bookkeeping columns; ``months`` skips the others' files."""
         last = self.last_increment()
         if not last:
@@ -105,11 +105,14 @@ class IncrementalSilver:
             }
         )
         last = self.last_increment()
-        unseen = sales.distinct()
+        candidates = sales.select(whole_row(sales).alias("line"), F.lit(False).alias("known"))
         if last:
-            known = self._possible_copies(sales).select(F.struct(*sales.columns).alias("known"))
-            unseen = unseen.join(known, F.struct(*sales.columns) == F.col("known"), "anti")
-        laid_out = unseen.withColumn(MONTH, month_label()).hint("rebalance", MONTH)
+            history = self._possible_copies(sales).select(whole_row(sales), F.lit(True))
+            candidates = candidates.union(history)
+        # One aggregation drops the copies within the new lines and those of stored ones.
+        judged = candidates.groupBy("line").agg(F.bool_or("known").alias("known"))
+        unseen = judged.where(~F.col("known")).select("line.*")
+        laid_out = unseen.withColumn(MONTH, month_key()).hint("rebalance", MONTH)
         writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(MONTH).parquet(files.child(self.uri, f"increment={last + 1}"))
@@ -117,7 +120,7 @@ class IncrementalSilver:
     def _possible_copies(self, sales: DataFrame) -> DataFrame:
         """Narrow the history before it is shuffled: a copy has the same time and invoice."""
         time = F.col("invoice_date")
-        extent = sales.agg(F.collect_set(month_label()), F.min(time), F.count("*"))
+        extent = sales.agg(F.collect_set(month_key()), F.min(time), F.count("*"))
         months, earliest, count = extent.first()
         history = self.stored(months)
         if earliest:

@@ -17,7 +17,7 @@ from tillroll.operators.customers import purchase_totals, with_recency
 from tillroll.operators.products import catalog
 from tillroll.operators.sales import hourly_totals, performance
 from tillroll.operators.sessions import SESSION_GAP_MINUTES, buying_sessions
-from tillroll.plans.increments import MONTH, IncrementalSilver, label_of, month_label, since
+from tillroll.plans.increments import MONTH, IncrementalSilver, month_key, month_key_of, since
 from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.tables import GoldTable, partition_value, replace_partitions
@@ -78,7 +78,7 @@ class MonthlyTable:
         """The table, equal to ``derive`` on all of silver as of the last ``catch_up``."""
         return self.stored().drop("increment", MONTH)
 
-    def catch_up(self) -> list[str]:
+    def catch_up(self) -> list[int]:
         """Apply the increments not seen yet, and return the months in which they have lines."""
         spark, note_uri = self.silver.spark, files.child(self.uri, "_applied.json")
         applied = files.read_progress(spark, note_uri).get("increment", 0)
@@ -92,9 +92,9 @@ class MonthlyTable:
         return sorted(gained)
 
     def _stamped(self, rows: DataFrame, increment: int) -> DataFrame:
-        return rows.withColumns({"increment": F.lit(increment), MONTH: month_label(self.time)})
+        return rows.withColumns({"increment": F.lit(increment), MONTH: month_key(self.time)})
 
-    def _replacement(self, months: Collection[str], applied: int) -> tuple[DataFrame, list[str]]:
+    def _replacement(self, months: Collection[int], applied: int) -> tuple[DataFrame, list[int]]:
         """All rows of the partitions to replace, and the partitions that may be left empty."""
         return self.derive(self.silver.stored(months)), []
 
@@ -110,7 +110,7 @@ class LiveTable(MonthlyTable):
     start: str
     reach_minutes: int
 
-    def _replacement(self, months: Collection[str], applied: int) -> tuple[DataFrame, list[str]]:
+    def _replacement(self, months: Collection[int], applied: int) -> tuple[DataFrame, list[int]]:
         lines, spans = self.silver.stored(), self.stored()
         earliest = _earliest(lines.where(F.col("increment") > applied), "invoice_date")
         if earliest is None:
@@ -119,11 +119,11 @@ class LiveTable(MonthlyTable):
         reopened_from = _earliest(spans.where(since(horizon, self.time)), self.start) or earliest
         formed = self.derive(lines.where(since(min(reopened_from, earliest))))
 
-        is_open, first_month = F.col(self.time) >= wall_clock(horizon), label_of(horizon)
+        is_open, first_month = F.col(self.time) >= wall_clock(horizon), month_key_of(horizon)
         final = spans.where((F.col(MONTH) == first_month) & ~is_open).select(*formed.columns)
         # A span that has grown may end in a later month now, and leave its old one empty.
         folders = files.matching(self.silver.spark, files.child(self.uri, f"{MONTH}=*"))
-        existing = [partition_value(folder, MONTH) for folder in folders]
+        existing = [int(partition_value(folder, MONTH)) for folder in folders]
         return final.unionByName(formed.where(is_open)), [m for m in existing if m >= first_month]
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import line_amount
 from tillroll.operators.cleaning import has_keys, reject_reason, typed
-from tillroll.operators.rows import count_copies
+from tillroll.operators.rows import count_copies, distinct_rows
 from tillroll.queries.common import number_sql, quantity_sql, time_sql
 from tillroll.schema import COMPACT_CUSTOMER_NAME, standard_names
 from tillroll.sources import landed
@@ -13,7 +13,7 @@ from tillroll.sources import landed
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze with exact copies counted once."""
-    return landed.invoice_lines(spark, data_dir).distinct()
+    return distinct_rows(landed.invoice_lines(spark, data_dir))
 
 
 DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"

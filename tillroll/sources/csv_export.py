@@ -1,7 +1,5 @@
 """The shop's CSV export: files with a header and one invoice line per text line."""
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,8 @@ from tillroll.schema import HEADER_NAMES
 from tillroll.sources.feed import BATCH_BYTES
 
 # Quotes are escaped by doubling; Spark's default of a backslash would corrupt names like "W\LID".
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "recursiveFileLookup": True}
+_QUOTING = {"quote": '"', "escape": '"'}
+_FILES = {**_QUOTING, "header": True, "recursiveFileLookup": True}
 _TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in HEADER_NAMES])
 _CONVERSIONS = {
     "Quantity": parse_whole,
@@ -23,11 +22,16 @@ _CONVERSIONS = {
 }
 
 
-def typed_columns(values: Sequence[Column]) -> list[Column]:
-    """The eight text values of a record as typed columns under the header's names."""
+def split_record(line: Column) -> Column:
+    """One text line of the export as a struct of its eight values; empty ones are null."""
+    return F.from_csv(line, _TEXT_SCHEMA.toDDL(), _QUOTING)
+
+
+def typed_columns(record: DataFrame | Column) -> list[Column]:
+    """The text values of a table or struct of records as typed columns under the header's names."""
     return [
-        (_CONVERSIONS[name](value) if name in _CONVERSIONS else value).alias(name)
-        for name, value in zip(HEADER_NAMES, values, strict=True)
+        (_CONVERSIONS[name](record[name]) if name in _CONVERSIONS else record[name]).alias(name)
+        for name in HEADER_NAMES
     ]
 
 
@@ -37,8 +41,8 @@ def read_export(spark: SparkSession, uri: str) -> DataFrame:
     Fields are taken by position. Empty, missing and unfit values are null, surplus fields are
     ignored, and only headers and blank lines are skipped.
     """
-    text = spark.read.options(**_DIALECT).csv(uri, schema=_TEXT_SCHEMA)
-    return text.select(*typed_columns([text[name] for name in HEADER_NAMES]))
+    text = spark.read.options(**_FILES).csv(uri, schema=_TEXT_SCHEMA)
+    return text.select(*typed_columns(text))
 
 
 def stream_export(
@@ -48,12 +52,11 @@ def stream_export(
 
     ``file_name`` is an expression over ``_metadata``; by default the name without its folder.
     """
-    reader = spark.readStream.options(**_DIALECT, maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.options(**_FILES, maxBytesPerTrigger=batch_bytes)
     text = reader.csv(uri, schema=_TEXT_SCHEMA)
     if file_name is None:
         file_name = unescaped_name(F.col("_metadata.file_name"))
-    values = [text[name] for name in HEADER_NAMES]
-    return text.select(file_name.alias("file_name"), *typed_columns(values))
+    return text.select(file_name.alias("file_name"), *typed_columns(text))
 
 
 def read_inferred(spark: SparkSession, uri: str) -> DataFrame:
@@ -63,11 +66,11 @@ def read_inferred(spark: SparkSession, uri: str) -> DataFrame:
     without files gives an empty table with the export's usual columns.
     """
     try:
-        inferred = spark.read.options(**_DIALECT, inferSchema=True).csv(uri).schema
+        inferred = spark.read.options(**_FILES, inferSchema=True).csv(uri).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return read_export(spark, uri)
     wall_clock = {T.TimestampType(): T.TimestampNTZType()}
     fields = [T.StructField(f.name, wall_clock.get(f.dataType, f.dataType)) for f in inferred]
-    return spark.read.options(**_DIALECT).csv(uri, schema=T.StructType(fields))
+    return spark.read.options(**_FILES).csv(uri, schema=T.StructType(fields))

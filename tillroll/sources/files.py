@@ -9,6 +9,7 @@ import logging
 from collections.abc import Mapping
 from contextlib import closing
 from typing import Any
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -90,9 +91,11 @@ def read_progress(spark: SparkSession, uri: str) -> dict[str, Any]:
         return {}
 
 
-def make_temporary_folder(spark: SparkSession, uri: str) -> None:
-    """Create a new folder that is removed again when this application ends."""
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name below ``parent``. It alone is removed when Spark exits."""
+    uri = child(parent, f"tillroll-{uuid4().hex}")
     file_system, path = _resolve(spark, uri)
-    if file_system.exists(path) or not file_system.mkdirs(path):
-        raise OSError(f"Could not create the new folder {uri}")
+    if not file_system.mkdirs(path):
+        raise OSError(f"Could not create the folder {uri}")
     file_system.deleteOnExit(path)
+    return uri

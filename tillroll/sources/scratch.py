@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = files.child(_shared_folder(spark), f"tillroll-{uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.new_temporary_folder(spark, _shared_folder(spark))
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:

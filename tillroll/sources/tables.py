@@ -35,7 +35,7 @@ def replace_partitions(
     rows: DataFrame,
     uri: str,
     column: str,
-    expected: Iterable[str] = (),
+    expected: Iterable[str | int] = (),
     file_format: str = "parquet",
 ) -> None:
     """Replace the partitions that ``rows`` fall into and leave all other files untouched.
