@@ -55,7 +55,7 @@ DELAYS = [
 BAD_NUMBERS = ["2.7", "0.5", "+3", " 4 ", "1e1", ".5", "5.", "3 pcs", "1,5", "", "1d", "\t2", "NaN"]
 BAD_NUMBERS += ["2147483647.9", "2147483648", "9" * 25, "-", ".", "٣", "Infinity", "0x1F"]
 BAD_DATES = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-1-5 09:00:00", "2024-01-05", ""]
-BAD_DATES += ["2024-01-05T09:00:00", " 2024-01-05 09:00:00", "2024-01-05 09:00:60", "12/1/2009 7:45"]
+BAD_DATES += ["2024-01-05T09:00:00", " 2024-01-05 09:00:00", "2024-01-05 09:00:60", "5/1/2024 7:45"]
 BROKEN_LINES = ['1,"A1,MUG,1,,1,1,UK', '1,A1,6" MUG,1,,1,1,UK', '1,"A"1,MUG,1,,1,1,UK', '"']
 ODD_LINES = ["", "   ", "1;A1;MUG", "1,A1", ",,,,,,,", '"","","","","","","",""', HEADER]
 ODD_LINES += ['#1,A1,"""",1,,1,1,UK', "1,A1,MUG,1,,1,1,UK,extra", '1,A1,"A\\",1,,"2.5","7",UK ']
@@ -132,7 +132,9 @@ def write_folder(folder, lines=(), text=(), feed=(), export=(), uploads=()):
 def write_awkward_folder(folder, seed=0):
     rng = random.Random(seed)
     lines = _lines(rng, 900)
-    lines += [("8", "Z9", None, 1, None, 1.0, 90, None), ("9", "Z9", None, 1, MOMENTS[0], None, 91, "X")]
+    never_dated = ("8", "Z9", None, 1, None, 1.0, 90, None)
+    never_priced = ("9", "Z9", None, 1, MOMENTS[0], None, 91, "X")
+    lines += [never_dated, never_priced]
     delivered = _lines(rng, 300) + rng.sample(lines, 30)
     delivered += rng.sample(delivered, 40) + [("10", "N1", " NEW ", 1, MOMENTS[-1], 1.0, 92, "UK")]
     feed = [

@@ -36,6 +36,14 @@ def test_an_unfinished_increment_is_invisible_and_replaced(spark, silver):
     assert bag(silver.read(), "invoice") == {("1",): 1, ("2",): 1}
 
 
+def test_exported_lines_merge_with_those_of_the_feed(spark, silver, small_bronze):
+    silver.merge(small_bronze)
+    silver.merge(table(spark, [line(quantity=2)]))
+    assert silver.read().count() == 6
+    with pytest.raises(Exception, match="not a whole number"):
+        silver.merge(small_bronze.withColumn("Customer ID", F.col("Customer ID") + 0.5))
+
+
 def test_lines_of_another_type_are_refused(spark, silver):
     with pytest.raises(SchemaMismatch, match="price"):
         silver.merge(table(spark, [line()]).withColumn("price", F.lit("2.5")))

@@ -6,9 +6,10 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, sample_folder, sql_rows, table
-from tillroll.models import forecast, outlook
+from tests.support import at, bag, line, sample_folder, sql_rows, table, write_rows
+from tillroll.models import backtest, forecast, outlook
 from tillroll.models.recommendations import recommend
+from tillroll.plans.predictions import build_forecast, build_outlook, build_recommendations
 from tillroll.queries import predictions
 from tillroll.queries.common import DATED, silver_of
 
@@ -38,6 +39,37 @@ def test_churn_beats_recency_alone(spark, folder):
     assert area_under_roc(result.churn_probability, result.churned) > baseline
 
 
+def test_area_under_roc_equals_the_share_of_pairs_in_order(cluster):
+    rows = [(n % 37, 1, n % 37 > 25 or n % 5 == 0) for n in range(300)]
+    scores = {outcome: [row[0] for row in rows if row[2] == outcome] for outcome in (True, False)}
+    wins = [(hit > miss) + (hit == miss) / 2 for hit in scores[True] for miss in scores[False]]
+    scored = table(cluster, rows, "score int, constant int, outcome boolean")
+    areas = backtest.area_under_roc(scored, ["score", "constant"], "outcome")
+    assert dict(areas.select("predictor", "area_under_roc").collect()) == pytest.approx(
+        {"score": sum(wins) / len(wins), "constant": 0.5}
+    )
+
+
+def test_published_predictions_start_after_the_last_day(spark, tmp_path):
+    # Customer n buys weekly for 5 * n weeks, so only the last one is still buying at the end.
+    mondays = [at("2023-01-02") + timedelta(weeks=week) for week in range(60)]
+    rows = [
+        line(customer_id=n, stock_code=f"P{n % 2}", invoice_date=monday)
+        for n in range(1, 13)
+        for monday in mondays[: 5 * n]
+    ]
+    silver, last_day = write_rows(tmp_path / "silver", rows), rows[-1]["invoice_date"].date()
+    stored = build_outlook(spark, silver, str(tmp_path / "model.json"), str(tmp_path / "outlook"))
+    gone, *_, active = stored.orderBy("customer_id").collect()
+    assert active.as_of == last_day and active.churn_probability < 0.5 < gone.churn_probability
+    assert active.expected_spend > 10 * gone.expected_spend
+
+    week = build_forecast(spark, silver, str(tmp_path / "forecast"), days=7)
+    assert bag(week.where("forecast_revenue > 0")) == {("UK", last_day + timedelta(7), 2.5): 1}
+    suggested = build_recommendations(spark, silver, str(tmp_path / "suggested"))
+    assert bag(suggested) == {(n, 1, f"P{1 - n % 2}"): 1 for n in range(1, 13)}
+
+
 def test_spend_beats_past_spend_and_is_about_right_in_total(spark, folder):
     result = predictions.customer_spend_prediction(spark, folder).toPandas()
     facts = sql_rows(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import audits, bronze, gold, refresh, silver, upkeep
+from tillroll.plans import audits, bronze, gold, predictions, refresh, silver, upkeep
 from tillroll.queries import all_queries
 from tillroll.session import start_session
 from tillroll.sources.tables import replace_table
@@ -36,6 +36,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "train-segments": gold.build_segment_model,
     "assign-segments": gold.assign_segments,
     "export-facts": gold.build_fact_export,
+    "outlook": predictions.build_outlook,
+    "forecast": predictions.build_forecast,
+    "recommend": predictions.build_recommendations,
     "audit-bronze": audits.audit_bronze,
     "audit-silver": audits.audit_silver,
     "audit-gold": audits.audit_gold,

@@ -1,10 +1,15 @@
 """Holding back the latest days, so that a model can be judged on what it has not seen."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.amounts import ratio
+from tillroll.functions.columns import as_rows
+from tillroll.operators.running import running_sums
+
 # Any date will do as the cutoff of a table without rows.
 _EMPTY_CUTOFF = date(2000, 1, 1)
 
@@ -12,3 +17,27 @@ _EMPTY_CUTOFF = date(2000, 1, 1)
 def cutoff_before_end(rows: DataFrame, days: int, column: str = "day") -> date:
     """The last date that a model may learn from if the final ``days`` are held back."""
     return rows.agg(F.date_sub(F.max(column), days)).first()[0] or _EMPTY_CUTOFF
+
+
+def area_under_roc(rows: DataFrame, predictors: Sequence[str], outcome: str) -> DataFrame:
+    """For each ``predictor``, the chance that it ranks a positive row above a negative one.
+
+    Ties count half. The result is exact, from a running count over the distinct scores.
+    """
+    scores = as_rows({"predictor": n, "score": F.col(n).cast("double")} for n in predictors)
+    levels = (
+        rows.select(outcome, scores)
+        .groupBy("predictor", "score")
+        .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
+    )
+    beaten = F.col("negatives_so_far") - F.col("negatives") / 2
+    wins = F.sum(F.col("positives") * ratio(beaten, F.col("negatives_total")))
+    return (
+        running_sums(levels, ["predictor"], ["score"], ["negatives"])
+        .groupBy("predictor")
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            ratio(wins, F.sum("positives")).alias("area_under_roc"),
+        )
+    )

@@ -148,6 +148,16 @@ def train_spend(examples: DataFrame) -> OutlookModel:
     return replace(model, spend_if_active=replace(spend, intercept=spend.intercept + shortfall))
 
 
+def predict(daily: DataFrame, as_of: date, model: OutlookModel) -> DataFrame:
+    """Each customer's churn probability and expected spend for the days after ``as_of``."""
+    return snapshots(daily, [as_of]).select(
+        "customer_id",
+        "as_of",
+        model.churn_probability().alias("churn_probability"),
+        model.expected_spend().alias("expected_spend"),
+    )
+
+
 def churn_backtest(daily: DataFrame, cutoff: date, model: OutlookModel) -> DataFrame:
     """Each customer's churn probability as of ``cutoff``, next to whether they did churn."""
     return snapshots(daily, [cutoff]).select(

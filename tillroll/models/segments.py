@@ -78,7 +78,7 @@ class SegmentModel:
         return cls(Scaling(**stored["scaling"]), centres, tuple(stored["names"]))
 
 
-# The model that reports use unless given another, so that their segments mean the same in every run.
+# The fixed model of the ready-made reports, whose segments must mean the same in every run.
 STANDARD_MODEL = SegmentModel(
     Scaling(
         means={"recency": 200, "frequency": 60, "monetary": 2000},
@@ -148,7 +148,8 @@ def compare_segment_counts(
     """Cost and silhouette for each number of segments that the customers can fill."""
     spark, points = features.sparkSession, customer_points(features)
     fits = side_by_side(spark, (partial(points.fit, k, seed) for k in counts))
-    clusterings = points.measure(*(_best_first(fit) for k, fit in zip(counts, fits) if len(fit) == k))
+    filled = [_best_first(centres) for k, centres in zip(counts, fits) if len(centres) == k]
+    clusterings = points.measure(*filled)
     silhouettes = points.silhouettes(*clusterings)
     rows = [
         (
@@ -176,7 +177,8 @@ def label_stability(features: DataFrame, seeds: Sequence[int] = range(SEED, SEED
     labels = F.array(*(_label(clusters, names) for clusters in points.measure(*fits)))
     votes = F.array(*(len(seeds) - F.size(F.array_remove("segments", name)) for name in names))
     winner = F.array_position("votes", F.array_max("votes")).cast("int") - 1
-    return points.rows.withColumn("segments", labels).withColumn("votes", votes).select(
+    counted = points.rows.withColumn("segments", labels).withColumn("votes", votes)
+    return counted.select(
         "customer_id",
         "segments",
         segment_name(winner, names).alias("majority_segment"),

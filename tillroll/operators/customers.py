@@ -1,12 +1,13 @@
 """Recency, frequency and monetary value (RFM): how recently, how often and for how much."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import line_amount, rounded
+from tillroll.functions.amounts import line_amount, ratio, rounded
 from tillroll.functions.calendar import dates_between, month_of
 from tillroll.functions.columns import as_rows
 from tillroll.operators.cleaning import dated
+from tillroll.operators.periods import validity_periods
 from tillroll.operators.quantiles import tile_starts
 from tillroll.operators.rows import greatest_of
 from tillroll.sources.scratch import materialize
@@ -35,25 +36,72 @@ def rfm(silver: DataFrame) -> DataFrame:
     return with_recency(purchase_totals(silver)).select("customer_id", *MEASURES)
 
 
+def _merits() -> dict[str, Column]:
+    """The measures as numbers of which more is better."""
+    return {
+        "recency": -F.col("recency").cast("double"),
+        "frequency": F.col("frequency").cast("double"),
+        "monetary": rounded("monetary"),
+    }
+
+
+def _quintiles(customers: DataFrame) -> dict[str, Column]:
+    """For each measure, the fifth of the stored ``customers`` that a value belongs to, from 1 to 5.
+
+    Only the four exact cut points of each measure leave the executors.
+    """
+    merits = _merits()
+    values = customers.select(as_rows({"name": name, "merit": merits[name]} for name in MEASURES))
+    starts = dict(tile_starts(values, ["name"], "merit", tiles=5).collect())
+    fifths = {}
+    for name, merit in merits.items():
+        reached = [(merit >= cut).cast("int") for cut in starts.get(name, []) if cut is not None]
+        fifths[name] = F.when(merit.isNotNull(), sum(reached, F.lit(1)))
+    return fifths
+
+
 def quintile_scores(measures: DataFrame) -> DataFrame:
     """Add ``r_score``, ``f_score`` and ``m_score``, from 1 for the worst fifth to 5 for the best.
 
     Scores depend on ranks alone, so one huge account can't distort them, and equal values score
-    the same. Only the four exact cut points of each measure leave the executors.
+    the same.
     """
     customers = materialize(measures.withColumn("monetary", rounded("monetary")))
-    merits = {
-        "r_score": -F.col("recency").cast("double"),
-        "f_score": F.col("frequency").cast("double"),
-        "m_score": F.col("monetary"),
-    }
-    values = customers.select(as_rows({"score": name, "merit": merits[name]} for name in merits))
-    starts = dict(tile_starts(values, ["score"], "merit", tiles=5).collect())
-    scores = {}
-    for name, merit in merits.items():
-        reached = [(merit >= cut).cast("int") for cut in starts.get(name, []) if cut is not None]
-        scores[name] = F.when(merit.isNotNull(), sum(reached, F.lit(1)))
-    return customers.withColumns(scores)
+    fifths = _quintiles(customers)
+    return customers.withColumns({f"{name[0]}_score": fifths[name] for name in MEASURES})
+
+
+def quintile_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the customers of ``after`` spread over the fifths that those of ``before`` formed.
+
+    A ``feature``'s values of ``drift`` add up to its population stability index. Above about 0.25,
+    a scaler or segment model fitted on ``before`` is due for a refit. A fifth that is empty on one
+    side has no finite drift, and gets null.
+    """
+    earlier = materialize(before)
+    fifths = _quintiles(earlier)
+    both = earlier.withColumn("is_later", F.lit(False)).unionByName(
+        after.withColumn("is_later", F.lit(True))
+    )
+    counts = (
+        both.select("is_later", as_rows({"feature": n, "score": fifths[n]} for n in MEASURES))
+        .where(F.col("score").isNotNull())
+        .groupBy("feature", "score")
+        .agg(F.count_if(~F.col("is_later")).alias("before"), F.count_if("is_later").alias("after"))
+    )
+    then, now = (
+        ratio(F.col(side), F.sum(side).over(Window.partitionBy("feature")))
+        for side in ("before", "after")
+    )
+    drift = (now - then) * F.log(ratio(now, then))
+    shares = then.alias("share_before"), now.alias("share_after")
+    return counts.select("feature", "score", *shares, drift.alias("drift"))
+
+
+def country_periods(silver: DataFrame) -> DataFrame:
+    """Each customer's country over time, with the ``purchase_days`` on which it held."""
+    located = dated(silver).where(F.col("country").isNotNull())
+    return validity_periods(located, "customer_id", "country", "purchase_days")
 
 
 def monthly_totals(silver: DataFrame) -> DataFrame:

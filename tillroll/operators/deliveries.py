@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.calendar import day_of
+from tillroll.operators.quantiles import distribution
 from tillroll.operators.rows import count_copies
 from tillroll.schema import LINE_COLUMNS
 
@@ -47,6 +48,15 @@ def delivery_verdicts(
     )
 
 
+def weekly_delays(feed: DataFrame) -> DataFrame:
+    """Exact percentiles of the hours from invoice to arrival, per week of arrival from Monday."""
+    week_start = F.trunc(day_of("received_at"), "week").alias("week_start")
+    delays = feed.select(week_start, (_delay().cast("bigint") / 3600).alias("hours"))
+    shares = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
+    spread = distribution(delays, ["week_start"], "hours", shares)
+    return spread.withColumnsRenamed({"count": "dated_rows", "mean": "mean_hours"})
+
+
 def arrival_defects(feed: DataFrame) -> DataFrame:
     """Defect counts per day of arrival. On a stream, the state is one row per calendar day."""
     return feed.groupBy(day_of("received_at").alias("received_day")).agg(

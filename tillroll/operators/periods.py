@@ -1,12 +1,12 @@
-"""Completing time series, so that quiet days and months show as zero instead of going missing."""
+"""Putting values on the calendar: series without holes, and periods in which a value held."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
-from tillroll.functions.calendar import dates_between
+from tillroll.functions.calendar import dates_between, day_of
 
 
 def with_quiet_periods(
@@ -31,3 +31,33 @@ def with_quiet_periods(
         .groupBy(*keys, period)
         .agg(*(sum_or_zero(name).alias(name) for name in measures))
     )
+
+
+def validity_periods(dated_lines: DataFrame, key: str, column: str, days_name: str) -> DataFrame:
+    """Each key's usual value of ``column`` as periods ``[valid_from, valid_to)``.
+
+    A day's value is the one on most lines, the least on ties. Days without lines don't end a
+    period, the last period stays open, and ``days_name`` counts the days with lines. The windows
+    see one row per day, however many lines a key has.
+    """
+    usual = (
+        dated_lines.groupBy(key, day_of().alias("day"), column)
+        .agg(F.count("*").alias("lines"))
+        .groupBy(key, "day")
+        .agg(F.min(F.struct(-F.col("lines"), column))[column].alias(column))
+    )
+    all_days = Window.partitionBy(key)
+    history = all_days.orderBy("day")
+    changes = usual.withColumns(
+        {
+            "unchanged": F.col(column).eqNullSafe(F.lag(column).over(history)),
+            "days_left": F.count("*").over(all_days) - F.row_number().over(history) + 1,
+        }
+    ).where(~F.col("unchanged"))
+    return changes.select(
+        key,
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(history).alias("valid_to"),
+        column,
+        (F.col("days_left") - F.lead("days_left", 1, 0).over(history)).alias(days_name),
+    )

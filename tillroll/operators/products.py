@@ -1,14 +1,15 @@
 """What products are called, what they cost and how well they sell."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import MONEY_DECIMALS, line_amount, rounded, sum_or_zero
-from tillroll.functions.calendar import day_of, month_of
+from tillroll.functions.calendar import month_of
 from tillroll.functions.text import comparable_name
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.components import component_roots
 from tillroll.operators.lookup import lookup
+from tillroll.operators.periods import validity_periods
 from tillroll.operators.quantiles import lower_median
 from tillroll.operators.rows import top_per_group
 from tillroll.operators.running import number_rows, running_sums
@@ -47,7 +48,8 @@ def best_sellers(silver: DataFrame, names: DataFrame, size: int = 10) -> DataFra
             F.sum("quantity").alias("sales_volume"),
         )
     )
-    best = top_per_group(monthly, ["country", "month_start"], [F.desc("revenue"), "stock_code"], size)
+    order = [F.desc("revenue"), "stock_code"]
+    best = top_per_group(monthly, ["country", "month_start"], order, size)
     return best.join(names, "stock_code", "left").select(
         "country", "month_start", "rank", "stock_code", "description", "revenue", "sales_volume"
     )
@@ -88,32 +90,8 @@ def _priced(silver: DataFrame) -> DataFrame:
 
 
 def price_periods(silver: DataFrame) -> DataFrame:
-    """Each product's going price as periods ``[valid_from, valid_to)``; the last stays open.
-
-    A day's price is the one on most lines, the lowest on ties. Windows see one row per day.
-    """
-    going = (
-        dated(_priced(silver))
-        .groupBy("stock_code", day_of().alias("day"), "price")
-        .agg(F.count("*").alias("lines"))
-        .groupBy("stock_code", "day")
-        .agg(F.min(F.struct(-F.col("lines"), "price"))["price"].alias("price"))
-    )
-    product = Window.partitionBy("stock_code")
-    history = product.orderBy("day")
-    changes = going.withColumns(
-        {
-            "unchanged": F.col("price").eqNullSafe(F.lag("price").over(history)),
-            "days_left": F.count("*").over(product) - F.row_number().over(history) + 1,
-        }
-    ).where(~F.col("unchanged"))
-    return changes.select(
-        "stock_code",
-        F.col("day").alias("valid_from"),
-        F.lead("day").over(history).alias("valid_to"),
-        "price",
-        (F.col("days_left") - F.lead("days_left", 1, 0).over(history)).alias("selling_days"),
-    )
+    """Each product's going price over time, with the ``selling_days`` on which it held."""
+    return validity_periods(dated(_priced(silver)), "stock_code", "price", "selling_days")
 
 
 def price_outliers(silver: DataFrame, factor: float = 10) -> DataFrame:

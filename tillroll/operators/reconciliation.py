@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import line_amount, sum_or_zero
+from tillroll.functions.amounts import line_amount, rounded, sum_or_zero
 from tillroll.functions.calendar import month_of
-from tillroll.operators.cleaning import conform_silver, has_keys, reject_reason
-from tillroll.operators.rows import count_copies
+from tillroll.operators.cleaning import conform_silver, has_keys, is_sale, reject_reason
+from tillroll.operators.rows import count_copies, distinct_rows
 from tillroll.schema import standard_names
 
 # Sums of doubles differ in their last digits with the order in which they are added.
@@ -63,6 +63,23 @@ def unbalanced_months(balance: DataFrame) -> DataFrame:
     )
 
 
+def revenue_outside_silver(bronze: DataFrame) -> DataFrame:
+    """Per month, the revenue that gold reports and the takings that cleaning keeps from it.
+
+    Guests' purchases and returns never reach silver, so gold's revenue is not the shop's.
+    """
+    lines = distinct_rows(standard_names(bronze).where(F.col("invoice").isNotNull()))
+    by_guest = ~has_keys(lines) & (F.col("quantity") > 0)
+    kinds = {
+        "reported_revenue": F.when(is_sale(lines), line_amount()),
+        "guest_revenue": F.when(by_guest, line_amount()),
+        "returned_value": F.when(F.col("quantity") < 0, -line_amount()),
+        "net_takings": line_amount(),
+    }
+    months = lines.groupBy(month_of().alias("month_start"))
+    return months.agg(*(rounded(sum_or_zero(amount)).alias(name) for name, amount in kinds.items()))
+
+
 def table_totals(table: DataFrame, with_amount: bool = True) -> DataFrame:
     """One row with a table's ``row_count``, ``column_count`` and the money it holds as ``amount``.
 

@@ -74,7 +74,7 @@ def customer_flow(silver: DataFrame) -> DataFrame:
 
 
 def buying_rhythm(sales: DataFrame) -> DataFrame:
-    """The gaps between each customer's purchase days, and whether the present one is the longest."""
+    """The gaps between each customer's purchase days, and whether the present one is longer."""
     days = dated(sales).select("customer_id", day_of().alias("day")).distinct()
     previous_day = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     rhythm = (

@@ -128,7 +128,7 @@ def _previous_sighting(*keys: str) -> Column:
 
 
 def rollup_cells(daily: DataFrame, grains: Sequence[str]) -> DataFrame:
-    """Repeat rows that have a ``day`` and ``country`` for each cell of ``ROLLUP_KEYS`` they feed."""
+    """Repeat rows with a ``day`` and ``country`` for each cell of ``ROLLUP_KEYS`` they feed."""
     cells = as_rows(
         {"grain": grain, "period_start": period_start(grain, "day"), "all_countries": everywhere}
         for grain in grains

@@ -76,7 +76,7 @@ def estimate_percentiles(
     summaries = [
         F.struct(
             F.count(name).alias("count"),
-            F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY).alias("cuts"),
+            F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias("cuts"),
         ).alias(name)
         for name in features
     ]
@@ -86,7 +86,7 @@ def estimate_percentiles(
                 "feature": name,
                 "percentile": percentile,
                 "count": F.col(name)["count"],
-                "value": F.col(name)["cuts"][index],
+                "value": F.col(name)["cuts"][index].cast("double"),
             }
             for name in features
             for index, percentile in enumerate(percentiles)

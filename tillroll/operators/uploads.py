@@ -1,6 +1,6 @@
 """Checking hand-made CSV files, given as a line archive, before they can spoil bronze."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_number, parse_timestamp, parse_whole
@@ -34,7 +34,7 @@ def _with_record(archive: DataFrame) -> DataFrame:
     return archive.withColumn("record", F.when(is_csv_line(line, FIELD_COUNT), split_record(line)))
 
 
-def judge_lines(archive: DataFrame) -> DataFrame:
+def check_lines(archive: DataFrame) -> DataFrame:
     """Every line below a header with its ``status``: ``ok``, ``blank`` or its first defect."""
     line, record = F.col("raw_line"), F.col("record")
     form = F.when(is_blank(line), "blank").when(is_csv_line(line), "field_count")
@@ -47,7 +47,7 @@ def judge_lines(archive: DataFrame) -> DataFrame:
 
 
 def typed_records(sound_lines: DataFrame) -> DataFrame:
-    """Lines that ``judge_lines`` found ``ok``, as rows of the bronze table."""
+    """Lines that ``check_lines`` found ``ok``, as rows of the bronze table."""
     records = sound_lines.select(split_record(F.col("raw_line")).alias("record"))
     return records.select(*typed_columns(F.col("record")))
 

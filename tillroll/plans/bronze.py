@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.deliveries import delivery_verdicts
 from tillroll.operators.lookup import lookup
-from tillroll.operators.uploads import judge_lines, typed_records
+from tillroll.operators.uploads import check_lines, typed_records
 from tillroll.session import side_by_side
 from tillroll.sources.csv_export import read_export, read_inferred
 from tillroll.sources.line_archive import archive_files
@@ -29,15 +29,15 @@ def ingest_uploads(archive: DataFrame, bronze_uri: str, quarantine_uri: str) ->
 
     Replaces both tables and returns every line's status.
     """
-    judged = materialize(judge_lines(archive))
+    checked = materialize(check_lines(archive))
     status = F.col("status")
-    sound = typed_records(judged.where(status == "ok"))
-    failed = judged.where(~status.isin("ok", "blank")).withColumnRenamed("status", "reason")
+    sound = typed_records(checked.where(status == "ok"))
+    failed = checked.where(~status.isin("ok", "blank")).withColumnRenamed("status", "reason")
     side_by_side(
         archive.sparkSession,
         [lambda: replace_table(sound, bronze_uri), lambda: replace_table(failed, quarantine_uri)],
     )
-    return judged
+    return checked
 
 
 def ingest_upload_files(
@@ -47,8 +47,8 @@ def ingest_upload_files(
 
     Returns the number of lines with each status.
     """
-    judged = ingest_uploads(archive_files(spark, uploads_uri), bronze_uri, quarantine_uri)
-    return judged.groupBy("status").agg(F.count("*").alias("lines"))
+    checked = ingest_uploads(archive_files(spark, uploads_uri), bronze_uri, quarantine_uri)
+    return checked.groupBy("status").agg(F.count("*").alias("lines"))
 
 
 def gate_feed(

@@ -12,6 +12,7 @@ from tillroll.operators.cleaning import conform_silver
 from tillroll.operators.products import catalog, sorted_names
 from tillroll.operators.sales import performance
 from tillroll.operators.segment_reports import reporting_facts
+from tillroll.plans.silver import read_silver
 from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.tables import GoldTable, replace_table
@@ -51,7 +52,7 @@ def build_gold(
 
     The customer table keeps its schema unless ``replace_schema`` is set. Returns them by name.
     """
-    silver = spark.read.parquet(silver_uri)
+    silver = read_silver(spark, silver_uri)
     jobs = (partial(publish, n, silver, gold_uri, file_format, replace_schema) for n in GOLD_TABLES)
     return dict(zip(GOLD_TABLES, side_by_side(spark, jobs)))
 
@@ -89,7 +90,7 @@ def build_segment_model(
     file_format: str = "parquet",
     seed: int = SEED,
 ) -> DataFrame:
-    """Train a segment model on the stored gold customer table, save it, and describe it as saved."""
+    """Train a segment model on the stored customer table, save it, and describe it as saved."""
     features = GoldTable(spark, features_uri, file_format).read()
     train_model(features, seed=seed).save(spark, model_uri)
     return SegmentModel.load(spark, model_uri).describe(features)
@@ -109,12 +110,15 @@ def assign_segments(
 
 
 def build_fact_export(
-    spark: SparkSession, silver_uri: str, gold_uri: str, export_uri: str, file_format: str = "parquet"
+    spark: SparkSession,
+    silver_uri: str,
+    gold_uri: str,
+    export_uri: str,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Export stored silver for dashboards, with the stored product names and customer segments."""
     lookups = read_gold(spark, gold_uri, file_format, ["product_catalog", "customer_segments"])
-    silver = conform_silver(spark.read.parquet(silver_uri))
-    return export_facts(silver, *lookups.values(), export_uri)
+    return export_facts(read_silver(spark, silver_uri), *lookups.values(), export_uri)
 
 
 def export_facts(silver: DataFrame, names: DataFrame, segments: DataFrame, uri: str) -> DataFrame:

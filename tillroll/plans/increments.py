@@ -1,7 +1,7 @@
 """A silver table that grows by increments instead of being rebuilt."""
 
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,14 @@ MONTH = "invoice_month"
 UNDATED = 0
 FIRST_INCREMENT = 1
 _BYTES_PER_BROADCAST_KEY = 16
+_STORED_SCHEMA = T.StructType(
+    [
+        *LINE_SCHEMA,
+        T.StructField("padded_description", T.StringType()),
+        T.StructField("increment", T.IntegerType()),
+        T.StructField(MONTH, T.IntegerType()),
+    ]
+)
 
 
 def month_key(time: str = "invoice_date") -> Column:
@@ -52,7 +60,6 @@ class IncrementalSilver:
 
     spark: SparkSession
     uri: str
-    line_schema: T.StructType = field(default_factory=lambda: LINE_SCHEMA)
 
     def last_increment(self) -> int:
         """The number of the last complete increment; 0 before the first."""
@@ -68,21 +75,16 @@ class IncrementalSilver:
                 latest[month] = max(increment, latest.get(month, 0))
         return latest
 
-    @property
-    def _stored_schema(self) -> str:
-        bookkeeping = f"padded_description string, increment int, {MONTH} int"
-        return f"{self.line_schema.toDDL()}, {bookkeeping}"
-
     def no_lines(self) -> DataFrame:
         """An empty table with the columns of ``stored``."""
-        return literal_table(self.spark, [], self._stored_schema)
+        return literal_table(self.spark, [], _STORED_SCHEMA.toDDL())
 
     def stored(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows with their bookkeeping columns; ``months`` skips the others' files."""
         last = self.last_increment()
         if not last:
             return self.no_lines()
-        rows = self.spark.read.schema(self._stored_schema).parquet(self.uri)
+        rows = self.spark.read.schema(_STORED_SCHEMA).parquet(self.uri)
         complete = rows.where(F.col("increment") <= last)
         return complete if months is None else complete.where(F.col(MONTH).isin(list(months)))
 
@@ -95,23 +97,14 @@ class IncrementalSilver:
 
         A line that is sent again adds nothing, however much later, so replays are harmless.
         """
-        landed = standard_names(lines).select(*LINE_COLUMNS)
-        check_schema(landed.schema, self.line_schema)
-        description, stripped = F.col("description"), F.trim("description")
-        sales = landed.where(is_sale(landed)).withColumns(
-            {
-                "description": stripped,
-                "padded_description": F.when(description != stripped, description),
-            }
-        )
-        last = self.last_increment()
+        sales, last = _in_stored_form(lines), self.last_increment()
         candidates = sales.select(whole_row(sales).alias("line"), F.lit(False).alias("known"))
         if last:
             history = self._possible_copies(sales).select(whole_row(sales), F.lit(True))
             candidates = candidates.union(history)
         # One aggregation drops the copies within the new lines and those of stored ones.
-        judged = candidates.groupBy("line").agg(F.bool_or("known").alias("known"))
-        unseen = judged.where(~F.col("known")).select("line.*")
+        compared = candidates.groupBy("line").agg(F.bool_or("known").alias("known"))
+        unseen = compared.where(~F.col("known")).select("line.*")
         laid_out = unseen.withColumn(MONTH, month_key()).hint("rebalance", MONTH)
         writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -129,3 +122,19 @@ class IncrementalSilver:
             return history
         invoices = F.broadcast(sales.select(F.xxhash64("invoice").alias("invoice_hash")))
         return history.join(invoices, F.xxhash64("invoice") == F.col("invoice_hash"), "semi")
+
+
+def _in_stored_form(lines: DataFrame) -> DataFrame:
+    """The sales among raw lines, stripped without losing what tells two landed lines apart."""
+    landed = standard_names(lines).select(*LINE_COLUMNS)
+    sales = landed.where(is_sale(landed))
+    if isinstance(sales.schema["customer_id"].dataType, T.DoubleType):
+        # The CSV export writes account numbers as 710123.0.
+        account = F.col("customer_id").try_cast("bigint")
+        refusal = F.raise_error("A customer_id is not a whole number")
+        whole = F.when(account == F.col("customer_id"), account).otherwise(refusal)
+        sales = sales.withColumn("customer_id", whole)
+    check_schema(sales.schema, LINE_SCHEMA)
+    description, stripped = F.col("description"), F.trim("description")
+    padded = F.when(description != stripped, description)
+    return sales.withColumns({"description": stripped, "padded_description": padded})

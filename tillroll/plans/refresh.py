@@ -62,7 +62,7 @@ class RefreshRecord:
         return files.read_progress(self.lake.spark, notes[-1]) if notes else {}
 
     def is_finished(self, stage: Stage, refresh_id: str) -> bool:
-        """Whether this refresh did the stage, and neither its input nor its output changed since."""
+        """Whether this refresh did the stage, and its input and output are unchanged since."""
         entry = self.last_entry(stage.name)
         return entry.get("refresh_id") == refresh_id and entry["files"] == self._fingerprints(stage)
 
@@ -142,7 +142,7 @@ def refresh_from_export(
     refresh_id: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Take a CSV export through bronze, silver, gold, segments and all audits; return the totals."""
+    """Take a CSV export through bronze, silver, gold, segments and audits; return the totals."""
     lake = Lake(spark, root, file_format)
     refresh_lake(lake, read_export(spark, csv_uri), refresh_id)
     return lake_totals(lake)

@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleaning import clean_lines, clean_lines_as_landed, split_lines
+from tillroll.operators.cleaning import (
+    clean_lines,
+    clean_lines_as_landed,
+    conform_silver,
+    split_lines,
+)
 from tillroll.session import side_by_side
 from tillroll.sources.tables import replace_table
 
 
+def read_silver(spark: SparkSession, silver_uri: str) -> DataFrame:
+    """A stored silver table of either form, under the standard names and types."""
+    return conform_silver(spark.read.parquet(silver_uri))
+
+
 def build_silver(
     spark: SparkSession, bronze_uri: str, silver_uri: str, as_landed: bool = False
 ) -> DataFrame:

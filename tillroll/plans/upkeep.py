@@ -35,7 +35,8 @@ def upsert_customers(silver: IncrementalSilver, table: GoldTable) -> None:
     if stored is not None and applied >= max(silver.months().values(), default=0):
         return
     new_lines = silver.stored().where(F.col("increment") > applied)
-    parts = purchase_totals(new_lines, "increment").withColumn("first_increment", F.col("increment"))
+    added = purchase_totals(new_lines, "increment")
+    parts = added.withColumn("first_increment", F.col("increment"))
     if stored is not None:
         parts = parts.unionByName(stored.drop("recency"))
     totals = parts.groupBy("customer_id").agg(
@@ -163,5 +164,5 @@ def merge_into_lake(lines: DataFrame, root: str) -> None:
 
 
 def apply_delivery(spark: SparkSession, lines_uri: str, root: str) -> None:
-    """Merge a Parquet table of raw lines into silver and the live gold tables, without a rebuild."""
+    """Merge a Parquet table of raw lines into silver and the live gold tables."""
     merge_into_lake(spark.read.parquet(lines_uri), root)

@@ -1,10 +1,10 @@
 """Auditing and profiling the layers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.deliveries import weekly_delays
 from tillroll.operators.profiling import column_profile, conflicting_invoices, volume_alerts
+from tillroll.operators.reconciliation import revenue_outside_silver
 from tillroll.operators.rows import repeated_rows
 from tillroll.plans.audits import (
     audit_bronze,
@@ -14,8 +14,7 @@ from tillroll.plans.audits import (
     reconcile_layers,
 )
 from tillroll.plans.gold import build_gold, publish
-from tillroll.plans.lake import Lake
-from tillroll.plans.silver import build_silver
+from tillroll.plans.silver import read_silver
 from tillroll.queries.common import (
     CATALOG,
     FEATURES,
@@ -23,24 +22,21 @@ from tillroll.queries.common import (
     MONTH_START,
     PERFORMANCE,
     SILVER,
+    stored_silver_uri,
 )
-from tillroll.sources import landed
+from tillroll.sources import files, landed
 from tillroll.sources.reports import read_report
 from tillroll.sources.scratch import scratch_folder, scratch_location
 
-_bronze_uri = partial(landed.table_uri, name="invoice_lines")
-
 
-def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake(spark, scratch_folder(spark))
-    build_silver(spark, _bronze_uri(data_dir), lake.uri("silver"))
-    return lake
+def _bronze_uri(data_dir: str) -> str:
+    return landed.table_uri(data_dir, "invoice_lines")
 
 
 def _audited_gold(spark: SparkSession, data_dir: str, report_uri: str) -> DataFrame:
-    lake = _lake_with_silver(spark, data_dir)
-    build_gold(spark, lake.uri("silver"), lake.gold_uri)
-    return audit_gold(spark, lake.gold_uri, report_uri)
+    gold_uri = scratch_folder(spark)
+    build_gold(spark, stored_silver_uri(spark, data_dir), gold_uri)
+    return audit_gold(spark, gold_uri, report_uri)
 
 
 def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +56,8 @@ FROM (DESCRIBE SELECT * FROM invoice_lines)
 
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the lines before and after cleaning for size, repeats, guests and returns."""
-    lake = _lake_with_silver(spark, data_dir)
-    tables = {"bronze": _bronze_uri(data_dir), "silver": lake.uri("silver")}
-    return audit_lines(spark, tables, lake.uri("silver_report"))
+    tables = {"bronze": _bronze_uri(data_dir), "silver": stored_silver_uri(spark, data_dir)}
+    return audit_lines(spark, tables, scratch_location(spark, "line_audit.txt"))
 
 
 SILVER_AUDIT_SQL = " UNION ALL ".join(
@@ -79,9 +74,9 @@ SILVER_AUDIT_SQL = " UNION ALL ".join(
 
 def silver_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the silver audit as text, and return the report line by line."""
-    lake = _lake_with_silver(spark, data_dir)
-    audit_silver(spark, lake.uri("silver"), lake.uri("silver_report"))
-    return read_report(spark, lake.uri("silver_report"))
+    report_uri = scratch_location(spark, "silver_audit.txt")
+    audit_silver(spark, stored_silver_uri(spark, data_dir), report_uri)
+    return read_report(spark, report_uri)
 
 
 SILVER_AUDIT_REPORT_SQL = f"""
@@ -172,13 +167,13 @@ BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze row by month, and set silver's units and revenue against gold's."""
-    lake = _lake_with_silver(spark, data_dir)
-    publish("business_performance", lake.read("silver"), lake.gold_uri)
+    silver_uri, gold_uri = stored_silver_uri(spark, data_dir), scratch_folder(spark)
+    publish("business_performance", read_silver(spark, silver_uri), gold_uri)
     return reconcile_layers(
         spark,
         _bronze_uri(data_dir),
-        lake.uri("silver"),
-        lake.uri("business_performance"),
+        silver_uri,
+        files.child(gold_uri, "business_performance"),
         scratch_location(spark, "reconciliation.txt"),
     )
 
@@ -190,7 +185,8 @@ SELECT {MONTH_START} AS month_start, sum(n)::BIGINT AS bronze_rows,
     count(*) FILTER (invoice IS NOT NULL AND customer_id IS NOT NULL AND coalesce(quantity, 0) <= 0)
         AS bad_quantity_rows,
     count(*) FILTER ({IS_SALE}) AS silver_rows,
-    coalesce(sum(quantity) FILTER ({IS_SALE}), 0)::BIGINT AS silver_units, silver_units AS gold_units,
+    coalesce(sum(quantity) FILTER ({IS_SALE}), 0)::BIGINT AS silver_units,
+    silver_units AS gold_units,
     coalesce(sum(quantity * price) FILTER ({IS_SALE}), 0) AS silver_revenue,
     silver_revenue AS gold_revenue
 FROM (SELECT *, count(*) AS n FROM invoice_lines GROUP BY ALL) GROUP BY month_start
@@ -228,3 +224,34 @@ SELECT day, n AS line_count,
         WHEN n < baseline / 2 THEN 'low' ELSE 'ok' END AS status
 FROM counts WINDOW w AS (ORDER BY day)
 """
+
+
+def revenue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by month what gold's revenue leaves out: the purchases of guests, and all returns."""
+    return revenue_outside_silver(landed.invoice_lines(spark, data_dir))
+
+
+REVENUE_COVERAGE_SQL = f"""
+SELECT {MONTH_START} AS month_start,
+    round(sum(if({IS_SALE}, amount, 0)), 4) AS reported_revenue,
+    round(sum(if(customer_id IS NULL AND quantity > 0, amount, 0)), 4) AS guest_revenue,
+    round(sum(if(quantity < 0, -amount, 0)), 4) AS returned_value,
+    round(reported_revenue + guest_revenue - returned_value, 4) AS net_takings
+FROM (SELECT DISTINCT *, coalesce(quantity * price, 0) AS amount FROM invoice_lines)
+WHERE invoice IS NOT NULL GROUP BY month_start
+"""
+
+
+def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by week how late feed rows arrive, to check the limit that live reports set."""
+    return weekly_delays(landed.invoice_feed(spark, data_dir))
+
+
+FEED_DELAY_PERCENTILES_SQL = """
+SELECT date_trunc('week', received_at)::DATE AS week_start, count(*) AS dated_rows,
+    avg(delay) AS mean_hours, quantile_cont(delay, 0.5) AS p50_hours,
+    quantile_cont(delay, 0.9) AS p90_hours, quantile_cont(delay, 0.99) AS p99_hours
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(invoice_date)) // 1000000 / 3600 AS delay
+      FROM invoice_feed)
+WHERE delay IS NOT NULL GROUP BY week_start
+"""

@@ -80,7 +80,8 @@ def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERY_QUALITY_GATE_SQL = f"""
-SELECT delivery_id, count(*) AS row_count, row_count - count(DISTINCT ({LINE})) AS duplicate_surplus,
+SELECT delivery_id, count(*) AS row_count,
+    row_count - count(DISTINCT ({LINE})) AS duplicate_surplus,
     count(*) FILTER (invoice IS NULL OR quantity IS NULL OR invoice_date IS NULL OR price IS NULL)
         AS incomplete_rows,
     duplicate_surplus * 4 <= row_count AND incomplete_rows * 10 <= row_count AS passed,

@@ -7,6 +7,7 @@ from tillroll.operators.cleaning import clean_lines, sale_lines
 from tillroll.operators.customers import MEASURES, rfm
 from tillroll.operators.products import catalog
 from tillroll.plans.gold import publish
+from tillroll.plans.silver import build_silver
 from tillroll.schema import LINE_COLUMNS
 from tillroll.sources import landed
 from tillroll.sources.line_archive import unpack_export
@@ -23,6 +24,13 @@ def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_lines(landed.invoice_lines(spark, data_dir))
 
 
+def stored_silver_uri(spark: SparkSession, data_dir: str) -> str:
+    """The location of a silver table, freshly built from a data folder."""
+    uri = scratch_location(spark, "silver")
+    build_silver(spark, landed.table_uri(data_dir, "invoice_lines"), uri)
+    return uri
+
+
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold customer table."""
     return publish("customer_features", silver_of(spark, data_dir), scratch_folder(spark))
@@ -138,6 +146,21 @@ def fields_sql(archive: str) -> str:
          FOR v IN regexp_extract_all(raw_line || ',', '{field},', 1)] END AS f FROM {archive})"""
 
 
+def periods_sql(lines: str, key: str, column: str, days_name: str) -> str:
+    """Runs of days on which a key's most frequent value of a column stayed the same."""
+    return f"""
+    WITH usual AS (
+        SELECT {key}, invoice_date::DATE AS day, {column} FROM {lines} GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (PARTITION BY {key}, day ORDER BY count(*) DESC, {column}) = 1),
+    runs AS (
+        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY day)
+            - row_number() OVER (PARTITION BY {key}, {column} ORDER BY day) AS run FROM usual)
+    SELECT {key}, min(day) AS valid_from,
+        lead(min(day)) OVER (PARTITION BY {key} ORDER BY min(day)) AS valid_to,
+        {column}, count(*) AS {days_name}
+    FROM runs GROUP BY {key}, {column}, run"""
+
+
 def rollup_sql(grains: str) -> str:
     """Dated silver lines, repeated for each period of the listed grains and for all countries."""
     return f"""(SELECT * EXCLUDE (country), CASE WHEN NOT all_countries THEN country END AS country,

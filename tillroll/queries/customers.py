@@ -11,6 +11,7 @@ from tillroll.queries.common import (
     MONTH_START,
     RFM,
     customers_sql,
+    periods_sql,
     sales_of,
     scaled_sql,
     silver_of,
@@ -135,3 +136,39 @@ FROM (SELECT *, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS g
     FROM (SELECT DISTINCT customer_id, invoice_date::DATE AS day FROM {DATED}))
 GROUP BY customer_id
 """
+
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive each customer's country over time as validity periods, since some of them move."""
+    return customers.country_periods(silver_of(spark, data_dir))
+
+
+_LOCATED = f"(FROM {DATED} WHERE country IS NOT NULL)"
+CUSTOMER_COUNTRY_HISTORY_SQL = periods_sql(_LOCATED, "customer_id", "country", "purchase_days")
+
+
+def rfm_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the feed has shifted the customer measures, which tells when to refit models."""
+    after = customers.rfm(clean_lines(landed.lines_with_feed(spark, data_dir)))
+    return customers.quintile_drift(customer_rfm(spark, data_dir), after)
+
+
+_MERITS = """unnest(['recency', 'frequency', 'monetary']) AS feature,
+    unnest([-recency, frequency, round(monetary, 4)]) AS merit"""
+RFM_DRIFT_SQL = f"""
+WITH earlier AS (
+    SELECT {_MERITS}, unnest([r_score, f_score, m_score]) AS score
+    FROM ({RFM_QUINTILE_SCORES_SQL})),
+later AS (
+    SELECT *, (SELECT coalesce(max(score), 1) FROM earlier
+               WHERE earlier.feature = own.feature AND earlier.merit <= own.merit) AS score
+    FROM (SELECT {_MERITS} FROM {customers_sql(silver_sql(ALL_LINES))}) own),
+counts AS (
+    SELECT feature, score, sum(1 - is_later) AS was, sum(is_later) AS now
+    FROM (SELECT *, 0 AS is_later FROM earlier UNION ALL SELECT *, 1 FROM later)
+    WHERE merit IS NOT NULL GROUP BY ALL)
+SELECT feature, score, was / nullif(sum(was) OVER (PARTITION BY feature), 0) AS share_before,
+    now / sum(now) OVER (PARTITION BY feature) AS share_after,
+    (share_after - share_before) * ln(nullif(share_after, 0) / nullif(share_before, 0)) AS drift
+FROM counts
+"""

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.audit import by_table
 from tillroll.operators.reconciliation import table_totals
 from tillroll.plans.gold import build_gold, publish
-from tillroll.plans.silver import build_silver
 from tillroll.queries.common import (
     CATALOG,
     FEATURES,
@@ -14,9 +13,9 @@ from tillroll.queries.common import (
     sales_of,
     silver_of,
     stored_features,
+    stored_silver_uri,
 )
-from tillroll.sources import landed
-from tillroll.sources.scratch import scratch_folder, scratch_location
+from tillroll.sources.scratch import scratch_folder
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +44,7 @@ PRODUCT_CATALOG_SQL = f"SELECT * FROM {CATALOG}"
 
 def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three gold tables from stored silver, and measure what was stored."""
-    silver_uri = scratch_location(spark, "silver")
-    build_silver(spark, landed.table_uri(data_dir, "invoice_lines"), silver_uri)
-    tables = build_gold(spark, silver_uri, scratch_folder(spark))
+    tables = build_gold(spark, stored_silver_uri(spark, data_dir), scratch_folder(spark))
     return by_table({name: table_totals(table) for name, table in tables.items()})
 
 

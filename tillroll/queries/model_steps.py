@@ -2,7 +2,6 @@
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.columns import literal_table
 from tillroll.models.kmeans import nearest

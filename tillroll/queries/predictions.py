@@ -1,10 +1,11 @@
-"""Predictions, each made as of a past cutoff and shown next to what then happened."""
+"""Predictions, most of them made as of a past cutoff and shown next to what then happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import forecast, outlook, recommendations
-from tillroll.models.backtest import cutoff_before_end
-from tillroll.queries.common import sales_of, silver_of
+from tillroll.models.backtest import area_under_roc, cutoff_before_end
+from tillroll.plans.predictions import build_outlook
+from tillroll.queries.common import sales_of, silver_of, stored_silver_uri
 from tillroll.sources.scratch import materialize, scratch_location
 
 
@@ -17,6 +18,18 @@ def customer_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.churn_backtest(daily, cutoff, outlook.OutlookModel.load(spark, model_uri))
 
 
+def churn_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the churn model on the last 90 days, next to ranking customers by recency alone."""
+    backtest = customer_churn_prediction(spark, data_dir)
+    return area_under_roc(backtest, ["churn_probability", "recency"], "churned")
+
+
+def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each customer's churn probability and expected spend for the 90 days to come."""
+    model_uri, outlook_uri = (scratch_location(spark, name) for name in ("model.json", "outlook"))
+    return build_outlook(spark, stored_silver_uri(spark, data_dir), model_uri, outlook_uri)
+
+
 def customer_spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what customers will spend in 90 days, save the model, and test it on the last 90."""
     daily = materialize(outlook.daily_purchases(silver_of(spark, data_dir)))

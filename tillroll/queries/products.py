@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, products, returns
 from tillroll.plans.gold import export_names
-from tillroll.queries.common import CATALOG, CODED, MONTH_START, SILVER, sales_of, silver_of
+from tillroll.queries.common import (
+    CATALOG,
+    CODED,
+    MONTH_START,
+    SILVER,
+    periods_sql,
+    sales_of,
+    silver_of,
+)
 from tillroll.sources import landed
 from tillroll.sources.scratch import scratch_location
 
@@ -14,7 +22,7 @@ _CUSTOMER_LINES = """(SELECT DISTINCT * FROM invoice_lines
 
 
 def product_names_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every description of every stock code in one order, to review the catalog's choices."""
+    """Export every description of every stock code in one order, for checking the catalog."""
     return export_names(silver_of(spark, data_dir), scratch_location(spark, "names"))
 
 
@@ -37,7 +45,8 @@ SELECT country, month_start, (row_number() OVER (
         PARTITION BY country, month_start ORDER BY revenue DESC, stock_code))::INT AS rank,
     stock_code, description, revenue, sales_volume
 FROM (SELECT country, {MONTH_START} AS month_start, stock_code,
-        round(coalesce(sum(quantity * price), 0), 4) AS revenue, sum(quantity)::BIGINT AS sales_volume
+        round(coalesce(sum(quantity * price), 0), 4) AS revenue,
+        sum(quantity)::BIGINT AS sales_volume
     FROM {CODED} WHERE invoice_date IS NOT NULL GROUP BY ALL)
 JOIN {CATALOG} USING (stock_code) QUALIFY rank <= 10
 """
@@ -64,19 +73,8 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_periods(silver_of(spark, data_dir))
 
 
-PRODUCT_PRICE_HISTORY_SQL = f"""
-WITH going AS (
-    SELECT stock_code, invoice_date::DATE AS day, price FROM {CODED}
-    WHERE invoice_date IS NOT NULL AND price > 0 GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY stock_code, day ORDER BY count(*) DESC, price) = 1),
-runs AS (
-    SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY day)
-        - row_number() OVER (PARTITION BY stock_code, price ORDER BY day) AS run FROM going)
-SELECT stock_code, min(day) AS valid_from,
-    lead(min(day)) OVER (PARTITION BY stock_code ORDER BY min(day)) AS valid_to,
-    price, count(*) AS selling_days
-FROM runs GROUP BY stock_code, price, run
-"""
+_PRICED = f"(FROM {CODED} WHERE invoice_date IS NOT NULL AND price > 0)"
+PRODUCT_PRICE_HISTORY_SQL = periods_sql(_PRICED, "stock_code", "price", "selling_days")
 
 
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +100,8 @@ def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_ALIAS_GROUPS_SQL = f"""
 WITH RECURSIVE names AS (
     SELECT DISTINCT stock_code, nullif(trim(regexp_replace(translate(description,
-        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ' +', ' ', 'g'), ' '), '') AS name
+        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+        ' +', ' ', 'g'), ' '), '') AS name
     FROM {CODED}),
 reach(stock_code, other) AS (
     SELECT stock_code, stock_code FROM names
@@ -142,7 +141,8 @@ found(stock_codes, invoice, baskets) AS (
     SELECT [stock_code], invoice, baskets FROM items
     UNION ALL SELECT list_append(stock_codes, stock_code), items.invoice, items.baskets
     FROM found JOIN items ON items.invoice = found.invoice AND stock_code > stock_codes[-1]
-    QUALIFY count(*) OVER (PARTITION BY stock_codes, stock_code) >= greatest(10, items.baskets / 200))
+    QUALIFY count(*) OVER (PARTITION BY stock_codes, stock_code)
+        >= greatest(10, items.baskets / 200))
 SELECT stock_codes, len(stock_codes)::INT AS set_size, count(*) AS order_count,
     count(*) / baskets AS support
 FROM found GROUP BY stock_codes, baskets

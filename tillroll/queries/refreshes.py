@@ -85,6 +85,7 @@ SELECT a.invoice_date, a.country, if(b.sales_volume IS NULL, 'added', 'changed')
     b.sales_volume AS volume_before, a.sales_volume AS volume_after,
     b.revenue AS revenue_before, a.revenue AS revenue_after
 FROM {performance_sql(silver_sql(ALL_LINES))} a LEFT JOIN {PERFORMANCE} b
-    ON a.invoice_date IS NOT DISTINCT FROM b.invoice_date AND a.country IS NOT DISTINCT FROM b.country
+    ON a.invoice_date IS NOT DISTINCT FROM b.invoice_date
+    AND a.country IS NOT DISTINCT FROM b.country
 WHERE a.sales_volume IS DISTINCT FROM b.sales_volume
 """

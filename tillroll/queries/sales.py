@@ -23,7 +23,7 @@ FROM {SILVER} GROUP BY invoice
 
 
 def kpi_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the sales figures by day, month, quarter, year and overall, with true distinct counts."""
+    """Give sales figures by day, month, quarter, year and overall, with true distinct counts."""
     return sales.calendar_rollup(silver_of(spark, data_dir))
 
 
@@ -52,7 +52,8 @@ def country_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTRY_MONTHLY_GROWTH_SQL = f"""
-WITH lines AS (SELECT country, {MONTH_START} AS month_start, quantity * price AS amount FROM {DATED}),
+WITH lines AS (
+    SELECT country, {MONTH_START} AS month_start, quantity * price AS amount FROM {DATED}),
 calendar AS (
     SELECT country, unnest((SELECT generate_series(min(month_start), max(month_start),
         INTERVAL 1 MONTH) FROM lines))::DATE, 0 FROM (SELECT DISTINCT country FROM lines)),
@@ -60,7 +61,8 @@ months AS (
     SELECT country, month_start, round(sum(amount), 4) AS revenue
     FROM (FROM lines UNION ALL FROM calendar) GROUP BY ALL)
 SELECT *,
-    sum(revenue) OVER (PARTITION BY country, year(month_start) ORDER BY month_start) AS year_to_date,
+    sum(revenue) OVER (PARTITION BY country, year(month_start) ORDER BY month_start)
+        AS year_to_date,
     revenue / lag(CASE WHEN revenue > 0 THEN revenue END, 1) OVER history AS month_ratio,
     revenue / lag(CASE WHEN revenue > 0 THEN revenue END, 12) OVER history AS year_ratio
 FROM months WINDOW history AS (PARTITION BY country ORDER BY month_start)
@@ -77,7 +79,8 @@ WITH lines AS (SELECT *, invoice_date::DATE AS sold FROM {DATED}),
 calendar AS (
     SELECT unnest(generate_series(min(sold), max(sold), INTERVAL 1 DAY))::DATE AS day FROM lines)
 SELECT * REPLACE ({_ZERO_FOR_NOTHING}) FROM (
-    SELECT day, {FIGURES} FROM calendar LEFT JOIN lines ON sold BETWEEN day - 29 AND day GROUP BY day)
+    SELECT day, {FIGURES}
+    FROM calendar LEFT JOIN lines ON sold BETWEEN day - 29 AND day GROUP BY day)
 """
 
 

@@ -43,7 +43,8 @@ def _features_uri(spark: SparkSession, data_dir: str) -> str:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster customers into four named segments and store the result for reporting."""
-    return build_segments(spark, _features_uri(spark, data_dir), scratch_location(spark, "segments"))
+    segments_uri = scratch_location(spark, "segments")
+    return build_segments(spark, _features_uri(spark, data_dir), segments_uri)
 
 
 def segment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def segment_refit_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare two to eight segments by cost and silhouette, to judge the choice of four."""
+    """Compare two to eight segments by cost and silhouette, to check the choice of four."""
     return compare_segment_counts(stored_features(spark, data_dir))
 
 
@@ -111,7 +112,7 @@ SELECT *, customers / sum(customers) OVER (PARTITION BY segment_before) AS share
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twenty products that most customers of each segment buy, and how typical they are."""
+    """List the twenty products with the most buyers in each segment, and how typical they are."""
     sales, segments = sales_of(spark, data_dir), stored_segments(silver_of(spark, data_dir))
     return segment_reports.favourite_products(sales, catalog(sales), segments, size=20)
 

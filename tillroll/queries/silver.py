@@ -48,7 +48,7 @@ FROM {_TEXT_SALES}
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bronze and keep every removed row with its reason, so that none vanishes unexplained."""
+    """Clean bronze and keep every removed row with its reason, so that none goes unexplained."""
     bronze_uri = landed.table_uri(data_dir, "invoice_lines")
     silver_uri, rejects_uri = (scratch_location(spark, name) for name in ("silver", "rejects"))
     return build_silver_with_rejects(spark, bronze_uri, silver_uri, rejects_uri)

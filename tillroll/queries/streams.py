@@ -124,7 +124,8 @@ STREAM_QUALITY_AUDIT_SQL = f"""
 SELECT received_at::DATE AS received_day, count(*) AS row_count,
     count(*) - count(invoice) AS null_invoices, count(*) - count(customer_id) AS null_customers,
     count(*) - count(invoice_date) AS null_dates, count(*) - count(price) AS null_prices,
-    count(*) FILTER (quantity < 0) AS negative_quantities, count(*) FILTER ({_IS_LATE}) AS late_rows,
+    count(*) FILTER (quantity < 0) AS negative_quantities,
+    count(*) FILTER ({_IS_LATE}) AS late_rows,
     max(epoch_us(received_at) - epoch_us(invoice_date)) // 1000000 AS max_delay_seconds
 FROM invoice_feed GROUP BY ALL
 """

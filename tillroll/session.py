@@ -12,6 +12,10 @@ Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Most grouping keys here are text with many values, for which this small cache only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # One refresh compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows down the planning of wide queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -54,7 +54,7 @@ def archive_files(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def in_name_order(archive: DataFrame, parts: int) -> list[DataFrame]:
-    """Split an archive into runs of about equally many whole files. Every line is in exactly one."""
+    """Split an archive into runs of about equally many whole files, leaving no line out."""
     names = materialize(archive.select("file_name").distinct())
     count = names.count()
     if not count:

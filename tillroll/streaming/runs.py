@@ -25,7 +25,11 @@ def run_stream(writer: DataStreamWriter, checkpoint_uri: str, every: str | None
 
 
 def follow_export(
-    spark: SparkSession, csv_uri: str, bronze_uri: str, checkpoint_uri: str, every: str | None = None
+    spark: SparkSession,
+    csv_uri: str,
+    bronze_uri: str,
+    checkpoint_uri: str,
+    every: str | None = None,
 ) -> None:
     """Append the CSV files that appear in a folder to bronze, each exactly once."""
     run_stream(land_export_files(spark, csv_uri, bronze_uri), checkpoint_uri, every)

@@ -53,7 +53,9 @@ def keep_monthly_table(feed: DataFrame, table: MonthlyTable) -> DataStreamWriter
     return keep_silver(feed, table.silver, table.catch_up)
 
 
-def keep_customers(feed: DataFrame, silver: IncrementalSilver, table: GoldTable) -> DataStreamWriter:
+def keep_customers(
+    feed: DataFrame, silver: IncrementalSilver, table: GoldTable
+) -> DataStreamWriter:
     """Keep every customer's recency, frequency and monetary value current."""
     return keep_silver(feed, silver, lambda: upsert_customers(silver, table))
 
@@ -75,7 +77,9 @@ def keep_live_table(
     return dated(feed).where(is_sale(feed)).writeStream.foreachBatch(merge)
 
 
-def enrich_sales(feed: DataFrame, names: DataFrame, segments: DataFrame, uri: str) -> DataStreamWriter:
+def enrich_sales(
+    feed: DataFrame, names: DataFrame, segments: DataFrame, uri: str
+) -> DataStreamWriter:
     """Append each arriving sale to a table, with its name and segment from stored lookups."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
