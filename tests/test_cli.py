@@ -26,6 +26,12 @@ def test_the_stages_one_by_one(spark, small_export, tmp_path):
     segments = dict(facts.select("customer_id", "customer_segment").collect())
     assert segments == {3.0: "VIP", 2.0: "Loyal", 1.0: "Potential", 4.0: "At Risk"}
 
+    write_rows(tmp_path / "feed" / "1.parquet", [arrival(1, "2024-03-01")], FEED_SCHEMA)
+    enrich = "follow-enrichment {root}/feed {root}/gold {root}/enriched {root}/state"
+    run(enrich + " --file-format orc", root=tmp_path)
+    enriched = spark.read.parquet(str(tmp_path / "enriched"))
+    assert bag(enriched, "product_name", "customer_segment") == {("MUG, RED", "Potential"): 1}
+
 
 def test_a_stream_continues_where_a_merge_left_off(spark, tmp_path):
     write_rows(tmp_path / "lines", [line()])
@@ -34,9 +40,21 @@ def test_a_stream_continues_where_a_merge_left_off(spark, tmp_path):
     run("merge {root}/lines {root}/lake", root=tmp_path)
     run("follow-feed {root}/feed {root}/lake {root}/state", root=tmp_path)
     lake = Lake(spark, str(tmp_path / "lake"))
-    assert bag(lake.read("live_customers"), "frequency", "monetary") == {(2, 5.0): 1}
-    assert bag(lake.read("live_performance"), "order_count", "revenue") == {(1, 5.0): 1}
-    assert bag(lake.read("live_catalog")) == {("A1", "LARGE MUG"): 1}
+    assert bag(lake.read("merged_customers"), "frequency", "monetary") == {(2, 5.0): 1}
+    assert bag(lake.read("merged_performance"), "order_count", "revenue") == {(1, 5.0): 1}
+    assert bag(lake.read("merged_catalog")) == {("A1", "LARGE MUG"): 1}
+
+
+def test_live_reports_and_audit_follow_one_feed(spark, tmp_path):
+    feed = [arrival(1, "2024-01-07 09:05"), arrival(2, "2024-03-01", quantity=9)]
+    write_rows(tmp_path / "feed" / "1.parquet", feed, FEED_SCHEMA)
+    run("follow-live-sales {root}/feed {root}/lake {root}/live-state", root=tmp_path)
+    run("follow-audit {root}/feed {root}/lake/gold/arrivals {root}/audit-state", root=tmp_path)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for name in ("hourly_sales", "sessions"):
+        assert bag(lake.read(name), "line_count", "revenue") == {(1, 2.5): 1}
+    assert bag(lake.read("late_lines"), "feed_id") == {(2,): 1}
+    assert bag(lake.read("arrivals"), "row_count", "late_rows") == {(1, 0): 1, (1, 1): 1}
 
 
 def test_queries_can_be_listed_and_stored(spark, tmp_path, capsys):

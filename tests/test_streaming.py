@@ -13,7 +13,7 @@ from tillroll.sources.feed import stream_feed
 from tillroll.sources.tables import GoldTable
 from tillroll.streaming import sales
 from tillroll.streaming.audit import keep_arrival_audit
-from tillroll.streaming.runs import follow_export, run_stream
+from tillroll.streaming.runs import follow_export
 
 
 class Landing:
@@ -31,7 +31,7 @@ class Landing:
         write_rows(self.uri(f"feed/{self.files}.parquet"), rows, FEED_SCHEMA)
 
     def run(self, job, *arguments):
-        run_stream(job(stream_feed(self.spark, self.uri("feed")), *arguments), self.uri("state"))
+        job(stream_feed(self.spark, self.uri("feed")), *arguments).run(self.uri("state"))
 
     def forget_commit(self, batch):
         """Leave the checkpoint as a crash just after the batch's output was written would."""
@@ -75,11 +75,11 @@ def test_customers_survive_failures_before_and_after_their_update(spark, landing
 def test_only_the_stored_times_decide_lateness(spark, landing):
     hours = hourly_table(landing.silver, landing.uri("hours"))
     landing.deliver(arrival(1, "2024-01-01", invoice_date="2030-01-01"))
-    landing.run(sales.keep_live_table, hours, landing.uri("late"))
+    landing.run(sales.keep_live_tables, [hours], landing.uri("late"))
     landing.deliver(arrival(2, "2024-01-09 09:00:01"), arrival(3, "2024-01-09 09:00:00"))
-    landing.run(sales.keep_live_table, hours, landing.uri("late"))
+    landing.run(sales.keep_live_tables, [hours], landing.uri("late"))
     landing.forget_commit(1)
-    landing.run(sales.keep_live_table, hours, landing.uri("late"))
+    landing.run(sales.keep_live_tables, [hours], landing.uri("late"))
     counts = dict(hours.read().select("hour_start", "line_count").collect())
     assert counts == {at("2030-01-01"): 1, at("2024-01-07 09:00"): 1}
     assert bag(spark.read.parquet(landing.uri("late")), "feed_id") == {(2,): 1}
@@ -92,6 +92,7 @@ def test_a_repeated_batch_is_not_audited_twice(spark, landing):
     landing.forget_commit(0)
     landing.run(keep_arrival_audit, audit)
     assert bag(audit.read(), "row_count", "null_prices", "max_delay_seconds") == {(1, 1, -1): 1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_repeated_batch_is_not_enriched_twice(spark, landing):
@@ -121,7 +122,7 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(landing):
     sessions = session_table(landing.silver, landing.uri("sessions"))
     for wave in range(3):
         landing.deliver(*rows[wave::3], *rows[:5])
-        landing.run(sales.keep_live_table, sessions)
+        landing.run(sales.keep_live_tables, [sessions])
 
     runs = []
     for _, own in groupby(sorted(lines), key=lambda row: row[0]):

@@ -46,6 +46,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "merge": upkeep.apply_delivery,
     "follow-export": runs.follow_export,
     "follow-feed": runs.follow_feed,
+    "follow-live-sales": runs.follow_live_sales,
+    "follow-enrichment": runs.follow_enrichment,
+    "follow-audit": runs.follow_audit,
     "query": run_query,
 }
 

@@ -67,6 +67,14 @@ def read_gold(
     return {n: GoldTable(spark, files.child(gold_uri, n), file_format).read() for n in names}
 
 
+def read_lookups(
+    spark: SparkSession, gold_uri: str, file_format: str = "parquet"
+) -> tuple[DataFrame, DataFrame]:
+    """The stored product names and customer segments."""
+    tables = read_gold(spark, gold_uri, file_format, ["product_catalog", "customer_segments"])
+    return tables["product_catalog"], tables["customer_segments"]
+
+
 def build_segments(
     spark: SparkSession,
     features_uri: str,
@@ -117,8 +125,8 @@ def build_fact_export(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Export stored silver for dashboards, with the stored product names and customer segments."""
-    lookups = read_gold(spark, gold_uri, file_format, ["product_catalog", "customer_segments"])
-    return export_facts(read_silver(spark, silver_uri), *lookups.values(), export_uri)
+    names, segments = read_lookups(spark, gold_uri, file_format)
+    return export_facts(read_silver(spark, silver_uri), names, segments, export_uri)
 
 
 def export_facts(silver: DataFrame, names: DataFrame, segments: DataFrame, uri: str) -> DataFrame:

@@ -10,7 +10,10 @@ from tillroll.sources.tables import GoldTable
 _LINE_TABLES = {
     "bronze": "bronze/invoice_lines",
     "marker": "bronze/ingest_marker",
+    "late_lines": "bronze/late_lines",
     "silver": "silver/invoice_lines",
+    "merged_silver": "silver/merged_lines",
+    "on_time_silver": "silver/on_time_lines",
 }
 _REPORTS = {
     "bronze_report": "reports/bronze_audit.txt",

@@ -18,6 +18,7 @@ from tillroll.operators.products import catalog
 from tillroll.operators.sales import hourly_totals, performance
 from tillroll.operators.sessions import SESSION_GAP_MINUTES, buying_sessions
 from tillroll.plans.increments import MONTH, IncrementalSilver, month_key, month_key_of, since
+from tillroll.plans.lake import Lake
 from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.tables import GoldTable, partition_value, replace_partitions
@@ -149,20 +150,22 @@ def session_table(silver: IncrementalSilver, uri: str) -> LiveTable:
     )
 
 
-def merge_into_lake(lines: DataFrame, root: str) -> None:
-    """Merge raw lines into the silver below ``root``, and update its three gold tables."""
-    spark = lines.sparkSession
-    silver = IncrementalSilver(spark, files.child(root, "silver", "increments"))
-    gold_uri = partial(files.child, root, "gold")
+def merge_into_lake(lines: DataFrame, lake: Lake) -> None:
+    """Merge raw lines into a lake's ``merged_silver``, and update the gold tables that follow it.
+
+    These tables are apart from those of a full refresh; the first merge brings the history.
+    """
+    spark, uri = lake.spark, lake.uri
+    silver = IncrementalSilver(spark, uri("merged_silver"))
     silver.merge(lines)
     updates = [
-        partial(upsert_customers, silver, GoldTable(spark, gold_uri("live_customers"))),
-        performance_table(silver, gold_uri("live_performance")).catch_up,
-        partial(upsert_catalog, lines, GoldTable(spark, gold_uri("live_catalog"))),
+        partial(upsert_customers, silver, GoldTable(spark, uri("merged_customers"))),
+        performance_table(silver, uri("merged_performance")).catch_up,
+        partial(upsert_catalog, lines, GoldTable(spark, uri("merged_catalog"))),
     ]
     side_by_side(spark, updates)
 
 
 def apply_delivery(spark: SparkSession, lines_uri: str, root: str) -> None:
-    """Merge a Parquet table of raw lines into silver and the live gold tables."""
-    merge_into_lake(spark.read.parquet(lines_uri), root)
+    """Merge a Parquet table of raw lines into a lake's merged silver and gold tables."""
+    merge_into_lake(spark.read.parquet(lines_uri), Lake(spark, root))

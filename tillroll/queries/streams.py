@@ -24,7 +24,7 @@ from tillroll.sources.scratch import scratch_location
 from tillroll.sources.tables import GoldTable
 from tillroll.streaming import sales
 from tillroll.streaming.audit import keep_arrival_audit
-from tillroll.streaming.runs import replay_export, replay_feed
+from tillroll.streaming.replay import replay_export, replay_feed
 
 _FEED_SILVER = silver_sql(FEED_LINES)
 _IS_LATE = "received_at > invoice_date + INTERVAL 48 HOURS"
@@ -80,7 +80,7 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report hourly sales per country, setting aside lines that arrive over two days late."""
     table = hourly_table(_new_silver(spark), scratch_location(spark, "hourly"))
     archive, late_uri = landed.invoice_feed(spark, data_dir), scratch_location(spark, "late")
-    replay_feed(archive, lambda feed: sales.keep_live_table(feed, table, late_uri))
+    replay_feed(archive, lambda feed: sales.keep_live_tables(feed, [table], late_uri))
     return table.read()
 
 
@@ -95,7 +95,7 @@ def stream_buying_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join a customer's closely spaced invoices into sessions, so split orders count as one."""
     table = session_table(_new_silver(spark), scratch_location(spark, "sessions"))
     archive = landed.invoice_feed(spark, data_dir)
-    replay_feed(archive, lambda feed: sales.keep_live_table(feed, table))
+    replay_feed(archive, lambda feed: sales.keep_live_tables(feed, [table]))
     return table.read()
 
 

@@ -1,8 +1,10 @@
 """Starting a Spark session, reading its settings and sharing it between independent jobs."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +12,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
+
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Most grouping keys here are text with many values, for which this small cache only costs time.
@@ -34,7 +39,19 @@ def start_session(
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
+
+
+@contextmanager
+def shuffle_tasks_set_to(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Change the session's number of shuffle tasks for the length of a ``with`` block."""
+    with _SETTING_LOCK:
+        usual = shuffle_tasks(spark)
+        spark.conf.set(_SHUFFLE_TASKS, tasks)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_TASKS, usual)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -1,13 +1,15 @@
 """Auditing the feed while it arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.deliveries import arrival_defects
 from tillroll.sources.tables import GoldTable
+from tillroll.streaming.job import StreamJob
 
+_STATE_TASKS = 4
 
-def keep_arrival_audit(feed: DataFrame, table: GoldTable) -> DataStreamWriter:
+
+def keep_arrival_audit(feed: DataFrame, table: GoldTable) -> StreamJob:
     """Keep a table of each day's defect counts.
 
     The counts live in Spark's state store. With one row per calendar day, publishing all of them
@@ -15,6 +17,7 @@ def keep_arrival_audit(feed: DataFrame, table: GoldTable) -> DataStreamWriter:
     """
 
     def publish(days: DataFrame, _: int) -> None:
-        table.replace(days.hint("rebalance"))
+        table.replace(days)
 
-    return arrival_defects(feed).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = arrival_defects(feed).writeStream.outputMode("complete").foreachBatch(publish)
+    return StreamJob(feed.sparkSession, writer, _STATE_TASKS)

@@ -1,18 +1,18 @@
 """Landing CSV export files in bronze as they appear."""
 
 from pyspark.sql import Column, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.sources.csv_export import stream_export
+from tillroll.streaming.job import StreamJob
 
 
 def land_export_files(
     spark: SparkSession, csv_uri: str, bronze_uri: str, file_name: Column | None = None
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append the records of each new file, with its ``file_name``, to the bronze table.
 
     The checkpoint remembers the files taken and the sink's log the files written, so every file
     lands exactly once across restarts.
     """
     records = stream_export(spark, csv_uri, file_name)
-    return records.writeStream.format("parquet").option("path", bronze_uri)
+    return StreamJob(spark, records.writeStream.format("parquet").option("path", bronze_uri))

@@ -1,27 +1,22 @@
-"""Running streaming jobs: continuously, until they have caught up, or over an archived feed."""
+"""The streaming jobs by location.
 
-from collections.abc import Callable
+Each takes what has arrived in a folder since its checkpoint and then stops, or goes on looking
+for more at the interval ``every``. A checkpoint belongs to one job and its output.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import SparkSession
 
-from tillroll.plans.upkeep import merge_into_lake
-from tillroll.sources import files
-from tillroll.sources.csv_export import stream_export
-from tillroll.sources.feed import in_arrival_order, stream_feed
-from tillroll.sources.line_archive import in_name_order, unpack_export, unpacked_file_name
-from tillroll.sources.scratch import scratch_folder
+from tillroll.plans.gold import read_lookups
+from tillroll.plans.increments import IncrementalSilver
+from tillroll.plans.lake import Lake
+from tillroll.plans.upkeep import hourly_table, merge_into_lake, session_table
+from tillroll.sources.feed import stream_feed
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import GoldTable
+from tillroll.streaming.audit import keep_arrival_audit
 from tillroll.streaming.bronze import land_export_files
-
-
-def run_stream(writer: DataStreamWriter, checkpoint_uri: str, every: str | None = None) -> None:
-    """Resume a job from its checkpoint, and raise if it fails.
-
-    By default it stops when it has taken all that has arrived. With an interval such as
-    ``"5 minutes"`` it keeps running.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start(checkpointLocation=checkpoint_uri).awaitTermination()
+from tillroll.streaming.job import StreamJob
+from tillroll.streaming.sales import enrich_sales, keep_live_tables
 
 
 def follow_export(
@@ -32,39 +27,52 @@ def follow_export(
     every: str | None = None,
 ) -> None:
     """Append the CSV files that appear in a folder to bronze, each exactly once."""
-    run_stream(land_export_files(spark, csv_uri, bronze_uri), checkpoint_uri, every)
+    land_export_files(spark, csv_uri, bronze_uri).run(checkpoint_uri, every)
 
 
 def follow_feed(
     spark: SparkSession, feed_uri: str, root: str, checkpoint_uri: str, every: str | None = None
 ) -> None:
-    """Merge the feed files that appear in a folder into silver and the live gold tables."""
-    writer = stream_feed(spark, feed_uri).writeStream
-    merging = writer.foreachBatch(lambda batch, _: merge_into_lake(batch, root))
-    run_stream(merging, checkpoint_uri, every)
+    """Merge the feed files that appear in a folder into a lake's merged silver and gold tables."""
+    feed, lake = stream_feed(spark, feed_uri), Lake(spark, root)
+    job = StreamJob.for_each_batch(feed, lambda batch, _: merge_into_lake(batch, lake))
+    job.run(checkpoint_uri, every)
 
 
-def replay_feed(
-    feed: DataFrame, job: Callable[[DataFrame], DataStreamWriter], waves: int = 3
+def follow_live_sales(
+    spark: SparkSession, feed_uri: str, root: str, checkpoint_uri: str, every: str | None = None
 ) -> None:
-    """Backfill a streaming job from an archived feed, in the order in which the rows arrived.
+    """Keep a lake's hourly sales and buying sessions current, setting late lines aside."""
+    uri = Lake(spark, root).uri
+    silver = IncrementalSilver(spark, uri("on_time_silver"))
+    tables = [hourly_table(silver, uri("hourly_sales")), session_table(silver, uri("sessions"))]
+    job = keep_live_tables(stream_feed(spark, feed_uri), tables, uri("late_lines"))
+    job.run(checkpoint_uri, every)
 
-    The job is stopped after each wave and resumes from its checkpoint, as a scheduled one would.
-    """
-    spark = feed.sparkSession
-    folder = scratch_folder(spark)
-    landing, checkpoint = files.child(folder, "landing"), files.child(folder, "checkpoint")
-    for wave in in_arrival_order(feed, waves):
-        wave.write.mode("append").parquet(landing)
-        run_stream(job(stream_feed(spark, landing)), checkpoint)
+
+def follow_enrichment(
+    spark: SparkSession,
+    feed_uri: str,
+    gold_uri: str,
+    enriched_uri: str,
+    checkpoint_uri: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+) -> None:
+    """Append arriving sales to a table, with the names and segments that gold has at the start."""
+    # Copies, because a refresh replaces the files of the gold tables while the stream runs.
+    names, segments = map(materialize, read_lookups(spark, gold_uri, file_format))
+    job = enrich_sales(stream_feed(spark, feed_uri), names, segments, enriched_uri)
+    job.run(checkpoint_uri, every)
 
 
-def replay_export(archive: DataFrame, bronze_uri: str, waves: int = 2) -> DataFrame:
-    """Backfill streamed bronze from archived export files, in waves of whole files; return it."""
-    spark = archive.sparkSession
-    folder = scratch_folder(spark)
-    landing, checkpoint = files.child(folder, "landing"), files.child(folder, "checkpoint")
-    for wave in in_name_order(archive, waves):
-        unpack_export(wave, landing)
-        run_stream(land_export_files(spark, landing, bronze_uri, unpacked_file_name()), checkpoint)
-    return spark.read.schema(stream_export(spark, landing).schema).parquet(bronze_uri)
+def follow_audit(
+    spark: SparkSession,
+    feed_uri: str,
+    audit_uri: str,
+    checkpoint_uri: str,
+    every: str | None = None,
+) -> None:
+    """Keep a table of the defects in each day's arrivals."""
+    job = keep_arrival_audit(stream_feed(spark, feed_uri), GoldTable(spark, audit_uri))
+    job.run(checkpoint_uri, every)

@@ -5,14 +5,11 @@ bound that without losing or doubling lines, so these jobs keep no per-line stat
 Each batch is merged into an ``IncrementalSilver``, which looks for copies only in the months
 concerned, and the gold tables then catch up with it. A batch that Spark repeats after a failure
 adds nothing the second time.
-
-Every function returns a writer; the caller chooses its checkpoint and trigger.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.cleaning import dated, is_sale
 from tillroll.operators.deliveries import is_late
@@ -21,6 +18,7 @@ from tillroll.plans.increments import IncrementalSilver
 from tillroll.plans.upkeep import LiveTable, MonthlyTable, upsert_customers
 from tillroll.sources import files
 from tillroll.sources.tables import GoldTable
+from tillroll.streaming.job import StreamJob
 
 ENRICHED_COLUMNS = (
     "feed_id",
@@ -37,7 +35,7 @@ ENRICHED_COLUMNS = (
 
 def keep_silver(
     feed: DataFrame, silver: IncrementalSilver, *afterwards: Callable[[], object]
-) -> DataStreamWriter:
+) -> StreamJob:
     """Clean arriving lines into silver, and run ``afterwards`` once each batch is merged."""
 
     def merge(batch: DataFrame, _: int) -> None:
@@ -45,47 +43,49 @@ def keep_silver(
         for catch_up in afterwards:
             catch_up()
 
-    return feed.writeStream.foreachBatch(merge)
+    return StreamJob.for_each_batch(feed, merge)
 
 
-def keep_monthly_table(feed: DataFrame, table: MonthlyTable) -> DataStreamWriter:
+def keep_monthly_table(feed: DataFrame, table: MonthlyTable) -> StreamJob:
     """Keep a monthly table current, correcting past months when late lines arrive."""
     return keep_silver(feed, table.silver, table.catch_up)
 
 
 def keep_customers(
     feed: DataFrame, silver: IncrementalSilver, table: GoldTable
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep every customer's recency, frequency and monetary value current."""
     return keep_silver(feed, silver, lambda: upsert_customers(silver, table))
 
 
-def keep_live_table(
-    feed: DataFrame, table: LiveTable, late_uri: str | None = None
-) -> DataStreamWriter:
-    """Keep a table of the dated sales that arrive on time; late ones go to ``late_uri``.
+def keep_live_tables(
+    feed: DataFrame, tables: Sequence[LiveTable], late_uri: str | None = None
+) -> StreamJob:
+    """Keep tables of the dated sales that arrive on time; late ones go to ``late_uri``.
 
-    The table's silver must be its own, since it holds only the lines that were on time.
+    The tables share a silver of their own, which holds only the lines that were on time.
     """
+    (silver,) = {table.silver for table in tables}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if late_uri:
             _store_batch(batch.where(is_late()), late_uri, batch_id)
-        table.silver.merge(batch.where(~is_late()))
-        table.catch_up()
+        silver.merge(batch.where(~is_late()))
+        for table in tables:
+            table.catch_up()
 
-    return dated(feed).where(is_sale(feed)).writeStream.foreachBatch(merge)
+    return StreamJob.for_each_batch(dated(feed).where(is_sale(feed)), merge)
 
 
 def enrich_sales(
     feed: DataFrame, names: DataFrame, segments: DataFrame, uri: str
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append each arriving sale to a table, with its name and segment from stored lookups."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         _store_batch(enrich(batch, names, segments).select(*ENRICHED_COLUMNS), uri, batch_id)
 
-    return feed.where(is_sale(feed)).writeStream.foreachBatch(append)
+    return StreamJob.for_each_batch(feed.where(is_sale(feed)), append)
 
 
 def _store_batch(rows: DataFrame, uri: str, batch_id: int) -> None:
