@@ -5,9 +5,10 @@ from tests.support import assert_same_frames, at, bag, data_files, line, table,
 from tillroll.operators.changes import customer_changes
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.sales import performance
+from tillroll.plans import upkeep
 from tillroll.plans.increments import UNDATED, IncrementalSilver
 from tillroll.plans.upkeep import performance_table, session_table, upsert_customers
-from tillroll.sources.tables import GoldTable, SchemaMismatch
+from tillroll.sources.tables import GoldTable, SchemaMismatch, replace_partitions
 
 
 @pytest.fixture
@@ -94,3 +95,19 @@ def test_a_late_line_joins_sessions_across_a_month_end(spark, silver, tmp_path):
     joined = (1, at("2024-01-31 23:30"), at("2024-02-01 00:30"), 3, 1, 7.5)
     assert joined in bag(sessions.read())
     assert sessions.catch_up() == []
+
+
+def test_sessions_recover_from_a_swap_that_broke_off(spark, silver, tmp_path, monkeypatch):
+    def swap_only_january(rows, uri, column, _):
+        replace_partitions(rows.where(F.col(column) == 202401), uri, column, [202401])
+        raise OSError("made to fail")
+
+    sessions = session_table(silver, str(tmp_path / "sessions"))
+    silver.merge(table(spark, [line(invoice_date=f"2024-01-31 23:{m}") for m in (10, 30, 50)]))
+    sessions.catch_up()
+    silver.merge(table(spark, [line(invoice_date="2024-02-01 00:10")]))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made to fail"):
+        patched.setattr(upkeep, "replace_partitions", swap_only_january)
+        sessions.catch_up()
+    sessions.catch_up()
+    assert bag(sessions.read(), "session_start", "line_count") == {(at("2024-01-31 23:10"), 4): 1}

@@ -12,7 +12,9 @@ from tillroll.operators.lookup import lookup
 from tillroll.operators.rows import top_per_group
 from tillroll.sources.scratch import materialize
 
+# Baskets with more products than this are bulk orders, and are cut into chunks of about this size.
 CHUNK_SIZE = 512
+_SIDES = ("one", "other")
 
 
 def _basket_items(sales: DataFrame) -> tuple[DataFrame, int]:
@@ -22,8 +24,10 @@ def _basket_items(sales: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _common_products(items: DataFrame, min_orders: int) -> DataFrame:
+    """The products in enough baskets, stored with their ``orders`` and a unique number."""
     counts = items.groupBy("stock_code").agg(F.count("*").alias("orders"))
-    return materialize(counts.where(F.col("orders") >= min_orders))
+    common = counts.where(F.col("orders") >= min_orders)
+    return materialize(common.withColumn("product", F.monotonically_increasing_id()))
 
 
 def pair_affinity(sales: DataFrame, min_orders: int = 5, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -35,7 +39,9 @@ def pair_affinity(sales: DataFrame, min_orders: int = 5, chunk_size: int = CHUNK
     """
     all_items, baskets = _basket_items(sales)
     products = _common_products(all_items, min_orders)
-    items = lookup(all_items, products.select("stock_code"), ["stock_code"], "semi")
+    # Pairs of numbers are much cheaper to count than pairs of codes.
+    numbers = products.select("stock_code", "product")
+    items = lookup(all_items, numbers, ["stock_code"], "inner").select("invoice", "product")
     sizes = items.groupBy("invoice").agg(F.count("*").alias("size"))
     bulk_orders = materialize(sizes.where(F.col("size") > chunk_size))
     if bulk_orders.isEmpty():
@@ -44,47 +50,46 @@ def pair_affinity(sales: DataFrame, min_orders: int = 5, chunk_size: int = CHUNK
         pairs = _count_pairs_with_bulk(items, bulk_orders, min_orders, chunk_size)
 
     pairs = materialize(pairs.where(F.col("pair_orders") >= min_orders))
-    for side in "ab":
-        named = products.toDF(f"code_{side}", f"orders_{side}")
-        pairs = lookup(pairs, named, [f"code_{side}"], "inner")
-    a_to_b, b_to_a = (F.col("pair_orders") / F.col(f"orders_{side}") for side in "ab")
+    for side in _SIDES:
+        details = products.select("product", F.struct("stock_code", "orders"))
+        pairs = lookup(pairs, details.toDF(side, f"{side}_details"), [side], "inner")
+    a, b = F.least("one_details", "other_details"), F.greatest("one_details", "other_details")
+    a_to_b, b_to_a = F.col("pair_orders") / a["orders"], F.col("pair_orders") / b["orders"]
     return pairs.select(
-        "code_a",
-        "code_b",
+        a["stock_code"].alias("code_a"),
+        b["stock_code"].alias("code_b"),
         "pair_orders",
-        "orders_a",
-        "orders_b",
+        a["orders"].alias("orders_a"),
+        b["orders"].alias("orders_b"),
         a_to_b.alias("confidence_a_to_b"),
         b_to_a.alias("confidence_b_to_a"),
-        (a_to_b * baskets / F.col("orders_b")).alias("lift"),
+        (a_to_b * baskets / b["orders"]).alias("lift"),
     )
 
 
 def _count_pairs(items: DataFrame) -> DataFrame:
     """Count the baskets of each pair. A task sees at most two of a basket's ``chunks`` at once."""
-    own, other, code = F.col("own"), F.col("other"), F.col("stock_code")
+    own, facing, product = F.col("own"), F.col("facing"), F.col("product")
     placed = items.select(
         "invoice",
-        "stock_code",
-        F.pmod(F.xxhash64(code), F.col("chunks")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"),
+        product,
+        F.pmod(F.xxhash64(product), F.col("chunks")).alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("facing"),
     )
     cells = placed.groupBy(
-        "invoice", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+        "invoice", F.least(own, facing).alias("low"), F.greatest(own, facing).alias("high")
     ).agg(
-        F.collect_list(F.when(own <= other, code)).alias("low_codes"),
-        F.collect_list(F.when(own > other, code)).alias("high_codes"),
+        F.collect_list(F.when(own <= facing, product)).alias("in_low"),
+        F.collect_list(F.when(own > facing, product)).alias("in_high"),
     )
-    later_in_chunk = F.slice("low_codes", F.col("pos") + 2, F.size("low_codes"))
-    partners = F.when(F.col("low") == F.col("high"), later_in_chunk).otherwise(F.col("high_codes"))
+    later_in_chunk = F.slice("in_low", F.col("pos") + 2, F.size("in_low"))
+    partners = F.when(F.col("low") == F.col("high"), later_in_chunk).otherwise(F.col("in_high"))
     return (
-        cells.select("*", F.posexplode("low_codes").alias("pos", "code"))
-        .select("code", F.explode(partners).alias("partner"))
-        .groupBy(
-            F.least("code", "partner").alias("code_a"),
-            F.greatest("code", "partner").alias("code_b"),
-        )
-        .agg(F.count("*").alias("pair_orders"))
+        cells.select("*", F.posexplode("in_low").alias("pos", "product"))
+        .select(product, F.explode(partners).alias("partner"))
+        .groupBy(F.least(product, "partner"), F.greatest(product, "partner"))
+        .count()
+        .toDF(*_SIDES, "pair_orders")
     )
 
 
@@ -97,30 +102,29 @@ def _count_pairs_with_bulk(
     baskets still meets in the smallest of them, so it is found; the orders that were sat out are
     then looked up for the pairs found. An invoice listing the whole catalog forms no pairs at all.
     """
-    membership = ["invoice", "stock_code"]
     sized = materialize(lookup(items, bulk_orders, ["invoice"]))
     bulk_items = sized.where(F.col("size").isNotNull())
     sat_out = materialize(
-        top_per_group(bulk_items, ["stock_code"], [F.desc("size"), "invoice"], min_orders - 1)
-        .groupBy("stock_code")
+        top_per_group(bulk_items, ["product"], [F.desc("size"), "invoice"], min_orders - 1)
+        .groupBy("product")
         .agg(F.collect_list("invoice").alias("sat_out"))
     )
-    taking_part = lookup(sized, sat_out, ["stock_code"]).where(
+    taking_part = lookup(sized, sat_out, ["product"]).where(
         ~F.array_contains("sat_out", F.col("invoice")).eqNullSafe(True)
     )
     chunks = F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1))
     found = materialize(_count_pairs(taking_part.withColumn("chunks", chunks)))
 
     unchecked = found
-    for side in "ab":
-        unchecked = lookup(unchecked, sat_out.toDF(f"code_{side}", side), [f"code_{side}"])
-    either_sat_out = F.array_distinct(F.flatten(F.array_compact(F.array("a", "b"))))
-    missed = unchecked.select("code_a", "code_b", F.explode(either_sat_out).alias("invoice"))
-    for side in "ab":
-        contents = bulk_items.select(*membership).toDF("invoice", f"code_{side}")
+    for side in _SIDES:
+        unchecked = lookup(unchecked, sat_out.toDF(side, f"{side}_sat_out"), [side])
+    either = F.array_distinct(F.flatten(F.array_compact(F.array("one_sat_out", "other_sat_out"))))
+    missed = unchecked.select(*_SIDES, F.explode(either).alias("invoice"))
+    for side in _SIDES:
+        contents = bulk_items.select("invoice", F.col("product").alias(side))
         missed = lookup(missed, contents, contents.columns, "semi")
-    counts = found.unionByName(missed.select("code_a", "code_b", F.lit(1).alias("pair_orders")))
-    return counts.groupBy("code_a", "code_b").agg(F.sum("pair_orders").alias("pair_orders"))
+    counts = found.unionByName(missed.select(*_SIDES, F.lit(1).alias("pair_orders")))
+    return counts.groupBy(*_SIDES).agg(F.sum("pair_orders").alias("pair_orders"))
 
 
 def frequent_sets(sales: DataFrame, min_share: float = 0.005, min_orders: int = 10) -> DataFrame:

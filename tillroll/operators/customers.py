@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import line_amount, ratio, rounded
 from tillroll.functions.calendar import dates_between, month_of
 from tillroll.functions.columns import as_rows
-from tillroll.operators.cleaning import dated
+from tillroll.operators.cleaning import dated, sale_lines
 from tillroll.operators.periods import validity_periods
 from tillroll.operators.quantiles import tile_starts
-from tillroll.operators.rows import greatest_of
+from tillroll.operators.rows import greatest_of, mark_new
+from tillroll.schema import LINE_COLUMNS, standard_names
 from tillroll.sources.scratch import materialize
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -24,6 +25,12 @@ def purchase_totals(silver: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def combined_totals() -> list[Column]:
+    """Aggregates that merge several rows of ``purchase_totals`` for the same customer."""
+    sums = [F.sum(name).alias(name) for name in ("frequency", "monetary")]
+    return [F.max("last_purchase").alias("last_purchase"), *sums]
+
+
 def with_recency(totals: DataFrame) -> DataFrame:
     """Add ``recency``: calendar days from ``last_purchase`` to the latest purchase of anyone."""
     recency = F.datediff(greatest_of(totals, "last_purchase"), "last_purchase").alias("recency")
@@ -31,9 +38,22 @@ def with_recency(totals: DataFrame) -> DataFrame:
     return totals.select(*totals.columns[:place], recency, *totals.columns[place:])
 
 
+def measures_of(totals: DataFrame) -> DataFrame:
+    """The three ``MEASURES`` from ``purchase_totals``."""
+    return with_recency(totals).select("customer_id", *MEASURES)
+
+
 def rfm(silver: DataFrame) -> DataFrame:
     """One row per customer with the three ``MEASURES``; null where no line has a date or price."""
-    return with_recency(purchase_totals(silver)).select("customer_id", *MEASURES)
+    return measures_of(purchase_totals(silver))
+
+
+def rfm_before_and_after(bronze: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rfm`` of raw lines without and with those that arrived later, from one cleaning."""
+    known, later = (standard_names(lines).select(*LINE_COLUMNS) for lines in (bronze, arrived))
+    totals = materialize(purchase_totals(sale_lines(mark_new(known, later)), "is_new"))
+    combined = totals.groupBy("customer_id").agg(*combined_totals())
+    return measures_of(totals.where(~F.col("is_new"))), measures_of(combined)
 
 
 def _merits() -> dict[str, Column]:

@@ -57,7 +57,7 @@ def best_sellers(silver: DataFrame, names: DataFrame, size: int = 10) -> DataFra
 
 def abc_classes(silver: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank earning products, and class each by the share of revenue that the better ones hold."""
-    earning = (
+    earning = materialize(
         coded(silver)
         .groupBy("stock_code")
         .agg(rounded(F.sum(line_amount())).alias("revenue"))

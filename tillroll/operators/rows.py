@@ -31,6 +31,17 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return counted.select("row.*", name)
 
 
+def mark_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The distinct rows of both tables, with ``is_new`` on those that only ``arrived`` has.
+
+    One aggregation does the work of two deduplications and an anti-join.
+    """
+    both = known.select(whole_row(arrived).alias("row"), F.lit(False).alias("is_new")).union(
+        arrived.select(whole_row(arrived), F.lit(True))
+    )
+    return both.groupBy("row").agg(F.bool_and("is_new").alias("is_new")).select("row.*", "is_new")
+
+
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """The rows that occur more than once, with their ``copies``."""
     return count_copies(rows).where(F.col("copies") > 1)

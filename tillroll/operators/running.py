@@ -5,6 +5,8 @@ partitioning, every block is scanned by its own task, and only one total per gro
 carried from block to block.
 
 ``order`` must be unique within a group: aggregate ties first, or add columns that break them.
+Store floating-point sums before ordering by them. A retried task may add in another order, and a
+sum that changes in its last digit could be sent to two blocks, or to none.
 """
 
 from collections.abc import Callable, Sequence

@@ -197,5 +197,5 @@ def monthly_growth(silver: DataFrame) -> DataFrame:
 def order_value_spread(silver: DataFrame) -> DataFrame:
     """Count, mean and exact ``ORDER_PERCENTILES`` of each country's priced orders."""
     orders = silver.groupBy("country", "invoice").agg(F.sum(line_amount()).alias("value"))
-    spread = distribution(orders, ["country"], "value", ORDER_PERCENTILES)
+    spread = distribution(materialize(orders), ["country"], "value", ORDER_PERCENTILES)
     return spread.withColumnsRenamed({"count": "order_count", "mean": "mean_value"})

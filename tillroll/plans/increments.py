@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tillroll.functions.calendar import wall_clock
 from tillroll.functions.columns import literal_table
 from tillroll.operators.cleaning import is_sale
-from tillroll.operators.rows import whole_row
+from tillroll.operators.rows import mark_new
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
 from tillroll.sources import files
@@ -54,8 +54,8 @@ class IncrementalSilver:
     merge is therefore invisible and is overwritten by the next. Tables derived from this one note
     the last increment they have seen, which lets them catch up exactly once.
 
-    Copies are judged before descriptions are stripped, so a description that had padding is also
-    kept as it landed, in ``padded_description``.
+    Lines are compared before descriptions are stripped, so a description that had padding is
+    also kept as it landed, in ``padded_description``.
     """
 
     spark: SparkSession
@@ -98,13 +98,8 @@ class IncrementalSilver:
         A line that is sent again adds nothing, however much later, so replays are harmless.
         """
         sales, last = _in_stored_form(lines), self.last_increment()
-        candidates = sales.select(whole_row(sales).alias("line"), F.lit(False).alias("known"))
-        if last:
-            history = self._possible_copies(sales).select(whole_row(sales), F.lit(True))
-            candidates = candidates.union(history)
-        # One aggregation drops the copies within the new lines and those of stored ones.
-        compared = candidates.groupBy("line").agg(F.bool_or("known").alias("known"))
-        unseen = compared.where(~F.col("known")).select("line.*")
+        history = self._possible_copies(sales) if last else self.no_lines()
+        unseen = mark_new(history, sales).where("is_new").drop("is_new")
         laid_out = unseen.withColumn(MONTH, month_key()).hint("rebalance", MONTH)
         writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import wall_clock
 from tillroll.operators.cleaning import sale_lines
-from tillroll.operators.customers import purchase_totals, with_recency
+from tillroll.operators.customers import combined_totals, purchase_totals, with_recency
 from tillroll.operators.products import catalog
 from tillroll.operators.sales import hourly_totals, performance
 from tillroll.operators.sessions import SESSION_GAP_MINUTES, buying_sessions
@@ -41,9 +41,7 @@ def upsert_customers(silver: IncrementalSilver, table: GoldTable) -> None:
     if stored is not None:
         parts = parts.unionByName(stored.drop("recency"))
     totals = parts.groupBy("customer_id").agg(
-        F.max("last_purchase").alias("last_purchase"),
-        F.sum("frequency").alias("frequency"),
-        F.sum("monetary").alias("monetary"),
+        *combined_totals(),
         F.min("first_increment").alias("first_increment"),
         F.max("increment").alias("increment"),
     )
@@ -82,23 +80,31 @@ class MonthlyTable:
 
     def catch_up(self) -> list[int]:
         """Apply the increments not seen yet, and return the months in which they have lines."""
-        spark, note_uri = self.silver.spark, files.child(self.uri, "_applied.json")
-        applied = files.read_progress(spark, note_uri).get("increment", 0)
+        applied = files.read_progress(self.silver.spark, self._note_uri).get("increment", 0)
         gained = {month: last for month, last in self.silver.months().items() if last > applied}
         if gained:
             increment = max(gained.values())
-            rows, months = self._replacement(gained, applied)
-            laid_out = self._stamped(rows, increment).hint("rebalance", MONTH)
-            replace_partitions(laid_out, self.uri, MONTH, months)
-            files.write_json(spark, note_uri, {"increment": increment})
+            self._apply(gained, applied, increment)
+            self._note_applied(increment)
         return sorted(gained)
 
+    @property
+    def _note_uri(self) -> str:
+        return files.child(self.uri, "_applied.json")
+
+    def _note_applied(self, increment: int) -> None:
+        files.write_json(self.silver.spark, self._note_uri, {"increment": increment})
+
     def _stamped(self, rows: DataFrame, increment: int) -> DataFrame:
         return rows.withColumns({"increment": F.lit(increment), MONTH: month_key(self.time)})
 
-    def _replacement(self, months: Collection[int], applied: int) -> tuple[DataFrame, list[int]]:
-        """All rows of the partitions to replace, and the partitions that may be left empty."""
-        return self.derive(self.silver.stored(months)), []
+    def _replace(self, rows: DataFrame, increment: int, may_empty: Collection[int] = ()) -> None:
+        laid_out = self._stamped(rows, increment).hint("rebalance", MONTH)
+        replace_partitions(laid_out, self.uri, MONTH, may_empty)
+
+    def _apply(self, months: Collection[int], applied: int, increment: int) -> None:
+        """Go from increment ``applied`` to ``increment``; those between touch ``months``."""
+        self._replace(self.derive(self.silver.stored(months)), increment)
 
 
 @dataclass(frozen=True)
@@ -112,11 +118,11 @@ class LiveTable(MonthlyTable):
     start: str
     reach_minutes: int
 
-    def _replacement(self, months: Collection[int], applied: int) -> tuple[DataFrame, list[int]]:
+    def _apply(self, months: Collection[int], applied: int, increment: int) -> None:
         lines, spans = self.silver.stored(), self.stored()
         earliest = _earliest(lines.where(F.col("increment") > applied), "invoice_date")
         if earliest is None:
-            return self.derive(self.silver.no_lines()), []
+            return
         horizon = earliest - timedelta(minutes=self.reach_minutes)
         reopened_from = _earliest(spans.where(since(horizon, self.time)), self.start) or earliest
         formed = self.derive(lines.where(since(min(reopened_from, earliest))))
@@ -126,7 +132,10 @@ class LiveTable(MonthlyTable):
         # A span that has grown may end in a later month now, and leave its old one empty.
         folders = files.matching(self.silver.spark, files.child(self.uri, f"{MONTH}=*"))
         existing = [int(partition_value(folder, MONTH)) for folder in folders]
-        return final.unionByName(formed.where(is_open)), [m for m in existing if m >= first_month]
+        rewritten = [month for month in existing if month >= first_month]
+        # This update builds on the stored spans. If it breaks off, the next must not trust them.
+        self._note_applied(0)
+        self._replace(final.unionByName(formed.where(is_open)), increment, rewritten)
 
 
 def _earliest(rows: DataFrame, time: str) -> datetime | None:
@@ -158,10 +167,11 @@ def merge_into_lake(lines: DataFrame, lake: Lake) -> None:
     spark, uri = lake.spark, lake.uri
     silver = IncrementalSilver(spark, uri("merged_silver"))
     silver.merge(lines)
+    names = GoldTable(spark, uri("merged_catalog"))
     updates = [
         partial(upsert_customers, silver, GoldTable(spark, uri("merged_customers"))),
         performance_table(silver, uri("merged_performance")).catch_up,
-        partial(upsert_catalog, lines, GoldTable(spark, uri("merged_catalog"))),
+        partial(upsert_catalog, lines if names.exists() else silver.read(), names),
     ]
     side_by_side(spark, updates)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.segments import STANDARD_MODEL
 from tillroll.operators.cleaning import clean_lines, sale_lines
-from tillroll.operators.customers import MEASURES, rfm
+from tillroll.operators.customers import MEASURES, rfm, rfm_before_and_after
 from tillroll.operators.products import catalog
 from tillroll.plans.gold import publish
 from tillroll.plans.silver import build_silver
@@ -24,6 +24,12 @@ def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_lines(landed.invoice_lines(spark, data_dir))
 
 
+def rfm_around_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The customer measures before and after the feed is taken in."""
+    lines, feed = landed.invoice_lines(spark, data_dir), landed.invoice_feed(spark, data_dir)
+    return rfm_before_and_after(lines, feed)
+
+
 def stored_silver_uri(spark: SparkSession, data_dir: str) -> str:
     """The location of a silver table, freshly built from a data folder."""
     uri = scratch_location(spark, "silver")

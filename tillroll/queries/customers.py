@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.scaling import Scaling, feature_statistics
 from tillroll.operators import customers, retention
-from tillroll.operators.cleaning import clean_lines
 from tillroll.queries.common import (
     ALL_LINES,
     DATED,
@@ -12,12 +11,12 @@ from tillroll.queries.common import (
     RFM,
     customers_sql,
     periods_sql,
+    rfm_around_feed,
     sales_of,
     scaled_sql,
     silver_of,
     silver_sql,
 )
-from tillroll.sources import landed
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.tables import replace_table
 
@@ -56,8 +55,9 @@ SCALER_STATISTICS_SQL = " UNION ALL ".join(
 
 def scaler_apply_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale measures that include the feed by the earlier fit, so that scores stay comparable."""
-    scaling = Scaling.from_statistics(scaler_statistics(spark, data_dir))
-    return scaling.apply(customers.rfm(clean_lines(landed.lines_with_feed(spark, data_dir))))
+    before, after = rfm_around_feed(spark, data_dir)
+    stored = replace_table(feature_statistics(before), scratch_location(spark, "scaler"))
+    return Scaling.from_statistics(stored).apply(after)
 
 
 SCALER_APPLY_STORED_SQL = f"SELECT * FROM {scaled_sql(customers_sql(silver_sql(ALL_LINES)), RFM)}"
@@ -149,8 +149,7 @@ CUSTOMER_COUNTRY_HISTORY_SQL = periods_sql(_LOCATED, "customer_id", "country", "
 
 def rfm_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the feed has shifted the customer measures, which tells when to refit models."""
-    after = customers.rfm(clean_lines(landed.lines_with_feed(spark, data_dir)))
-    return customers.quintile_drift(customer_rfm(spark, data_dir), after)
+    return customers.quintile_drift(*rfm_around_feed(spark, data_dir))
 
 
 _MERITS = """unnest(['recency', 'frequency', 'monetary']) AS feature,

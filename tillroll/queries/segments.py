@@ -10,7 +10,6 @@ from tillroll.models.segments import (
     refit_centres,
 )
 from tillroll.operators import segment_reports
-from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.customers import rfm
 from tillroll.operators.products import catalog
 from tillroll.plans.gold import build_segment_model, build_segments, export_facts, publish
@@ -23,6 +22,7 @@ from tillroll.queries.common import (
     MONTH_START,
     SILVER,
     STANDARD_SEGMENTS,
+    rfm_around_feed,
     sales_of,
     segments_sql,
     silver_of,
@@ -31,7 +31,7 @@ from tillroll.queries.common import (
     stored_features,
     stored_segments,
 )
-from tillroll.sources import files, landed
+from tillroll.sources import files
 from tillroll.sources.scratch import materialize, scratch_folder, scratch_location
 
 
@@ -96,8 +96,7 @@ WINDOW same_month AS (PARTITION BY month_start)
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how customers move between segments when the feed arrives and the model stays."""
-    before = STANDARD_MODEL.assign(rfm(silver_of(spark, data_dir)))
-    after = STANDARD_MODEL.assign(rfm(clean_lines(landed.lines_with_feed(spark, data_dir))))
+    before, after = map(STANDARD_MODEL.assign, rfm_around_feed(spark, data_dir))
     return segment_reports.migration(before, after)
 
 
