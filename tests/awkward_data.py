@@ -57,7 +57,7 @@ BAD_NUMBERS += ["2147483647.9", "2147483648", "9" * 25, "-", ".", "٣", "Infinit
 BAD_DATES = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-1-5 09:00:00", "2024-01-05", ""]
 BAD_DATES += ["2024-01-05T09:00:00", " 2024-01-05 09:00:00", "2024-01-05 09:00:60", "5/1/2024 7:45"]
 BROKEN_LINES = ['1,"A1,MUG,1,,1,1,UK', '1,A1,6" MUG,1,,1,1,UK', '1,"A"1,MUG,1,,1,1,UK', '"']
-ODD_LINES = ["", "   ", "1;A1;MUG", "1,A1", ",,,,,,,", '"","","","","","","",""', HEADER]
+ODD_LINES = ["", "   ", " \t", "1;A1;MUG", "1,A1", ",,,,,,,", '"","","","","","","",""', HEADER]
 ODD_LINES += ['#1,A1,"""",1,,1,1,UK', "1,A1,MUG,1,,1,1,UK,extra", '1,A1,"A\\",1,,"2.5","7",UK ']
 
 
@@ -151,7 +151,7 @@ def write_awkward_folder(folder, seed=0):
         "header only.csv": [HEADER],
     }
     uploads = {
-        "mixed.csv": [HEADER, *records[:300], *ODD_LINES, *BROKEN_LINES, long_note, "\t"],
+        "mixed.csv": [HEADER, *records[:300], *ODD_LINES, *BROKEN_LINES, long_note],
         "typed.csv": ['"In,v",,"""",d,e,f,g,h', '1,9999999999,1e3,+4,2024-03-10 02:30:00, 1,"",x'],
         "bad header.csv": ["Invoice;StockCode", "1,2,3,4,5,6,7,8"],
         "no records.csv": [HEADER, ""],

@@ -17,6 +17,14 @@ from tillroll.session import start_session
 
 TABLES = ("invoice_lines", "invoice_text", "invoice_feed", "invoice_csv", "invoice_uploads")
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+_TUNING_FOR_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def local_session(**settings):
@@ -25,7 +33,7 @@ def local_session(**settings):
         "tillroll-tests",
         {
             "spark.master": "local[8]",
-            "spark.driver.memory": "6g",
+            **_TUNING_FOR_TINY_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.enabled": "false",

@@ -2,7 +2,17 @@ import random
 from collections import Counter
 
 from tests.awkward_data import ARCHIVE_SCHEMA, archive_rows, csv_line
-from tests.support import HEADER, arrival, assert_same_frames, at, bag, feed_table, table
+from tests.support import (
+    HEADER,
+    arrival,
+    assert_same_frames,
+    at,
+    bag,
+    data_files,
+    feed_table,
+    table,
+)
+from tillroll.operators.uploads import check_lines, typed_records
 from tillroll.plans.bronze import gate_deliveries, ingest_export, ingest_upload_files
 from tillroll.sources.csv_export import read_export, read_inferred
 from tillroll.sources.line_archive import archive_files, unpack_export
@@ -27,7 +37,7 @@ def test_one_bad_value_spoils_inference_but_not_the_declared_types(spark, tmp_pa
 
 def test_any_text_survives_the_archive_and_the_reader(spark, tmp_path):
     # Made-up strings of the characters that CSV handling most often gets wrong.
-    rng, characters = random.Random(1), "\",\\ \t#'aé\U0001f381"
+    rng, characters = random.Random(1), "\",\\ \t#'aé\U0001f381\0\x1a\x85\u2028\ufeff"
     texts = ["".join(rng.choices(characters, k=rng.randint(1, 5))) for _ in range(3000)]
     records = list(zip(texts[::3], texts[1::3], texts[2::3]))
     lines = [csv_line([a, "A1", b, 1, "", 1.5, 1.0, c]) for a, b, c in records]
@@ -35,6 +45,17 @@ def test_any_text_survives_the_archive_and_the_reader(spark, tmp_path):
     unpack_export(archive, str(tmp_path))
     read_back = bag(read_export(spark, str(tmp_path)), "Invoice", "Description", "Country")
     assert read_back == Counter(records)
+    sound = check_lines(archive).where("status = 'ok'")
+    assert bag(typed_records(sound), "Invoice", "Description", "Country") == Counter(records)
+
+
+def test_a_large_file_is_unpacked_into_ordered_parts_with_headers(spark, tmp_path):
+    lines = [f"{n},A1" for n in range(100)]
+    rows = archive_rows({"a.csv": [HEADER, *lines]})
+    unpack_export(table(spark, rows[::-1], ARCHIVE_SCHEMA), str(tmp_path))
+    parts = [path.read_text().splitlines() for path in sorted(data_files(tmp_path))]
+    assert len(parts) > 1 and {part[0] for part in parts} == {HEADER}
+    assert [text for part in parts for text in part[1:]] == lines
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):

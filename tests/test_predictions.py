@@ -11,7 +11,8 @@ from tillroll.models import backtest, forecast, outlook
 from tillroll.models.recommendations import recommend
 from tillroll.plans.predictions import build_forecast, build_outlook, build_recommendations
 from tillroll.queries import predictions
-from tillroll.queries.common import DATED, silver_of
+from tillroll.queries.inputs import silver_of
+from tillroll.queries.shared_sql import DATED
 
 
 @pytest.fixture(scope="module")

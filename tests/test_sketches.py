@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, line, sample_folder, sql_rows, table
 from tillroll.operators import sketches
 from tillroll.queries import estimates
-from tillroll.queries.common import MONTH_START, RFM, rollup_sql
+from tillroll.queries.shared_sql import MONTH_START, RFM, rollup_sql
 from tillroll.schema import LINE_COLUMNS
 
 

@@ -19,9 +19,14 @@ def parse_whole(text: Column, integer_type: str = "int") -> Column:
     return F.when(text.rlike(_WHOLE), text.try_cast(integer_type))
 
 
-def parse_number(text: Column) -> Column:
+def is_number(text: Column) -> Column:
     """Digits with optional sign, decimal point and exponent; outer spaces are ignored."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return text.rlike(_NUMBER)
+
+
+def parse_number(text: Column) -> Column:
+    """The value of text that ``is_number``."""
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def parse_number_or_nan(text: Column) -> Column:

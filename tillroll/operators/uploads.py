@@ -1,9 +1,10 @@
 """Checking hand-made CSV files, given as a line archive, before they can spoil bronze."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_number, parse_timestamp, parse_whole
+from tillroll.functions.amounts import sum_or_zero
+from tillroll.functions.parsing import is_number, parse_number, parse_timestamp, parse_whole
 from tillroll.functions.text import is_blank, is_csv_line
 from tillroll.schema import HEADER_NAMES
 from tillroll.sources.csv_export import split_record, typed_columns
@@ -19,13 +20,9 @@ _VALUE_CHECKS = (
     ("bad_customer", "Customer ID", parse_number),
 )
 
-# The types that inference tries, narrowest first.
-_INFERRED_TYPES = {
-    "int": parse_whole,
-    "bigint": lambda text: parse_whole(text, "bigint"),
-    "double": parse_number,
-    "timestamp": parse_timestamp,
-}
+# The types that inference tries, in order. Each numeric one also holds the ones before it.
+_INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "string")
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_INFERRED_TYPES))
 
 
 def _with_record(archive: DataFrame) -> DataFrame:
@@ -52,6 +49,20 @@ def typed_records(sound_lines: DataFrame) -> DataFrame:
     return records.select(*typed_columns(F.col("record")))
 
 
+def _first_fitting_type(value: Column) -> Column:
+    """The place in ``_INFERRED_TYPES`` of the first type that a value fits; null for null."""
+    numeric = (
+        F.when(parse_whole(value).isNotNull(), _INT)
+        .when(parse_whole(value, "bigint").isNotNull(), _BIGINT)
+        .otherwise(_DOUBLE)
+    )
+    return (
+        F.when(is_number(value), numeric)
+        .when(parse_timestamp(value).isNotNull(), _TIMESTAMP)
+        .when(value.isNotNull(), _STRING)
+    )
+
+
 def infer_types(archive: DataFrame) -> DataFrame:
     """The narrowest type of each field position, per file and (``file_name`` null) for all.
 
@@ -64,27 +75,22 @@ def infer_types(archive: DataFrame) -> DataFrame:
         (is_header() & F.col("record").isNotNull()).alias("is_name"),
         F.posexplode(values).alias("index", "text"),
     )
-    value = F.when(~F.col("is_name"), F.col("text"))
+    typed = cells.withColumn("type", F.when(~F.col("is_name"), _first_fitting_type(F.col("text"))))
     # Grouping by the header's text instead of aggregating it keeps this a hash aggregation.
-    per_file = cells.groupBy(
+    per_file = typed.groupBy(
         "file_name",
         (F.col("index") + 1).alias("position"),
         F.when(F.col("is_name"), F.coalesce("text", F.lit(""))).alias("header_name"),
-    ).agg(
-        F.count(value).alias("value_count"),
-        *(F.count(convert(value)).alias(kind) for kind, convert in _INFERRED_TYPES.items()),
-    )
+    ).agg(F.count("type").alias("values"), F.min("type").alias("low"), F.max("type").alias("high"))
     own_and_overall = F.explode(F.array("file_name", F.lit(None)))
     positions = archive.sparkSession.range(1, FIELD_COUNT + 1, numPartitions=1)
     counts = per_file.withColumn("file_name", own_and_overall).unionByName(
         positions.select(F.col("id").cast("int").alias("position")), allowMissingColumns=True
     )
-    value_count = F.coalesce(F.sum("value_count"), F.lit(0))
-    inferred = F.when(value_count == 0, "string")
-    for kind in _INFERRED_TYPES:
-        inferred = inferred.when(F.sum(kind) == value_count, kind)
+    low, high = F.min("low"), F.max("high")
+    fitting_all = F.when((high <= _DOUBLE) | (low == high), high).otherwise(_STRING)
     return counts.groupBy("file_name", "position").agg(
         F.when(F.col("file_name").isNotNull(), F.max("header_name")).alias("header_name"),
-        inferred.otherwise("string").alias("inferred_type"),
-        value_count.alias("value_count"),
+        F.lit(list(_INFERRED_TYPES))[fitting_all].alias("inferred_type"),
+        sum_or_zero("values").alias("value_count"),
     )

@@ -12,11 +12,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
+_HELPERS = ("inputs", "shared_sql")
 
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
-    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.name not in _HELPERS]
     return {
         name: function
         for module in (import_module(f"{__name__}.{topic}") for topic in topics)

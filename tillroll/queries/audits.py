@@ -15,15 +15,8 @@ from tillroll.plans.audits import (
 )
 from tillroll.plans.gold import build_gold, publish
 from tillroll.plans.silver import read_silver
-from tillroll.queries.common import (
-    CATALOG,
-    FEATURES,
-    IS_SALE,
-    MONTH_START,
-    PERFORMANCE,
-    SILVER,
-    stored_silver_uri,
-)
+from tillroll.queries.inputs import stored_silver_uri
+from tillroll.queries.shared_sql import CATALOG, FEATURES, IS_SALE, MONTH_START, PERFORMANCE, SILVER
 from tillroll.sources import files, landed
 from tillroll.sources.reports import read_report
 from tillroll.sources.scratch import scratch_folder, scratch_location

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.rows import one_row_per_key
 from tillroll.operators.uploads import infer_types
 from tillroll.plans.bronze import gate_deliveries, ingest_export, ingest_uploads
-from tillroll.queries.common import (
+from tillroll.queries.inputs import export_files
+from tillroll.queries.shared_sql import (
     EXPORT_RECORDS,
     LINE,
-    export_files,
     fields_sql,
     number_sql,
     time_sql,

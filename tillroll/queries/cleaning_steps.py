@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import line_amount
 from tillroll.operators.cleaning import has_keys, reject_reason, typed
 from tillroll.operators.rows import count_copies, distinct_rows
-from tillroll.queries.common import number_sql, quantity_sql, time_sql
+from tillroll.queries.shared_sql import number_sql, quantity_sql, time_sql
 from tillroll.schema import COMPACT_CUSTOMER_NAME, standard_names
 from tillroll.sources import landed
 

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.scaling import Scaling, feature_statistics
 from tillroll.operators import customers, retention
-from tillroll.queries.common import (
+from tillroll.queries.inputs import rfm_around_feed, sales_of, silver_of
+from tillroll.queries.shared_sql import (
     ALL_LINES,
     DATED,
     MONTH_START,
     RFM,
     customers_sql,
     periods_sql,
-    rfm_around_feed,
-    sales_of,
     scaled_sql,
-    silver_of,
     silver_sql,
 )
 from tillroll.sources.scratch import scratch_location

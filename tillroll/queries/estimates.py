@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import sketches
 from tillroll.operators.customers import MEASURES, rfm
-from tillroll.queries.common import silver_of
+from tillroll.queries.inputs import silver_of
 from tillroll.sources import landed
 from tillroll.sources.scratch import scratch_location
 from tillroll.sources.tables import replace_table

@@ -5,16 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.audit import by_table
 from tillroll.operators.reconciliation import table_totals
 from tillroll.plans.gold import build_gold, publish
-from tillroll.queries.common import (
-    CATALOG,
-    FEATURES,
-    PERFORMANCE,
-    RFM,
-    sales_of,
-    silver_of,
-    stored_features,
-    stored_silver_uri,
-)
+from tillroll.queries.inputs import sales_of, silver_of, stored_features, stored_silver_uri
+from tillroll.queries.shared_sql import CATALOG, FEATURES, PERFORMANCE, RFM
 from tillroll.sources.scratch import scratch_folder
 
 

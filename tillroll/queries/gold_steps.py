@@ -8,14 +8,8 @@ from tillroll.functions.calendar import calendar_parts
 from tillroll.operators.customers import purchase_totals
 from tillroll.operators.rows import greatest_of, one_row_per_key, top_per_group
 from tillroll.operators.sales import order_figures, orders_by, revenue_and_volume
-from tillroll.queries.common import (
-    CALENDAR_PARTS,
-    CATALOG,
-    FIGURES,
-    SILVER,
-    sales_of,
-    silver_of,
-)
+from tillroll.queries.inputs import sales_of, silver_of
+from tillroll.queries.shared_sql import CALENDAR_PARTS, CATALOG, FIGURES, SILVER
 
 _NAMES = f"(SELECT DISTINCT stock_code, description FROM {SILVER})"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.changes import catalog_changes
 from tillroll.plans.increments import FIRST_INCREMENT, MONTH, IncrementalSilver
 from tillroll.plans.upkeep import performance_table, upsert_catalog
-from tillroll.queries.common import (
+from tillroll.queries.shared_sql import (
     ALL_LINES,
     CATALOG,
     FEED_LINES,

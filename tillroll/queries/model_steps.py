@@ -9,7 +9,8 @@ from tillroll.models.scaling import SCALED_MEASURES, feature_statistics, scaled_
 from tillroll.models.segments import SEGMENT_NAMES, STANDARD_MODEL, customer_points
 from tillroll.models.vectors import as_vector, flat_columns
 from tillroll.operators.customers import MEASURES, rfm
-from tillroll.queries.common import FEATURES, RFM, STANDARD_SEGMENTS, silver_of, stored_features
+from tillroll.queries.inputs import silver_of, stored_features
+from tillroll.queries.shared_sql import FEATURES, RFM, STANDARD_SEGMENTS
 
 _COMPLETE = f"(FROM {RFM} WHERE recency IS NOT NULL AND monetary IS NOT NULL)"
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.models import forecast, outlook, recommendations
 from tillroll.models.backtest import area_under_roc, cutoff_before_end
 from tillroll.plans.predictions import build_outlook
-from tillroll.queries.common import sales_of, silver_of, stored_silver_uri
+from tillroll.queries.inputs import sales_of, silver_of, stored_silver_uri
 from tillroll.sources.scratch import materialize, scratch_location
 
 

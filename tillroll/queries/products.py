@@ -4,15 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, products, returns
 from tillroll.plans.gold import export_names
-from tillroll.queries.common import (
-    CATALOG,
-    CODED,
-    MONTH_START,
-    SILVER,
-    periods_sql,
-    sales_of,
-    silver_of,
-)
+from tillroll.queries.inputs import sales_of, silver_of
+from tillroll.queries.shared_sql import CATALOG, CODED, MONTH_START, SILVER, periods_sql
 from tillroll.sources import landed
 from tillroll.sources.scratch import scratch_location
 

@@ -9,14 +9,14 @@ from tillroll.operators.reconciliation import table_totals
 from tillroll.plans.gold import GOLD_TABLES
 from tillroll.plans.lake import Lake
 from tillroll.plans.refresh import RefreshRecord, refresh_from_export, refresh_lake
-from tillroll.queries.common import (
+from tillroll.queries.inputs import export_files
+from tillroll.queries.shared_sql import (
     ALL_LINES,
     EXPORT_RECORDS,
     LINE,
     PERFORMANCE,
     catalog_sql,
     customers_sql,
-    export_files,
     performance_sql,
     silver_sql,
 )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import sales
-from tillroll.queries.common import DATED, FIGURES, MONTH_START, SILVER, rollup_sql, silver_of
+from tillroll.queries.inputs import silver_of
+from tillroll.queries.shared_sql import DATED, FIGURES, MONTH_START, SILVER, rollup_sql
 
 _ZERO_FOR_NOTHING = "coalesce(revenue, 0) AS revenue, coalesce(sales_volume, 0) AS sales_volume"
 

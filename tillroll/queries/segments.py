@@ -13,7 +13,15 @@ from tillroll.operators import segment_reports
 from tillroll.operators.customers import rfm
 from tillroll.operators.products import catalog
 from tillroll.plans.gold import build_segment_model, build_segments, export_facts, publish
-from tillroll.queries.common import (
+from tillroll.queries.inputs import (
+    rfm_around_feed,
+    sales_of,
+    silver_of,
+    stored_catalog,
+    stored_features,
+    stored_segments,
+)
+from tillroll.queries.shared_sql import (
     ALL_LINES,
     CATALOG,
     CODED,
@@ -22,14 +30,8 @@ from tillroll.queries.common import (
     MONTH_START,
     SILVER,
     STANDARD_SEGMENTS,
-    rfm_around_feed,
-    sales_of,
     segments_sql,
-    silver_of,
     silver_sql,
-    stored_catalog,
-    stored_features,
-    stored_segments,
 )
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize, scratch_folder, scratch_location

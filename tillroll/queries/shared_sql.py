@@ -1,63 +1,7 @@
-"""Inputs that several queries start from, as DataFrames and as SQL."""
+"""Pieces of SQL that several queries' statements share."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillroll.models.segments import STANDARD_MODEL
-from tillroll.operators.cleaning import clean_lines, sale_lines
-from tillroll.operators.customers import MEASURES, rfm, rfm_before_and_after
-from tillroll.operators.products import catalog
-from tillroll.plans.gold import publish
-from tillroll.plans.silver import build_silver
+from tillroll.operators.customers import MEASURES
 from tillroll.schema import LINE_COLUMNS
-from tillroll.sources import landed
-from tillroll.sources.line_archive import unpack_export
-from tillroll.sources.scratch import materialize, scratch_folder, scratch_location
-
-
-def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned lines of a data folder."""
-    return clean_lines(landed.invoice_lines(spark, data_dir))
-
-
-def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned lines with their copies, for queries to which copies make no difference."""
-    return sale_lines(landed.invoice_lines(spark, data_dir))
-
-
-def rfm_around_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The customer measures before and after the feed is taken in."""
-    lines, feed = landed.invoice_lines(spark, data_dir), landed.invoice_feed(spark, data_dir)
-    return rfm_before_and_after(lines, feed)
-
-
-def stored_silver_uri(spark: SparkSession, data_dir: str) -> str:
-    """The location of a silver table, freshly built from a data folder."""
-    uri = scratch_location(spark, "silver")
-    build_silver(spark, landed.table_uri(data_dir, "invoice_lines"), uri)
-    return uri
-
-
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold customer table."""
-    return publish("customer_features", silver_of(spark, data_dir), scratch_folder(spark))
-
-
-def stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product catalog."""
-    return materialize(catalog(sales_of(spark, data_dir)))
-
-
-def stored_segments(silver: DataFrame) -> DataFrame:
-    """Every customer's segment under the standard model."""
-    return materialize(STANDARD_MODEL.assign(rfm(silver)))
-
-
-def export_files(spark: SparkSession, data_dir: str) -> str:
-    """The location of a data folder's CSV export, unpacked into files."""
-    uri = scratch_location(spark, "export")
-    unpack_export(landed.invoice_csv(spark, data_dir), uri)
-    return uri
-
 
 LINE = ", ".join(LINE_COLUMNS)
 IS_SALE = "invoice IS NOT NULL AND customer_id IS NOT NULL AND quantity > 0"

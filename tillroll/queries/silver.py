@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.profiling import conversion_failures
 from tillroll.plans.silver import build_silver, build_silver_with_rejects
-from tillroll.queries.common import LINE, SILVER, number_sql, quantity_sql, time_sql
+from tillroll.queries.shared_sql import LINE, SILVER, number_sql, quantity_sql, time_sql
 from tillroll.sources import landed
 from tillroll.sources.scratch import scratch_location
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit
 from tillroll.operators.sales import performance
-from tillroll.queries.common import PERFORMANCE, silver_of
+from tillroll.queries.inputs import silver_of
+from tillroll.queries.shared_sql import PERFORMANCE
 from tillroll.sources import landed
 
 _COPIES = "(SELECT *, count(*) AS copies FROM invoice_lines GROUP BY ALL)"

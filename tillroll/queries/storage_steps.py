@@ -9,16 +9,14 @@ from tillroll.operators.products import catalog
 from tillroll.plans.audits import MARKER_ROWS, write_marker
 from tillroll.plans.gold import publish
 from tillroll.plans.lake import Lake
-from tillroll.queries.common import (
+from tillroll.queries.inputs import export_files, sales_of, silver_of
+from tillroll.queries.shared_sql import (
     ALL_LINES,
     EXPORT_RECORDS,
     FEATURES,
     LINE,
     PERFORMANCE,
     catalog_sql,
-    export_files,
-    sales_of,
-    silver_of,
     silver_sql,
 )
 from tillroll.schema import standard_names

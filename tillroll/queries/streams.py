@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.increments import IncrementalSilver
 from tillroll.plans.upkeep import hourly_table, performance_table, session_table
-from tillroll.queries.common import (
+from tillroll.queries.inputs import silver_of, stored_catalog, stored_segments
+from tillroll.queries.shared_sql import (
     CATALOG,
     EXPORT_RECORDS,
     FEED_LINES,
@@ -13,10 +14,7 @@ from tillroll.queries.common import (
     STANDARD_SEGMENTS,
     customers_sql,
     performance_sql,
-    silver_of,
     silver_sql,
-    stored_catalog,
-    stored_segments,
 )
 from tillroll.schema import standard_names
 from tillroll.sources import landed

@@ -11,7 +11,8 @@ from tillroll.schema import HEADER_NAMES
 from tillroll.sources.feed import BATCH_BYTES
 
 # Quotes are escaped by doubling; Spark's default of a backslash would corrupt names like "W\LID".
-_QUOTING = {"quote": '"', "escape": '"'}
+# Nothing escapes the escape. That is set to a line break, since the default swallows NUL bytes.
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\r"}
 _FILES = {**_QUOTING, "header": True, "recursiveFileLookup": True}
 _TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in HEADER_NAMES])
 _CONVERSIONS = {

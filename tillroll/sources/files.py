@@ -48,6 +48,12 @@ def any_file(spark: SparkSession, uri: str) -> str | None:
     return found.next().getPath().toString() if found.hasNext() else None
 
 
+def size_in_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    file_system, path = _resolve(spark, uri)
+    return file_system.getContentSummary(path).getLength()
+
+
 def fingerprint(spark: SparkSession, uri: str) -> str | None:
     """A token that changes when a location is rewritten or loses files; None if it is absent."""
     file_system, path = _resolve(spark, uri)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schema import LINE_COLUMNS
 from tillroll.sources import files
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 def table_uri(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -32,8 +34,16 @@ def invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand-made CSV files, as a line archive."""
-    return spark.read.parquet(table_uri(data_dir, "invoice_uploads"))
+    """Hand-made CSV files, as a line archive.
+
+    Raw lines compress well and are costly to check, so an archive too small for Spark to give
+    every core a split is spread over them.
+    """
+    uri, cores = table_uri(data_dir, "invoice_uploads"), spark.sparkContext.defaultParallelism
+    archive = spark.read.parquet(uri)
+    if files.size_in_bytes(spark, uri) >= cores * _SMALLEST_SPLIT_BYTES:
+        return archive
+    return archive.repartition(cores, "file_name", "line_no")
 
 
 def lines_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:

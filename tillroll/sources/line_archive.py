@@ -3,23 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import unescaped_name
+from tillroll.functions.text import is_blank, unescaped_name
 from tillroll.schema import HEADER_NAMES
 from tillroll.sources.scratch import materialize
 
-_FOLDER_COLUMN = "export"
-_FOLDER_SUFFIX = ".parts"
-# The text writer can't give each part a header. The CSV writer can, and with special characters
-# that no line holds, it passes the lines through unchanged.
-_VERBATIM = {
-    "sep": "\r",
-    "comment": "\n",
-    "quote": "",
-    "escapeQuotes": False,
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# About 100 MB of text.
+_LARGEST_PART_LINES = 1_000_000
 
 
 def is_header() -> Column:
@@ -66,22 +55,36 @@ def in_name_order(archive: DataFrame, parts: int) -> list[DataFrame]:
 
 
 def unpack_export(archive: DataFrame, uri: str) -> None:
-    """Add the archived export files to the folder ``uri`` as CSV files with headers.
+    """Add the archived export files to the folder ``uri`` as CSV files.
 
-    Each file becomes a folder of parts, so that a huge one is written by many tasks. Records
-    keep their exact text but not their order.
+    Each file becomes a folder of parts with a header each, so that many tasks write a huge one.
     """
-    # Tildes stand in for percent signs, which Spark and Hadoop would each escape once more.
-    escaped = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    folder = F.concat(F.translate(escaped, "%", "~"), F.lit(_FOLDER_SUFFIX))
-    records = archive.where(~is_header()).select(
-        folder.alias(_FOLDER_COLUMN), F.col("raw_line").alias(",".join(HEADER_NAMES))
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    part_lines = min(archive.count() // cores + 1, _LARGEST_PART_LINES)
+    parts = archive.where(~is_header()).withColumns(
+        {"export": _folder_name(), "part": F.floor(F.col("line_no") / part_lines)}
     )
-    writer = records.hint("rebalance", _FOLDER_COLUMN).write.partitionBy(_FOLDER_COLUMN)
-    writer.options(**_VERBATIM).csv(uri, mode="append", header=True)
+    is_first = F.row_number().over(Window.partitionBy("export", "part").orderBy("line_no")) == 1
+    text = F.concat_ws("\n", F.when(is_first, ",".join(HEADER_NAMES)), _as_record())
+    in_order = parts.withColumn("text", text).sortWithinPartitions("export", "part", "line_no")
+    writer = in_order.select("export", "part", "text").write.mode("append")
+    writer.partitionBy("export", "part").text(uri)
+
+
+def _as_record() -> Column:
+    """The CSV reader would skip a line of tabs as blank; an added empty field prevents that."""
+    line = F.col("raw_line")
+    looks_blank = line.rlike(r"\A[\x00-\x20]++\z") & ~is_blank(line)
+    return F.when(looks_blank, F.concat(line, F.lit(","))).otherwise(line)
+
+
+def _folder_name() -> Column:
+    """Any file name as a safe folder name. Percent signs would be escaped again, so tildes do."""
+    escaped = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.translate(escaped, "%", "~"), F.lit(".parts"))
 
 
 def unpacked_file_name() -> Column:
     """The archived name of the file that a part written by ``unpack_export`` belongs to."""
-    pattern = rf"/{_FOLDER_COLUMN}=([^/]*)\{_FOLDER_SUFFIX}/[^/]*\z"
-    return F.url_decode(F.translate(F.regexp_extract("_metadata.file_path", pattern, 1), "~", "%"))
+    folder = F.regexp_extract("_metadata.file_path", r"/export=([^/]*)\.parts/part=", 1)
+    return F.url_decode(F.translate(folder, "~", "%"))
