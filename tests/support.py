@@ -36,6 +36,7 @@ def local_session(**settings):
             **_TUNING_FOR_TINY_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **settings,

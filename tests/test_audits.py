@@ -41,7 +41,9 @@ def test_report_says_when_a_column_could_not_be_checked(spark, tmp_path):
 
 
 def test_marker_holds_ten_bronze_rows_after_every_run(spark, tmp_path):
-    bronze = write_rows(tmp_path / "bronze", [line(quantity=n) for n in range(25)])
+    bronze = str(tmp_path / "bronze table")
+    for part, size in enumerate([0, 4, 7, 7, 7]):
+        write_rows(f"{bronze}/{part}.parquet", [line(quantity=n) for n in range(size)])
     for _ in range(2):
         summary = audit_bronze(spark, bronze, str(tmp_path / "marker"))
     assert bag(summary, "row_count", "marker_rows") == {(25, 10): 8}

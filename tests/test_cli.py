@@ -40,6 +40,7 @@ def test_a_stream_continues_where_a_merge_left_off(spark, tmp_path):
     run("merge {root}/lines {root}/lake", root=tmp_path)
     run("follow-feed {root}/feed {root}/lake {root}/state", root=tmp_path)
     lake = Lake(spark, str(tmp_path / "lake"))
+    assert bag(lake.read("merged_silver"), "description") == {("MUG",): 1, ("LARGE MUG",): 1}
     assert bag(lake.read("merged_customers"), "frequency", "monetary") == {(2, 5.0): 1}
     assert bag(lake.read("merged_performance"), "order_count", "revenue") == {(1, 5.0): 1}
     assert bag(lake.read("merged_catalog")) == {("A1", "LARGE MUG"): 1}

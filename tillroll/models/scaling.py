@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_rows
-from tillroll.operators.customers import MEASURES, measures_of, purchase_totals
+from tillroll.operators.customers import MEASURES, rfm
 from tillroll.sources.scratch import materialize
 
 SCALED_MEASURES = tuple(f"{name}_scaled" for name in MEASURES)
@@ -65,5 +65,5 @@ class Scaling:
 
 def scaled_customers(silver: DataFrame) -> DataFrame:
     """The gold customer table: the three measures and their standard scores as flat columns."""
-    measures = measures_of(materialize(purchase_totals(silver)))
+    measures = materialize(rfm(silver))
     return Scaling.fit(measures).apply(measures)

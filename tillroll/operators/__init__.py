@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where a table lives."""
+"""Transformations from DataFrames to DataFrames. None of them knows where a table lives.
+
+Layers: ``cleaning``, ``customers``, ``sales``, ``products``.
+Reports: ``retention``, ``returns``, ``baskets``, ``sessions``, ``segment_reports``, ``changes``.
+Quality: ``audit``, ``profiling``, ``reconciliation``, ``uploads``, ``deliveries``.
+Building blocks for large tables and groups: ``rows``, ``lookup``, ``running``, ``quantiles``,
+``components``, ``periods``, ``sketches``.
+
+An argument called ``silver`` holds cleaned lines. One called ``sales`` may still hold copies.
+"""

@@ -38,14 +38,14 @@ def with_recency(totals: DataFrame) -> DataFrame:
     return totals.select(*totals.columns[:place], recency, *totals.columns[place:])
 
 
-def measures_of(totals: DataFrame) -> DataFrame:
+def _measures_of(totals: DataFrame) -> DataFrame:
     """The three ``MEASURES`` from ``purchase_totals``."""
     return with_recency(totals).select("customer_id", *MEASURES)
 
 
 def rfm(silver: DataFrame) -> DataFrame:
     """One row per customer with the three ``MEASURES``; null where no line has a date or price."""
-    return measures_of(purchase_totals(silver))
+    return _measures_of(purchase_totals(silver))
 
 
 def rfm_before_and_after(bronze: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +53,7 @@ def rfm_before_and_after(bronze: DataFrame, arrived: DataFrame) -> tuple[DataFra
     known, later = (standard_names(lines).select(*LINE_COLUMNS) for lines in (bronze, arrived))
     totals = materialize(purchase_totals(sale_lines(mark_new(known, later)), "is_new"))
     combined = totals.groupBy("customer_id").agg(*combined_totals())
-    return measures_of(totals.where(~F.col("is_new"))), measures_of(combined)
+    return _measures_of(totals.where(~F.col("is_new"))), _measures_of(combined)
 
 
 def _merits() -> dict[str, Column]:

@@ -1,13 +1,13 @@
 """Looking into bronze for trouble that the audit's counts don't show."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.calendar import day_of
 from tillroll.functions.columns import as_rows, literal_table, named
 from tillroll.functions.text import digit_shape, is_blank, is_padded
-from tillroll.operators.cleaning import TEXT_CONVERSIONS, dated
+from tillroll.operators.cleaning import TEXT_CONVERSIONS, dated, typed
 from tillroll.operators.periods import with_quiet_periods
 from tillroll.schema import standard_names
 from tillroll.sources.scratch import materialize
@@ -34,11 +34,8 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
     values = table.select(cells).groupBy("position", "is_null", *slots.values()).count()
     rows, text, is_null = F.col("count"), F.col("text"), F.col("is_null")
-    columns = literal_table(
-        table.sparkSession,
-        [(place, name, kind == "string") for place, (name, kind) in enumerate(table.dtypes)],
-        "position int, column_name string, is_text boolean",
-    )
+    kinds = [(position, kind == "string") for position, (_, kind) in enumerate(table.dtypes)]
+    columns = literal_table(table.sparkSession, kinds, "position int, is_text boolean")
     # The union gives every column a row, even if the table has none.
     profile = values.unionByName(columns, allowMissingColumns=True).groupBy("position")
     is_text = F.bool_or("is_text")
@@ -56,16 +53,13 @@ def column_profile(table: DataFrame) -> DataFrame:
 def conversion_failures(bronze: DataFrame) -> DataFrame:
     """The shapes of the texts that cleaning turns into nulls, with a count and an example each."""
     lines = standard_names(bronze)
-    kinds = dict(lines.dtypes)
-    failures = as_rows(
-        {
-            "column_name": name,
-            "text": F.when(convert(F.col(name)).isNull(), F.col(name))
-            if kinds[name] == "string"
-            else F.lit(None).cast("string"),
-        }
-        for name, convert in TEXT_CONVERSIONS.items()
-    )
+
+    def failed_text(name: str) -> Column:
+        if dict(lines.dtypes)[name] != "string":
+            return F.lit(None).cast("string")
+        return F.when(typed(lines, name).isNull(), F.col(name))
+
+    failures = as_rows({"column_name": n, "text": failed_text(n)} for n in TEXT_CONVERSIONS)
     return (
         lines.select(failures)
         .where(F.col("text").isNotNull())

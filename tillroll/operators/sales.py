@@ -40,7 +40,7 @@ def orders_by(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Lines reduced to one row per key, invoice and customer.
 
     Counting two things distinctly makes Spark shuffle three copies of its input. Doing that on
-    orders instead of lines moves about a tenth of the rows.
+    orders instead of lines divides them by the length of an average invoice.
     """
     return lines.groupBy(*keys, "invoice", "customer_id").agg(*revenue_and_volume())
 

@@ -51,13 +51,10 @@ def reporting_facts(silver: DataFrame, names: DataFrame, segments: DataFrame) ->
 
 def monthly_figures(silver: DataFrame, segments: DataFrame) -> DataFrame:
     """Sales figures per segment and month, with the segment's share of that month's revenue."""
-    keys = ["customer_segment", "month_start"]
-    lines = dated(silver).select(
-        "invoice", "customer_id", "stock_code", "quantity", "price", month_of().alias("month_start")
-    )
-    labelled = lookup(lines, _labels(segments), ["customer_id"])
+    orders = orders_by(dated(silver).withColumn("month_start", month_of()), ["month_start"])
+    labelled = lookup(materialize(orders), _labels(segments), ["customer_id"])
     whole_month = F.sum("revenue").over(Window.partitionBy("month_start"))
-    return order_figures(orders_by(labelled, keys), keys).withColumns(
+    return order_figures(labelled, ["customer_segment", "month_start"]).withColumns(
         {"aov": average_order_value(), "revenue_share": ratio(F.col("revenue"), whole_month)}
     )
 
@@ -82,10 +79,8 @@ def favourite_products(
 ) -> DataFrame:
     """The products with the most buyers in each segment, and how typical of it they are."""
     scored = _labels(segments).where(F.col("customer_segment").isNotNull())
-    lines = coded(sales).select("customer_id", "stock_code", "invoice")
-    purchases = materialize(
-        lookup(lines, scored, ["customer_id"], "inner").drop("invoice").distinct()
-    )
+    lines = coded(sales).select("customer_id", "stock_code")
+    purchases = materialize(lookup(lines, scored, ["customer_id"], "inner").distinct())
     members = purchases.groupBy("customer_segment").agg(
         F.count_distinct("customer_id").alias("members")
     )

@@ -116,6 +116,7 @@ def heavy_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.
         sketch = F.call_function("approx_top_k_combine", named(name), size)
         return F.call_function("approx_top_k_estimate", sketch, F.lit(int(1 / bar) + 1))
 
+    # With a constant key, an empty table gives no row instead of a sketch that can't be read.
     tops = merged.groupBy(F.lit(True)).agg(
         F.sum("_rows").alias("total_rows"), *(top_values(name).alias(name) for name in columns)
     )

@@ -39,8 +39,11 @@ _GOLD_LABELS = {
 
 
 def write_marker(bronze: DataFrame, marker_uri: str) -> DataFrame:
-    """Replace the marker table, a few bronze rows that tell other tools that a load arrived."""
-    return replace_table(bronze.limit(MARKER_ROWS), marker_uri)
+    """Replace the marker table: a few rows of stored bronze, telling tools that a load arrived."""
+    # Writing a limit opens every file of the table, whereas taking rows stops at the first few.
+    file = F.col("_metadata.file_path")
+    first_files = {row[0] for row in bronze.select(file).take(MARKER_ROWS)}
+    return replace_table(bronze.where(file.isin(first_files)).limit(MARKER_ROWS), marker_uri)
 
 
 def audit_bronze(

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans.increments import IncrementalSilver
 from tillroll.sources import files
 from tillroll.sources.tables import GoldTable
 
@@ -12,6 +13,8 @@ _LINE_TABLES = {
     "marker": "bronze/ingest_marker",
     "late_lines": "bronze/late_lines",
     "silver": "silver/invoice_lines",
+}
+_INCREMENTAL_TABLES = {
     "merged_silver": "silver/merged_lines",
     "on_time_silver": "silver/on_time_lines",
 }
@@ -37,11 +40,13 @@ class Lake:
 
     def uri(self, name: str) -> str:
         """The location of a line table or report; any other name is that of a gold table."""
-        place = _LINE_TABLES.get(name) or _REPORTS.get(name)
+        place = {**_LINE_TABLES, **_INCREMENTAL_TABLES, **_REPORTS}.get(name)
         return files.child(self.root, place) if place else files.child(self.gold_uri, name)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name in _LINE_TABLES:
             return self.spark.read.parquet(self.uri(name))
+        if name in _INCREMENTAL_TABLES:
+            return IncrementalSilver(self.spark, self.uri(name)).read()
         return GoldTable(self.spark, self.uri(name), self.gold_format).read()
