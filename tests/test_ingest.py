@@ -5,15 +5,19 @@ from tests.awkward_data import ARCHIVE_SCHEMA, archive_rows, csv_line
 from tests.support import (
     HEADER,
     arrival,
+    assert_matches_sql,
     assert_same_frames,
     at,
     bag,
     data_files,
     feed_table,
+    sample_folder,
     table,
 )
 from tillroll.operators.uploads import check_lines, typed_records
 from tillroll.plans.bronze import gate_deliveries, ingest_export, ingest_upload_files
+from tillroll.queries.bronze import BRONZE_INGEST_SQL
+from tillroll.queries.storage_steps import export_with_inferred_types
 from tillroll.sources.csv_export import read_export, read_inferred
 from tillroll.sources.line_archive import archive_files, unpack_export
 
@@ -29,6 +33,11 @@ def test_inference_agrees_with_the_declared_types_on_a_clean_export(spark, small
     assert_same_frames(read_inferred(spark, small_export), read_export(spark, small_export))
 
 
+def test_inferred_read_of_the_sample_export_equals_bronze(spark):
+    folder = sample_folder("sf0.001")
+    assert_matches_sql(export_with_inferred_types(spark, folder), BRONZE_INGEST_SQL, folder)
+
+
 def test_one_bad_value_spoils_inference_but_not_the_declared_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,A,B,2,,1.5,,UK\n2,A,B,two,,1.5,,UK\n")
     assert bag(read_inferred(spark, str(tmp_path)), "Quantity") == {("2",): 1, ("two",): 1}

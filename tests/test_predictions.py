@@ -169,3 +169,8 @@ def test_recommendations_follow_the_customers_own_taste(spark):
     rows += [(100, "cup"), (100, "pot"), (101, "ball"), (101, "kite")]
     best = recommend(table(spark, rows, "customer_id bigint, stock_code string"), size=1)
     assert bag(best.where("customer_id >= 100")) == {(100, 1, "tray"): 1, (101, 1, "top"): 1}
+
+
+def test_nothing_is_suggested_to_customers_who_own_everything(spark):
+    owned = table(spark, [(n, "cup") for n in range(20)], "customer_id bigint, stock_code string")
+    assert recommend(owned).isEmpty()

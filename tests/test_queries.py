@@ -9,13 +9,11 @@ from tests.support import assert_matches_sql, sample_folder
 from tillroll.queries import all_queries, sql_of
 
 QUERIES = all_queries()
-# Inference makes text of columns with bad values, whereas the SQL states the declared types.
-WITHOUT_SQL = {("export_with_inferred_types", "awkward")}
 
 
 def check(spark, name, data, folder):
     result, sql = QUERIES[name](spark, folder), sql_of(QUERIES[name])
-    if sql and (name, data) not in WITHOUT_SQL:
+    if sql:
         assert_matches_sql(result, sql, folder)
     else:
         assert result.collect() or data == "empty"

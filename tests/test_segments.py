@@ -61,7 +61,7 @@ def test_separate_groups_are_found_and_named_by_value(spark):
     assert labels == {**{n: SEGMENT_NAMES[n // 25] for n in range(100)}, 100: None, 101: None}
 
 
-@pytest.mark.parametrize("distinct", [1, 3])
+@pytest.mark.parametrize("distinct", [1, 2, 3])
 def test_few_distinct_customers_use_the_first_names(spark, distinct):
     rows = [(n, 1, 1, 0.1 * (distinct - n % distinct)) for n in range(30)]
     labels = bag(cluster_customers(scaled(spark, rows)), "customer_id", "customer_segment")
@@ -141,6 +141,11 @@ def test_no_more_segments_are_tried_than_there_are_distinct_customers(spark):
     assert [row.k for row in compare_segment_counts(features, [2, 3, 4]).collect()] == [2, 3]
 
 
+def test_two_customers_can_be_asked_for_more_segments(spark):
+    features = scaled(spark, [(0, 5, 50, 1e6), (1, 300, 1, -3.0)])
+    assert [row.sizes for row in compare_segment_counts(features).collect()] == [[1, 1]]
+
+
 def test_stability_counts_the_votes_of_sound_runs(features, points):
     result = label_stability(features).toPandas().set_index("customer_id")
     for run in range(5):

@@ -21,6 +21,9 @@ from tillroll.models.vectors import as_vector, clustering_input
 SEED = 42
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
+# The default block solver fails when the random start finds fewer centres than were asked for.
+SOLVER = "row"
+_TRAINING = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "solver": SOLVER}
 
 Centre = tuple[float, ...]
 
@@ -81,10 +84,9 @@ class Points:
 
     def fit(self, k: int, seed: int = SEED) -> list[Centre]:
         """Train ``k`` centres that each have a point; fewer only for lack of distinct points."""
-        if self._vectors is None or k == 1:
-            mean = tuple(self.rows.agg(*map(F.avg, self.axes)).first())
-            return [] if None in mean else [mean]
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(self._vectors)
+        if self._vectors is None:
+            return []
+        model = KMeans(k=k, seed=seed, **_TRAINING).fit(self._vectors)
         sized = zip(model.clusterCenters(), model.summary.clusterSizes)
         centres = [tuple(map(float, centre)) for centre, size in sized if size]
         return centres if len(centres) == k else self._add_centres(centres, k)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_of
-from tillroll.models.kmeans import SEED
+from tillroll.models.kmeans import SEED, SOLVER
 from tillroll.models.vectors import clustering_input
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.lookup import lookup
@@ -53,6 +53,7 @@ def _taste_groups(owned: DataFrame) -> DataFrame:
     trainer = KMeans(
         k=TASTE_GROUPS,
         seed=SEED,
+        solver=SOLVER,
         maxIter=_TRAINING_ITERATIONS,
         distanceMeasure="cosine",
         predictionCol="taste",

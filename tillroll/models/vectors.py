@@ -27,11 +27,10 @@ def clustering_input(vectors: DataFrame, key: str) -> DataFrame | None:
 
     MLlib draws its random numbers per partition, so a seed repeats a result only if the layout is
     the same. This one depends neither on the input's order and files nor on the cluster's size.
-    None unless there are two different vectors, without which MLlib's k-means fails.
+    None if there are no rows, on which MLlib fails.
     """
-    digest = F.xxhash64("features")
-    count, is_varied = vectors.agg(F.count("*"), F.min(digest) < F.max(digest)).first()
-    if not is_varied:
+    count = vectors.count()
+    if not count:
         return None
     tasks = max(_MIN_TRAINING_TASKS, math.ceil(count / _TRAINING_ROWS_PER_TASK))
     return vectors.repartition(tasks, key).sortWithinPartitions(key).select("features")

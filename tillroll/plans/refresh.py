@@ -131,7 +131,8 @@ def refresh_lake(
 
 def lake_totals(lake: Lake, names: Sequence[str] = LAKE_TABLES) -> DataFrame:
     """Rows and money in each stored table. From silver onward the amounts should agree."""
-    totals = {name: table_totals(lake.read(name), with_amount=name != "marker") for name in names}
+    tables = zip(names, side_by_side(lake.spark, (partial(lake.read, name) for name in names)))
+    totals = {name: table_totals(rows, with_amount=name != "marker") for name, rows in tables}
     return by_table(totals).drop("column_count")
 
 

@@ -12,9 +12,7 @@ from tillroll.plans.lake import Lake
 from tillroll.queries.inputs import export_files, sales_of, silver_of
 from tillroll.queries.shared_sql import (
     ALL_LINES,
-    EXPORT_RECORDS,
     FEATURES,
-    LINE,
     PERFORMANCE,
     catalog_sql,
     silver_sql,
@@ -31,9 +29,6 @@ def export_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_names(read_inferred(spark, export_files(spark, data_dir)))
 
 
-EXPORT_WITH_INFERRED_TYPES_SQL = f"SELECT {LINE} FROM {EXPORT_RECORDS}"
-
-
 def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bronze table."""
     return landed.invoice_lines(spark, data_dir)
