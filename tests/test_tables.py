@@ -60,6 +60,7 @@ def test_a_table_can_be_replaced_from_itself_and_by_nothing(stored):
     assert bag(stored.replace(stored.read().withColumn("id", F.col("id") + 1))) == {(2, "old"): 1}
     stored.replace(stored.read().where("id < 0"))
     assert stored.read().isEmpty() and stored.read().columns == ["id", "name"]
+    assert bag(stored.replace_rows(table(stored.spark, [(3, "new")], SCHEMA))) == {(3, "new"): 1}
 
 
 def test_foreign_files_are_read_but_never_replaced(spark, tmp_path):

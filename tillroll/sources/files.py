@@ -39,13 +39,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def any_file(spark: SparkSession, uri: str) -> str | None:
-    """The location of one file in a folder, or None if it has none."""
+def any_data_file(spark: SparkSession, uri: str) -> str | None:
+    """The name of one file in a folder that is no marker or checksum; None if there is none."""
     file_system, path = _resolve(spark, uri)
-    if not file_system.exists(path):
-        return None
-    found = file_system.listStatusIterator(path)
-    return found.next().getPath().toString() if found.hasNext() else None
+    if file_system.exists(path):
+        listing = file_system.listStatusIterator(path)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return None
 
 
 def size_in_bytes(spark: SparkSession, uri: str) -> int:

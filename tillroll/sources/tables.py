@@ -46,12 +46,12 @@ def replace_partitions(
     """
     spark = rows.sparkSession
     folders = [files.child(uri, f"{column}={value}") for value in expected]
-    old_files = {folder: files.any_file(spark, folder) for folder in folders}
+    old_files = {folder: files.any_data_file(spark, folder) for folder in folders}
     writer = rows.write.format(file_format).mode("overwrite").partitionBy(column)
     writer.option("partitionOverwriteMode", "dynamic").save(uri)
     for folder, old_file in old_files.items():
         # File names are unique to the job that wrote them.
-        if files.any_file(spark, folder) == old_file:
+        if files.any_data_file(spark, folder) == old_file:
             rows.drop(column).limit(0).write.format(file_format).mode("overwrite").save(folder)
 
 
