@@ -37,6 +37,13 @@ def test_an_unfinished_increment_is_invisible_and_replaced(spark, silver):
     assert bag(silver.read(), "invoice") == {("1",): 1, ("2",): 1}
 
 
+def test_only_the_wanted_folders_are_read(spark, silver):
+    for day in ("05", "06"):
+        silver.merge(table(spark, [line(invoice_date=f"2024-0{m}-{day}") for m in (1, 2)]))
+    (file,) = silver.stored([202402], after=1).inputFiles()
+    assert "/increment=2/invoice_month=202402/" in file
+
+
 def test_exported_lines_merge_with_those_of_the_feed(spark, silver, small_bronze):
     silver.merge(small_bronze)
     silver.merge(table(spark, [line(quantity=2)]))

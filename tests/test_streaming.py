@@ -1,6 +1,9 @@
+import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import groupby
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,7 +31,8 @@ class Landing:
 
     def deliver(self, *rows):
         self.files += 1
-        write_rows(self.uri(f"feed/{self.files}.parquet"), rows, FEED_SCHEMA)
+        hidden = write_rows(self.uri("feed/_arriving"), rows, FEED_SCHEMA)
+        os.rename(hidden, self.uri(f"feed/{self.files}.parquet"))
 
     def run(self, job, *arguments):
         job(stream_feed(self.spark, self.uri("feed")), *arguments).run(self.uri("state"))
@@ -55,6 +59,27 @@ def test_each_export_file_lands_once_under_its_own_name(spark, tmp_path):
     assert landed == {("first.csv",): 2, ("second + 100%.csv",): 2}
 
 
+def test_a_job_with_an_interval_keeps_taking_new_files(spark, landing):
+    def wait_for(increment):
+        deadline = monotonic() + 120
+        while landing.silver.last_increment() < increment:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+
+    landing.deliver(arrival(1, "2024-01-08"))
+    job = sales.keep_silver(stream_feed(spark, landing.uri("feed")), landing.silver)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, landing.uri("state"), every="1 second")
+        try:
+            wait_for(1)
+            landing.deliver(arrival(2, "2024-01-08"), arrival(3, "2024-01-08", quantity=2))
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(landing.silver.read(), "quantity") == {(1,): 1, (2,): 1}
+
+
 def test_customers_survive_failures_before_and_after_their_update(spark, landing):
     customers = GoldTable(spark, landing.uri("customers"))
 

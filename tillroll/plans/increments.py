@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,16 @@ def since(moment: datetime, time: str = "invoice_date") -> Column:
     return (F.col(MONTH) >= month_key_of(moment)) & (F.col(time) >= wall_clock(moment))
 
 
+class _Partition(NamedTuple):
+    increment: int
+    month: int
+    uri: str
+
+    @classmethod
+    def at(cls, uri: str) -> "_Partition":
+        return cls(int(partition_value(uri, "increment")), int(partition_value(uri, MONTH)), uri)
+
+
 @dataclass(frozen=True)
 class IncrementalSilver:
     """Silver lines under ``increment=<n>/invoice_month=<month>``, for one writer at a time.
@@ -66,27 +77,34 @@ class IncrementalSilver:
         markers = files.matching(self.spark, files.child(self.uri, "increment=*", "_SUCCESS"))
         return max((int(partition_value(uri, "increment")) for uri in markers), default=0)
 
+    def _partitions(self) -> list[_Partition]:
+        """The folders of all complete increments."""
+        last = self.last_increment()
+        folders = files.matching(self.spark, files.child(self.uri, "increment=*", f"{MONTH}=*"))
+        return [found for found in map(_Partition.at, folders) if found.increment <= last]
+
     def months(self) -> dict[int, int]:
         """For each month with lines, the last increment that added some. Reads no data."""
-        last, latest = self.last_increment(), {}
-        for uri in files.matching(self.spark, files.child(self.uri, "increment=*", f"{MONTH}=*")):
-            month, increment = (int(partition_value(uri, name)) for name in (MONTH, "increment"))
-            if increment <= last:
-                latest[month] = max(increment, latest.get(month, 0))
-        return latest
+        return {found.month: found.increment for found in sorted(self._partitions())}
 
     def no_lines(self) -> DataFrame:
         """An empty table with the columns of ``stored``."""
         return literal_table(self.spark, [], _STORED_SCHEMA.toDDL())
 
-    def stored(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored rows with their bookkeeping columns; ``months`` skips the others' files."""
-        last = self.last_increment()
-        if not last:
+    def stored(self, months: Collection[int] | None = None, after: int = 0) -> DataFrame:
+        """Stored rows with their bookkeeping columns, of some ``months`` and later increments.
+
+        The files of other months and of the increments through ``after`` are not even listed.
+        """
+        folders = [
+            found.uri
+            for found in self._partitions()
+            if found.increment > after and (months is None or found.month in months)
+        ]
+        if not folders:
             return self.no_lines()
-        rows = self.spark.read.schema(_STORED_SCHEMA).parquet(self.uri)
-        complete = rows.where(F.col("increment") <= last)
-        return complete if months is None else complete.where(F.col(MONTH).isin(list(months)))
+        reader = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.uri)
+        return reader.parquet(*folders)
 
     def read(self) -> DataFrame:
         """Silver, equal to what ``clean_lines`` makes of all the merged lines together."""

@@ -35,8 +35,7 @@ def upsert_customers(silver: IncrementalSilver, table: GoldTable) -> None:
     applied = 0 if stored is None else stored.agg(F.max("increment")).first()[0] or 0
     if stored is not None and applied >= max(silver.months().values(), default=0):
         return
-    new_lines = silver.stored().where(F.col("increment") > applied)
-    added = purchase_totals(new_lines, "increment")
+    added = purchase_totals(silver.stored(after=applied), "increment")
     parts = added.withColumn("first_increment", F.col("increment"))
     if stored is not None:
         parts = parts.unionByName(stored.drop("recency"))
@@ -119,13 +118,12 @@ class LiveTable(MonthlyTable):
     reach_minutes: int
 
     def _apply(self, months: Collection[int], applied: int, increment: int) -> None:
-        lines, spans = self.silver.stored(), self.stored()
-        earliest = _earliest(lines.where(F.col("increment") > applied), "invoice_date")
+        earliest = _earliest(self.silver.stored(after=applied), "invoice_date")
         if earliest is None:
             return
-        horizon = earliest - timedelta(minutes=self.reach_minutes)
+        spans, horizon = self.stored(), earliest - timedelta(minutes=self.reach_minutes)
         reopened_from = _earliest(spans.where(since(horizon, self.time)), self.start) or earliest
-        formed = self.derive(lines.where(since(min(reopened_from, earliest))))
+        formed = self.derive(self._lines_since(min(reopened_from, earliest)))
 
         is_open, first_month = F.col(self.time) >= wall_clock(horizon), month_key_of(horizon)
         final = spans.where((F.col(MONTH) == first_month) & ~is_open).select(*formed.columns)
@@ -137,6 +135,10 @@ class LiveTable(MonthlyTable):
         self._note_applied(0)
         self._replace(final.unionByName(formed.where(is_open)), increment, rewritten)
 
+    def _lines_since(self, moment: datetime) -> DataFrame:
+        months = [month for month in self.silver.months() if month >= month_key_of(moment)]
+        return self.silver.stored(months).where(since(moment))
+
 
 def _earliest(rows: DataFrame, time: str) -> datetime | None:
     return rows.agg(F.min(time)).first()[0]
