@@ -8,11 +8,11 @@ from time import monotonic, sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, arrival, at, bag, table, write_rows
+from tests.support import HEADER, arrival, at, bag, feed_table, table, write_rows
 from tillroll.plans.increments import IncrementalSilver
 from tillroll.plans.upkeep import hourly_table, session_table, upsert_customers
 from tillroll.schema import FEED_SCHEMA
-from tillroll.sources.feed import stream_feed
+from tillroll.sources.feed import in_arrival_order, stream_feed
 from tillroll.sources.tables import GoldTable
 from tillroll.streaming import sales
 from tillroll.streaming.audit import keep_arrival_audit
@@ -48,6 +48,13 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
+def test_one_stray_arrival_time_does_not_unbalance_the_waves(spark):
+    rows = [arrival(n, at("2024-03-10 02:00") + timedelta(minutes=n)) for n in range(1, 9)]
+    waves = in_arrival_order(feed_table(spark, [arrival(0, "1970-01-01"), *rows]), 3)
+    numbers = [sorted(row.feed_id for row in wave.collect()) for wave in waves]
+    assert numbers == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
 def test_each_export_file_lands_once_under_its_own_name(spark, tmp_path):
     (tmp_path / "in").mkdir()
     locations = [str(tmp_path / name) for name in ("in", "bronze", "state")]

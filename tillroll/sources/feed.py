@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import wall_clock
 from tillroll.schema import FEED_SCHEMA
 
 # A stream takes at most this much at a time, so that a backlog doesn't become one giant batch.
@@ -16,10 +17,8 @@ def stream_feed(spark: SparkSession, uri: str, batch_bytes: int = BATCH_BYTES) -
 
 
 def in_arrival_order(feed: DataFrame, parts: int) -> list[DataFrame]:
-    """Split a stored feed into equally long periods of arrival. Every row is in exactly one."""
-    second = (F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
-    first, last = feed.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        return [feed] * parts
-    part = F.floor((second - first) * parts / (last - first + 1))
+    """Split a stored feed into periods of arrival of about equal size, leaving no row out."""
+    arrived, shares = F.col("received_at"), [number / parts for number in range(parts)]
+    starts = feed.agg(F.percentile_approx(arrived, shares)).first()[0] or []
+    part = sum(((arrived > wall_clock(start)).cast("int") for start in starts[1:]), F.lit(0))
     return [feed.where(part == number) for number in range(parts)]
