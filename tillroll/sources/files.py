@@ -100,11 +100,18 @@ def read_progress(spark: SparkSession, uri: str) -> dict[str, Any]:
         return {}
 
 
+def make_folder(spark: SparkSession, uri: str) -> str:
+    """Create a folder unless it exists, and return its full, escaped URI."""
+    file_system, path = _resolve(spark, uri)
+    if not file_system.mkdirs(path):
+        raise OSError(f"Could not create the folder {uri}")
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder of a new name below ``parent``. It alone is removed when Spark exits."""
     uri = child(parent, f"tillroll-{uuid4().hex}")
+    make_folder(spark, uri)
     file_system, path = _resolve(spark, uri)
-    if not file_system.mkdirs(path):
-        raise OSError(f"Could not create the folder {uri}")
     file_system.deleteOnExit(path)
     return uri
