@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_rows
 from tillroll.operators.lookup import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,8 +19,10 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
         for step in (_large_star, _small_star):
             nodes = materialize(_neighbourhoods(edges))
             if nodes.where(~F.col("settled")).isEmpty():
+                release(nodes)
                 return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-            edges = materialize(step(edges, nodes))
+            earlier, edges = edges, materialize(step(edges, nodes))
+            release(earlier, nodes)
 
 
 def _edges(links: DataFrame, one: Column, other: Column) -> DataFrame:

@@ -6,7 +6,7 @@ the session's settings. Table data never passes through here, only reports, mode
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 from typing import Any
 from uuid import uuid4
@@ -39,22 +39,28 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def any_data_file(spark: SparkSession, uri: str) -> str | None:
-    """The name of one file in a folder that is no marker or checksum; None if there is none."""
+def data_files(spark: SparkSession, uri: str) -> Iterator[str]:
+    """The names in a folder that are no markers or checksums; none if there is no folder."""
     file_system, path = _resolve(spark, uri)
     if file_system.exists(path):
         listing = file_system.listStatusIterator(path)
         while listing.hasNext():
             name = listing.next().getPath().getName()
             if not name.startswith(("_", ".")):
-                return name
-    return None
+                yield name
+
+
+def any_data_file(spark: SparkSession, uri: str) -> str | None:
+    """One of the ``data_files`` of a folder; None if there is none."""
+    return next(data_files(spark, uri), None)
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    """The size of a file, or of all the files below a folder."""
+def rename(spark: SparkSession, uri: str, new_uri: str) -> None:
+    """Move a file or folder to a location that is still free."""
     file_system, path = _resolve(spark, uri)
-    return file_system.getContentSummary(path).getLength()
+    target = spark._jvm.org.apache.hadoop.fs.Path(new_uri)
+    if file_system.exists(target) or not file_system.rename(path, target):
+        raise OSError(f"Could not rename {uri} to {new_uri}")
 
 
 def fingerprint(spark: SparkSession, uri: str) -> str | None:
@@ -108,10 +114,20 @@ def make_folder(spark: SparkSession, uri: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder of a new name below ``parent``. It alone is removed when Spark exits."""
-    uri = child(parent, f"tillroll-{uuid4().hex}")
-    make_folder(spark, uri)
-    file_system, path = _resolve(spark, uri)
-    file_system.deleteOnExit(path)
-    return uri
+class OwnFolder:
+    """A folder under a new name, made just now. Nothing else is ever removed by this library."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.uri = child(parent, f"{prefix}-{uuid4().hex}")
+        self._file_system, self._path = _resolve(spark, self.uri)
+        if not self._file_system.mkdirs(self._path):
+            raise OSError(f"Could not create the folder {self.uri}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when Spark exits."""
+        self._file_system.deleteOnExit(self._path)

@@ -1,28 +1,36 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FOLDER_OF: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
+
+
+def _new_folder(spark: SparkSession) -> files.OwnFolder:
+    folder = files.OwnFolder(spark, shared_folder(spark), "tillroll")
+    folder.remove_at_exit()
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return files.new_temporary_folder(spark, _shared_folder(spark))
+    return _new_folder(spark).uri
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
@@ -37,6 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     copy survives the loss of executors and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    location = scratch_location(spark, "rows")
+    folder = _new_folder(spark)
+    location = files.child(folder.uri, "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read any more."""
+    for rows in stored:
+        _FOLDER_OF.pop(rows).remove()
