@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import write_awkward_folder
 from tests.support import assert_matches_sql, bag, line, table
+from tillroll.operators import baskets as basket_operators
+from tillroll.operators import lookup as lookups
 from tillroll.operators.baskets import frequent_sets, pair_affinity
 from tillroll.operators.components import component_roots
-from tillroll.operators.lookup import fits_broadcast, lookup
+from tillroll.operators.lookup import Dimension, fits_broadcast, lookup, lookup_all
 from tillroll.operators.quantiles import distribution, lower_median
 from tillroll.operators.rows import expand_copies
 from tillroll.operators.running import running_max, running_sums
@@ -82,6 +84,21 @@ def test_lookup_spreads_a_hot_group_of_copies(cluster):
     assert joined.count() == 4000 and largest_task_share(joined) < 0.5
 
 
+def test_one_scan_without_a_join_finds_the_hot_keys_of_several_lookups(cluster, monkeypatch):
+    scanned, heavy_values = [], lookups.heavy_values
+
+    def watched(rows, *arguments):
+        scanned.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return heavy_values(rows, *arguments)
+
+    monkeypatch.setattr(lookups, "heavy_values", watched)
+    facts = cluster.range(4000).selectExpr("least(id, 999) AS a", "greatest(id - 3000, 0) AS b")
+    numbers = Dimension.measure(cluster.range(1000), ["id"])
+    joined = lookup_all(facts, [numbers.renamed(id="a"), numbers.renamed(id="b")], "inner")
+    assert len(scanned) == 1 and "Join" not in scanned[0]
+    assert joined.count() == 4000 and largest_task_share(joined) < 0.5
+
+
 def test_broadcast_check_measures_text_uncompressed(spark):
     notes = spark.range(3000).withColumn("note", F.repeat(F.lit("x"), 4000))
     assert fits_broadcast(notes.select("id")) and not fits_broadcast(notes)
@@ -117,6 +134,25 @@ def test_pair_counts_stay_exact_with_bulk_orders(spark):
     assert found == {(*pair, count): 1 for pair, count in expected.items() if count >= 5}
 
 
+def test_hopeless_pairs_of_bulk_orders_are_never_stored(spark, monkeypatch):
+    stored_rows, materialize = [], basket_operators.materialize
+
+    def watched(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(basket_operators, "materialize", watched)
+    ordered = np.random.default_rng(1).random((80, 1500)) < 0.07
+    baskets = [[f"P{code:04d}" for code in np.flatnonzero(basket)] for basket in ordered]
+    shared = np.triu(ordered.T.astype(float) @ ordered, 1)
+    pairs = pair_affinity(basket_lines(spark, baskets), min_orders=5, chunk_size=50)
+    assert bag(pairs, "code_a", "code_b", "pair_orders") == {
+        (f"P{a:04d}", f"P{b:04d}", shared[a, b]): 1 for a, b in np.argwhere(shared >= 5)
+    }
+    assert max(stored_rows) == ordered.sum()
+
+
 def test_frequent_sets_of_every_size(spark):
     rng = random.Random(6)
     baskets = [sorted(rng.sample("abcdefgh", rng.randint(1, 6))) for _ in range(92)]

@@ -4,17 +4,19 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import coded
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import Dimension, lookup, lookup_all
 from tillroll.operators.rows import top_per_group
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 # Baskets with more products than this are bulk orders, and are cut into chunks of about this size.
 CHUNK_SIZE = 512
 _SIDES = ("one", "other")
+# A product's orders of one kind are summed up in a signature of this many 64-bit words.
+_SIGNATURE_WORDS = 4
 
 
 def _basket_items(sales: DataFrame) -> tuple[DataFrame, int]:
@@ -33,9 +35,9 @@ def _common_products(items: DataFrame, min_orders: int) -> DataFrame:
 def pair_affinity(sales: DataFrame, min_orders: int = 5, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Every two products that share at least ``min_orders`` baskets, with confidence and lift.
 
-    Counts are exact and every basket counts. Three things keep bulk orders from swamping the job:
-    rare products are removed first, each product sits out its few largest bulk orders while pairs
-    are formed, and what remains of a large basket is paired chunk by chunk in separate tasks.
+    Counts are exact and every basket counts. Rare products are removed first, and a large basket
+    is paired chunk by chunk in separate tasks. ``_count_pairs_with_bulk`` keeps its many hopeless
+    pairs from being shuffled or stored.
     """
     all_items, baskets = _basket_items(sales)
     products = _common_products(all_items, min_orders)
@@ -45,14 +47,14 @@ def pair_affinity(sales: DataFrame, min_orders: int = 5, chunk_size: int = CHUNK
     sizes = items.groupBy("invoice").agg(F.count("*").alias("size"))
     bulk_orders = materialize(sizes.where(F.col("size") > chunk_size))
     if bulk_orders.isEmpty():
-        pairs = _count_pairs(items.withColumn("chunks", F.lit(1)))
+        met = _basket_pairs(items.withColumns({"chunks": F.lit(1), "member": F.col("product")}))
+        counts = met.groupBy(F.least(*_SIDES), F.greatest(*_SIDES)).count()
     else:
-        pairs = _count_pairs_with_bulk(items, bulk_orders, min_orders, chunk_size)
+        counts = _count_pairs_with_bulk(items, bulk_orders, min_orders, chunk_size)
 
-    pairs = materialize(pairs.where(F.col("pair_orders") >= min_orders))
-    for side in _SIDES:
-        details = products.select("product", F.struct("stock_code", "orders"))
-        pairs = lookup(pairs, details.toDF(side, f"{side}_details"), [side], "inner")
+    frequent = counts.toDF(*_SIDES, "pair_orders").where(F.col("pair_orders") >= min_orders)
+    details = products.select("product", F.struct("stock_code", "orders").alias("details"))
+    pairs = _on_both_sides(materialize(frequent), details, "details")
     a, b = F.least("one_details", "other_details"), F.greatest("one_details", "other_details")
     a_to_b, b_to_a = F.col("pair_orders") / a["orders"], F.col("pair_orders") / b["orders"]
     return pairs.select(
@@ -67,64 +69,98 @@ def pair_affinity(sales: DataFrame, min_orders: int = 5, chunk_size: int = CHUNK
     )
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    """Count the baskets of each pair. A task sees at most two of a basket's ``chunks`` at once."""
-    own, facing, product = F.col("own"), F.col("facing"), F.col("product")
+def _on_both_sides(pairs: DataFrame, products: DataFrame, column: str) -> DataFrame:
+    """Add a product table's ``column`` to stored pairs, as ``one_<column>`` and so on."""
+    dimension = Dimension.measure(products.select("product", column), ["product"])
+    roles = [dimension.renamed(product=side, **{column: f"{side}_{column}"}) for side in _SIDES]
+    return lookup_all(pairs, roles)
+
+
+def _basket_pairs(items: DataFrame) -> DataFrame:
+    """The ``member`` values of every two products of a basket, to be filtered or counted at once.
+
+    A task sees at most two of a basket's ``chunks`` at a time.
+    """
+    own, facing, member = F.col("own"), F.col("facing"), F.col("member")
     placed = items.select(
         "invoice",
-        product,
-        F.pmod(F.xxhash64(product), F.col("chunks")).alias("own"),
+        "chunks",
+        member,
+        F.pmod(F.xxhash64("product"), F.col("chunks")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("facing"),
     )
     cells = placed.groupBy(
-        "invoice", F.least(own, facing).alias("low"), F.greatest(own, facing).alias("high")
+        "invoice", "chunks", F.least(own, facing).alias("low"), F.greatest(own, facing).alias("high")
     ).agg(
-        F.collect_list(F.when(own <= facing, product)).alias("in_low"),
-        F.collect_list(F.when(own > facing, product)).alias("in_high"),
+        F.collect_list(F.when(own <= facing, member)).alias("in_low"),
+        F.collect_list(F.when(own > facing, member)).alias("in_high"),
     )
     later_in_chunk = F.slice("in_low", F.col("pos") + 2, F.size("in_low"))
     partners = F.when(F.col("low") == F.col("high"), later_in_chunk).otherwise(F.col("in_high"))
-    return (
-        cells.select("*", F.posexplode("in_low").alias("pos", "product"))
-        .select(product, F.explode(partners).alias("partner"))
-        .groupBy(F.least(product, "partner"), F.greatest(product, "partner"))
-        .count()
-        .toDF(*_SIDES, "pair_orders")
-    )
+    firsts = cells.select("*", F.posexplode("in_low").alias("pos", "one"))
+    return firsts.select("chunks", "one", F.explode(partners).alias("other"))
+
+
+def _order_signatures(sized: DataFrame) -> DataFrame:
+    """Per product, how many ``bulk`` and ``small`` orders it is in, and which bits they hash to."""
+    bit = F.pmod(F.xxhash64("invoice"), F.lit(64 * _SIGNATURE_WORDS)).cast("int")
+    mark, fields = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64), []
+    for kind, is_of_kind in {"bulk": F.isnotnull("size"), "small": F.isnull("size")}.items():
+        fields.append(F.count_if(is_of_kind).alias(kind))
+        for word in range(_SIGNATURE_WORDS):
+            marks = F.when(is_of_kind & (F.shiftright(bit, 6) == word), mark).otherwise(0)
+            fields.append(F.bit_or(marks).alias(f"{kind}_{word}"))
+    return sized.groupBy("product").agg(F.struct("product", *fields).alias("member"))
+
+
+def _most_shared(kind: str) -> Column:
+    """A bound on a pair's shared orders: each bit that only one has stands for an unshared one."""
+
+    def bound(own: str, other: str) -> Column:
+        words = (f"{kind}_{word}" for word in range(_SIGNATURE_WORDS))
+        unshared = " + ".join(f"bit_count({own}.{word} & ~{other}.{word})" for word in words)
+        return F.col(f"{own}.{kind}") - F.expr(unshared)
+
+    return F.least(bound(*_SIDES), bound(*reversed(_SIDES)))
 
 
 def _count_pairs_with_bulk(
     items: DataFrame, bulk_orders: DataFrame, min_orders: int, chunk_size: int
 ) -> DataFrame:
-    """Exact counts for a superset of the pairs that reach ``min_orders``, by prefix filtering.
+    """Exact counts for a superset of the pairs that reach ``min_orders``.
 
-    Every product sits out its ``min_orders - 1`` largest bulk orders. A pair that shares enough
-    baskets still meets in the smallest of them, so it is found; the orders that were sat out are
-    then looked up for the pairs found. An invoice listing the whole catalog forms no pairs at all.
+    Every product sits out its ``min_orders - 1`` largest bulk orders, so an invoice listing the
+    whole catalog forms no pairs at all. A pair that shares enough baskets still meets in the
+    smallest of them. Pairs whose signatures rule them out are dropped where they are formed, and
+    the orders that were sat out are looked up only for the rest.
     """
     sized = materialize(lookup(items, bulk_orders, ["invoice"]))
     bulk_items = sized.where(F.col("size").isNotNull())
-    sat_out = materialize(
-        top_per_group(bulk_items, ["product"], [F.desc("size"), "invoice"], min_orders - 1)
-        .groupBy("product")
-        .agg(F.collect_list("invoice").alias("sat_out"))
-    )
-    taking_part = lookup(sized, sat_out, ["product"]).where(
+    largest = top_per_group(bulk_items, ["product"], [F.desc("size"), "invoice"], min_orders - 1)
+    sat_out = largest.groupBy("product").agg(F.collect_list("invoice").alias("sat_out"))
+    products = materialize(_order_signatures(sized).join(sat_out, "product", "left"))
+    taking_part = lookup(sized, products, ["product"]).where(
         ~F.array_contains("sat_out", F.col("invoice")).eqNullSafe(True)
     )
     chunks = F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1))
-    found = materialize(_count_pairs(taking_part.withColumn("chunks", chunks)))
+    numbers = [f"{side}.product" for side in _SIDES]
+    unseen = F.max(_most_shared("bulk")) - F.count_if(F.col("chunks") > 1)
+    found = materialize(
+        _basket_pairs(taking_part.withColumn("chunks", chunks))
+        .where(_most_shared("bulk") + _most_shared("small") >= min_orders)
+        .groupBy(F.least(*numbers), F.greatest(*numbers))
+        .agg(F.count("*"), F.least(unseen, F.lit(min_orders - 1)))
+        .toDF(*_SIDES, "seen", "unseen")
+        .where(F.col("seen") + F.col("unseen") >= min_orders)
+    )
 
-    unchecked = found
-    for side in _SIDES:
-        unchecked = lookup(unchecked, sat_out.toDF(side, f"{side}_sat_out"), [side])
+    unchecked = _on_both_sides(found.where(F.col("unseen") > 0), products, "sat_out")
     either = F.array_distinct(F.flatten(F.array_compact(F.array("one_sat_out", "other_sat_out"))))
-    missed = unchecked.select(*_SIDES, F.explode(either).alias("invoice"))
-    for side in _SIDES:
-        contents = bulk_items.select("invoice", F.col("product").alias(side))
-        missed = lookup(missed, contents, contents.columns, "semi")
-    counts = found.unionByName(missed.select(*_SIDES, F.lit(1).alias("pair_orders")))
-    return counts.groupBy(*_SIDES).agg(F.sum("pair_orders").alias("pair_orders"))
+    asked = materialize(unchecked.select(*_SIDES, F.explode(either).alias("invoice")))
+    contents = Dimension.measure(bulk_items.select("invoice", "product"), ["invoice", "product"])
+    missed = lookup_all(asked, [contents.renamed(product=side) for side in _SIDES], "semi")
+    counts = found.drop("unseen").union(missed.select(*_SIDES, F.lit(1)))
+    return counts.groupBy(*_SIDES).sum("seen")
 
 
 def frequent_sets(sales: DataFrame, min_share: float = 0.005, min_orders: int = 10) -> DataFrame:
@@ -146,8 +182,9 @@ def frequent_sets(sales: DataFrame, min_share: float = 0.005, min_orders: int =
         .select(F.array().cast("array<string>").alias("members"), "options")
     )
     found = [products.select(F.array("stock_code").alias("members"), "orders")]
+    open_sets = materialize(open_sets.where(F.size("options") > 1))
     while True:
-        extended = _extend(materialize(open_sets.where(F.size("options") > 1)))
+        extended = _extend(open_sets)
         additions = materialize(
             extended.select("members", F.explode("options").alias("stock_code"))
             .groupBy("members", "stock_code")
@@ -155,13 +192,16 @@ def frequent_sets(sales: DataFrame, min_share: float = 0.005, min_orders: int =
             .where(F.col("orders") >= needed)
         )
         if additions.isEmpty():
+            release(items, open_sets, additions)
             break
         grown = F.array_append("members", F.col("stock_code")).alias("members")
         found.append(additions.select(grown, "orders"))
         frequent = additions.groupBy("members").agg(F.collect_list("stock_code").alias("frequent"))
-        open_sets = lookup(extended, frequent, ["members"], "inner").select(
+        narrowed = lookup(extended, frequent, ["members"], "inner").select(
             "members", F.array_intersect("options", "frequent").alias("options")
         )
+        finished, open_sets = open_sets, materialize(narrowed.where(F.size("options") > 1))
+        release(finished)
     return reduce(DataFrame.unionByName, found).select(
         F.sort_array("members").alias("stock_codes"),
         F.size("members").alias("set_size"),

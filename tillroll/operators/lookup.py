@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,42 +25,87 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A stored table with one row, or a few, per key. It is measured once, however often joined."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Dimension":
+        """Find out whether ``rows`` can be broadcast."""
+        return cls(rows, keys, fits_broadcast(rows))
+
+    def renamed(self, **names: str) -> "Dimension":
+        """The same table in another role, with new names for some of its columns."""
+        keys = [names.get(key, key) for key in self.keys]
+        return Dimension(self.rows.withColumnsRenamed(names), keys, self.is_small)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` with one row, or a few, per key. Null matches nothing.
+    """``lookup_all`` for one dimension that is joined only once."""
+    return lookup_all(facts, [Dimension.measure(dimension, keys)], how)
+
+
+def lookup_all(facts: DataFrame, dimensions: Sequence[Dimension], how: str = "left") -> DataFrame:
+    """Join ``facts`` to each dimension by columns of the facts. Null matches nothing.
 
     A dimension measured to be small is broadcast. Otherwise both sides are shuffled, and the rows
-    of hot keys are spread over many tasks. Both inputs are read more than once, so they should be
-    stored tables or cheap to compute. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    of hot keys are spread over many tasks. One extra scan of ``facts`` finds the hot keys of all
+    joins, so they should be stored or cheap to compute. ``how`` is ``left``, ``inner``, ``semi``
+    or ``anti``.
     """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    return _salted_join(facts, dimension, keys, how)
+    large = [dimension.keys for dimension in dimensions if not dimension.is_small]
+    salt_counts = iter(_salts_per_key(facts, large) if large else [])
+    for dimension in dimensions:
+        if dimension.is_small:
+            facts = facts.join(F.broadcast(dimension.rows), list(dimension.keys), how)
+        else:
+            facts = _salted_join(facts, dimension, next(salt_counts), how)
+    return facts
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
+    facts: DataFrame, dimension: Dimension, salts: Column | None, how: str
 ) -> DataFrame:
-    salts = _salts_per_key(facts, keys)
+    # Left to itself, Spark would broadcast a large table whose files are small.
+    rows = dimension.rows.hint("merge")
+    if salts is None:
+        return facts.join(rows, list(dimension.keys), how)
     # Unlike a random number, the task's own number sends rows the same way when it is retried.
     # Unlike a hash of the row, it also spreads a hot key whose rows are all copies.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*dimension.keys, "_salt"], how).drop("_salt")
+
 
+def _salts_per_key(facts: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Column | None]:
+    """Into how many parts to split each key, so that no part is above half a task's fair share.
 
-def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts to split each key, so that no part is above half a task's fair share."""
+    None for the key columns that have no hot key.
+    """
     part_share = 0.5 / shuffle_tasks(facts.sparkSession)
     # Hashes depend on the type, and the two sides of a join may use different ones.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hashes = facts.select(key_hash.alias("key"))
-    parts = {
-        int(hot.value): math.ceil(hot.row_estimate / hot.total_rows / part_share)
-        for hot in heavy_values(hashes, ["key"], max(part_share, _SMALLEST_HOT_SHARE)).collect()
+    hashes = {
+        f"key_{number}": F.xxhash64(*(F.col(k).try_cast(facts.schema[k].dataType) for k in keys))
+        for number, keys in enumerate(key_lists)
     }
-    if not parts:
-        return F.lit(1)
-    by_hash = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
-    return F.when(key_hash.isin(list(parts)), by_hash[key_hash]).otherwise(1)
+    hashed = facts.select(*(key_hash.alias(name) for name, key_hash in hashes.items()))
+    hot = heavy_values(hashed, list(hashes), max(part_share, _SMALLEST_HOT_SHARE)).collect()
+
+    def salts(name: str) -> Column | None:
+        parts = {
+            int(key.value): math.ceil(key.row_estimate / key.total_rows / part_share)
+            for key in hot
+            if key.column_name == name
+        }
+        if not parts:
+            return None
+        by_hash = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+        return F.when(hashes[name].isin(list(parts)), by_hash[hashes[name]]).otherwise(1)
+
+    return list(map(salts, hashes))

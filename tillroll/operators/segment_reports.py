@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import average_order_value, line_amount, ratio
 from tillroll.functions.calendar import month_of
 from tillroll.operators.cleaning import coded, dated
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import Dimension, lookup, lookup_all
 from tillroll.operators.rows import top_per_group
 from tillroll.operators.sales import order_figures, orders_by
 from tillroll.sources.scratch import materialize
@@ -20,21 +20,28 @@ def _labels(segments: DataFrame) -> DataFrame:
     return segments.select("customer_id", "customer_segment")
 
 
-def enrich(sales: DataFrame, names: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add each line's amount, product name and segment, and whether product and buyer are known."""
+def sales_dimensions(names: DataFrame, segments: DataFrame) -> list[Dimension]:
+    """The catalog and the segments as ``enrich`` needs them."""
     known = F.lit(True)
     products = names.select(
         "stock_code", known.alias("known_product"), F.col("description").alias("product_name")
     )
     customers = segments.select("customer_id", known.alias("known_customer"), "customer_segment")
-    with_products = lookup(sales.withColumn("amount", line_amount()), products, ["stock_code"])
-    with_customers = lookup(with_products, customers, ["customer_id"])
-    return with_customers.fillna({"known_product": False, "known_customer": False})
+    return [
+        Dimension.measure(products, ["stock_code"]),
+        Dimension.measure(customers, ["customer_id"]),
+    ]
+
+
+def enrich(sales: DataFrame, dimensions: list[Dimension]) -> DataFrame:
+    """Add each line's amount, product name and segment, and whether product and buyer are known."""
+    enriched = lookup_all(sales.withColumn("amount", line_amount()), dimensions)
+    return enriched.fillna({"known_product": False, "known_customer": False})
 
 
 def reporting_facts(silver: DataFrame, names: DataFrame, segments: DataFrame) -> DataFrame:
     """One flat row per silver line for dashboards, with the year and month to partition by."""
-    return enrich(silver, names, segments).select(
+    return enrich(silver, sales_dimensions(names, segments)).select(
         "invoice",
         "stock_code",
         "product_name",

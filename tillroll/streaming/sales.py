@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.operators.cleaning import dated, is_sale
 from tillroll.operators.deliveries import is_late
-from tillroll.operators.segment_reports import enrich
+from tillroll.operators.segment_reports import enrich, sales_dimensions
 from tillroll.plans.increments import IncrementalSilver
 from tillroll.plans.upkeep import LiveTable, MonthlyTable, upsert_customers
 from tillroll.sources import files
@@ -81,9 +81,10 @@ def enrich_sales(
     feed: DataFrame, names: DataFrame, segments: DataFrame, uri: str
 ) -> StreamJob:
     """Append each arriving sale to a table, with its name and segment from stored lookups."""
+    dimensions = sales_dimensions(names, segments)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _store_batch(enrich(batch, names, segments).select(*ENRICHED_COLUMNS), uri, batch_id)
+        _store_batch(enrich(batch, dimensions).select(*ENRICHED_COLUMNS), uri, batch_id)
 
     return StreamJob.for_each_batch(feed.where(is_sale(feed)), append)
 
