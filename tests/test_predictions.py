@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bag, line, sample_folder, sql_rows, table, write_rows
 from tillroll.models import backtest, forecast, outlook
-from tillroll.models.recommendations import recommend
+from tillroll.models.recommendations import _taste_groups, recommend
 from tillroll.plans.predictions import build_forecast, build_outlook, build_recommendations
 from tillroll.queries import predictions
 from tillroll.queries.inputs import silver_of
 from tillroll.queries.shared_sql import DATED
 
+PURCHASES = "customer_id bigint, day date, lines bigint, spend double"
+REVENUE = "country string, day date, revenue double"
+
 
 @pytest.fixture(scope="module")
 def folder():
@@ -95,19 +98,44 @@ def test_days_after_the_cutoff_reach_no_feature_or_label(spark):
 
     def seen(days):
         scored = outlook.snapshots(days, [cutoff]).drop("churned", "next_spend")
-        rows = outlook.training_examples(days, cutoff).unionByName(scored, allowMissingColumns=True)
+        examples = outlook.training_examples(days, cutoff).rows
+        rows = examples.unionByName(scored, allowMissingColumns=True)
         return bag(rows.withColumns({name: F.round(name, 5) for name in outlook.FEATURES}))
 
     assert seen(daily) == seen(daily.where(F.col("day") <= cutoff))
 
 
-def test_a_short_history_falls_back_on_the_priors(spark, tmp_path):
-    schema = "customer_id bigint, day date, lines bigint, spend double"
-    daily = table(spark, [(1, date(2024, 1, 1), 1, -5.0), (2, date(2024, 3, 1), 1, 9.0)], schema)
+def test_a_history_of_170_days_gives_fitted_coefficients(spark, folder):
+    daily = outlook.daily_purchases(silver_of(spark, folder))
+    daily = daily.where(F.col("day") > backtest.cutoff_before_end(daily, 170))
+    cutoff = backtest.cutoff_before_end(daily, 90)
+    model = outlook.train_spend(outlook.training_examples(daily, cutoff))
+    for part in (model.churn_odds, model.spend_if_active):
+        assert part.trained and tuple(part.weights) == outlook.FEATURES
+    churn = outlook.churn_backtest(daily, cutoff, model).toPandas()
+    baseline = area_under_roc(churn.recency, churn.churned)
+    assert area_under_roc(churn.churn_probability, churn.churned) > baseline
+
+
+def test_outcomes_of_the_first_year_affect_the_spend_fit(spark):
+    cutoff = date(2024, 1, 1)
+    days = [cutoff - timedelta(back) for back in range(0, 800, 9)]
+    rows = [(n, day, 1, 5.0 * n) for n in (1, 2, 3) for day in days]
+    examples = outlook.training_examples(table(spark, rows, PURCHASES), cutoff)
+    assert examples.rows.agg(F.min("as_of")).first()[0] == cutoff - timedelta(720)
+    doubled = F.when(F.year("as_of") == 2022, 2).otherwise(1) * F.col("next_spend")
+    changed = outlook.Examples(examples.rows.withColumn("next_spend", doubled), examples.label_days)
+    before, after = (outlook.train_spend(own).spend_if_active for own in (examples, changed))
+    assert abs(before.intercept - after.intercept) > 0.01
+
+
+def test_a_model_without_outcomes_to_learn_from_says_so(spark, tmp_path, caplog):
+    daily = table(spark, [(1, date(2024, 1, 1), 1, -5.0), (2, date(2024, 3, 1), 1, 9.0)], PURCHASES)
     cutoff, uri = date(2024, 3, 1), str(tmp_path / "model.json")
     outlook.train_spend(outlook.training_examples(daily, cutoff)).save(spark, uri)
     model = outlook.OutlookModel.load(spark, uri)
-    assert model == outlook.OutlookModel(outlook.CHURN_PRIOR, outlook.SPEND_PRIOR)
+    assert (model.churn_odds, model.spend_if_active) == (outlook.CHURN_PRIOR, outlook.SPEND_PRIOR)
+    assert not model.churn_odds.trained and "untrained" in caplog.text
     silent, recent = outlook.churn_backtest(daily, cutoff, model).orderBy("customer_id").collect()
     assert 1 > silent.churn_probability > recent.churn_probability > 0
 
@@ -131,13 +159,25 @@ def test_forecast_repeats_a_steady_week_whatever_comes_after_the_cutoff(spark):
     days = [cutoff - timedelta(back) for back in range(70)]
     rows = [("UK", day, 10.0 * day.weekday()) for day in days] + [("refunds", cutoff, -5.0)]
     rows += [("UK", cutoff + timedelta(1), 1e9), ("newcomer", cutoff + timedelta(1), 1.0)]
-    daily = table(spark, rows, "country string, day date, revenue double")
+    daily = table(spark, rows, REVENUE)
     result = forecast.forecast(daily, cutoff).collect()
     assert Counter(row.country for row in result) == {"UK": 28, "refunds": 28}
     for country, day, revenue in result:
         assert revenue == pytest.approx(10.0 * day.weekday() if country == "UK" else 0)
 
 
+def test_forecast_expects_the_yearly_peak_and_remembers_rare_buyers(spark):
+    cutoff = date(2024, 9, 15)
+    days = [cutoff - timedelta(back) for back in range(1000)]
+    rows = [("UK", day, 300.0 if day.month in (10, 11) else 100.0) for day in days]
+    rows += [("rare", day, 70.0) for day in days[10::35]]
+    result = forecast.forecast(table(spark, rows, REVENUE), cutoff).collect()
+    expected = {(country, day): revenue for country, day, revenue in result}
+    assert expected["UK", date(2024, 9, 17)] == pytest.approx(100, rel=0.15)
+    assert expected["UK", date(2024, 10, 8)] == pytest.approx(300, rel=0.15)
+    assert 20 < sum(revenue for country, _, revenue in result if country == "rare") < 200
+
+
 def test_recommendations_are_new_to_the_customer_and_match_best_sellers(spark, folder):
     owned, later, suggested = defaultdict(set), defaultdict(set), defaultdict(dict)
     purchases = f"""SELECT DISTINCT customer_id, stock_code,
@@ -171,6 +211,14 @@ def test_recommendations_follow_the_customers_own_taste(spark):
     assert bag(best.where("customer_id >= 100")) == {(100, 1, "tray"): 1, (101, 1, "top"): 1}
 
 
+def test_buyers_of_huge_and_different_ranges_are_told_apart(spark):
+    owned = spark.range(6 * 40_000).selectExpr(
+        "id % 6 AS customer_id", "concat(if(id % 6 < 3, 'a', 'b'), id div 6) AS stock_code"
+    )
+    tastes = dict(_taste_groups(owned, 6, 2).select("customer_id", "taste").collect())
+    assert tastes[0] == tastes[1] == tastes[2] != tastes[3] == tastes[4] == tastes[5]
+
+
 def test_nothing_is_suggested_to_customers_who_own_everything(spark):
     owned = table(spark, [(n, "cup") for n in range(20)], "customer_id bigint, stock_code string")
     assert recommend(owned).isEmpty()

@@ -1,8 +1,12 @@
-"""Daily revenue per country for the weeks ahead: a recent level times a weekday pattern."""
+"""Daily revenue per country for the weeks ahead: a level, a yearly season and a weekday pattern.
+
+All three are learned from the whole history. Weeks count less the older they are.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import line_amount, ratio, sum_or_zero
@@ -10,8 +14,13 @@ from tillroll.functions.calendar import day_of
 from tillroll.operators.cleaning import dated
 
 HORIZON_DAYS = 28
-LEVEL_WEEKS = 4
-PATTERN_WEEKS = 52
+# After how many weeks a week counts half, for the level and for the weekday pattern.
+LEVEL_HALF_LIFE = 4.0
+PATTERN_HALF_LIFE = 26.0
+_YEAR = 52
+_SMOOTHED_WEEKS = 5
+# Weighted percentiles take whole numbers as weights; this one stands for 1.
+_FULL_WEIGHT = 10**12
 
 
 def daily_revenue(silver: DataFrame) -> DataFrame:
@@ -21,34 +30,75 @@ def daily_revenue(silver: DataFrame) -> DataFrame:
     return days.agg(sum_or_zero(line_amount()).alias("revenue"))
 
 
-def forecast(daily: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast(
+    daily: DataFrame,
+    cutoff: date,
+    days: int = HORIZON_DAYS,
+    level_half_life: float = LEVEL_HALF_LIFE,
+    pattern_half_life: float = PATTERN_HALF_LIFE,
+) -> DataFrame:
     """``forecast_revenue`` for each country known by ``cutoff`` and each of the ``days`` after it.
 
-    The level is the median of the last weeks' totals, which one bulk order or rush day doesn't
-    move. It is spread over the week as the country's revenue was over the last year.
+    The level is the chance that the country buys in a week, times the median of the weeks in which
+    it did, which one bulk order or rush day doesn't move. The season is shared by all countries.
     """
-    weeks_back = F.floor(F.datediff(F.lit(cutoff), "day") / 7)
-    earned = F.greatest("revenue", F.lit(0.0))
-    in_pattern = F.when(weeks_back < PATTERN_WEEKS, earned)
-    weeks = [sum_or_zero(F.when(weeks_back == back, earned)) for back in range(LEVEL_WEEKS)]
-    weekdays = [sum_or_zero(F.when(F.weekday("day") == day, in_pattern)) for day in range(7)]
-    countries = (
-        daily.where(F.col("day") <= cutoff)
-        .groupBy("country")
-        .agg(
-            F.sort_array(F.array(*weeks)).alias("weeks"),
-            F.array(*weekdays).alias("weekdays"),
-            F.sum(in_pattern).alias("whole_year"),
-        )
+    weeks_back, back = F.floor(F.datediff(F.lit(cutoff), "day") / 7), F.col("back")
+    known = daily.where(F.col("day") <= cutoff).withColumns(
+        {"back": weeks_back, "earned": F.greatest(F.nanvl("revenue", F.lit(0.0)), F.lit(0.0))}
+    )
+    factors = F.lit(_yearly_season(dict(known.groupBy("back").sum("earned").collect())))
+
+    def season(week: Column) -> Column:
+        return factors[F.pmod(week, F.lit(_YEAR)).cast("int")]
+
+    on_weekday = [sum_or_zero(F.when(F.weekday("day") == day, F.col("earned"))) for day in range(7)]
+    weeks = known.groupBy("country", "back").agg(
+        F.sum("earned").alias("earned"), F.array(*on_weekday).alias("weekdays")
+    )
+    decay, lasting = 0.5 ** (1 / level_half_life), 0.5 ** (back / pattern_half_life)
+    usual = F.when(F.col("earned") > 0, F.col("earned") / season(back))
+    weight = F.greatest(F.ceil(decay**back * _FULL_WEIGHT), F.lit(1))
+    weeks_known = (1 - decay ** (F.max(back) + 1)) / (1 - decay)
+    chance = F.round(F.sum(F.when(usual.isNotNull(), decay**back)) / weeks_known, 12)
+    countries = weeks.groupBy("country").agg(
+        (chance * F.percentile(usual, 0.5, weight)).alias("level"),
+        F.array(*(F.sum(F.col("weekdays")[day] * lasting) for day in range(7))).alias("weekdays"),
+        F.sum(F.col("earned") * lasting).alias("all_days"),
     )
-    level = (F.col("weeks")[(LEVEL_WEEKS - 1) // 2] + F.col("weeks")[LEVEL_WEEKS // 2]) / 2
-    share = ratio(F.col("weekdays")[F.weekday("day")], F.col("whole_year"))
+    share = ratio(F.col("weekdays")[F.weekday("day")], F.col("all_days"))
+    expected = F.coalesce(F.col("level") * season(weeks_back) * share, F.lit(0.0))
     ahead = [cutoff + timedelta(step) for step in range(1, days + 1)]
     return countries.withColumn("day", F.explode(F.lit(ahead))).select(
-        "country", "day", F.coalesce(level * share, F.lit(0.0)).alias("forecast_revenue")
+        "country", "day", expected.alias("forecast_revenue")
     )
 
 
+def _yearly_season(totals: dict[int, float]) -> list[float]:
+    """A factor for each week of the year, from revenue by weeks before the cutoff.
+
+    Growth is measured from year to year and taken out first. What is left is believed as far as
+    the years agree on it. Until half a year has been seen twice, season and growth look the same,
+    and every factor is 1.
+    """
+    logs = {week: np.log(total) for week, total in totals.items() if 0 < total < np.inf}
+    twice = [week for week in logs if week + _YEAR in logs]
+    if len(twice) < _YEAR // 2:
+        return [1.0] * _YEAR
+    growth = np.median([logs[week] - logs[week + _YEAR] for week in twice]) / _YEAR
+    level = {week: value + growth * week for week, value in logs.items()}
+    middle = np.median(list(level.values()))
+
+    def around(week: int) -> float:
+        near = (week + step - _SMOOTHED_WEEKS // 2 for step in range(_SMOOTHED_WEEKS))
+        return np.median([level[other] for other in near if other in level]) - middle
+
+    pairs = np.array([(around(week), around(week + _YEAR)) for week in twice])
+    spread = np.mean(pairs**2)
+    trust = np.clip(np.mean(pairs[:, 0] * pairs[:, 1]) / spread, 0, 1) if spread else 0
+    by_week = [[around(w) for w in level if w % _YEAR == week] or [0] for week in range(_YEAR)]
+    return [float(np.exp(trust * np.median(years))) for years in by_week]
+
+
 def forecast_backtest(daily: DataFrame, cutoff: date, days: int = HORIZON_DAYS) -> DataFrame:
     """The ``forecast`` next to each day's ``actual_revenue``."""
     compared = forecast(daily, cutoff, days).join(daily, ["country", "day"], "left")

@@ -1,10 +1,11 @@
 """What each customer will do in the next 90 days: stop buying, or spend how much.
 
 The models learn from snapshots of the past. A snapshot describes every customer as of some
-date, next to what they did in the 90 days after it. Four snapshots cover a year, so that no one
-season is taken for the rule, and the latest of them ends on the cutoff.
+date, next to what they did in the 90 days after it. The snapshots follow each other through the
+whole history, so that no one season is taken for the rule, and the latest ends on the cutoff.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
@@ -22,8 +23,9 @@ from tillroll.operators.cleaning import dated
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 90
-TRAINING_SNAPSHOTS = 4
 # In the two "fading" features, a purchase counts half as much after this many days.
 HALF_LIFE_DAYS = 90
 FEATURES = ("recency", "frequency", "monetary", "fading_visits", "fading_spend")
@@ -37,14 +39,14 @@ def daily_purchases(silver: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("lines"), sum_or_zero(line_amount()).alias("spend"))
 
 
-def snapshots(daily: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """For each date ``as_of`` and customer known by then: ``FEATURES`` and what came next."""
+def snapshots(daily: DataFrame, dates: Sequence[date], days: int = HORIZON_DAYS) -> DataFrame:
+    """For each date ``as_of`` and customer known by then: ``FEATURES`` and the next ``days``."""
     age = F.datediff("as_of", "day")
     is_past, is_next = age >= 0, age < 0
     fading = F.when(is_past, F.pow(F.lit(0.5), age / HALF_LIFE_DAYS))
     return (
-        daily.withColumn("as_of", F.explode(F.lit(list(dates))))
-        .where(age >= -HORIZON_DAYS)
+        daily.withColumn("as_of", F.explode(F.lit(list(dates)).cast("array<date>")))
+        .where(age >= -days)
         .groupBy("customer_id", "as_of")
         .agg(
             F.min(F.when(is_past, age)).alias("recency"),
@@ -70,12 +72,14 @@ class LogLinear:
 
     intercept: float
     weights: Mapping[str, float]
+    trained: bool = True
 
     @classmethod
-    def fit(cls, trainer: Estimator, labelled: DataFrame) -> "LogLinear | None":
-        """Learn the ``label`` of snapshot rows; None unless there are two different labels."""
+    def fit(cls, trainer: Estimator, labelled: DataFrame, prior: "LogLinear") -> "LogLinear":
+        """Learn the ``label`` of snapshot rows; the ``prior`` if there are not two labels."""
         if not labelled.agg(F.min("label") < F.max("label")).first()[0]:
-            return None
+            log.warning("No two outcomes differ, so the model is the untrained rule %s", prior)
+            return prior
         vector = as_vector([_on_log_scale(feature) for feature in FEATURES])
         fitted = trainer.fit(labelled.withColumn("features", vector))
         return cls(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
@@ -86,26 +90,31 @@ class LogLinear:
         return F.exp(F.least(sum(terms, F.lit(self.intercept)), F.lit(_LARGEST_EXPONENT)))
 
 
-# Rules of thumb for a history too short or too uniform to learn from: churn has even odds after
-# about 90 silent days, and customers who stay go on spending as they recently have.
-CHURN_PRIOR = LogLinear(-4.5, {"recency": 1.0})
-SPEND_PRIOR = LogLinear(0.0, {"fading_spend": 1.0})
+# Rules of thumb for a history without two different outcomes: churn has even odds after about
+# 90 silent days, and customers who stay go on spending as they recently have.
+CHURN_PRIOR = LogLinear(-4.5, {"recency": 1.0}, trained=False)
+SPEND_PRIOR = LogLinear(0.0, {"fading_spend": 1.0}, trained=False)
 
 
 @dataclass(frozen=True)
 class OutlookModel:
-    """The odds that a customer buys nothing in the horizon, and what they spend otherwise."""
+    """The odds that a customer buys nothing in ``label_days``, and what they spend otherwise.
+
+    If those are fewer than the horizon, the horizon is taken as several such periods.
+    """
 
     churn_odds: LogLinear
     spend_if_active: LogLinear = SPEND_PRIOR
+    label_days: int = HORIZON_DAYS
 
     def churn_probability(self) -> Column:
         """The probability of churn for a snapshot row."""
-        return 1 - 1 / (1 + self.churn_odds.value())
+        periods = HORIZON_DAYS / self.label_days if self.churn_odds.trained else 1
+        return (1 - 1 / (1 + self.churn_odds.value())) ** periods
 
-    def expected_spend(self) -> Column:
+    def expected_spend(self, days: int = HORIZON_DAYS) -> Column:
         """The expected spend for a snapshot row, allowing for churn."""
-        return self.spend_if_active.value() / (1 + self.churn_odds.value())
+        return self.spend_if_active.value() / (1 + self.churn_odds.value()) * days / self.label_days
 
     def save(self, spark: SparkSession, uri: str) -> None:
         """Store the model as one readable JSON file."""
@@ -115,36 +124,52 @@ class OutlookModel:
     def load(cls, spark: SparkSession, uri: str) -> "OutlookModel":
         """Read a model stored by ``save``."""
         parts = files.read_json(spark, uri)
-        return cls(**{name: LogLinear(**part) for name, part in parts.items()})
+        days = parts.pop("label_days", HORIZON_DAYS)
+        return cls(**{name: LogLinear(**part) for name, part in parts.items()}, label_days=days)
 
 
-def training_examples(daily: DataFrame, cutoff: date) -> DataFrame:
-    """The stored snapshots whose outcomes were all known by ``cutoff``."""
-    dates = [cutoff - timedelta(HORIZON_DAYS * back) for back in range(1, TRAINING_SNAPSHOTS + 1)]
-    return materialize(snapshots(daily, dates))
+@dataclass(frozen=True)
+class Examples:
+    """Stored snapshots, each with what happened in the ``label_days`` after it."""
+
+    rows: DataFrame
+    label_days: int
+
+
+def training_examples(daily: DataFrame, cutoff: date) -> Examples:
+    """Snapshots of the whole history whose outcomes were all known by ``cutoff``.
+
+    A history shorter than two horizons is halved, into days that describe and days that follow.
+    """
+    first_day = daily.where(F.col("day") <= cutoff).agg(F.min("day")).first()[0] or cutoff
+    span = (cutoff - first_day).days
+    days = min(HORIZON_DAYS, (span + 1) // 2) or HORIZON_DAYS
+    dates = [cutoff - timedelta(back) for back in range(days, span + 1, days)]
+    return Examples(materialize(snapshots(daily, dates, days)), days)
 
 
-def train_churn(examples: DataFrame) -> OutlookModel:
+def train_churn(examples: Examples) -> OutlookModel:
     """Learn the odds of churn by logistic regression."""
-    labelled = examples.withColumn("label", F.col("churned").cast("double"))
-    odds = LogLinear.fit(LogisticRegression(regParam=_REGULARISATION), labelled)
-    return OutlookModel(odds or CHURN_PRIOR)
+    labelled = examples.rows.withColumn("label", F.col("churned").cast("double"))
+    odds = LogLinear.fit(LogisticRegression(regParam=_REGULARISATION), labelled, CHURN_PRIOR)
+    return OutlookModel(odds, label_days=examples.label_days)
 
 
-def train_spend(examples: DataFrame) -> OutlookModel:
+def train_spend(examples: Examples) -> OutlookModel:
     """Learn churn, and by linear regression the logarithm of what the other customers spend.
 
     Larger accounts weigh more in the fit. A mean of logarithms understates the mean, so the
     predictions are then scaled to add up to what the examples really spent.
     """
-    spenders = examples.where(F.col("next_spend") > 0).withColumns(
+    spenders = examples.rows.where(F.col("next_spend") > 0).withColumns(
         {"label": F.log("next_spend"), "weight": F.exp(_on_log_scale("fading_spend") / 2)}
     )
     trainer = LinearRegression(regParam=_REGULARISATION, weightCol="weight")
-    spend = LogLinear.fit(trainer, spenders) or SPEND_PRIOR
+    spend = LogLinear.fit(trainer, spenders, SPEND_PRIOR)
     model = replace(train_churn(examples), spend_if_active=spend)
     spent = F.sum(F.greatest("next_spend", F.lit(0.0)))
-    shortfall = examples.agg(F.log(ratio(spent, F.sum(model.expected_spend())))).first()[0] or 0.0
+    predicted = F.sum(model.expected_spend(examples.label_days))
+    shortfall = examples.rows.agg(F.log(ratio(spent, predicted))).first()[0] or 0.0
     return replace(model, spend_if_active=replace(spend, intercept=spend.intercept + shortfall))
 
 

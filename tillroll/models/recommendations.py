@@ -7,27 +7,23 @@ therefore grows with the purchases, not with customers times products, and nothi
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_of
-from tillroll.models.kmeans import SEED, SOLVER
-from tillroll.models.vectors import clustering_input
 from tillroll.operators.cleaning import coded, dated
 from tillroll.operators.lookup import lookup
 from tillroll.operators.rows import expand_copies, top_per_group
 from tillroll.operators.running import number_rows
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 HORIZON_DAYS = 90
 TASTE_GROUPS = 16
-# Products are hashed into this many slots, which bounds a profile however much its customer owns.
-PROFILE_SLOTS = 2**14
+ITERATIONS = 5
 # Every group votes as if it also held this many average customers, so small ones stay sensible.
 PRIOR_CUSTOMERS = 100
-_TRAINING_ITERATIONS = 10
+# Weights are whole multiples of one millionth, so that sums don't depend on their order.
+_UNIT = 1_000_000
 _PURCHASE = ["customer_id", "stock_code"]
 
 
@@ -37,35 +33,44 @@ def product_purchases(sales: DataFrame) -> DataFrame:
     return pairs.agg(F.min(day_of()).alias("first_day"), F.max(day_of()).alias("last_day"))
 
 
-def _taste_groups(owned: DataFrame) -> DataFrame:
-    """Each customer's ``taste`` group, by spherical k-means, and number of ``products``."""
-    slot = F.pmod(F.xxhash64("stock_code"), F.lit(PROFILE_SLOTS))
-    profiles = owned.groupBy("customer_id").agg(
-        F.collect_set(slot).alias("slots"), F.count("*").alias("products")
-    )
-    encoder = HashingTF(
-        inputCol="slots", outputCol="features", numFeatures=PROFILE_SLOTS, binary=True
-    )
-    vectors = materialize(encoder.transform(profiles).drop("slots"))
-    training = clustering_input(vectors, "customer_id")
-    if training is None:
-        return vectors.select("customer_id", "products", F.lit(0).alias("taste"))
-    trainer = KMeans(
-        k=TASTE_GROUPS,
-        seed=SEED,
-        solver=SOLVER,
-        maxIter=_TRAINING_ITERATIONS,
-        distanceMeasure="cosine",
-        predictionCol="taste",
-    )
-    return trainer.fit(training).transform(vectors).select("customer_id", "products", "taste")
+def _taste_groups(owned: DataFrame, count: int, iterations: int) -> DataFrame:
+    """Each customer's ``taste`` group, by spherical k-means, and number of ``products``.
 
+    Every product is a dimension of its own. The centres are a table with a row per product, so
+    neither the catalog nor a customer's purchases ever have to fit one process.
+    """
+    sizes = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
+    # The first centres are customers drawn by hash, the likelier the more they own.
+    chance = (F.pmod(F.xxhash64("customer_id"), F.lit(_UNIT)) + 1) / (_UNIT + 1)
+    founders = sizes.orderBy(-F.log(chance) / F.col("products"), "customer_id").take(count)
+    if not founders:
+        return sizes.withColumn("taste", F.lit(0))
+    place = F.array_position(F.lit([row.customer_id for row in founders]), F.col("customer_id"))
+    groups, stored = sizes.withColumn("taste", place - 1).where(place > 0), sizes
 
-def _group_rankings(owned: DataFrame, groups: DataFrame) -> DataFrame:
+    weight = F.ceil(_UNIT / F.sqrt("products"))
+    names = [f"taste_{taste}" for taste in range(count)]
+    sums = [F.sum(F.when(F.col("taste") == n, weight).otherwise(0)) for n in range(count)]
+    for _ in range(iterations):
+        members = lookup(owned, groups, ["customer_id"], "inner")
+        centres = materialize(members.groupBy("stock_code").agg(*sums).toDF("stock_code", *names))
+        lengths = centres.agg(*(F.sqrt(F.sum(F.pow(name, 2))) for name in names)).first()
+        scales = [_UNIT / (length or 1) for length in lengths]
+        cosines = [F.sum(F.ceil(F.col(name) * scale)) for name, scale in zip(names, scales)]
+        scored = lookup(owned, centres, ["stock_code"]).groupBy("customer_id")
+        scored = scored.agg(F.count("*").alias("products"), F.array(*cosines).alias("cosines"))
+        nearest = F.coalesce(F.array_position("cosines", F.array_max("cosines")) - 1, F.lit(0))
+        groups = materialize(scored.select("customer_id", "products", nearest.alias("taste")))
+        release(stored, centres)
+        stored = groups
+    return groups
+
+
+def _group_rankings(owned: DataFrame, groups: DataFrame, count: int) -> DataFrame:
     """Every product's ``place`` in every taste group, by the group's buyers of it."""
     purchases = lookup(owned, groups.select("customer_id", "taste"), ["customer_id"], "inner")
     prior_votes = F.count("*") * (PRIOR_CUSTOMERS / max(groups.count(), 1))
-    votes = [F.count_if(F.col("taste") == taste) + prior_votes for taste in range(TASTE_GROUPS)]
+    votes = [F.count_if(F.col("taste") == taste) + prior_votes for taste in range(count)]
     scored = (
         purchases.groupBy("stock_code")
         .agg(F.array(*votes).alias("votes"))
@@ -74,10 +79,18 @@ def _group_rankings(owned: DataFrame, groups: DataFrame) -> DataFrame:
     return number_rows(scored, ["taste"], [F.desc("votes"), "stock_code"], "place").drop("votes")
 
 
-def recommend(owned: DataFrame, size: int = 10) -> DataFrame:
-    """``size`` ranked suggestions per customer, from stored ``(customer_id, stock_code)`` pairs."""
-    groups = materialize(_taste_groups(owned))
-    rankings = materialize(_group_rankings(owned, groups))
+def recommend(
+    owned: DataFrame, size: int = 10, taste_groups: int = TASTE_GROUPS, iterations: int = ITERATIONS
+) -> DataFrame:
+    """``size`` ranked suggestions per customer, from stored ``(customer_id, stock_code)`` pairs.
+
+    More ``taste_groups`` make suggestions more personal, and more ``iterations`` make the groups
+    sharper. The work grows in proportion to both.
+    """
+    if min(taste_groups, iterations) < 1:
+        raise ValueError("taste_groups and iterations must be at least 1")
+    groups = _taste_groups(owned, taste_groups, iterations)
+    rankings = materialize(_group_rankings(owned, groups, taste_groups))
     depths = groups.select("customer_id", "taste", (F.col("products") + size).alias("place"))
     offers = lookup(expand_copies(depths, "place"), rankings, ["taste", "place"], "inner")
     best = top_per_group(offers.join(owned, _PURCHASE, "anti"), ["customer_id"], ["place"], size)

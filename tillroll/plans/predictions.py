@@ -31,10 +31,16 @@ def build_forecast(
     forecast_uri: str,
     days: int = forecast.HORIZON_DAYS,
     file_format: str = "parquet",
+    level_half_life: float = forecast.LEVEL_HALF_LIFE,
+    pattern_half_life: float = forecast.PATTERN_HALF_LIFE,
 ) -> DataFrame:
-    """Forecast each country's revenue for each of the next days."""
+    """Forecast each country's revenue for each of the next days.
+
+    The half-lives say after how many weeks a week counts half, for the level and the weekdays.
+    """
     daily = materialize(forecast.daily_revenue(read_silver(spark, silver_uri)))
-    ahead = forecast.forecast(daily, cutoff_before_end(daily, days=0), days)
+    today = cutoff_before_end(daily, days=0)
+    ahead = forecast.forecast(daily, today, days, level_half_life, pattern_half_life)
     return GoldTable(spark, forecast_uri, file_format).replace(ahead)
 
 
@@ -44,8 +50,14 @@ def build_recommendations(
     recommendations_uri: str,
     size: int = 10,
     file_format: str = "parquet",
+    taste_groups: int = recommendations.TASTE_GROUPS,
+    iterations: int = recommendations.ITERATIONS,
 ) -> DataFrame:
-    """Suggest products to each customer that they have not bought yet."""
+    """Suggest products to each customer that they have not bought yet.
+
+    Customers are sorted into ``taste_groups`` by so many ``iterations`` of k-means.
+    """
     purchases = coded(read_silver(spark, silver_uri)).select("customer_id", "stock_code")
-    suggestions = recommendations.recommend(materialize(purchases.distinct()), size)
+    owned = materialize(purchases.distinct())
+    suggestions = recommendations.recommend(owned, size, taste_groups, iterations)
     return GoldTable(spark, recommendations_uri, file_format).replace(suggestions)
