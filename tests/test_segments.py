@@ -18,6 +18,7 @@ from tillroll.models.segments import (
     train_model,
 )
 from tillroll.queries.gold import customer_features
+from tillroll.queries.model_steps import raw_centres, raw_clusters
 
 MEASURE_SCHEMA = "customer_id bigint, recency int, frequency bigint, monetary double"
 
@@ -154,3 +155,19 @@ def test_stability_counts_the_votes_of_sound_runs(features, points):
         votes = Counter(labels)
         assert majority == max(SEGMENT_NAMES, key=votes.__getitem__)
         assert agreement == votes[majority] / 5
+
+
+def test_raw_centres_clusters_and_names_agree_with_numpy(spark, features, points):
+    folder, axes = sample_folder("sf0.01"), list(SCALED_MEASURES)
+    centres = raw_centres(spark, folder).toPandas().set_index("cluster").loc[range(4), axes]
+    nearest = squared_distances(points, centres).argmin(axis=1)
+    assert points.groupby(nearest).mean().to_numpy() == pytest.approx(centres.to_numpy(), abs=0.02)
+
+    expected = dict.fromkeys((row.customer_id for row in features.collect()), None)
+    expected.update(zip(points.index, nearest))
+    assert dict(raw_clusters(spark, folder).select("customer_id", "cluster").collect()) == expected
+    named = cluster_customers(features, rank_by_value=False)
+    names = {0: "VIP", 1: "Loyal", 2: "Potential", 3: "At Risk", None: None}
+    assert dict(named.select("customer_id", "customer_segment").collect()) == {
+        customer: names[cluster] for customer, cluster in expected.items()
+    }

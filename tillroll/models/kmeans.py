@@ -8,7 +8,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import cycle
 
 from pyspark.ml.clustering import KMeans
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.vectors import as_vector, clustering_input
+from tillroll.session import side_by_side
 
 # The seed of the segment model, and MLlib's default limits for training.
 SEED = 42
@@ -78,28 +79,44 @@ class Points:
         """The key and coordinates of each point."""
         return self.table.select(self.key, *self.axes).dropna(subset=list(self.axes))
 
-    @cached_property
-    def _vectors(self) -> DataFrame | None:
-        return clustering_input(self.rows.withColumn("features", as_vector(self.axes)), self.key)
-
     def fit(self, k: int, seed: int = SEED) -> list[Centre]:
         """Train ``k`` centres that each have a point; fewer only for lack of distinct points."""
-        if self._vectors is None:
-            return []
-        model = KMeans(k=k, seed=seed, **_TRAINING).fit(self._vectors)
-        sized = zip(model.clusterCenters(), model.summary.clusterSizes)
-        centres = [tuple(map(float, centre)) for centre, size in sized if size]
-        return centres if len(centres) == k else self._add_centres(centres, k)
+        (clusters,) = self.train([(k, seed)])
+        return [cluster.centre for cluster in clusters]
 
-    def _add_centres(self, centres: list[Centre], k: int) -> list[Centre]:
+    def train(self, runs: Sequence[tuple[int, int]]) -> list[list[Cluster]]:
+        """The clusters of ``fit`` for each ``(k, seed)``.
+
+        The points are laid out once for all runs, and one more pass measures all their results.
+        """
+        vectors = clustering_input(self.rows.withColumn("features", as_vector(self.axes)), self.key)
+        if vectors is None:
+            return [[] for _ in runs]
+
+        def centres(k: int, seed: int) -> list[Centre]:
+            model = KMeans(k=k, seed=seed, **_TRAINING).fit(vectors)
+            return [tuple(map(float, centre)) for centre in model.clusterCenters()]
+
+        # Unlike stored files, a cache keeps the layout. A lost part is computed again from them.
+        vectors = vectors.persist() if len(runs) > 1 else vectors
+        try:
+            models = side_by_side(vectors.sparkSession, (partial(centres, *run) for run in runs))
+        finally:
+            vectors.unpersist()
+        return [self._filled(found, k) for found, (k, _) in zip(self.measure(*models), runs)]
+
+    def _filled(self, clusters: list[Cluster], k: int) -> list[Cluster]:
         """Make up for centres that the random start missed by taking the worst-served points."""
-        wanted = self.rows.select(*self.axes).distinct().limit(k).count()
-        while len(centres) < wanted:
+        clusters = [cluster for cluster in clusters if cluster.size]
+        if len(clusters) < k:
+            k = self.rows.select(*self.axes).distinct().limit(k).count()
+        while len(clusters) < k:
+            centres = [cluster.centre for cluster in clusters]
             farthest_first = nearest(self.axes, centres)["cost"].desc()
             farthest = self.rows.orderBy(farthest_first, self.key).select(*self.axes).first()
-            (clusters,) = self.measure([*centres, tuple(farthest)])
-            centres = [cluster.centre for cluster in clusters if cluster.size]
-        return centres
+            (measured,) = self.measure([*centres, tuple(farthest)])
+            clusters = [cluster for cluster in measured if cluster.size]
+        return clusters
 
     def measure(self, *models: Sequence[Centre]) -> list[list[Cluster]]:
         """The clusters that each list of centres forms, all from one pass over the points."""

@@ -6,7 +6,6 @@ named, because otherwise the customers who spend least could come out as VIPs.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from tillroll.functions.columns import literal_table
 from tillroll.models.kmeans import SEED, Centre, Cluster, Points, nearest
 from tillroll.models.scaling import SCALED_MEASURES, Scaling
 from tillroll.operators.customers import MEASURES
-from tillroll.session import side_by_side
 from tillroll.sources import files
 
 # The segment names by cluster number; any further cluster gets the last name.
@@ -93,8 +91,8 @@ def customer_points(features: DataFrame) -> Points:
     return Points(features, "customer_id", SCALED_MEASURES)
 
 
-def _best_first(centres: Iterable[Centre]) -> tuple[Centre, ...]:
-    return tuple(sorted(centres, key=lambda centre: (-centre[_MONETARY], centre)))
+def _best_first(clusters: Iterable[Cluster]) -> list[Cluster]:
+    return sorted(clusters, key=lambda cluster: (-cluster.centre[_MONETARY], cluster.centre))
 
 
 def _label(clusters: Sequence[Cluster], names: Sequence[str]) -> Column:
@@ -108,8 +106,9 @@ def train_model(
     features: DataFrame, names: Sequence[str] = SEGMENT_NAMES, seed: int = SEED
 ) -> SegmentModel:
     """Train a reusable model with one segment per name on the gold customer table."""
-    centres = customer_points(features).fit(len(names), seed)
-    return SegmentModel(Scaling.fit(features), _best_first(centres), tuple(names))
+    (clusters,) = customer_points(features).train([(len(names), seed)])
+    centres = tuple(cluster.centre for cluster in _best_first(clusters))
+    return SegmentModel(Scaling.fit(features), centres, tuple(names))
 
 
 def cluster_customers(
@@ -122,11 +121,11 @@ def cluster_customers(
 
     Without ``rank_by_value``, names follow the arbitrary cluster numbers of the training run.
     """
-    points = customer_points(features)
-    centres = points.fit(len(names), seed)
+    (clusters,) = customer_points(features).train([(len(names), seed)])
     if rank_by_value:
-        label = _label(*points.measure(centres), names)
+        label = _label(clusters, names)
     else:
+        centres = [cluster.centre for cluster in clusters]
         label = segment_name(nearest(SCALED_MEASURES, centres)["cluster"], names)
     return features.select("customer_id", *MEASURES, label.alias("customer_segment"))
 
@@ -147,9 +146,8 @@ def compare_segment_counts(
 ) -> DataFrame:
     """Cost and silhouette for each number of segments that the customers can fill."""
     spark, points = features.sparkSession, customer_points(features)
-    fits = side_by_side(spark, (partial(points.fit, k, seed) for k in counts))
-    filled = [_best_first(centres) for k, centres in zip(counts, fits) if len(centres) == k]
-    clusterings = points.measure(*filled)
+    fits = points.train([(k, seed) for k in counts])
+    clusterings = [_best_first(clusters) for k, clusters in zip(counts, fits) if len(clusters) == k]
     silhouettes = points.silhouettes(*clusterings)
     rows = [
         (
@@ -173,8 +171,8 @@ def compare_segment_counts(
 def label_stability(features: DataFrame, seeds: Sequence[int] = range(SEED, SEED + 5)) -> DataFrame:
     """Each customer's segment under every seed, the most frequent one and its share."""
     points, names = customer_points(features), SEGMENT_NAMES
-    fits = side_by_side(features.sparkSession, (partial(points.fit, len(names), s) for s in seeds))
-    labels = F.array(*(_label(clusters, names) for clusters in points.measure(*fits)))
+    fits = points.train([(len(names), seed) for seed in seeds])
+    labels = F.array(*(_label(clusters, names) for clusters in fits))
     votes = F.array(*(len(seeds) - F.size(F.array_remove("segments", name)) for name in names))
     winner = F.array_position("votes", F.array_max("votes")).cast("int") - 1
     counted = points.rows.withColumn("segments", labels).withColumn("votes", votes)
