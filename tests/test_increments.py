@@ -1,13 +1,16 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_frames, at, bag, data_files, line, table, write_rows
+from tests.support import assert_same_frames, at, bag, data_files, line, table
 from tillroll.operators.changes import customer_changes
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.sales import performance
 from tillroll.plans import upkeep
 from tillroll.plans.increments import UNDATED, IncrementalSilver
 from tillroll.plans.upkeep import performance_table, session_table, upsert_customers
+from tillroll.sources import files
 from tillroll.sources.tables import GoldTable, SchemaMismatch, replace_partitions
 
 
@@ -29,19 +32,65 @@ def test_merging_equals_rebuilding(request, session, tmp_path):
     assert_same_frames(silver.read(), clean_lines(table(spark, first + second)))
 
 
-def test_an_unfinished_increment_is_invisible_and_replaced(spark, silver):
+def test_a_merge_that_breaks_off_is_completed_by_repeating_it(spark, silver, tmp_path, monkeypatch):
+    def rename_only_january(spark, source, target, rename=files.rename):
+        if "202401" not in target:
+            raise OSError("made to fail")
+        rename(spark, source, target)
+
+    customers = GoldTable(spark, str(tmp_path / "customers"))
     silver.merge(table(spark, [line(invoice="1")]))
-    write_rows(f"{silver.uri}/increment=2/invoice_month=202405/part-0.parquet", [line()])
-    assert silver.months() == {202401: 1} and silver.read().count() == 1
-    silver.merge(table(spark, [line(invoice="2")]))
-    assert bag(silver.read(), "invoice") == {("1",): 1, ("2",): 1}
+    batch = table(spark, [line(invoice="2"), line(invoice="3", invoice_date="2024-02-01")])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made to fail"):
+        patched.setattr(files, "rename", rename_only_january)
+        silver.merge(batch)
+    upsert_customers(silver, customers)
+    silver.merge(batch)
+    upsert_customers(silver, customers)
+    assert bag(silver.read(), "invoice") == {("1",): 1, ("2",): 1, ("3",): 1}
+    assert bag(customers.read(), "frequency") == {(3,): 1}
 
 
 def test_only_the_wanted_folders_are_read(spark, silver):
-    for day in ("05", "06"):
-        silver.merge(table(spark, [line(invoice_date=f"2024-0{m}-{day}") for m in (1, 2)]))
-    (file,) = silver.stored([202402], after=1).inputFiles()
-    assert "/increment=2/invoice_month=202402/" in file
+    silver.merge(table(spark, [line(invoice_date=f"2024-0{month}-05") for month in (1, 2, 3)]))
+    silver.merge(table(spark, [line(invoice_date=f"2024-0{month}-06") for month in (1, 2)]))
+    wanted = silver.stored([202402, 202403], after=1)
+    assert all("/invoice_month=202402/" in file for file in wanted.inputFiles())
+    assert bag(wanted, "invoice_date") == {(at("2024-02-06"),): 1}
+
+
+def test_folders_and_files_stay_flat_over_many_merges(spark, tmp_path):
+    silver = IncrementalSilver(spark, str(tmp_path / "silver"), spare_files=1)
+    for number in range(1, 9):
+        silver.merge(table(spark, [line(quantity=number), line(quantity=1)]))
+        assert len([path for path in Path(silver.uri).rglob("*") if path.is_dir()]) == 1
+        assert len(data_files(silver.uri)) <= 3
+    assert bag(silver.stored(), "quantity", "increment") == {(n, n): 1 for n in range(1, 9)}
+
+
+def test_a_batch_too_large_to_broadcast_still_meets_only_its_own_days(cluster, tmp_path):
+    silver = IncrementalSilver(cluster, str(tmp_path))
+    days = [line(invoice_date=f"2024-01-{day:02d} 23:59:59.5") for day in range(1, 31)]
+    silver.merge(table(cluster, [*days, line(invoice_date=None)]))
+    history = silver._possible_copies(table(cluster, [days[0], days[20]]))
+    assert bag(history, F.day("invoice_date")) == {(1,): 1, (21,): 1}
+
+
+def test_only_the_days_that_gained_lines_are_recounted(spark, silver, tmp_path):
+    counted = []
+
+    def derive(lines):
+        counted.extend(row.invoice_date.day for row in lines.collect())
+        return performance(lines)
+
+    figures = upkeep.MonthlyTable(silver, str(tmp_path / "performance"), derive, "invoice_date")
+    silver.merge(table(spark, [line(invoice_date=f"2024-01-0{day}") for day in (1, 2, 3)]))
+    figures.catch_up()
+    counted.clear()
+    silver.merge(table(spark, [line(invoice_date="2024-01-02", customer_id=2)]))
+    figures.catch_up()
+    assert counted == [2, 2]
+    assert_same_frames(figures.read(), performance(silver.read()))
 
 
 def test_exported_lines_merge_with_those_of_the_feed(spark, silver, small_bronze):

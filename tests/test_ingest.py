@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
-from tests.awkward_data import ARCHIVE_SCHEMA, archive_rows, csv_line
+import pytest
+
+from tests.awkward_data import ARCHIVE_SCHEMA, archive_rows, csv_line, write_folder
 from tests.support import (
     HEADER,
     arrival,
@@ -18,8 +20,9 @@ from tillroll.operators.uploads import check_lines, typed_records
 from tillroll.plans.bronze import gate_deliveries, ingest_export, ingest_upload_files
 from tillroll.queries.bronze import BRONZE_INGEST_SQL
 from tillroll.queries.storage_steps import export_with_inferred_types
-from tillroll.sources.csv_export import read_export, read_inferred
+from tillroll.sources.csv_export import read_by_header, read_export, read_inferred
 from tillroll.sources.line_archive import archive_files, unpack_export
+from tillroll.streaming.runs import follow_export
 
 
 def test_bronze_keeps_header_names_and_a_rerun_adds_nothing(spark, small_export, tmp_path):
@@ -58,15 +61,52 @@ def test_any_text_survives_the_archive_and_the_reader(spark, tmp_path):
     assert bag(typed_records(sound), "Invoice", "Description", "Country") == Counter(records)
 
 
-def test_a_large_file_is_unpacked_into_ordered_parts_with_headers(spark, tmp_path):
-    lines = [f"{n},A1" for n in range(100)]
-    rows = archive_rows({"a.csv": [HEADER, *lines]})
-    unpack_export(table(spark, rows[::-1], ARCHIVE_SCHEMA), str(tmp_path))
+def test_a_large_file_is_unpacked_unchanged_into_ordered_parts_with_its_header(spark, tmp_path):
+    lines = [f"{n},A1" for n in range(100)] + ["\t", ""]
+    rows = archive_rows({"a.csv": ["Own,Header", *lines]})
+    unpack_export(table(spark, rows[::-1], ARCHIVE_SCHEMA), str(tmp_path), part_lines=20)
     parts = [path.read_text().splitlines() for path in sorted(data_files(tmp_path))]
-    assert len(parts) > 1 and {part[0] for part in parts} == {HEADER}
+    assert len(parts) > 1 and {part[0] for part in parts} == {"Own,Header"}
     assert [text for part in parts for text in part[1:]] == lines
 
 
+def test_the_inferred_read_follows_an_archived_files_own_header(spark, tmp_path):
+    export = archive_rows({"a.csv": ["Invoice,Price,Quantity", "1,2.5,7"]})
+    lines = export_with_inferred_types(spark, write_folder(tmp_path, export=export))
+    assert bag(lines, "quantity", "price") == {(7, 2.5): 1}
+
+
+def test_tab_only_and_very_wide_lines_land_in_batch_and_stream(spark, tmp_path):
+    # The odd lines are made up for the test.
+    wide = ["2,A1,,,,,,UK" + "," * 21_000, '3,"A,1",,,,,,UK' + ',"x"' * 100_000]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([HEADER, "\t", "  ", "", " \t ", *wide]))
+    export, batch, streamed, state = (str(tmp_path / name) for name in ("in", "a", "b", "state"))
+    ingest_export(spark, export, batch)
+    follow_export(spark, export, streamed, state)
+    expected = [("\t", None, None), (" \t ", None, None), ("2", "A1", "UK"), ("3", "A,1", "UK")]
+    for uri in (batch, streamed):
+        assert bag(spark.read.parquet(uri), "Invoice", "StockCode", "Country") == Counter(expected)
+
+
+def test_each_file_is_read_by_its_own_header(cluster, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n" + "1,A1,MUG,2,,1.5,7.0,UK\n" * 500)
+    (tmp_path / "b [%].csv").write_text('\nprice,"a.b, c",CustomerID,QUANTITY\n2.5,x,8,3,surplus\n')
+    (tmp_path / "c.csv").write_text('\ufeffInvoice,"A.B, C",\n9,y,z\n')
+    session = cluster.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    lines = read_by_header(session, str(tmp_path))
+    assert lines.columns == [*HEADER.split(","), "a.b, c", "column_3"]
+    assert bag(lines) == {
+        ("1", "A1", "MUG", 2, None, 1.5, 7.0, "UK", None, None): 500,
+        (None, None, None, 3, None, 2.5, 8.0, None, "x", None): 1,
+        ("9", None, None, None, None, None, None, None, "y", "z"): 1,
+    }
+    (tmp_path / "d.csv").write_text("Customer ID,CustomerID\n1,2\n")
+    with pytest.raises(ValueError, match="d.csv names a column twice"):
+        read_by_header(session, str(tmp_path))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     files = {"big + odd%.csv": [f"line {n}" * (n % 3) for n in range(2000)], "small.csv": ["only"]}
     for name, lines in files.items():
@@ -104,3 +144,16 @@ def test_gate_limits_are_inclusive_and_a_rerun_publishes_nothing_twice(spark, tm
         assert {v.delivery_id: v.published_rows for v in verdicts} == {1: 4, 2: 10, 3: 0, 4: 0}
     for uri, rows in [(published, passing), (quarantine, failing)]:
         assert bag(spark.read.parquet(uri), *feed.columns) == bag(feed_table(spark, rows))
+
+
+def test_a_delivery_whose_verdict_changes_ends_on_one_side_only(spark, tmp_path):
+    def feed(doubled):
+        rows = [arrival(n, "2024-01-08", number, quantity=n) for number in (1, 2) for n in (1, 2)]
+        return feed_table(spark, rows + [row for row in rows if row["delivery_id"] == doubled])
+
+    published, quarantine = str(tmp_path / "published"), str(tmp_path / "quarantine")
+    for sound, doubled in [(1, 2), (2, 1)]:
+        verdicts = gate_deliveries(feed(doubled), published, quarantine).collect()
+        assert {v.delivery_id: v.published_rows for v in verdicts} == {sound: 2, doubled: 0}
+        assert bag(spark.read.parquet(published), "delivery_id") == {(sound,): 2}
+        assert bag(spark.read.parquet(quarantine), "delivery_id") == {(doubled,): 4}

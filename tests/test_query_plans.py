@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support import sample_folder
-from tillroll.queries import all_queries
+from tests.support import sample_folder, sql_rows
+from tillroll.queries import all_queries, sql_of
 
 
 @pytest.fixture
@@ -62,3 +62,13 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
 
 def test_checks_that_compare_no_rows_shuffle_none(plan_of):
     assert "hashpartitioning" not in plan_of("bronze_null_counts")
+
+
+def test_a_preview_sorts_nothing(spark, plan_of):
+    assert re.search("CollectLimit 10", plan_of("bronze_preview"))
+    assert all_queries()["bronze_preview"](spark, sample_folder("sf0.001")).count() == 10
+
+
+def test_sorted_names_arrive_in_order(cluster):
+    query, folder = all_queries()["names_by_preference"], sample_folder("sf0.001")
+    assert query(cluster, folder).collect() == sql_rows(sql_of(query), folder)

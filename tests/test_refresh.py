@@ -1,9 +1,10 @@
 import pytest
 
-from tests.support import bag, data_files, line, table
+from tests.support import HEADER, bag, data_files, line, table
 from tillroll.plans import refresh
 from tillroll.plans.lake import Lake
 from tillroll.plans.refresh import RefreshRecord, refresh_from_export, refresh_lake
+from tillroll.sources import scratch
 
 STAGES = ("bronze", "silver", "product_catalog")
 
@@ -77,3 +78,31 @@ def test_a_failed_stage_stops_the_later_ones(lake, new_lines, monkeypatch):
 def test_unknown_stages_are_refused(spark, new_lines, tmp_path):
     with pytest.raises(ValueError, match="platinum"):
         refresh_lake(Lake(spark, str(tmp_path)), new_lines, only=["platinum"])
+
+
+def test_a_changed_export_is_loaded_again_under_the_same_id(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    lake = Lake(spark, str(tmp_path / "lake"))
+    for name in ("a", None, "b"):
+        if name:
+            (tmp_path / "in" / f"{name}.csv").write_text(f"{HEADER}\n1,{name},MUG,1,,1,1,UK\n")
+        refresh_from_export(spark, str(tmp_path / "in"), lake.root, "monday")
+        assert writers(lake) == [3 if name == "b" else 1] * 3
+    assert bag(lake.read("product_catalog"), "stock_code") == {("a",): 1, ("b",): 1}
+
+
+def test_a_refresh_by_header_keeps_unknown_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Price,Quantity,Channel,CustomerID,Invoice\n2.5,7,bulk,1,9\n")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    refresh_from_export(spark, str(tmp_path / "a.csv"), lake.root, by_header=True)
+    assert bag(lake.read("silver"), "quantity", "price", "Channel") == {(7, 2.5, "bulk"): 1}
+    assert bag(lake.read("customer_features"), "monetary") == {(17.5,): 1}
+
+
+def test_a_missing_shared_folder_stops_a_refresh_before_it_writes(lake, new_lines, monkeypatch):
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "a.setting.that.nobody.made")
+    monkeypatch.setattr(lake.spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(lake.spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="all executors share"):
+        refresh_lake(lake, new_lines)
+    assert bag(lake.read("bronze"), "stock_code") == {("OLD",): 1}

@@ -4,8 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, data_files, table
-from tillroll.sources.scratch import materialize, scratch_folder
-from tillroll.sources.tables import GoldTable, SchemaMismatch, replace_partitions, replace_table
+from tillroll.sources import files
+from tillroll.sources.scratch import materialize, release, scratch_folder
+from tillroll.sources.tables import (
+    GoldTable,
+    SchemaMismatch,
+    read_table,
+    replace_partitions,
+    replace_table,
+)
 
 SCHEMA = "id int, name string"
 
@@ -63,12 +70,52 @@ def test_a_table_can_be_replaced_from_itself_and_by_nothing(stored):
     assert bag(stored.replace_rows(table(stored.spark, [(3, "new")], SCHEMA))) == {(3, "new"): 1}
 
 
-def test_foreign_files_are_read_but_never_replaced(spark, tmp_path):
-    replace_table(spark.range(3), str(tmp_path))
-    gold = GoldTable(spark, str(tmp_path))
+def test_other_tools_see_only_the_tables_own_columns(spark, stored):
+    stored.replace(table(spark, [(2, "new")], SCHEMA))
+    assert bag(spark.read.parquet(stored.uri)) == {(2, "new"): 1}
+
+
+def test_a_failed_load_leaves_the_earlier_line_table(spark, tmp_path):
+    uri = str(tmp_path / "bronze")
+    replace_table(spark.range(3), uri)
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(failing(spark.range(5)), uri)
+    assert spark.read.parquet(uri).count() == 3
+
+
+@pytest.mark.parametrize("renames, survivor", [(0, "old"), (1, "old"), (2, "new")])
+def test_a_writer_that_dies_during_the_swap_leaves_a_whole_table(
+    spark, stored, monkeypatch, renames, survivor
+):
+    remaining, rename = [None] * renames, files.rename
+
+    def rename_until_dead(*arguments):
+        if not remaining:
+            raise OSError("made to fail")
+        remaining.pop()
+        rename(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made to fail"):
+        patched.setattr(files, "rename", rename_until_dead)
+        stored.replace(table(spark, [(1, "new")], SCHEMA))
+    assert stored.exists() and bag(read_table(spark, stored.uri)) == {(1, survivor): 1}
+    stored.replace_rows(stored.read().withColumn("id", F.lit(2)))
+    assert bag(spark.read.parquet(stored.uri)) == {(2, survivor): 1}
+
+
+def test_a_delta_table_is_not_replaced_by_plain_files(spark, tmp_path):
+    (tmp_path / "_delta_log").mkdir()
     with pytest.raises(FileExistsError):
-        gold.replace(spark.range(5))
-    assert gold.read().count() == 3
+        GoldTable(spark, str(tmp_path)).replace(spark.range(5))
+
+
+def test_only_scratch_copies_can_be_released(spark, stored):
+    copy = materialize(stored.read())
+    own_files = copy.inputFiles()
+    release(copy)
+    assert not any(files.exists(spark, file) for file in own_files)
+    with pytest.raises(KeyError):
+        release(stored.read())
 
 
 def test_only_touched_and_expected_partitions_change(spark, tmp_path):

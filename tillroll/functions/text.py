@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes. The possessive loops
 # need no backtracking stack, so a pasted note of any length can be matched.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_CSV_FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
 
 
 def is_blank(text: Column) -> Column:
@@ -43,3 +44,14 @@ def is_csv_line(line: Column, fields: int | None = None) -> Column:
     """
     further = "*+" if fields is None else f"{{{fields - 1}}}"
     return line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){further}\z")
+
+
+def csv_fields(line: Column) -> Column:
+    """The values of a CSV line of any width. A field with broken quoting ends at the next comma."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

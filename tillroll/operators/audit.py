@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.columns import as_rows, named
 from tillroll.operators.rows import count_copies
-from tillroll.schema import standard_names
+from tillroll.schema import line_contents
 
 _COPIES = "_copies"
 
@@ -79,10 +79,8 @@ def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
         weighted = count_copies(table, _COPIES)
     else:
         weighted = table.withColumn(_COPIES, F.lit(1))
-    values = [
-        sum_or_zero(check.weight) if check.needs in (None, *table.columns) else F.lit(None)
-        for check in checks
-    ]
+    present = {None, *map(str.lower, table.columns)}
+    values = [sum_or_zero(c.weight) if c.needs in present else F.lit(None) for c in checks]
     return weighted.agg(F.array(*values).cast("array<bigint>").alias("values")).select(
         as_rows(
             {
@@ -99,12 +97,12 @@ def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def line_findings(lines: DataFrame) -> DataFrame:
     """The audit of a bronze or silver table, under any accepted spelling of its columns."""
     checks = [row_count(), duplicate_groups(), null_customers(), negative_quantities()]
-    return run_checks(standard_names(lines), checks)
+    return run_checks(line_contents(lines), checks)
 
 
 def gold_findings(table: DataFrame) -> DataFrame:
-    """The audit of any gold table; order values are checked where it has them."""
-    order_values = [nonpositive_aov()] if "aov" in table.columns else []
+    """The audit of any gold table, in its own spelling; order values are checked if it has any."""
+    order_values = [nonpositive_aov()] if "aov" in map(str.lower, table.columns) else []
     return run_checks(table, [row_count(), *null_counts(table), duplicate_surplus(), *order_values])
 
 

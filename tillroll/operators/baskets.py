@@ -89,9 +89,8 @@ def _basket_pairs(items: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("product"), F.col("chunks")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("facing"),
     )
-    cells = placed.groupBy(
-        "invoice", "chunks", F.least(own, facing).alias("low"), F.greatest(own, facing).alias("high")
-    ).agg(
+    cell = F.least(own, facing).alias("low"), F.greatest(own, facing).alias("high")
+    cells = placed.groupBy("invoice", "chunks", *cell).agg(
         F.collect_list(F.when(own <= facing, member)).alias("in_low"),
         F.collect_list(F.when(own > facing, member)).alias("in_high"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import as_rows
 from tillroll.functions.parsing import parse_number, parse_quantity, parse_timestamp
 from tillroll.operators.rows import count_copies, distinct_rows, expand_copies
-from tillroll.schema import COMPACT_CUSTOMER_NAME, LINE_SCHEMA, standard_names
+from tillroll.schema import COMPACT_CUSTOMER_NAME, LINE_SCHEMA, line_contents, standard_names
 from tillroll.sources.scratch import materialize
 
 # How cleaning reads the columns that may have landed as text.
@@ -70,16 +70,16 @@ def sale_lines(bronze: DataFrame) -> DataFrame:
 def clean_lines(bronze: DataFrame) -> DataFrame:
     """Silver: the sales of a bronze table, with exact copies counted once.
 
-    Copies are judged on the values as they landed. Two lines that become equal only through
-    stripping or converting were entered separately, and both stay. The optimizer moves the filter
-    below the deduplication, so only sales are shuffled.
+    Copies are judged on the values as they landed, whichever file or delivery brought them. Two
+    lines that become equal only through stripping or converting were entered separately, and both
+    stay. The optimizer moves the filter below the deduplication, so only sales are shuffled.
     """
-    return sale_lines(distinct_rows(bronze))
+    return sale_lines(distinct_rows(line_contents(bronze)))
 
 
 def clean_lines_as_landed(bronze: DataFrame) -> DataFrame:
     """The lines of ``clean_lines`` with quantity and price as they landed, and ``CustomerID``."""
-    lines = distinct_rows(standard_names(bronze))
+    lines = distinct_rows(line_contents(bronze))
     tidied = {"description": F.trim("description"), "invoice_date": typed(lines, "invoice_date")}
     sales = lines.where(is_sale(lines)).withColumns(tidied)
     return sales.withColumnRenamed("customer_id", COMPACT_CUSTOMER_NAME)
@@ -96,7 +96,7 @@ def split_lines(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     All copies of a row but one are a ``duplicate``; the last is judged by ``reject_reason``.
     """
-    lines = standard_names(bronze)
+    lines = line_contents(bronze)
     counted = materialize(count_copies(lines))
     outcomes = as_rows(
         [

@@ -7,7 +7,7 @@ from tillroll.functions.amounts import line_amount, rounded, sum_or_zero
 from tillroll.functions.calendar import month_of
 from tillroll.operators.cleaning import conform_silver, has_keys, is_sale, reject_reason
 from tillroll.operators.rows import count_copies, distinct_rows
-from tillroll.schema import standard_names
+from tillroll.schema import gold_names, line_contents, standard_names
 
 # Sums of doubles differ in their last digits with the order in which they are added.
 _RELATIVE_TOLERANCE = 1e-9
@@ -21,7 +21,7 @@ def monthly_balance(bronze: DataFrame, silver: DataFrame, performance: DataFrame
     Each layer is measured on its own table, so that a stale or damaged one stands out.
     """
     month = month_of().alias("month_start")
-    lines = standard_names(bronze)
+    lines = line_contents(bronze)
     of_bronze = (
         count_copies(lines)
         .groupBy(month)
@@ -41,7 +41,7 @@ def monthly_balance(bronze: DataFrame, silver: DataFrame, performance: DataFrame
             F.sum(line_amount()).alias("silver_revenue"),
         )
     )
-    of_gold = performance.groupBy(month).agg(
+    of_gold = gold_names(performance).groupBy(month).agg(
         F.sum("sales_volume").alias("gold_units"), F.sum("revenue").alias("gold_revenue")
     )
     layers = of_bronze.unionByName(of_silver, allowMissingColumns=True).unionByName(
@@ -68,7 +68,7 @@ def revenue_outside_silver(bronze: DataFrame) -> DataFrame:
 
     Guests' purchases and returns never reach silver, so gold's revenue is not the shop's.
     """
-    lines = distinct_rows(standard_names(bronze).where(F.col("invoice").isNotNull()))
+    lines = distinct_rows(line_contents(bronze).where(F.col("invoice").isNotNull()))
     by_guest = ~has_keys(lines) & (F.col("quantity") > 0)
     kinds = {
         "reported_revenue": F.when(is_sale(lines), line_amount()),
@@ -85,7 +85,7 @@ def table_totals(table: DataFrame, with_amount: bool = True) -> DataFrame:
 
     The amount is revenue, monetary value or the worth of the lines; null if there is none.
     """
-    rows = standard_names(table)
+    rows = gold_names(standard_names(table))
     amounts = {"price": line_amount(), "monetary": F.col("monetary"), "revenue": F.col("revenue")}
     held = [amount for name, amount in amounts.items() if with_amount and name in rows.columns]
     return rows.agg(

@@ -11,7 +11,7 @@ from tillroll.operators.reconciliation import monthly_balance, unbalanced_months
 from tillroll.plans.gold import read_gold
 from tillroll.sources.reports import save_report
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import GoldTable, replace_table
+from tillroll.sources.tables import GoldTable, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,7 @@ _GOLD_HEADINGS = {
     "customer_features": "=== GOLD CUSTOMERS AI ===",
     "business_performance": "=== GOLD BUSINESS PERFORMANCE ===",
     "product_catalog": "=== GOLD PRODUCT CATALOG ===",
+    "customer_segments": "=== CUSTOMER SEGMENTS ===",
 }
 _GOLD_LABELS = {
     "row_count": "Row count",
@@ -50,7 +51,7 @@ def audit_bronze(
     spark: SparkSession, bronze_uri: str, marker_uri: str, report_uri: str | None = None
 ) -> DataFrame:
     """Confirm a bronze load: list its columns and row count, and write its marker table."""
-    bronze = spark.read.parquet(bronze_uri)
+    bronze = read_table(spark, bronze_uri)
     marker_rows = write_marker(bronze, marker_uri).agg(F.count("*")).scalar()
     summary = schema_summary(bronze)
     if report_uri:
@@ -63,13 +64,17 @@ def audit_bronze(
 
 def audit_lines(spark: SparkSession, table_uris: Mapping[str, str], report_uri: str) -> DataFrame:
     """Audit stored line tables, given by name, and save one titled report section for each."""
-    tables = {name: spark.read.parquet(uri) for name, uri in table_uris.items()}
+    return report_lines({n: read_table(spark, uri) for n, uri in table_uris.items()}, report_uri)
+
+
+def report_lines(tables: Mapping[str, DataFrame], report_uri: str) -> DataFrame:
+    """``audit_lines`` for tables that have been opened."""
     findings = materialize(by_table({name: line_findings(rows) for name, rows in tables.items()}))
     sections = [
         [*_title(name), *(_entry(_LINE_LABELS[row.metric], row) for row in rows)]
         for name, rows in _in_report_order(findings, tables).items()
     ]
-    save_report(spark, report_uri, sections)
+    save_report(findings.sparkSession, report_uri, sections)
     return findings.select("table_name", "metric", "value")
 
 
@@ -79,13 +84,27 @@ def audit_silver(spark: SparkSession, silver_uri: str, report_uri: str) -> DataF
 
 
 def audit_gold(
-    spark: SparkSession, gold_uri: str, report_uri: str, file_format: str = "parquet"
+    spark: SparkSession,
+    gold_uri: str,
+    report_uri: str,
+    file_format: str = "parquet",
+    segments_uri: str | None = None,
 ) -> DataFrame:
-    """Audit the stored gold tables for size, nulls, repeated rows and non-positive order values."""
+    """Audit the stored gold tables for size, nulls, repeated rows and non-positive order values.
+
+    The tables may come from another system. A segment table is audited too if it is named.
+    """
     tables = read_gold(spark, gold_uri, file_format)
+    if segments_uri:
+        tables["customer_segments"] = GoldTable(spark, segments_uri, file_format).read()
+    return report_gold(tables, report_uri)
+
+
+def report_gold(tables: Mapping[str, DataFrame], report_uri: str) -> DataFrame:
+    """``audit_gold`` for tables that have been opened."""
     findings = materialize(by_table({name: gold_findings(rows) for name, rows in tables.items()}))
-    ordered = _in_report_order(findings, tables)
-    save_report(spark, report_uri, [_gold_section(name, rows) for name, rows in ordered.items()])
+    sections = [_gold_section(*table) for table in _in_report_order(findings, tables).items()]
+    save_report(findings.sparkSession, report_uri, sections)
     return findings.drop("position")
 
 
@@ -100,8 +119,8 @@ def reconcile_layers(
     """Balance the stored layers month by month, and report the months in which they disagree."""
     balance = materialize(
         monthly_balance(
-            spark.read.parquet(bronze_uri),
-            spark.read.parquet(silver_uri),
+            read_table(spark, bronze_uri),
+            read_table(spark, silver_uri),
             GoldTable(spark, performance_uri, file_format).read(),
         )
     )

@@ -3,24 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import literal_table
 from tillroll.operators.deliveries import delivery_verdicts
-from tillroll.operators.lookup import lookup
 from tillroll.operators.uploads import check_lines, typed_records
 from tillroll.session import side_by_side
-from tillroll.sources.csv_export import read_export, read_inferred
+from tillroll.sources import compaction
+from tillroll.sources.csv_export import read_by_header, read_export, read_inferred
 from tillroll.sources.line_archive import archive_files
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import replace_partitions, replace_table
+from tillroll.sources.tables import partition_values, replace_partitions, replace_table
 
 
 def ingest_export(
-    spark: SparkSession, csv_uri: str, bronze_uri: str, infer_types: bool = False
+    spark: SparkSession,
+    csv_uri: str,
+    bronze_uri: str,
+    infer_types: bool = False,
+    by_header: bool = False,
 ) -> DataFrame:
     """Replace the bronze table with every record of a CSV export, under the header's names.
 
-    Nothing is cleaned. The two locations may be on different file systems.
+    Nothing is cleaned. Fields are taken by position, or with ``by_header`` as each file names them.
+    The two locations may be on different file systems.
     """
-    read = read_inferred if infer_types else read_export
+    if infer_types and by_header:
+        raise ValueError("Types can be inferred only for files that share one header")
+    read = read_inferred if infer_types else read_by_header if by_header else read_export
     return replace_table(read(spark, csv_uri), bronze_uri)
 
 
@@ -62,17 +70,43 @@ def gate_deliveries(feed: DataFrame, published_uri: str, quarantine_uri: str) ->
     """Publish each delivery that passes its audit, whole and unchanged, and quarantine the rest.
 
     Every delivery is one partition, so running it again replaces it instead of doubling it, and
-    deliveries from earlier runs stay. Returns the verdicts with the ``published_rows`` read back.
+    deliveries from earlier runs stay. One whose verdict has changed is emptied on its former side.
+    Returns the verdicts with the ``published_rows`` read back.
     """
     spark = feed.sparkSession
     verdicts = materialize(delivery_verdicts(feed))
+    has_passed = dict(verdicts.select("delivery_id", "passed").collect())
 
     def store(passed: bool, uri: str) -> None:
-        chosen = verdicts.where(F.col("passed") == passed).select("delivery_id")
-        rows = lookup(feed, chosen, ["delivery_id"], "semi")
-        replace_partitions(rows.hint("rebalance", "delivery_id"), uri, "delivery_id")
+        chosen = {number for number in has_passed if has_passed[number] == passed}
+        present = set(map(int, partition_values(spark, uri, "delivery_id")))
+        rows = feed.where(F.col("delivery_id").isin(chosen)).hint("rebalance", "delivery_id")
+        replace_partitions(rows, uri, "delivery_id", present & has_passed.keys() - chosen)
 
     side_by_side(spark, [lambda: store(True, published_uri), lambda: store(False, quarantine_uri)])
     published = spark.read.schema(feed.schema).parquet(published_uri)
-    counts = published.groupBy("delivery_id").agg(F.count("*").alias("published_rows"))
+    judged = published.where(F.col("delivery_id").isin(list(has_passed)))
+    counts = judged.groupBy("delivery_id").agg(F.count("*").alias("published_rows"))
     return verdicts.join(counts, "delivery_id", "left").fillna({"published_rows": 0})
+
+
+def compact_table(
+    spark: SparkSession, table_uri: str, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files of a Parquet table that is partitioned by one column.
+
+    Only partitions with more files than their size calls for are rewritten, and no row changes.
+    Returns each ``partition`` with its ``files_before``, ``bytes_before`` and ``files_after``.
+    """
+    column = compaction.partition_column(spark, table_uri)
+    compaction.recover(spark, table_uri, column)
+    before = compaction.footprints(spark, table_uri, column)
+    needed = {value: size.files_needed(target_bytes) for value, size in before.items()}
+    crowded = {value: count for value, count in needed.items() if before[value].files > count}
+    compaction.compact_partitions(spark, table_uri, column, crowded)
+    after = compaction.footprints(spark, table_uri, column)
+    return literal_table(
+        spark,
+        [(value, *size, after[value].files) for value, size in before.items()],
+        "partition string, files_before bigint, bytes_before bigint, files_after bigint",
+    )

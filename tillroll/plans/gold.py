@@ -13,8 +13,10 @@ from tillroll.operators.products import catalog, sorted_names
 from tillroll.operators.sales import performance
 from tillroll.operators.segment_reports import reporting_facts
 from tillroll.plans.silver import read_silver
+from tillroll.schema import gold_names, spelled_like
 from tillroll.session import side_by_side
 from tillroll.sources import files
+from tillroll.sources.scratch import shared_folder
 from tillroll.sources.tables import GoldTable, replace_table
 
 # How each gold table is derived and stored. The customer table feeds the segment model, so its
@@ -52,6 +54,7 @@ def build_gold(
 
     The customer table keeps its schema unless ``replace_schema`` is set. Returns them by name.
     """
+    shared_folder(spark)
     silver = read_silver(spark, silver_uri)
     jobs = (partial(publish, n, silver, gold_uri, file_format, replace_schema) for n in GOLD_TABLES)
     return dict(zip(GOLD_TABLES, side_by_side(spark, jobs)))
@@ -72,7 +75,7 @@ def read_lookups(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored product names and customer segments."""
     tables = read_gold(spark, gold_uri, file_format, ["product_catalog", "customer_segments"])
-    return tables["product_catalog"], tables["customer_segments"]
+    return gold_names(tables["product_catalog"]), gold_names(tables["customer_segments"])
 
 
 def build_segments(
@@ -84,9 +87,13 @@ def build_segments(
     rank_by_value: bool = True,
     replace_schema: bool = False,
 ) -> DataFrame:
-    """Cluster the stored gold customer table, replace the segment table, and return it."""
+    """Cluster the stored gold customer table, replace the segment table, and return it.
+
+    The customer table may come from another system; the segment table is spelled like it.
+    """
     features = GoldTable(spark, features_uri, file_format).read()
-    segments = cluster_customers(features, seed=seed, rank_by_value=rank_by_value)
+    labelled = cluster_customers(gold_names(features), seed=seed, rank_by_value=rank_by_value)
+    segments = spelled_like(labelled, features)
     table = GoldTable(spark, segments_uri, file_format)
     return table.replace(segments) if replace_schema else table.replace_rows(segments)
 
@@ -99,7 +106,7 @@ def build_segment_model(
     seed: int = SEED,
 ) -> DataFrame:
     """Train a segment model on the stored customer table, save it, and describe it as saved."""
-    features = GoldTable(spark, features_uri, file_format).read()
+    features = gold_names(GoldTable(spark, features_uri, file_format).read())
     train_model(features, seed=seed).save(spark, model_uri)
     return SegmentModel.load(spark, model_uri).describe(features)
 
@@ -113,7 +120,8 @@ def assign_segments(
 ) -> DataFrame:
     """Label a stored customer table with a saved model, and replace the segment table."""
     customers = GoldTable(spark, customers_uri, file_format).read()
-    segments = SegmentModel.load(spark, model_uri).assign(customers).drop("cluster", "distance")
+    labelled = SegmentModel.load(spark, model_uri).assign(gold_names(customers))
+    segments = spelled_like(labelled.drop("cluster", "distance"), customers)
     return GoldTable(spark, segments_uri, file_format).replace_rows(segments)
 
 

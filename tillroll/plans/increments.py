@@ -2,21 +2,21 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
-from typing import NamedTuple
+from datetime import date, datetime
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.calendar import wall_clock
+from tillroll.functions.calendar import day_of, wall_clock
 from tillroll.functions.columns import literal_table
 from tillroll.operators.cleaning import is_sale
 from tillroll.operators.rows import mark_new
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
-from tillroll.sources import files
-from tillroll.sources.tables import check_schema, partition_value
+from tillroll.sources import compaction, files
+from tillroll.sources.tables import check_schema, partition_values
 
 MONTH = "invoice_month"
 UNDATED = 0
@@ -37,9 +37,9 @@ def month_key(time: str = "invoice_date") -> Column:
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(UNDATED))
 
 
-def month_key_of(moment: datetime) -> int:
-    """The ``month_key`` of one moment."""
-    return moment.year * 100 + moment.month
+def month_key_of(moment: date | None) -> int:
+    """The ``month_key`` of one day or moment."""
+    return moment.year * 100 + moment.month if moment else UNDATED
 
 
 def since(moment: datetime, time: str = "invoice_date") -> Column:
@@ -47,23 +47,31 @@ def since(moment: datetime, time: str = "invoice_date") -> Column:
     return (F.col(MONTH) >= month_key_of(moment)) & (F.col(time) >= wall_clock(moment))
 
 
-class _Partition(NamedTuple):
-    increment: int
-    month: int
-    uri: str
+def lines_per_day(lines: DataFrame) -> dict[date | None, int]:
+    """How many lines each day has; undated ones count under None."""
+    return dict(lines.groupBy(day_of()).count().collect())
+
 
-    @classmethod
-    def at(cls, uri: str) -> "_Partition":
-        return cls(int(partition_value(uri, "increment")), int(partition_value(uri, MONTH)), uri)
+def on_days(days: Collection[date | None], time: str = "invoice_date") -> Column:
+    """A filter for the rows of some days. A range per month lets the scan skip row groups."""
+    options = [f"{time} IS NULL" if None in days else "false"]
+    for _, in_month in groupby(sorted(filter(None, days)), month_key_of):
+        own = list(in_month)
+        span = f"TIMESTAMP_NTZ'{own[0]}' AND TIMESTAMP_NTZ'{own[-1]} 23:59:59.999999'"
+        numbers = ", ".join(str(day.day) for day in own)
+        options.append(f"{time} BETWEEN {span} AND day({time}) IN ({numbers})")
+    return F.expr(" OR ".join(options))
 
 
 @dataclass(frozen=True)
 class IncrementalSilver:
-    """Silver lines under ``increment=<n>/invoice_month=<month>``, for one writer at a time.
+    """Silver lines in one folder per ``invoice_month``, for one writer at a time.
 
-    Every merge adds the next increment, which counts once its success marker exists. A failed
-    merge is therefore invisible and is overwritten by the next. Tables derived from this one note
-    the last increment they have seen, which lets them catch up exactly once.
+    Every merge adds files whose rows carry the next ``increment``. Tables derived from this one
+    note the last increment they have seen, which lets them catch up exactly once. A merge that
+    breaks off has added all, some or none of its lines, and repeating it adds the rest. A month is
+    compacted once it has twice the files it needs and ``spare_files`` more, so the cost of a merge
+    doesn't grow with the number of merges before it.
 
     Lines are compared before descriptions are stripped, so a description that had padding is
     also kept as it landed, in ``padded_description``.
@@ -71,21 +79,15 @@ class IncrementalSilver:
 
     spark: SparkSession
     uri: str
+    spare_files: int = 32
 
     def last_increment(self) -> int:
-        """The number of the last complete increment; 0 before the first."""
-        markers = files.matching(self.spark, files.child(self.uri, "increment=*", "_SUCCESS"))
-        return max((int(partition_value(uri, "increment")) for uri in markers), default=0)
-
-    def _partitions(self) -> list[_Partition]:
-        """The folders of all complete increments."""
-        last = self.last_increment()
-        folders = files.matching(self.spark, files.child(self.uri, "increment=*", f"{MONTH}=*"))
-        return [found for found in map(_Partition.at, folders) if found.increment <= last]
+        """The number of the last increment; 0 before the first."""
+        return self._progress()[0]
 
     def months(self) -> dict[int, int]:
-        """For each month with lines, the last increment that added some. Reads no data."""
-        return {found.month: found.increment for found in sorted(self._partitions())}
+        """For each month with lines, the last increment that added some."""
+        return self._progress()[1]
 
     def no_lines(self) -> DataFrame:
         """An empty table with the columns of ``stored``."""
@@ -94,17 +96,15 @@ class IncrementalSilver:
     def stored(self, months: Collection[int] | None = None, after: int = 0) -> DataFrame:
         """Stored rows with their bookkeeping columns, of some ``months`` and later increments.
 
-        The files of other months and of the increments through ``after`` are not even listed.
+        The files of months that are not wanted or have gained nothing since are not even listed.
         """
-        folders = [
-            found.uri
-            for found in self._partitions()
-            if found.increment > after and (months is None or found.month in months)
-        ]
-        if not folders:
-            return self.no_lines()
-        reader = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.uri)
-        return reader.parquet(*folders)
+        gained = {month for month, last in self.months().items() if last > after}
+        rows = self._rows_of(gained if months is None else gained & set(months))
+        return rows.where(F.col("increment") > after) if after else rows
+
+    def on_days(self, days: Collection[date | None]) -> DataFrame:
+        """The stored rows of some days."""
+        return self.stored(set(map(month_key_of, days))).where(on_days(days))
 
     def read(self) -> DataFrame:
         """Silver, equal to what ``clean_lines`` makes of all the merged lines together."""
@@ -115,27 +115,68 @@ class IncrementalSilver:
 
         A line that is sent again adds nothing, however much later, so replays are harmless.
         """
-        sales, last = _in_stored_form(lines), self.last_increment()
-        history = self._possible_copies(sales) if last else self.no_lines()
+        sales, (last, months) = _in_stored_form(lines), self._progress()
+        history = self._possible_copies(sales) if months else self.no_lines()
         unseen = mark_new(history, sales).where("is_new").drop("is_new")
-        laid_out = unseen.withColumn(MONTH, month_key()).hint("rebalance", MONTH)
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(MONTH).parquet(files.child(self.uri, f"increment={last + 1}"))
+        stamped = unseen.withColumns({"increment": F.lit(last + 1), MONTH: month_key()})
+        laid_out = stamped.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "invoice_date")
+
+        # Appending in place would also commit what the tasks of an earlier, killed job left behind.
+        staging = files.OwnFolder(self.spark, self.uri, "_merging")
+        try:
+            laid_out.write.parquet(staging.uri, "append", MONTH)
+            gained = list(map(int, partition_values(self.spark, staging.uri, MONTH)))
+            files.write_json(self.spark, self._note_uri, {"last": last + 1})
+            for month in gained:
+                self._move_in(staging.uri, f"{MONTH}={month}")
+        finally:
+            staging.remove()
+        self._compact([month for month in gained if month in months])
+        months |= dict.fromkeys(gained, last + 1)
+        files.write_json(self.spark, self._note_uri, {"last": last + 1, "months": months})
+
+    @property
+    def _note_uri(self) -> str:
+        return files.child(self.uri, "_increments.json")
+
+    def _progress(self) -> tuple[int, dict[int, int]]:
+        """The note only spares a scan. While it is incomplete, the rows themselves are asked."""
+        note = files.read_progress(self.spark, self._note_uri)
+        if "months" in note:
+            return note["last"], {int(month): last for month, last in note["months"].items()}
+        compaction.recover(self.spark, self.uri, MONTH)
+        folders = partition_values(self.spark, self.uri, MONTH)
+        months = dict(folders and self._rows_of(folders).groupBy(MONTH).max("increment").collect())
+        return max([note.get("last", 0), *months.values()]), months
+
+    def _rows_of(self, months: Collection[int | str]) -> DataFrame:
+        if not months:
+            return self.no_lines()
+        reader = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.uri)
+        return reader.parquet(*(files.child(self.uri, f"{MONTH}={month}") for month in months))
 
     def _possible_copies(self, sales: DataFrame) -> DataFrame:
-        """Narrow the history before it is shuffled: a copy has the same time and invoice."""
-        time = F.col("invoice_date")
-        extent = sales.agg(F.collect_set(month_key()), F.min(time), F.count("*"))
-        months, earliest, count = extent.first()
-        history = self.stored(months)
-        if earliest:
-            history = history.where(time.isNull() | (time >= wall_clock(earliest)))
-        if count * _BYTES_PER_BROADCAST_KEY > broadcast_limit(self.spark):
+        """Narrow the history before it is shuffled: a copy has the same day and invoice."""
+        days = lines_per_day(sales)
+        history = self.on_days(days)
+        if sum(days.values()) * _BYTES_PER_BROADCAST_KEY > broadcast_limit(self.spark):
             return history
         invoices = F.broadcast(sales.select(F.xxhash64("invoice").alias("invoice_hash")))
         return history.join(invoices, F.xxhash64("invoice") == F.col("invoice_hash"), "semi")
 
+    def _move_in(self, staging_uri: str, folder: str) -> None:
+        source, target = files.child(staging_uri, folder), files.child(self.uri, folder)
+        if not files.exists(self.spark, target):
+            files.rename(self.spark, source, target)
+        for name in list(files.data_files(self.spark, source)):
+            files.rename(self.spark, files.child(source, name), files.child(target, name))
+
+    def _compact(self, months: Collection[int]) -> None:
+        sizes = compaction.footprints(self.spark, self.uri, MONTH, months)
+        needed = {month: sizes[month].files_needed(compaction.TARGET_FILE_BYTES) for month in sizes}
+        crowded = {m: n for m, n in needed.items() if sizes[m].files > 2 * n + self.spare_files}
+        compaction.compact_partitions(self.spark, self.uri, MONTH, crowded)
+
 
 def _in_stored_form(lines: DataFrame) -> DataFrame:
     """The sales among raw lines, stripped without losing what tells two landed lines apart."""

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.increments import IncrementalSilver
+from tillroll.schema import FEED_SCHEMA
 from tillroll.sources import files
-from tillroll.sources.tables import GoldTable
+from tillroll.sources.tables import GoldTable, read_table
 
 _LINE_TABLES = {
     "bronze": "bronze/invoice_lines",
@@ -14,20 +15,28 @@ _LINE_TABLES = {
     "late_lines": "bronze/late_lines",
     "silver": "silver/invoice_lines",
 }
+_DELIVERY_TABLES = {
+    "published": "bronze/deliveries",
+    "quarantine": "bronze/quarantined_deliveries",
+}
 _INCREMENTAL_TABLES = {
     "merged_silver": "silver/merged_lines",
     "on_time_silver": "silver/on_time_lines",
 }
-_REPORTS = {
+_FILES = {
     "bronze_report": "reports/bronze_audit.txt",
     "silver_report": "reports/silver_audit.txt",
     "gold_report": "reports/gold_audit.txt",
+    "segment_model": "models/segments.json",
 }
+_BELOW_GOLD = {**_LINE_TABLES, **_DELIVERY_TABLES, **_INCREMENTAL_TABLES}
+# The gold tables that are kept up by increments are Parquet, whatever the lake's gold format.
+_KEPT_UP = ("merged_", "hourly_sales", "sessions")
 
 
 @dataclass(frozen=True)
 class Lake:
-    """All layers below one root: ``bronze/``, ``silver/``, ``gold/`` and ``reports/``."""
+    """All layers below one root: ``bronze/``, ``silver/``, ``gold/``, reports and models."""
 
     spark: SparkSession
     root: str
@@ -39,14 +48,26 @@ class Lake:
         return files.child(self.root, "gold")
 
     def uri(self, name: str) -> str:
-        """The location of a line table or report; any other name is that of a gold table."""
-        place = {**_LINE_TABLES, **_INCREMENTAL_TABLES, **_REPORTS}.get(name)
+        """The location of a line table, report or model; any other name is that of a gold table."""
+        place = {**_BELOW_GOLD, **_FILES}.get(name)
         return files.child(self.root, place) if place else files.child(self.gold_uri, name)
 
+    def table(self, name: str) -> GoldTable:
+        """A table in its file format, to be replaced as a whole."""
+        is_parquet = name in _BELOW_GOLD or name.startswith(_KEPT_UP)
+        return GoldTable(self.spark, self.uri(name), "parquet" if is_parquet else self.gold_format)
+
+    def tables(self) -> list[str]:
+        """The names of all tables that are stored."""
+        names = [*_BELOW_GOLD, *sorted(files.data_files(self.spark, self.gold_uri))]
+        return [name for name in names if self.table(name).exists()]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name in _LINE_TABLES:
-            return self.spark.read.parquet(self.uri(name))
+            return read_table(self.spark, self.uri(name))
+        if name in _DELIVERY_TABLES:
+            return self.spark.read.schema(FEED_SCHEMA).parquet(self.uri(name))
         if name in _INCREMENTAL_TABLES:
             return IncrementalSilver(self.spark, self.uri(name)).read()
-        return GoldTable(self.spark, self.uri(name), self.gold_format).read()
+        return self.table(name).read()

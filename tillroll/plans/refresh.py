@@ -16,7 +16,8 @@ from tillroll.plans.lake import Lake
 from tillroll.plans.silver import build_silver
 from tillroll.session import side_by_side
 from tillroll.sources import files
-from tillroll.sources.csv_export import read_export
+from tillroll.sources.csv_export import export_version, read_by_header, read_export
+from tillroll.sources.scratch import shared_folder
 from tillroll.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -26,11 +27,15 @@ LAKE_TABLES = ("bronze", "marker", "silver", *GOLD_TABLES, "customer_segments")
 
 @dataclass(frozen=True)
 class Stage:
-    """One job of a refresh. ``touches`` names everything in the lake that it reads or writes."""
+    """One job of a refresh. ``touches`` names everything in the lake that it reads or writes.
+
+    ``source_version`` stands for the state of what it reads from outside the lake.
+    """
 
     name: str
     touches: Sequence[str]
     job: Callable[[], object]
+    source_version: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,8 @@ class RefreshRecord:
         return files.child(self.lake.root, "_runs", *names)
 
     def _fingerprints(self, stage: Stage) -> dict[str, str | None]:
-        return {n: files.fingerprint(self.lake.spark, self.lake.uri(n)) for n in stage.touches}
+        own = {n: files.fingerprint(self.lake.spark, self.lake.uri(n)) for n in stage.touches}
+        return {**own, "source": stage.source_version}
 
     def start_run(self, refresh_id: str) -> int:
         """Note that a run begins, and return its number."""
@@ -67,7 +73,7 @@ class RefreshRecord:
         return entry.get("refresh_id") == refresh_id and entry["files"] == self._fingerprints(stage)
 
 
-def _steps(lake: Lake, lines: DataFrame) -> list[list[Stage]]:
+def _steps(lake: Lake, lines: DataFrame, version: str | None) -> list[list[Stage]]:
     """The stages in order. Those in one list don't depend on each other."""
     spark, uri, gold_format = lake.spark, lake.uri, lake.gold_format
 
@@ -84,7 +90,7 @@ def _steps(lake: Lake, lines: DataFrame) -> list[list[Stage]]:
     segment = partial(build_segments, file_format=gold_format)
     gold_audit = partial(audit_gold, spark, lake.gold_uri, uri("gold_report"), gold_format)
     return [
-        [Stage("bronze", ["bronze"], partial(replace_table, lines, uri("bronze")))],
+        [Stage("bronze", ["bronze"], partial(replace_table, lines, uri("bronze")), version)],
         [
             between("silver", build_silver, "bronze", "silver"),
             between("bronze_audit", audit_bronze, "bronze", "marker", "bronze_report"),
@@ -102,14 +108,18 @@ def refresh_lake(
     lines: DataFrame,
     refresh_id: str | None = None,
     only: Collection[str] | None = None,
+    source_version: str | None = None,
 ) -> None:
     """Replace every layer of a lake from raw lines. A failed stage raises and ends the run.
 
     ``refresh_id`` names the input, for example by its export date. A further run under the same id
     skips the stages that are finished, and redoes those whose output is older, half-written or
-    built from input that has changed. ``only`` limits the run to the stages named.
+    built from input that has changed. The lines count as changed when ``source_version`` has.
+    ``only`` limits the run to the stages named.
     """
-    steps = _steps(lake, lines)
+    # A cluster without scratch space would otherwise fail only after layers had been replaced.
+    shared_folder(lake.spark)
+    steps = _steps(lake, lines, source_version)
     known = {stage.name for step in steps for stage in step}
     wanted = known if only is None else set(only)
     if wanted - known:
@@ -142,8 +152,15 @@ def refresh_from_export(
     root: str,
     refresh_id: str | None = None,
     file_format: str = "parquet",
+    by_header: bool = False,
 ) -> DataFrame:
-    """Take a CSV export through bronze, silver, gold, segments and audits; return the totals."""
+    """Take a CSV export through bronze, silver, gold, segments and audits; return the totals.
+
+    Fields are taken by position. With ``by_header`` each file's own header names them, and unknown
+    columns are kept in bronze and silver.
+    """
     lake = Lake(spark, root, file_format)
-    refresh_lake(lake, read_export(spark, csv_uri), refresh_id)
+    version = export_version(spark, csv_uri) if refresh_id else None
+    lines = (read_by_header if by_header else read_export)(spark, csv_uri)
+    refresh_lake(lake, lines, refresh_id, source_version=version)
     return lake_totals(lake)

@@ -9,12 +9,12 @@ from tillroll.operators.cleaning import (
     split_lines,
 )
 from tillroll.session import side_by_side
-from tillroll.sources.tables import replace_table
+from tillroll.sources.tables import read_table, replace_table
 
 
 def read_silver(spark: SparkSession, silver_uri: str) -> DataFrame:
     """A stored silver table of either form, under the standard names and types."""
-    return conform_silver(spark.read.parquet(silver_uri))
+    return conform_silver(read_table(spark, silver_uri))
 
 
 def build_silver(
@@ -25,14 +25,14 @@ def build_silver(
     With ``as_landed``, quantity and price keep their types and the customer is ``CustomerID``.
     """
     clean = clean_lines_as_landed if as_landed else clean_lines
-    return replace_table(clean(spark.read.parquet(bronze_uri)), silver_uri)
+    return replace_table(clean(read_table(spark, bronze_uri)), silver_uri)
 
 
 def build_silver_with_rejects(
     spark: SparkSession, bronze_uri: str, silver_uri: str, rejects_uri: str
 ) -> DataFrame:
     """Replace silver and a table of all the rows that cleaning removed; return the latter."""
-    silver, rejects = split_lines(spark.read.parquet(bronze_uri))
+    silver, rejects = split_lines(read_table(spark, bronze_uri))
     _, stored_rejects = side_by_side(
         spark,
         [lambda: replace_table(silver, silver_uri), lambda: replace_table(rejects, rejects_uri)],

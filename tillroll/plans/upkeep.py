@@ -17,11 +17,19 @@ from tillroll.operators.customers import combined_totals, purchase_totals, with_
 from tillroll.operators.products import catalog
 from tillroll.operators.sales import hourly_totals, performance
 from tillroll.operators.sessions import SESSION_GAP_MINUTES, buying_sessions
-from tillroll.plans.increments import MONTH, IncrementalSilver, month_key, month_key_of, since
+from tillroll.plans.increments import (
+    MONTH,
+    IncrementalSilver,
+    lines_per_day,
+    month_key,
+    month_key_of,
+    on_days,
+    since,
+)
 from tillroll.plans.lake import Lake
 from tillroll.session import side_by_side
 from tillroll.sources import files
-from tillroll.sources.tables import GoldTable, partition_value, replace_partitions
+from tillroll.sources.tables import GoldTable, partition_values, replace_partitions
 
 
 def upsert_customers(silver: IncrementalSilver, table: GoldTable) -> None:
@@ -35,8 +43,11 @@ def upsert_customers(silver: IncrementalSilver, table: GoldTable) -> None:
     applied = 0 if stored is None else stored.agg(F.max("increment")).first()[0] or 0
     if stored is not None and applied >= max(silver.months().values(), default=0):
         return
-    added = purchase_totals(silver.stored(after=applied), "increment")
-    parts = added.withColumn("first_increment", F.col("increment"))
+    table.replace(_with_lines_added(stored, silver.stored(after=applied)))
+
+
+def _with_lines_added(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
+    parts = purchase_totals(lines, "increment").withColumn("first_increment", F.col("increment"))
     if stored is not None:
         parts = parts.unionByName(stored.drop("recency"))
     totals = parts.groupBy("customer_id").agg(
@@ -44,7 +55,7 @@ def upsert_customers(silver: IncrementalSilver, table: GoldTable) -> None:
         F.min("first_increment").alias("first_increment"),
         F.max("increment").alias("increment"),
     )
-    table.replace(with_recency(totals))
+    return with_recency(totals)
 
 
 def upsert_catalog(lines: DataFrame, table: GoldTable) -> DataFrame:
@@ -79,20 +90,35 @@ class MonthlyTable:
 
     def catch_up(self) -> list[int]:
         """Apply the increments not seen yet, and return the months in which they have lines."""
-        applied = files.read_progress(self.silver.spark, self._note_uri).get("increment", 0)
+        note = files.read_progress(self.silver.spark, self._note_uri)
+        applied = note.get("increment", 0)
         gained = {month: last for month, last in self.silver.months().items() if last > applied}
         if gained:
-            increment = max(gained.values())
-            self._apply(gained, applied, increment)
+            increment, doubtful = max(gained.values()), note.get("rewriting", [])
+            if applied and not doubtful:
+                self._update(applied, increment)
+            else:
+                self._recount({*gained, *doubtful}, increment)
             self._note_applied(increment)
         return sorted(gained)
 
+    def rebuild(self) -> None:
+        """Derive every month anew, as is needed once lines have been taken out of silver."""
+        increment = self.silver.last_increment()
+        self._recount({*self.silver.months(), *self._stored_months()}, increment)
+        self._note_applied(increment)
+
     @property
     def _note_uri(self) -> str:
         return files.child(self.uri, "_applied.json")
 
-    def _note_applied(self, increment: int) -> None:
-        files.write_json(self.silver.spark, self._note_uri, {"increment": increment})
+    def _note_applied(self, increment: int, rewriting: Collection[int] = ()) -> None:
+        """Months that an update was ``rewriting`` when it broke off can't be built on."""
+        note = {"increment": increment, "rewriting": list(rewriting)}
+        files.write_json(self.silver.spark, self._note_uri, note)
+
+    def _stored_months(self) -> list[int]:
+        return list(map(int, partition_values(self.silver.spark, self.uri, MONTH)))
 
     def _stamped(self, rows: DataFrame, increment: int) -> DataFrame:
         return rows.withColumns({"increment": F.lit(increment), MONTH: month_key(self.time)})
@@ -101,9 +127,18 @@ class MonthlyTable:
         laid_out = self._stamped(rows, increment).hint("rebalance", MONTH)
         replace_partitions(laid_out, self.uri, MONTH, may_empty)
 
-    def _apply(self, months: Collection[int], applied: int, increment: int) -> None:
-        """Go from increment ``applied`` to ``increment``; those between touch ``months``."""
-        self._replace(self.derive(self.silver.stored(months)), increment)
+    def _recount(self, months: Collection[int], increment: int) -> None:
+        stored = [month for month in self._stored_months() if month in months]
+        self._replace(self.derive(self.silver.stored(months)), increment, stored)
+
+    def _update(self, applied: int, increment: int) -> None:
+        """Recount the days that gained lines, and carry over the other days of their months."""
+        days = lines_per_day(self.silver.stored(after=applied))
+        months, recounted = set(map(month_key_of, days)), self.derive(self.silver.on_days(days))
+        is_unchanged = F.col(MONTH).isin(months) & ~on_days(days, self.time).eqNullSafe(True)
+        unchanged = self.stored().where(is_unchanged).select(*recounted.columns)
+        self._note_applied(applied, rewriting=months)
+        self._replace(unchanged.union(recounted), increment)
 
 
 @dataclass(frozen=True)
@@ -117,7 +152,11 @@ class LiveTable(MonthlyTable):
     start: str
     reach_minutes: int
 
-    def _apply(self, months: Collection[int], applied: int, increment: int) -> None:
+    def _recount(self, months: Collection[int], increment: int) -> None:
+        """Spans cross the ends of months, so no month can be recounted on its own."""
+        self._replace(self.derive(self.silver.stored()), increment, self._stored_months())
+
+    def _update(self, applied: int, increment: int) -> None:
         earliest = _earliest(self.silver.stored(after=applied), "invoice_date")
         if earliest is None:
             return
@@ -128,11 +167,8 @@ class LiveTable(MonthlyTable):
         is_open, first_month = F.col(self.time) >= wall_clock(horizon), month_key_of(horizon)
         final = spans.where((F.col(MONTH) == first_month) & ~is_open).select(*formed.columns)
         # A span that has grown may end in a later month now, and leave its old one empty.
-        folders = files.matching(self.silver.spark, files.child(self.uri, f"{MONTH}=*"))
-        existing = [int(partition_value(folder, MONTH)) for folder in folders]
-        rewritten = [month for month in existing if month >= first_month]
-        # This update builds on the stored spans. If it breaks off, the next must not trust them.
-        self._note_applied(0)
+        rewritten = [month for month in self._stored_months() if month >= first_month]
+        self._note_applied(applied, rewriting=[first_month, *rewritten])
         self._replace(final.unionByName(formed.where(is_open)), increment, rewritten)
 
     def _lines_since(self, moment: datetime) -> DataFrame:
@@ -161,21 +197,47 @@ def session_table(silver: IncrementalSilver, uri: str) -> LiveTable:
     )
 
 
+def merged_performance(lake: Lake) -> MonthlyTable:
+    """The sales table that follows a lake's ``merged_silver``."""
+    silver = IncrementalSilver(lake.spark, lake.uri("merged_silver"))
+    return performance_table(silver, lake.uri("merged_performance"))
+
+
+def live_tables(lake: Lake) -> list[LiveTable]:
+    """The hourly sales and sessions that follow a lake's ``on_time_silver``."""
+    silver = IncrementalSilver(lake.spark, lake.uri("on_time_silver"))
+    return [
+        hourly_table(silver, lake.uri("hourly_sales")),
+        session_table(silver, lake.uri("sessions")),
+    ]
+
+
 def merge_into_lake(lines: DataFrame, lake: Lake) -> None:
     """Merge raw lines into a lake's ``merged_silver``, and update the gold tables that follow it.
 
     These tables are apart from those of a full refresh; the first merge brings the history.
     """
-    spark, uri = lake.spark, lake.uri
-    silver = IncrementalSilver(spark, uri("merged_silver"))
+    figures, names = merged_performance(lake), lake.table("merged_catalog")
+    silver = figures.silver
     silver.merge(lines)
-    names = GoldTable(spark, uri("merged_catalog"))
     updates = [
-        partial(upsert_customers, silver, GoldTable(spark, uri("merged_customers"))),
-        performance_table(silver, uri("merged_performance")).catch_up,
+        partial(upsert_customers, silver, lake.table("merged_customers")),
+        figures.catch_up,
         partial(upsert_catalog, lines if names.exists() else silver.read(), names),
     ]
-    side_by_side(spark, updates)
+    side_by_side(lake.spark, updates)
+
+
+def rebuild_followers(lake: Lake) -> None:
+    """Derive anew all stored tables that follow an incremental silver, after it has lost lines."""
+    figures, stored = merged_performance(lake), lake.tables()
+    if "merged_customers" in stored:
+        lake.table("merged_customers").replace(_with_lines_added(None, figures.silver.stored()))
+    if "merged_catalog" in stored:
+        lake.table("merged_catalog").replace(catalog(figures.silver.read()))
+    for table in [figures, *live_tables(lake)]:
+        if files.exists(lake.spark, table.uri):
+            table.rebuild()
 
 
 def apply_delivery(spark: SparkSession, lines_uri: str, root: str) -> None:

@@ -38,12 +38,8 @@ BRONZE_LINES_SQL = "SELECT * FROM invoice_lines"
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten bronze lines in column order, which are the same on every call."""
-    lines = landed.invoice_lines(spark, data_dir)
-    return lines.orderBy(*lines.columns).limit(MARKER_ROWS)
-
-
-BRONZE_PREVIEW_SQL = "SELECT * FROM invoice_lines ORDER BY ALL NULLS FIRST LIMIT 10"
+    """Any ten bronze lines; the scan stops as soon as it has them."""
+    return landed.invoice_lines(spark, data_dir).limit(MARKER_ROWS)
 
 
 def ingest_marker(spark: SparkSession, data_dir: str) -> DataFrame:

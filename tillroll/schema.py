@@ -1,5 +1,7 @@
 """Names and types of the invoice line columns, and the spellings that are accepted for them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -40,9 +42,57 @@ HEADER_NAMES = (
 # The customer column as spelled for tools that reject spaces in names.
 COMPACT_CUSTOMER_NAME = "CustomerID"
 
-_STANDARD_NAMES = {**dict(zip(HEADER_NAMES, LINE_COLUMNS)), COMPACT_CUSTOMER_NAME: "customer_id"}
+# What bronze tables record about a line's arrival. It is no part of the line.
+ARRIVAL_COLUMNS = ("feed_id", "delivery_id", "received_at", "file_name")
+
+# The gold columns as dashboards and other systems spell them.
+GOLD_TITLES = {
+    "customer_id": "CustomerID",
+    "recency": "Recency",
+    "frequency": "Frequency",
+    "monetary": "Monetary",
+    "recency_scaled": "Recency_Scaled",
+    "frequency_scaled": "Frequency_Scaled",
+    "monetary_scaled": "Monetary_Scaled",
+    "customer_segment": "Customer_Segment",
+    "invoice_date": "InvoiceDate",
+    "country": "Country",
+    "revenue": "Revenue",
+    "sales_volume": "SalesVolume",
+    "order_count": "OrderCount",
+    "customer_count": "CustomerCount",
+    "year": "Year",
+    "quarter": "Quarter",
+    "month": "Month",
+    "day_of_week": "DayOfWeek",
+    "aov": "AOV",
+    "stock_code": "StockCode",
+    "description": "Description",
+}
+
+
+def standard_name(name: str, known: Iterable[str] = LINE_COLUMNS) -> str:
+    """The known name that differs only in case, spaces and underscores; else the name itself."""
+    bare = name.lower().replace(" ", "").replace("_", "")
+    return next((standard for standard in known if standard.replace("_", "") == bare), name)
+
+
+def standard_names(rows: DataFrame, known: Iterable[str] = LINE_COLUMNS) -> DataFrame:
+    """Give each column its ``standard_name``; unknown columns keep theirs."""
+    return rows.toDF(*(standard_name(name, known) for name in rows.columns))
+
+
+def line_contents(bronze: DataFrame) -> DataFrame:
+    """Bronze under the standard names and without ``ARRIVAL_COLUMNS``, so that copies are equal."""
+    return standard_names(bronze).drop(*ARRIVAL_COLUMNS)
+
+
+def gold_names(table: DataFrame) -> DataFrame:
+    """A gold table under the standard names, whichever system wrote it."""
+    return standard_names(table, GOLD_TITLES)
 
 
-def standard_names(lines: DataFrame) -> DataFrame:
-    """Rename the export's header spellings to ``LINE_COLUMNS``; other columns keep their names."""
-    return lines.toDF(*(_STANDARD_NAMES.get(name, name) for name in lines.columns))
+def spelled_like(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Gold rows under ``GOLD_TITLES`` if the table that they derive from uses those."""
+    is_titled = not set(source.columns).isdisjoint(GOLD_TITLES.values())
+    return rows.withColumnsRenamed(GOLD_TITLES) if is_titled else rows

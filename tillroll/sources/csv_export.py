@@ -1,19 +1,32 @@
 """The shop's CSV export: files with a header and one invoice line per text line."""
 
+import csv
+from collections.abc import Callable, Mapping
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.parsing import parse_number_or_nan, parse_timestamp, parse_whole
-from tillroll.functions.text import unescaped_name
-from tillroll.schema import HEADER_NAMES
+from tillroll.functions.text import csv_fields, is_blank, unescaped_name
+from tillroll.operators.lookup import lookup
+from tillroll.schema import HEADER_NAMES, LINE_COLUMNS, standard_name
 from tillroll.sources.feed import BATCH_BYTES
+from tillroll.sources.scratch import materialize
+
+# Files with more different first lines than this have no headers, but start with records.
+MOST_LAYOUTS = 1_000
 
 # Quotes are escaped by doubling; Spark's default of a backslash would corrupt names like "W\LID".
 # Nothing escapes the escape. That is set to a line break, since the default swallows NUL bytes.
 _QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\r"}
 _FILES = {**_QUOTING, "header": True, "recursiveFileLookup": True}
+# No line holds a line break, so under these settings the CSV reader takes each line whole.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n", "escape": "\n"}
+# Lines that the CSV reader skips as blank.
+_NO_CONTENT = r"\A[\x00-\x20]*+\z"
 _TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in HEADER_NAMES])
 _CONVERSIONS = {
     "Quantity": parse_whole,
@@ -28,22 +41,46 @@ def split_record(line: Column) -> Column:
     return F.from_csv(line, _TEXT_SCHEMA.toDDL(), _QUOTING)
 
 
-def typed_columns(record: DataFrame | Column) -> list[Column]:
-    """The text values of a table or struct of records as typed columns under the header's names."""
+def typed_columns(record: Mapping[str, Column] | Column) -> list[Column]:
+    """The text values of a record, by name or as a struct, as typed columns of those names."""
     return [
         (_CONVERSIONS[name](record[name]) if name in _CONVERSIONS else record[name]).alias(name)
         for name in HEADER_NAMES
     ]
 
 
+def _records(reader: Callable[[], DataFrameReader | DataStreamReader], uri: str) -> DataFrame:
+    """The ``file`` and ``fields`` of each line below a header that is more than spaces.
+
+    Only Spark's CSV reader can leave out the first line of each file without a shuffle. It limits
+    the fields of a line, so it isn't asked to split them. And it skips lines of only tabs or other
+    control characters, which a plain scan adds back.
+    """
+    line, file = F.col("value"), F.col("_metadata.file_path").alias("file")
+    nested = {"recursiveFileLookup": True}
+    lines = reader().options(**nested, **_WHOLE_LINES).csv(uri, schema="value string")
+    text = reader().options(**nested).text(uri)
+    skipped = text.where((line < "!") & line.rlike(_NO_CONTENT) & ~is_blank(line))
+    both = lines.select(file, line).union(skipped.select(file, line))
+    return both.select("file", csv_fields(line).alias("fields"))
+
+
+def _value(position: Column | int) -> Column:
+    value = F.get("fields", position)
+    return F.when(value != "", value)
+
+
+def _by_position() -> list[Column]:
+    return typed_columns({name: _value(position) for position, name in enumerate(HEADER_NAMES)})
+
+
 def read_export(spark: SparkSession, uri: str) -> DataFrame:
-    """Every record of the CSV files at ``uri``, in one pass.
+    """Every record of the CSV files at ``uri``.
 
-    Fields are taken by position. Empty, missing and unfit values are null, surplus fields are
-    ignored, and only headers and blank lines are skipped.
+    Fields are taken by position. Empty, missing and unfit values are null, any number of surplus
+    fields is ignored, and only headers and lines that are empty or only spaces are skipped.
     """
-    text = spark.read.options(**_FILES).csv(uri, schema=_TEXT_SCHEMA)
-    return text.select(*typed_columns(text))
+    return _records(lambda: spark.read, uri).select(*_by_position())
 
 
 def stream_export(
@@ -51,13 +88,72 @@ def stream_export(
 ) -> DataFrame:
     """As ``read_export``, for files as they appear, with each record's ``file_name`` in front.
 
-    ``file_name`` is an expression over ``_metadata``; by default the name without its folder.
+    ``file_name`` is an expression over the URI ``file``; by default the name without its folder.
     """
-    reader = spark.readStream.options(**_FILES, maxBytesPerTrigger=batch_bytes)
-    text = reader.csv(uri, schema=_TEXT_SCHEMA)
+    records = _records(lambda: spark.readStream.option("maxBytesPerTrigger", batch_bytes), uri)
     if file_name is None:
-        file_name = unescaped_name(F.col("_metadata.file_name"))
-    return text.select(file_name.alias("file_name"), *typed_columns(text))
+        file_name = unescaped_name(F.substring_index("file", "/", -1))
+    return records.select(file_name.alias("file_name"), *_by_position())
+
+
+def read_by_header(spark: SparkSession, uri: str) -> DataFrame:
+    """As ``read_export``, but each file's fields are matched by that file's own header.
+
+    The usual columns are recognised in any case and spacing, and come first. Unknown columns
+    follow as text, in alphabetical order. A column that a file lacks is null in its rows.
+    """
+    layouts, headers = _layouts(spark, uri)
+    spellings = {name.lower(): name for name in sorted({*sum(headers.values(), []), *HEADER_NAMES})}
+
+    def value(name: str) -> Column:
+        places = ",".join(
+            f"{layout}:{place}"
+            for layout, header in headers.items()
+            for place, own in enumerate(header)
+            if own.lower() == name.lower()
+        )
+        by_layout = F.str_to_map(F.lit(places or None)).cast("map<bigint, int>")
+        return _value(by_layout[F.col("layout")]).alias(name)
+
+    unknown = [value(name) for _, name in sorted(spellings.items()) if name not in HEADER_NAMES]
+    records = lookup(_records(lambda: spark.read, uri), layouts, ["file"])
+    return records.select(*typed_columns({name: value(name) for name in HEADER_NAMES}), *unknown)
+
+
+def _layouts(spark: SparkSession, uri: str) -> tuple[DataFrame, dict[int, list[str]]]:
+    """Each ``file`` with a hash of its header as its ``layout``, and the columns of each layout."""
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    text = spark.read.text(uri, recursiveFileLookup=True)
+    starts = text.where((F.col("_metadata.file_block_start") == 0) & ~line.rlike(_NO_CONTENT))
+    numbered = starts.select(file.alias("file"), line, F.monotonically_increasing_id().alias("at"))
+    first_hash = F.min_by(F.xxhash64(line), "at").alias("layout")
+    layouts = materialize(numbered.groupBy("file").agg(first_hash))
+    examples = layouts.groupBy("layout").agg(F.min("file")).take(MOST_LAYOUTS + 1)
+    if len(examples) > MOST_LAYOUTS:
+        raise ValueError(f"The files at {uri} have over {MOST_LAYOUTS} different headers")
+    return layouts, {
+        layout: _column_names(starts.where(file == example).first().value, example)
+        for layout, example in examples
+    }
+
+
+def _column_names(header: str, file: str) -> list[str]:
+    usual = dict(zip(LINE_COLUMNS, HEADER_NAMES))
+    names = [
+        usual.get(standard_name(name), name.strip() or f"column_{number}")
+        for number, name in enumerate(next(csv.reader([header])), start=1)
+    ]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"The header of {file} names a column twice: {header}")
+    return names
+
+
+def export_version(spark: SparkSession, uri: str) -> str:
+    """A token that changes when any file at ``uri`` is added, removed or edited. Reads no data."""
+    listing = spark.read.load(uri, "binaryFile", recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    count, stamps = listing.agg(F.count("*"), F.bit_xor(stamp)).first()
+    return f"{count} files, stamped {stamps}"
 
 
 def read_inferred(spark: SparkSession, uri: str) -> DataFrame:

@@ -7,8 +7,8 @@ from tillroll.functions.text import is_blank, unescaped_name
 from tillroll.schema import HEADER_NAMES
 from tillroll.sources.scratch import materialize
 
-# About 100 MB of text.
-_LARGEST_PART_LINES = 1_000_000
+# About 25 MB of text.
+PART_LINES = 250_000
 
 
 def is_header() -> Column:
@@ -42,42 +42,35 @@ def archive_files(spark: SparkSession, uri: str) -> DataFrame:
     )
 
 
-def in_name_order(archive: DataFrame, parts: int) -> list[DataFrame]:
-    """Split an archive into runs of about equally many whole files, leaving no line out."""
-    names = materialize(archive.select("file_name").distinct())
-    count = names.count()
-    if not count:
-        return [archive] * parts
-    name, ordered = F.col("file_name"), names.orderBy("file_name")
-    starts = [ordered.offset(count * number // parts).first()[0] for number in range(1, parts)]
-    part = sum(((name >= start).cast("int") for start in starts), F.lit(0))
-    return [archive.where(part == number) for number in range(parts)]
+def in_waves(archive: DataFrame, waves: int) -> list[DataFrame]:
+    """Deal an archive's whole files into waves by a hash of their names, leaving no line out.
+
+    The least name goes first and the greatest last, so that even two files make two waves.
+    """
+    name = F.col("file_name")
+    least, greatest = archive.agg(F.min(name), F.max(name)).first()
+    by_hash = F.pmod(F.xxhash64(name), F.lit(waves))
+    wave = F.when(name == least, 0).when(name == greatest, waves - 1).otherwise(by_hash)
+    return [archive.where(wave == number) for number in range(waves)]
 
 
-def unpack_export(archive: DataFrame, uri: str) -> None:
-    """Add the archived export files to the folder ``uri`` as CSV files.
+def unpack_export(archive: DataFrame, uri: str, part_lines: int = PART_LINES) -> None:
+    """Add the archived export files to the folder ``uri`` as CSV files, with no line changed.
 
-    Each file becomes a folder of parts with a header each, so that many tasks write a huge one.
+    Each file becomes a folder of parts, so that many tasks write a huge one. Every part starts
+    with its file's own header, or with the usual one if that is missing or blank.
     """
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    part_lines = min(archive.count() // cores + 1, _LARGEST_PART_LINES)
-    parts = archive.where(~is_header()).withColumns(
-        {"export": _folder_name(), "part": F.floor(F.col("line_no") / part_lines)}
-    )
-    is_first = F.row_number().over(Window.partitionBy("export", "part").orderBy("line_no")) == 1
-    text = F.concat_ws("\n", F.when(is_first, ",".join(HEADER_NAMES)), _as_record())
-    in_order = parts.withColumn("text", text).sortWithinPartitions("export", "part", "line_no")
-    writer = in_order.select("export", "part", "text").write.mode("append")
+    part = F.floor(F.col("line_no") / part_lines).alias("part")
+    records = archive.where(~is_header()).select("file_name", part, "line_no", "raw_line")
+    headers = archive.where(is_header() & ~is_blank(F.col("raw_line")))
+    tops = records.select("file_name", "part").distinct().join(headers, "file_name", "left")
+    lines = tops.fillna({"line_no": 1, "raw_line": ",".join(HEADER_NAMES)}).unionByName(records)
+    parts = lines.withColumn("export", _folder_name()).repartition("export", "part")
+    in_order = parts.sortWithinPartitions("export", "part", "line_no")
+    writer = in_order.select("export", "part", "raw_line").write.mode("append")
     writer.partitionBy("export", "part").text(uri)
 
 
-def _as_record() -> Column:
-    """The CSV reader would skip a line of tabs as blank; an added empty field prevents that."""
-    line = F.col("raw_line")
-    looks_blank = line.rlike(r"\A[\x00-\x20]++\z") & ~is_blank(line)
-    return F.when(looks_blank, F.concat(line, F.lit(","))).otherwise(line)
-
-
 def _folder_name() -> Column:
     """Any file name as a safe folder name. Percent signs would be escaped again, so tildes do."""
     escaped = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
@@ -85,6 +78,6 @@ def _folder_name() -> Column:
 
 
 def unpacked_file_name() -> Column:
-    """The archived name of the file that a part written by ``unpack_export`` belongs to."""
-    folder = F.regexp_extract("_metadata.file_path", r"/export=([^/]*)\.parts/part=", 1)
+    """The archived name for the URI ``file`` of a part that ``unpack_export`` wrote."""
+    folder = F.regexp_extract("file", r"/export=([^/]*)\.parts/part=", 1)
     return F.url_decode(F.translate(folder, "~", "%"))

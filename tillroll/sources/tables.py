@@ -1,34 +1,82 @@
-"""Stored tables, addressed by location."""
+"""Stored tables, addressed by location.
+
+A plain overwrite clears a folder before it computes the first row, so one bad line would cost the
+table. A table ``t`` is therefore written to the hidden sibling ``.t.standby``, and the two folders
+then trade places. The standby keeps the previous version until the next one overwrites it.
+"""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import named
 from tillroll.sources import files
 
-_SNAPSHOT_COLUMN = "snapshot"
-_SNAPSHOT = "current"
-
 
 class SchemaMismatch(ValueError):
     """The offered rows don't fit the schema of the stored table."""
 
 
-def replace_table(rows: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``uri`` with ``rows`` and return it as stored.
+def _siblings(uri: str) -> tuple[str, str]:
+    """A table's standby, and where the table itself waits while the two trade places."""
+    parent, slash, name = uri.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.standby", f"{parent}{slash}.{name}.aside"
+
+
+def _overwrite(rows: DataFrame, uri: str, file_format: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).save(uri, file_format)
+
+
+def _settle(spark: SparkSession, uri: str) -> None:
+    """End a trade of places: the table that stood aside returns unless a new one has moved in."""
+    standby, aside = _siblings(uri)
+    if files.exists(spark, aside):
+        files.rename(spark, aside, standby if files.exists(spark, uri) else uri)
+
+
+def current_location(spark: SparkSession, uri: str) -> str:
+    """Where a table's rows are: at ``uri``, unless its writer died while they stood aside."""
+    _, aside = _siblings(uri)
+    return aside if not files.exists(spark, uri) and files.exists(spark, aside) else uri
 
+
+def read_table(spark: SparkSession, uri: str) -> DataFrame:
+    """The last complete version of a Parquet table."""
+    return spark.read.parquet(current_location(spark, uri))
+
+
+def replace_table(
+    rows: DataFrame, uri: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> DataFrame:
+    """Replace the table at ``uri`` with ``rows`` and return it as stored.
+
+    After any failure the earlier rows can still be read, and ``rows`` may be derived from them.
     Partitioned tables are rebalanced first: every folder gets a few full files instead of one
     from each task, and a partition that is too large for one task is split.
     """
+    spark, (standby, aside) = rows.sparkSession, _siblings(uri)
+    if files.exists(spark, uri):
+        _settle(spark, uri)
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(uri)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(uri)
-    return stored.select(*map(named, rows.columns))
+    _overwrite(laid_out, standby, file_format, partition_by)
+    try:
+        if files.exists(spark, uri):
+            files.rename(spark, uri, aside)
+        files.rename(spark, standby, uri)
+    finally:
+        _settle(spark, uri)
+    return spark.read.load(uri, file_format, rows.schema).select(*map(named, rows.columns))
+
+
+def forget_previous_version(table: DataFrame, uri: str, file_format: str = "parquet") -> None:
+    """Overwrite the standby of the ``table`` stored at ``uri`` with no rows."""
+    standby, _ = _siblings(uri)
+    _settle(table.sparkSession, uri)
+    if files.exists(table.sparkSession, standby):
+        _overwrite(table.limit(0), standby, file_format, ())
 
 
 def replace_partitions(
@@ -55,9 +103,10 @@ def replace_partitions(
             rows.drop(column).limit(0).write.format(file_format).mode("overwrite").save(folder)
 
 
-def partition_value(uri: str, column: str) -> str:
-    """The value of a partition column in the location of a folder or file."""
-    return uri.rpartition(f"/{column}=")[2].partition("/")[0]
+def partition_values(spark: SparkSession, uri: str, column: str) -> list[str]:
+    """The values in the names of a table's partition folders; none if there is no table."""
+    names = (name.partition("=") for name in files.data_files(spark, uri))
+    return sorted(value for key, _, value in names if key == column)
 
 
 def check_schema(offered: T.StructType, stored: T.StructType) -> None:
@@ -78,42 +127,33 @@ def check_schema(offered: T.StructType, stored: T.StructType) -> None:
 class GoldTable:
     """A published table: it is replaced as a whole, and a failed write leaves it as it was.
 
-    A plain overwrite clears the folder before it computes the first row. File formats therefore
-    keep their rows in the one partition ``snapshot=current``, which ``replace_partitions`` swaps
-    at the end of a successful job. With ``delta`` the format's own transaction does this.
+    File formats go through ``replace_table``. With ``delta`` the format's own transaction is used.
     """
 
     spark: SparkSession
     uri: str
     file_format: str = "parquet"
 
-    @property
-    def _snapshot_uri(self) -> str:
-        return files.child(self.uri, f"{_SNAPSHOT_COLUMN}={_SNAPSHOT}")
-
     def exists(self) -> bool:
         """Whether the location holds a table, as opposed to nothing or a failed job's traces."""
-        return bool(files.matching(self.spark, files.child(self.uri, "{[!._]*,_delta_log}")))
+        location = current_location(self.spark, self.uri)
+        return files.any_data_file(self.spark, location) is not None or self._is_delta()
+
+    def _is_delta(self) -> bool:
+        return files.exists(self.spark, files.child(self.uri, "_delta_log"))
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """The current rows. Plain folders written by other tools can be read too."""
-        reader = self.spark.read.format(self.file_format)
-        if files.exists(self.spark, self._snapshot_uri):
-            return reader.load(self._snapshot_uri, schema=schema)
-        return reader.load(self.uri)
+    def read(self) -> DataFrame:
+        """The current rows, whichever tool wrote them."""
+        return self.spark.read.load(current_location(self.spark, self.uri), self.file_format)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the table as stored."""
         if self.file_format == "delta":
             rows.write.save(self.uri, "delta", "overwrite", overwriteSchema=True)
-        elif not files.exists(self.spark, self._snapshot_uri) and self.exists():
-            raise FileExistsError(f"{self.uri} holds files that were not written as a gold table")
-        elif _SNAPSHOT_COLUMN in map(str.lower, rows.columns):
-            raise SchemaMismatch(f"the column name '{_SNAPSHOT_COLUMN}' is reserved")
-        else:
-            snapshot = rows.withColumn(_SNAPSHOT_COLUMN, F.lit(_SNAPSHOT))
-            replace_partitions(snapshot, self.uri, _SNAPSHOT_COLUMN, [_SNAPSHOT], self.file_format)
-        return self.read(rows.schema)
+            return self.read()
+        if self._is_delta():
+            raise FileExistsError(f"{self.uri} is a Delta table, whose history would be lost")
+        return replace_table(rows, self.uri, file_format=self.file_format)
 
     def replace_rows(self, rows: DataFrame) -> DataFrame:
         """Replace the rows under the stored schema, matching columns by name.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.sources.csv_export import stream_export
 from tillroll.sources.feed import in_arrival_order, stream_feed
-from tillroll.sources.line_archive import in_name_order, unpack_export, unpacked_file_name
+from tillroll.sources.line_archive import in_waves, unpack_export, unpacked_file_name
 from tillroll.sources.scratch import scratch_location
 from tillroll.streaming.bronze import land_export_files
 from tillroll.streaming.job import StreamJob
@@ -29,7 +29,7 @@ def replay_export(archive: DataFrame, bronze_uri: str, waves: int = 2) -> DataFr
     """Land archived export files in a new streamed bronze table, and return it."""
     spark = archive.sparkSession
     landing, checkpoint = scratch_location(spark, "landing"), scratch_location(spark, "checkpoint")
-    for wave in in_name_order(archive, waves):
+    for wave in in_waves(archive, waves):
         unpack_export(wave, landing)
         land_export_files(spark, landing, bronze_uri, unpacked_file_name()).run(checkpoint)
     return spark.read.schema(stream_export(spark, landing).schema).parquet(bronze_uri)

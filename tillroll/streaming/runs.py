@@ -7,9 +7,8 @@ for more at the interval ``every``. A checkpoint belongs to one job and its outp
 from pyspark.sql import SparkSession
 
 from tillroll.plans.gold import read_lookups
-from tillroll.plans.increments import IncrementalSilver
 from tillroll.plans.lake import Lake
-from tillroll.plans.upkeep import hourly_table, merge_into_lake, session_table
+from tillroll.plans.upkeep import live_tables, merge_into_lake
 from tillroll.sources.feed import stream_feed
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import GoldTable
@@ -43,10 +42,8 @@ def follow_live_sales(
     spark: SparkSession, feed_uri: str, root: str, checkpoint_uri: str, every: str | None = None
 ) -> None:
     """Keep a lake's hourly sales and buying sessions current, setting late lines aside."""
-    uri = Lake(spark, root).uri
-    silver = IncrementalSilver(spark, uri("on_time_silver"))
-    tables = [hourly_table(silver, uri("hourly_sales")), session_table(silver, uri("sessions"))]
-    job = keep_live_tables(stream_feed(spark, feed_uri), tables, uri("late_lines"))
+    lake = Lake(spark, root)
+    job = keep_live_tables(stream_feed(spark, feed_uri), live_tables(lake), lake.uri("late_lines"))
     job.run(checkpoint_uri, every)
 
 
