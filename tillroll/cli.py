@@ -7,7 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import audits, bronze, gold, predictions, refresh, silver, upkeep
+from tillroll.plans import (
+    audits,
+    bronze,
+    daily,
+    erasure,
+    gold,
+    predictions,
+    refresh,
+    silver,
+    upkeep,
+)
 from tillroll.queries import all_queries
 from tillroll.session import start_session
 from tillroll.sources.tables import replace_table
@@ -44,6 +54,10 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "audit-gold": audits.audit_gold,
     "reconcile": audits.reconcile_layers,
     "merge": upkeep.apply_delivery,
+    "daily": daily.run_deliveries,
+    "compact": bronze.compact_table,
+    "erase": erasure.erase_listed,
+    "erase-lapsed": erasure.erase_lapsed,
     "follow-export": runs.follow_export,
     "follow-feed": runs.follow_feed,
     "follow-live-sales": runs.follow_live_sales,

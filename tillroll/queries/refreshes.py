@@ -1,11 +1,13 @@
-"""Refreshing a whole lake."""
+"""Refreshing a whole lake, and erasing customers from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.models.segments import STANDARD_MODEL
 from tillroll.operators.audit import by_table
 from tillroll.operators.changes import performance_changes
 from tillroll.operators.reconciliation import table_totals
+from tillroll.plans.erasure import erase_lapsed
 from tillroll.plans.gold import GOLD_TABLES
 from tillroll.plans.lake import Lake
 from tillroll.plans.refresh import RefreshRecord, refresh_from_export, refresh_lake
@@ -23,7 +25,7 @@ from tillroll.queries.shared_sql import (
 from tillroll.sources import landed
 from tillroll.sources.scratch import materialize, scratch_folder
 
-_LAYER_TOTALS = f"""
+LAYER_TOTALS = f"""
 SELECT 'bronze' AS table_name, count(*) AS row_count, sum(quantity * price) AS amount FROM bronze
 UNION ALL SELECT 'silver', count(*), sum(quantity * price) FROM silver
 UNION ALL SELECT 'customer_features', count(*), sum(monetary) FROM {customers_sql("silver")}
@@ -40,7 +42,7 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 MEDALLION_RUN_SQL = f"""
 WITH bronze AS (SELECT {LINE} FROM {EXPORT_RECORDS}),
 silver AS {silver_sql("(FROM bronze WHERE NOT isnan(customer_id))")}
-{_LAYER_TOTALS}
+{LAYER_TOTALS}
 UNION ALL SELECT 'marker', least(count(*), 10), NULL FROM bronze
 UNION ALL SELECT 'customer_segments', count(*), sum(monetary) FROM {customers_sql("silver")}
 """
@@ -67,7 +69,7 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 MEDALLION_RESTART_SQL = f"""
 WITH bronze AS {ALL_LINES}, silver AS {silver_sql("bronze")}
 SELECT table_name, if(table_name IN ('bronze', 'silver'), 2, 3) AS written_by, row_count, amount
-FROM ({_LAYER_TOTALS})
+FROM ({LAYER_TOTALS})
 """
 
 
@@ -89,3 +91,30 @@ FROM {performance_sql(silver_sql(ALL_LINES))} a LEFT JOIN {PERFORMANCE} b
     AND a.country IS NOT DISTINCT FROM b.country
 WHERE a.sales_volume IS DISTINCT FROM b.sales_volume
 """
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake, erase the customers silent for over a year, and account for what went."""
+    lake, tables = Lake(spark, scratch_folder(spark)), ("bronze", "silver", *GOLD_TABLES)
+    refresh_lake(lake, landed.invoice_lines(spark, data_dir), only=tables)
+    STANDARD_MODEL.save(spark, lake.uri("segment_model"))
+    lake.table("customer_segments").replace(STANDARD_MODEL.assign(lake.read("customer_features")))
+    account = erase_lapsed(spark, lake.root, days=365)
+    return account.replace("customer_segments", "segments", "table_name")
+
+
+_TOTALS_WITH_SEGMENTS = f"""silver AS {silver_sql("bronze")} {LAYER_TOTALS}
+UNION ALL SELECT 'segments', count(*), sum(monetary) FROM {customers_sql("silver")}"""
+
+CUSTOMER_ERASURE_SQL = f"""
+WITH lapsed AS (
+    SELECT customer_id FROM invoice_lines GROUP BY customer_id
+    QUALIFY max(max(invoice_date)::DATE) OVER () - max(invoice_date)::DATE > 365),
+earlier AS (WITH bronze AS (FROM invoice_lines), {_TOTALS_WITH_SEGMENTS}),
+later AS (
+    WITH bronze AS (FROM invoice_lines ANTI JOIN lapsed USING (customer_id)),
+    {_TOTALS_WITH_SEGMENTS})
+SELECT table_name, earlier.row_count AS rows_before, later.row_count AS rows_after,
+    later.amount AS amount_after
+FROM earlier JOIN later USING (table_name)
+"""
