@@ -118,7 +118,8 @@ def _messages(turns: Column) -> Column:
         last = F.try_element_at(messages, F.lit(-1))
 
         def ending_with(earlier: Column, texts: Column) -> Column:
-            return F.array_append(earlier, F.struct(turn["role"].alias("role"), texts.alias("texts")))
+            message = F.struct(turn["role"].alias("role"), texts.alias("texts"))
+            return F.array_append(earlier, message)
 
         all_but_last = F.slice(messages, 1, F.size(messages) - 1)
         merged = ending_with(all_but_last, F.array_append(last["texts"], turn["text"]))

@@ -72,9 +72,9 @@ class PassageRule:
 
 
 def find_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Spans ``(doc_id, start, end)`` that repeat the earlier ``source_id``, with their ``identity``.
+    """Spans ``(doc_id, start, end)`` that repeat the earlier document ``source_id``.
 
-    The spans of one document may overlap.
+    ``identity`` is the share of equal words. The spans of one document may overlap.
     """
     texts = ids_and_texts(documents).dropna()
     requests = materialize(_block_requests(_seed_matches(texts, rule), rule))
@@ -132,7 +132,7 @@ def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _block_requests(matches: DataFrame, rule: PassageRule) -> DataFrame:
     """The source blocks that each document needs: those with its ``seeds``, and their neighbours.
 
-    A document's rows are bounded by its length. ``seeds`` alternates its positions and the source's.
+    A document's rows are bounded by its length. ``seeds`` alternates own and source positions.
     """
     block = (F.col("source_position") / rule.block_words).cast("int")
     seeded = (
@@ -170,8 +170,8 @@ def _source_blocks(requests: DataFrame, texts: DataFrame, rule: PassageRule) ->
 
 def _excerpts(doc_id: int, blocks: list[dict]) -> Iterator[tuple[int, list[dict]]]:
     """Runs of consecutive blocks of other documents."""
-    runs = groupby(enumerate(blocks), lambda item: (item[1]["source_id"], item[1]["block"] - item[0]))
-    for (source_id, _), run in runs:
+    keys = [(block["source_id"], block["block"] - number) for number, block in enumerate(blocks)]
+    for (source_id, _), run in groupby(zip(keys, blocks), lambda keyed: keyed[0]):
         if source_id != doc_id:
             yield source_id, [block for _, block in run]
 
