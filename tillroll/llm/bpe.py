@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillroll.llm.batches import offsets_of, text_bytes, with_fields
+from tillroll.llm.batches import offsets_of, struct_array, text_bytes, with_fields
 
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -64,46 +64,65 @@ class Vocabulary:
             lines = [line.split() for line in file if line.strip()]
         return cls.from_ranks({base64.b64decode(line[0]): int(line[1]) for line in lines}, pattern)
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id, mapped back from the model's pieces; null for an unused id."""
+        processor = SentencePieceProcessor(model_proto=self.model)
+        by_id = [None] * (max(self.ranks) + 1)
+        for piece, rank in enumerate(self.ranks):
+            by_id[rank] = processor.id_to_piece(piece).translate(_BYTE_OF_LETTER).encode("latin-1")
+        return pa.array(by_id, pa.binary())
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text``."""
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary.model, vocabulary.ranks))
-    pattern = vocabulary.pattern
 
-    @F.arrow_udf("array<int>")
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, packed: bool = False, decode_again: bool = False
+) -> DataFrame:
+    """Add the ``token_ids`` of each whole ``text``.
+
+    They are a list, or if ``packed`` the little-endian 32-bit numbers that trainers map into
+    memory. ``decode_again`` also adds what ``decode`` would, without a second worker per task.
+    """
+    tokens = vocabulary.tokens() if decode_again else None
+    context, pattern = documents.sparkSession.sparkContext, vocabulary.pattern
+    shared = context.broadcast((vocabulary.model, vocabulary.ranks, tokens))
+    ids_type = "binary" if packed else "array<int>"
+
+    @F.arrow_udf(f"struct<token_ids: {ids_type}{', decoded: binary' if decode_again else ''}>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(pattern).findall, _PretokenIds(*shared.value).__getitem__
+        model, ranks, tokens = shared.value
+        split, ids_of = regex.compile(pattern).findall, _PretokenIds(model, ranks).__getitem__
         for batch in batches:
             texts = (text.decode(errors="replace") for text in text_bytes(batch))
-            packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts]
-            offsets = pa.array(offsets_of([len(ids) // 4 for ids in packed]), pa.int32())
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+            rows = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts]
+            offsets = pa.array(offsets_of([len(ids) // 4 for ids in rows]), pa.int32())
+            lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), "<i4"))
+            again = {"decoded": _decoded(lists, tokens)} if decode_again else {}
+            yield struct_array(token_ids=pa.array(rows, pa.binary()) if packed else lists, **again)
 
-    return with_fields(documents, F.struct(encode_texts("text").alias("token_ids")))
+    return with_fields(documents, encode_texts("text"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for; null if an id is null or unknown.
+    """Add ``decoded``, the bytes of a list of ``token_ids``; null if an id is null or unknown.
 
     They are bytes rather than text because a run of ids may end within a character.
     """
-    processor = SentencePieceProcessor(model_proto=vocabulary.model)
-    by_id = [None] * (max(vocabulary.ranks) + 1)
-    for piece, rank in enumerate(vocabulary.ranks):
-        by_id[rank] = processor.id_to_piece(piece).translate(_BYTE_OF_LETTER).encode("latin-1")
-    tokens = rows.sparkSession.sparkContext.broadcast(pa.array(by_id, pa.binary()))
+    tokens = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens())
 
     @F.arrow_udf("binary")
     def decode_ids(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens.value)))
-        offsets = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        parts = tokens.value.take(pc.if_else(known, ids, None))
-        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), b"")
+        return _decoded(id_lists, tokens.value)
 
     return with_fields(rows, F.struct(decode_ids("token_ids").alias("decoded")))
 
 
+def _decoded(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = id_lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    offsets = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+    parts = tokens.take(pc.if_else(known, ids, None))
+    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), b"")
+
+
 class _PretokenIds(dict):
     """The ids of pre-tokens as little-endian 32-bit numbers, remembered up to a bound."""
 

@@ -4,11 +4,9 @@ The data folder holds ``documents``, ``benchmark`` and ``pages`` as Parquet tabl
 state a result, the constant ``<QUERY>_SQL`` does, in DuckDB's dialect.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import literal_table
@@ -144,26 +142,13 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give checksums of the ids and of the decoded bytes."""
-    vocabulary = multilingual_vocabulary()
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(texts, vocabulary).select(
+    return bpe.encode(texts, multilingual_vocabulary(), packed=True, decode_again=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
-        "token_ids",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
-    )
-
-
-def _ids_sha256(token_ids: str) -> Column:
-    @F.arrow_udf("string")
-    def hash_ids(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return hash_ids(token_ids)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
