@@ -54,8 +54,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    vocabulary = multilingual_vocabulary()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    coded = bpe.encode(docs.select("doc_id", "text"), multilingual_vocabulary(), decode_again=True)
     return coded.select(
         "doc_id",
         "token_ids",
