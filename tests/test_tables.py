@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, data_files, table
 from tillroll.sources import files
-from tillroll.sources.scratch import materialize, release, scratch_folder
+from tillroll.sources.scratch import materialize, materialized, release, scratch_folder
 from tillroll.sources.tables import (
     GoldTable,
     SchemaMismatch,
@@ -118,6 +118,20 @@ def test_only_scratch_copies_can_be_released(spark, stored):
         release(stored.read())
 
 
+def test_a_materialized_job_keeps_its_input_and_result_but_not_its_steps(spark):
+    steps = []
+
+    @materialized
+    def doubled(rows):
+        step = materialize(rows.union(rows))
+        steps.extend(step.inputFiles())
+        return step
+
+    source = materialize(spark.range(3))
+    assert doubled(doubled(source)).count() == 12 and source.count() == 3
+    assert steps and not any(files.exists(spark, file) for file in steps)
+
+
 def test_only_touched_and_expected_partitions_change(spark, tmp_path):
     replace_partitions(table(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA), str(tmp_path), "name")
     untouched = data_files(tmp_path / "name=a")

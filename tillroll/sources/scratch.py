@@ -1,6 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +13,9 @@ from tillroll.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FOLDER_OF: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
+_STEPS: ContextVar[list[files.OwnFolder]] = ContextVar("folders of the running job's steps")
+
+Arguments = ParamSpec("Arguments")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = _new_folder(spark)
+    _STEPS.get([]).append(folder)
     location = files.child(folder.uri, "rows")
     rows.write.parquet(location)
     stored = spark.read.schema(rows.schema).parquet(location)
@@ -57,3 +65,22 @@ def release(*stored: DataFrame) -> None:
     """Free the space of results of ``materialize`` that nothing will read any more."""
     for rows in stored:
         _FOLDER_OF.pop(rows).remove()
+
+
+def materialized(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job store its result, and then free all that it materialized on the way there."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        steps: list[files.OwnFolder] = []
+        outer = _STEPS.set(steps)
+        try:
+            rows = job(*arguments, **options)
+        finally:
+            _STEPS.reset(outer)
+        result = materialize(rows)
+        for folder in steps:
+            folder.remove()
+        return result
+
+    return run
