@@ -13,6 +13,9 @@ from typing import NamedTuple
 # What a chain pays for each word that it skips on either side; a matched word earns 1.
 GAP_COST = 0.25
 
+# How far an alignment has come: target words, source words, matched words and edits.
+Point = tuple[int, int, int, int]
+
 
 class Alignment(NamedTuple):
     """Words ``start:end`` of a target against words ``source_start:source_end`` of a source."""
@@ -64,6 +67,21 @@ def chain_matches(matches: list[Alignment]) -> Iterator[list[Alignment]]:
             yield chain[::-1]
 
 
+def _thinned(matches: list[Alignment], min_words: int) -> list[Alignment]:
+    """Of the matches that are passages by themselves, keep the fewest that cover the same words.
+
+    Text that goes round in circles matches at every shift by its period.
+    """
+    long = [match for match in matches if match.matched >= min_words]
+    kept = []
+    for match in sorted(long, key=lambda match: (match.start, -match.end)):
+        if not kept or match.end > kept[-1].end:
+            while len(kept) > 1 and match.start <= kept[-2].end:
+                kept.pop()
+            kept.append(match)
+    return kept + [match for match in matches if match.matched < min_words]
+
+
 class Aligner:
     """Aligns a target with a source, so that at least ``min_identity`` of the columns match.
 
@@ -80,11 +98,13 @@ class Aligner:
 
     def passages(self, seeds: Iterable[tuple[int, int]], min_words: int) -> list[Alignment]:
         """The alignments of at least ``min_words`` target words around seeds (target, source)."""
-        found = []
-        for chain in chain_matches(self._exact_matches(seeds)):
-            if not any(done.start <= chain[0].start and chain[-1].end <= done.end for done in found):
-                aligned = map(self._extended, self._closed(chain))
-                found += [passage for passage in aligned if passage.end - passage.start >= min_words]
+        found, is_covered = [], bytearray(len(self._target))
+        for chain in chain_matches(_thinned(self._exact_matches(seeds), min_words)):
+            if is_covered.find(0, chain[0].start, chain[-1].end) >= 0:
+                for passage in map(self._extended, self._closed(chain)):
+                    if (length := passage.end - passage.start) >= min_words:
+                        found.append(passage)
+                        is_covered[passage.start : passage.end] = b"\1" * length
         return found
 
     def _score(self, matched: int, edits: int) -> float:
@@ -127,8 +147,9 @@ class Aligner:
         yield passage
 
     def _extended(self, core: Alignment) -> Alignment:
-        def best(*direction: int) -> tuple[int, int, int, int]:
-            return max(self._wavefront(*direction), key=lambda point: self._score(*point[2:]))
+        def best(*direction: int) -> Point:
+            reached = self._wavefront(*direction) if self._resumes(*direction) else [(0, 0, 0, 0)]
+            return max(reached, key=lambda point: self._score(*point[2:]))
 
         rest = len(self._target) - core.end, len(self._source) - core.source_end
         left = best(core.start - 1, core.source_start - 1, -1, core.start, core.source_start)
@@ -142,10 +163,27 @@ class Aligner:
             core.edits + left[3] + right[3],
         )
 
+    def _resumes(
+        self, origin: int, source_origin: int, step: int, words: int, source_words: int
+    ) -> bool:
+        """Whether a run of equal words that outweighs an edit follows within twice the patience.
+
+        An extension starts with an edit and can only gain by such a run. Most ends have none.
+        """
+        length = int(self._edit_cost) + 1
+
+        def runs(sequence: list[int], first: int, available: int) -> Iterator[tuple[int, ...]]:
+            stop = first + step * min(available, int(2 * self._patience) + length)
+            ahead = [sequence[at] for at in range(first, stop, step)]
+            return zip(*(ahead[shift:] for shift in range(length)))
+
+        own = set(runs(self._target, origin, words))
+        return not own.isdisjoint(runs(self._source, source_origin, source_words))
+
     def _wavefront(
         self, origin: int, source_origin: int, step: int, words: int, source_words: int
-    ) -> Iterator[tuple[int, int, int, int]]:
-        """The furthest points ``(words, source words, matched, edits)`` on every diagonal."""
+    ) -> Iterator[Point]:
+        """The furthest point on every diagonal, for one number of edits after the other."""
         target, source = self._target, self._source
         front, edits, best = {0: (0, 0)}, 0, 0.0
         while front:
