@@ -98,6 +98,11 @@ def test_daily_runs_equal_a_rebuild_and_stop_at_a_failed_stage(spark, tmp_path,
     assert [lake.read(side).count() for side in ("published", "quarantine")] == [4, 2]
     assert "Total Rows: 4" in Path(lake.uri("silver_report")).read_text()
 
+    # Sent again with every line twice, both published deliveries fail.
+    daily.run_deliveries(spark, write_rows(tmp_path / "again", SOUND * 2, FEED_SCHEMA), lake.root)
+    assert_follows_from(lake, table(spark, HISTORY))
+    assert [lake.read(side).count() for side in ("published", "quarantine")] == [0, 10]
+
 
 def test_gold_tables_of_another_system_are_segmented_and_audited(spark, small_bronze, tmp_path):
     silver, segments = clean_lines(small_bronze), str(tmp_path / "segments")

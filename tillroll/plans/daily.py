@@ -1,5 +1,6 @@
 """The daily run: new deliveries through the quality gate into silver, gold and the segments."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,18 @@ from tillroll.models.scaling import Scaling
 from tillroll.models.segments import SegmentModel
 from tillroll.operators.audit import by_table
 from tillroll.operators.customers import MEASURES
+from tillroll.operators.deliveries import delivery_verdicts
 from tillroll.operators.reconciliation import table_totals
 from tillroll.plans.audits import report_gold, report_lines
-from tillroll.plans.bronze import gate_feed
+from tillroll.plans.bronze import gate_deliveries
+from tillroll.plans.increments import IncrementalSilver
 from tillroll.plans.lake import Lake
-from tillroll.plans.upkeep import merge_into_lake, merged_performance
+from tillroll.plans.upkeep import merge_into_lake, merged_performance, rebuild_followers
+from tillroll.schema import LINE_COLUMNS
 from tillroll.session import side_by_side
 from tillroll.sources import files
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import partition_values
 
 
 def run_deliveries(spark: SparkSession, feed_uri: str, root: str) -> DataFrame:
@@ -23,15 +29,16 @@ def run_deliveries(spark: SparkSession, feed_uri: str, root: str) -> DataFrame:
 
     The first run starts from the lake's bronze table, if it has one. Customers are labelled with
     the model stored at ``models/segments.json``. A failed stage ends the run, and repeating or
-    regrouping deliveries changes nothing. Lines once merged stay in silver, even if their delivery
-    is sent again with other contents.
+    regrouping deliveries changes nothing. A delivery that is sent again with other contents
+    replaces its earlier version, in silver and gold too.
     """
     lake = Lake(spark, root)
     model = SegmentModel.load(spark, lake.uri("segment_model"))
-    _take_in_history(lake)
-    verdicts = gate_feed(spark, feed_uri, lake.uri("published"), lake.uri("quarantine"))
+    feed = spark.read.parquet(feed_uri)
+    _withdraw_replaced_lines(lake, feed, after=_take_in_history(lake))
+    verdicts = gate_deliveries(feed, lake.uri("published"), lake.uri("quarantine"))
     passed = [row.delivery_id for row in verdicts.where("passed").select("delivery_id").collect()]
-    merge_into_lake(lake.read("published").where(F.col("delivery_id").isin(passed)), lake)
+    merge_into_lake(_lines_of(lake.read("published"), passed), lake)
     score_merged_customers(lake, model)
 
     tables = merged_tables(lake)
@@ -72,10 +79,37 @@ def delivery_totals(lake: Lake) -> DataFrame:
     return by_table(totals).drop("column_count")
 
 
-def _take_in_history(lake: Lake) -> None:
-    """Merge the lake's bronze table, unless this version of it has been merged to the end."""
-    note_uri = files.child(lake.root, "_runs", "merged_bronze.json")
+def _lines_of(feed: DataFrame, deliveries: Collection[int]) -> DataFrame:
+    return feed.where(F.col("delivery_id").isin(list(deliveries))).select(*LINE_COLUMNS)
+
+
+def _take_in_history(lake: Lake) -> int:
+    """Merge each version of the lake's bronze table once; return the last increment of history."""
+    note_uri = files.child(lake.root, "_runs", "history.json")
+    note = files.read_progress(lake.spark, note_uri)
     version = files.fingerprint(lake.spark, lake.uri("bronze"))
-    if version and version != files.read_progress(lake.spark, note_uri).get("version"):
-        merge_into_lake(lake.read("bronze"), lake)
-        files.write_json(lake.spark, note_uri, {"version": version})
+    if not note or note["version"] != version:
+        if version:
+            merge_into_lake(lake.read("bronze"), lake)
+        silver = IncrementalSilver(lake.spark, lake.uri("merged_silver"))
+        note = {"version": version, "increment": silver.last_increment()}
+        files.write_json(lake.spark, note_uri, note)
+    return note["increment"]
+
+
+def _withdraw_replaced_lines(lake: Lake, feed: DataFrame, after: int) -> None:
+    """Take out of silver the delivered lines that will no longer be published after this run.
+
+    This comes before the gate, so that a run which fails here still finds the earlier versions.
+    """
+    earlier = set(map(int, partition_values(lake.spark, lake.uri("published"), "delivery_id")))
+    resent = earlier.intersection(feed.agg(F.collect_set("delivery_id")).first()[0])
+    if not resent:
+        return
+    published = lake.read("published")
+    passing = [row.delivery_id for row in delivery_verdicts(feed).where("passed").collect()]
+    dropped = materialize(_lines_of(published, resent).subtract(_lines_of(feed, passing)))
+    if not dropped.isEmpty():
+        gone = materialize(dropped.subtract(_lines_of(published, earlier - resent)))
+        IncrementalSilver(lake.spark, lake.uri("merged_silver")).remove(gone, after)
+        rebuild_followers(lake)

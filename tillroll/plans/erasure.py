@@ -115,6 +115,8 @@ def _remove_rows(lake: Lake, name: str, listed: Dimension) -> None:
     theirs = _matching(rows, listed, "semi")
     if theirs is None or theirs.isEmpty():
         return
+    if files.exists(lake.spark, files.child(lake.uri(name), "_spark_metadata")):
+        raise ErasureIncomplete(f"{lake.uri(name)} belongs to a stream, whose log names its files")
     if partition is None:
         lake.table(name).replace(_matching(rows, listed, "anti"))
         return
@@ -148,9 +150,9 @@ def _rebuild_derived(lake: Lake, names: list[str]) -> None:
 
 
 def _confirm(lake: Lake, name: str, listed: Dimension) -> None:
-    rows, table = lake.read(name), lake.table(name)
-    forget_previous_version(rows, table.uri, table.file_format)
-    theirs = _matching(rows, listed, "semi")
+    table = lake.table(name)
+    forget_previous_version(lake.read(name), table.uri, table.file_format)
+    theirs = _matching(lake.read(name), listed, "semi")
     if theirs is not None and not theirs.isEmpty():
         raise ErasureIncomplete(f"{table.uri} still names a listed customer")
     if remains := files.matching(lake.spark, files.child(table.uri, _WORK_FOLDERS)):

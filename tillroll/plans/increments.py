@@ -12,11 +12,11 @@ from pyspark.sql import types as T
 from tillroll.functions.calendar import day_of, wall_clock
 from tillroll.functions.columns import literal_table
 from tillroll.operators.cleaning import is_sale
-from tillroll.operators.rows import mark_new
+from tillroll.operators.rows import mark_new, whole_row
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
 from tillroll.sources import compaction, files
-from tillroll.sources.tables import check_schema, partition_values
+from tillroll.sources.tables import check_schema, partition_values, replace_partitions
 
 MONTH = "invoice_month"
 UNDATED = 0
@@ -135,6 +135,18 @@ class IncrementalSilver:
         months |= dict.fromkeys(gained, last + 1)
         files.write_json(self.spark, self._note_uri, {"last": last + 1, "months": months})
 
+    def remove(self, lines: DataFrame, after: int = 0) -> None:
+        """Take stored raw ``lines`` out again, if an increment later than ``after`` brought them.
+
+        Tables that follow this one don't notice, and have to be rebuilt.
+        """
+        sales = _in_stored_form(lines)
+        months = self.months().keys() & set(map(month_key_of, lines_per_day(sales)))
+        gone = sales.select(whole_row(sales).alias("gone"))
+        is_gone = (whole_row(sales) == F.col("gone")) & (F.col("increment") > after)
+        kept = self.stored(months).join(gone, is_gone, "anti")
+        replace_partitions(kept.hint("rebalance", MONTH), self.uri, MONTH, months)
+
     @property
     def _note_uri(self) -> str:
         return files.child(self.uri, "_increments.json")
