@@ -101,24 +101,15 @@ def near_duplicate_components(documents: DataFrame, rule: Similarity = Similarit
     """
     texts = ids_and_texts(documents)
     sketches = materialize(with_fields(texts, _sketch(rule.shingle_words)).drop("text"))
-    comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    equal_sets = sketches.where(comparable).groupBy("set_key", "n_shingles")
-    sets = materialize(
-        equal_sets.agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            F.any_value("signature").alias("signature"),
-        )
-    )
-    links = _confirmed_links(_leaves(sets, rule), texts, rule)
-    roots = component_roots(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
-    classes = (
-        sets.join(roots, "doc_id", "left")
-        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
-        .select("set_key", F.coalesce("root", "doc_id").alias("root"))
+    comparable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    copies = materialize(_copies(comparable.select("doc_id", "set_key")))
+    links = _confirmed_links(_leaves(_without(comparable, copies), rule), texts, rule)
+    roots = component_roots(links, "doc_id", "root")
+    roots_of_copies = lookup(copies, roots.toDF("original", "root"), ["original"]).select(
+        "doc_id", F.coalesce("root", "original").alias("root")
     )
-    component = F.coalesce(F.when(comparable, F.col("root")), "doc_id")
-    return lookup(sketches, materialize(classes), ["set_key"]).select(
+    component = F.coalesce("root", "doc_id")
+    return sketches.join(roots_of_copies.union(roots), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -130,12 +121,25 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     """The first document of each component, with all its columns."""
     components = near_duplicate_components(documents, rule)
     surplus = materialize(components.where(~F.col("kept")).select("doc_id"))
-    rows, doubtful = one_row_per_id(documents), may_be_listed(surplus)
+    return _without(one_row_per_id(documents), surplus)
+
+
+def _without(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """An anti join on ``doc_id`` that shuffles few rows besides the listed ones."""
+    doubtful, ids = may_be_listed(listed), listed.select(F.col("doc_id").alias("listed"))
     checked = rows.where(doubtful)
-    cleared = checked.join(surplus, checked["doc_id"] == surplus["doc_id"], "anti")
+    cleared = checked.join(ids, checked["doc_id"] == ids["listed"], "anti")
     return rows.where(~doubtful).union(cleared)
 
 
+def _copies(keys: DataFrame) -> DataFrame:
+    """Every ``doc_id`` whose set equals that of an earlier document, the ``original``."""
+    groups = keys.groupBy("set_key").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    originals = materialize(groups.where(F.col("n") > 1).drop("n"))
+    members = lookup(keys, originals, ["set_key"], "inner")
+    return members.where(F.col("doc_id") != F.col("original")).drop("set_key")
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     words = Words(texts)
     starts, lengths = words.shingles(shingle_words)
