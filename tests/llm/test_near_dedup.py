@@ -6,7 +6,7 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, replaced, text, words_of
 from tests.support import bag, sample_folder
-from tillroll.llm import queries
+from tillroll.llm import near_dedup, queries
 from tillroll.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_components
 
 
@@ -51,6 +51,14 @@ def test_large_nodes_are_branched_or_chunked_without_losing_a_link(cluster):
     assert bag(found) == brute_force(texts, 85)
 
 
+def test_a_distant_first_document_does_not_make_a_group_quadratic(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_stray_tiles", lambda *_: pytest.fail("There are no strays"))
+    core = prose(1, 400)
+    texts = {0: text(core[:320]), **{n: text(core, [f"own{n}"]) for n in range(1, 200)}}
+    found = near_duplicate_components(documents(spark, texts), Similarity(0.85, leaf_size=12))
+    assert bag(found, "component_id") == {(0,): 1, (1,): 199}
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     words = prose(1, 100)
     kept = [(1, text(words[:-3])), (None, text(words)), (3, None), (4, None), (5, "b")]

@@ -48,6 +48,7 @@ _DEEPEST_LEVEL = 24
 _CHUNK_SHINGLES = 1_000_000
 _MATRIX_CELLS = 4_000_000
 _TEXT_COPIES_PER_TASK = 1_000
+_TILE_KEYS = ["hub", "chunk", "stray_chunk"]
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,7 @@ def near_duplicate_components(documents: DataFrame, rule: Similarity = Similarit
     sketches = materialize(with_fields(texts, _sketch(rule.shingle_words)).drop("text"))
     comparable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = materialize(_copies(comparable.select("doc_id", "set_key")))
-    links = _confirmed_links(_leaves(_without(comparable, copies), rule), texts, rule)
-    roots = component_roots(links, "doc_id", "root")
+    roots = _roots(_leaves(_without(comparable, copies), rule), texts, rule)
     roots_of_copies = lookup(copies, roots.toDF("original", "root"), ["original"]).select(
         "doc_id", F.coalesce("root", "original").alias("root")
     )
@@ -209,57 +209,70 @@ def _leaves(sets: DataFrame, rule: Similarity) -> DataFrame:
         fan_out = rule.branches
 
 
-def _confirmed_links(leaves: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Links ``(doc_id, root)`` that connect exactly what comparing all pairs of a leaf would.
+def _roots(leaves: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """``(node, root)`` of exactly the components that comparing all pairs of each leaf would give.
 
-    A leaf too large for one task is cut into chunks, each with a copy of the hub. Whatever is
-    connected to the hub there is connected across chunks as well, so a huge group of near copies
-    takes linear work. Only the remaining strays are compared with every chunk.
+    A leaf too large for one task is cut into chunks, each with a copy of the hub. That connects
+    most of a huge group of near copies in linear work. Only the strays, which end up outside
+    their leaf's largest component, are then compared with every chunk.
     """
-    chunks = F.ceil(
-        F.greatest(F.count("*") / rule.leaf_size, F.sum("n_shingles") / _CHUNK_SHINGLES)
-    )
-
-    def own_chunk(of: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(of)) + 1
-
-    def tile(rows: DataFrame, chunk: Column, stray_chunk: Column) -> DataFrame:
-        place = chunk.cast("long").alias("chunk"), stray_chunk.cast("long").alias("stray_chunk")
-        return rows.select("hub", *place, "doc_id", "text")
-
-    def to_every(rows: DataFrame, chunk_count: str) -> DataFrame:
-        return expand_copies(rows, chunk_count, _TEXT_COPIES_PER_TASK)
-
-    sizes = leaves.groupBy("hub").agg(chunks.alias("chunks"))
-    large, none = materialize(sizes.where(F.col("chunks") > 1)), F.lit(0)
+    sizes = leaves.groupBy("hub").agg(_chunk_count(rule).alias("chunks"))
+    large = materialize(sizes.where(F.col("chunks") > 1))
     if large.isEmpty():
-        return _compare_tiles(tile(with_texts(leaves, texts), none, none), rule)
+        return _compare_tiles(_tile(with_texts(leaves, texts)), rule)
 
     sized = materialize(lookup(leaves, large, ["hub"]))
-    whole = with_texts(sized.where(F.col("chunks").isNull()), texts)
+    whole = _tile(with_texts(sized.where(F.col("chunks").isNull()), texts))
     crowd = materialize(with_texts(sized.where(F.col("chunks").isNotNull()), texts))
     is_hub = F.col("doc_id") == F.col("hub")
-    hubs = tile(to_every(crowd.where(is_hub), "chunks"), F.col("chunks"), none)
-    crowd = crowd.where(~is_hub)
-    tiles = tile(whole, none, none).union(tile(crowd, own_chunk("chunks"), none)).union(hubs)
-    links = materialize(_compare_tiles(tiles, rule))
-
-    attached = links.where(F.col("root") == F.col("hub"))
-    strays = materialize(crowd.join(attached, ["hub", "doc_id"], "anti"))
+    hubs = _tile(_to_every("chunks", crowd.where(is_hub)), F.col("chunks"))
+    members = crowd.where(~is_hub)
+    roots = _compare_tiles(whole.union(hubs).union(_tile(members, _own("chunks"))), rule)
+
+    labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    labelled = materialize(labelled.withColumn("root", F.coalesce("root", "doc_id")))
+    parts = labelled.groupBy("hub", "root").count()
+    largest = parts.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    strays = materialize(lookup(labelled, materialize(largest), ["hub", "root"], "anti"))
     if strays.isEmpty():
-        return links
-    stray_sizes = materialize(strays.groupBy("hub").agg(chunks.alias("stray_chunks")))
-    visitors = to_every(lookup(strays, stray_sizes, ["hub"], "inner"), "chunks")
-    hosts = to_every(lookup(crowd, stray_sizes, ["hub"], "inner"), "stray_chunks")
-    tiles = tile(visitors, F.col("chunks"), own_chunk("stray_chunks")).union(
-        tile(hosts, own_chunk("chunks"), F.col("stray_chunks"))
+        return roots
+    merged = _compare_tiles(_stray_tiles(strays, labelled, rule), rule)
+    moved = lookup(roots, merged.toDF("root", "new_root"), ["root"])
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
+
+
+def _chunk_count(rule: Similarity) -> Column:
+    return F.ceil(F.greatest(F.count("*") / rule.leaf_size, F.sum("n_shingles") / _CHUNK_SHINGLES))
+
+
+def _own(chunks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(chunks)) + 1
+
+
+def _to_every(chunks: str, rows: DataFrame) -> DataFrame:
+    return expand_copies(rows, chunks, _TEXT_COPIES_PER_TASK)
+
+
+def _tile(
+    rows: DataFrame, chunk: Column | int = 0, stray_chunk: Column | int = 0, node: str = "doc_id"
+) -> DataFrame:
+    place = (F.lit(number).cast("long") for number in (chunk, stray_chunk))
+    return rows.select("hub", *place, node, "text").toDF(*_TILE_KEYS, "node", "text")
+
+
+def _stray_tiles(strays: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
+    """Every chunk of strays with every chunk of their leaf. Texts stand for their components."""
+    counts = materialize(strays.groupBy("hub").agg(_chunk_count(rule).alias("stray_chunks")))
+    visitors = _to_every("chunks", lookup(strays, counts, ["hub"], "inner"))
+    hosts = _to_every("stray_chunks", lookup(members, counts, ["hub"], "inner"))
+    return _tile(visitors, F.col("chunks"), _own("stray_chunks"), "root").union(
+        _tile(hosts, _own("chunks"), F.col("stray_chunks"), "root")
     )
-    return links.union(_compare_tiles(tiles, rule))
 
 
 def _compare_tiles(tiles: DataFrame, rule: Similarity) -> DataFrame:
-    """Link every document to the first one of its component within a tile."""
-    keys, threshold = ["hub", "chunk", "stray_chunk"], Fraction(rule.threshold).limit_denominator()
+    """``(node, root)`` of the components that the links within tiles form."""
+    threshold = Fraction(rule.threshold).limit_denominator()
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts, length = batch["text"], rule.shingle_words
@@ -267,13 +280,13 @@ def _compare_tiles(tiles: DataFrame, rule: Similarity) -> DataFrame:
         roots = np.concatenate(
             [
                 start + _first_reachable(_linked(sets[start:end], threshold))
-                for start, end in pairwise(group_offsets(batch, keys))
+                for start, end in pairwise(group_offsets(batch, _TILE_KEYS))
             ]
         )
-        yield batch.select(["hub", "doc_id"]).append_column("root", batch["doc_id"].take(roots))
+        yield pa.record_batch({"node": batch["node"], "first": batch["node"].take(roots)})
 
-    rooted = map_groups(tiles, keys, ["doc_id"], compare, "hub long, doc_id long, root long")
-    return rooted.where(F.col("doc_id") != F.col("root"))
+    links = map_groups(tiles, _TILE_KEYS, ["node"], compare, "node long, first long")
+    return component_roots(links, "node", "first")
 
 
 def _linked(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
