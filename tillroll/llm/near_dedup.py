@@ -39,7 +39,7 @@ from tillroll.llm.words import Words, mix
 from tillroll.operators.components import component_roots
 from tillroll.operators.lookup import lookup
 from tillroll.operators.rows import expand_copies
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 SIGNATURE_TOKENS = 128
 _MOST_TREES = 1_000
@@ -95,6 +95,7 @@ class Similarity:
         raise ValueError(f"{SIGNATURE_TOKENS} minwise tokens can't give a recall of {self.recall}")
 
 
+@materialized
 def near_duplicate_components(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -119,8 +120,7 @@ def near_duplicate_components(documents: DataFrame, rule: Similarity = Similarit
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The first document of each component, with all its columns."""
-    components = near_duplicate_components(documents, rule)
-    surplus = materialize(components.where(~F.col("kept")).select("doc_id"))
+    surplus = near_duplicate_components(documents, rule).where(~F.col("kept"))
     return _without(one_row_per_id(documents), surplus)
 
 
@@ -173,6 +173,7 @@ def _sketch(shingle_words: int) -> Column:
     return text_function(sketch, "n_shingles long, set_key binary, signature array<int>")("text")
 
 
+@materialized
 def _leaves(sets: DataFrame, rule: Similarity) -> DataFrame:
     """Grow all trees level by level, and return their leaves as ``(hub, doc_id, n_shingles)``.
 
@@ -204,7 +205,7 @@ def _leaves(sets: DataFrame, rule: Similarity) -> DataFrame:
         placed = materialize(lookup(members.drop("size"), nodes, ["node"], "inner"))
         leaves.append(placed.where(~F.col("inner")).select("hub", "doc_id", "n_shingles"))
         if nodes.where(F.col("inner")).isEmpty():
-            return materialize(reduce(DataFrame.union, leaves).distinct())
+            return reduce(DataFrame.union, leaves).distinct()
         growing = placed.where(F.col("inner")).join(sets.select("doc_id", "signature"), "doc_id")
         fan_out = rule.branches
 

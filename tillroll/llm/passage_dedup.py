@@ -30,7 +30,7 @@ from tillroll.llm.corpus import ids_and_texts, with_texts
 from tillroll.llm.spans import collect_spans, repeated_windows, without_spans
 from tillroll.llm.words import Words
 from tillroll.operators.lookup import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int32(), "codes": pa.binary()})
 _PASSAGES = pa.schema(
@@ -71,6 +71,7 @@ class PassageRule:
         return self.min_words + self.seed_window
 
 
+@materialized
 def find_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Spans ``(doc_id, start, end)`` that repeat the earlier document ``source_id``.
 

@@ -25,12 +25,13 @@ from tillroll.llm.corpus import ids_and_texts, with_texts
 from tillroll.llm.spans import collect_spans, repeated_windows, without_spans
 from tillroll.llm.words import Words
 from tillroll.operators.lookup import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 MIN_WORDS = 50
 BUCKET_SUFFIXES = 1_024
 
 
+@materialized
 def find_repeats(
     documents: DataFrame, min_words: int = MIN_WORDS, bucket_suffixes: int = BUCKET_SUFFIXES
 ) -> DataFrame:
