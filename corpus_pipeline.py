@@ -17,7 +17,7 @@ from tillroll.llm.near_dedup import drop_near_duplicates
 from tillroll.llm.passage_dedup import remove_similar_passages
 from tillroll.llm.queries import multilingual_vocabulary, read_table
 from tillroll.session import start_session
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialized, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +75,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        consumed, docs = docs, materialized(stage)(spark, docs, sf_dir)
+        if number:
+            release(consumed)
     return docs
 
 
