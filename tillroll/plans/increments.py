@@ -115,6 +115,7 @@ class IncrementalSilver:
 
         A line that is sent again adds nothing, however much later, so replays are harmless.
         """
+        compaction.recover(self.spark, self.uri, MONTH)
         sales, (last, months) = _in_stored_form(lines), self._progress()
         history = self._possible_copies(sales) if months else self.no_lines()
         unseen = mark_new(history, sales).where("is_new").drop("is_new")
@@ -126,7 +127,7 @@ class IncrementalSilver:
         try:
             laid_out.write.parquet(staging.uri, "append", MONTH)
             gained = list(map(int, partition_values(self.spark, staging.uri, MONTH)))
-            files.write_json(self.spark, self._note_uri, {"last": last + 1})
+            files.write_json(self.spark, self._note_uri, {"last": last})
             for month in gained:
                 self._move_in(staging.uri, f"{MONTH}={month}")
         finally:
@@ -156,7 +157,8 @@ class IncrementalSilver:
         note = files.read_progress(self.spark, self._note_uri)
         if "months" in note:
             return note["last"], {int(month): last for month, last in note["months"].items()}
-        compaction.recover(self.spark, self.uri, MONTH)
+        if compaction.needs_recovery(self.spark, self.uri, MONTH):
+            raise OSError(f"{self.uri} is in the middle of a compaction, which a merge will finish")
         folders = partition_values(self.spark, self.uri, MONTH)
         months = dict(folders and self._rows_of(folders).groupBy(MONTH).max("increment").collect())
         return max([note.get("last", 0), *months.values()]), months

@@ -34,7 +34,7 @@ def partition_column(spark: SparkSession, uri: str) -> str:
     """The one column that a table's folders are named by; empty for a table without files."""
     if files.exists(spark, files.child(uri, "_spark_metadata")):
         raise ValueError(f"{uri} belongs to a stream, whose log names each of its files")
-    for folder in [uri, *abandoned_copies(spark, uri)]:
+    for folder in [uri, *_copies(spark, uri)]:
         if name := files.any_data_file(spark, folder):
             inner = files.any_data_file(spark, files.child(folder, name)) or ""
             if "=" not in name or "=" in inner:
@@ -90,23 +90,31 @@ def compact_partitions(
 
 def recover(spark: SparkSession, uri: str, column: str) -> None:
     """Put back the partitions that went missing because a compaction was killed."""
-    for copy_uri in abandoned_copies(spark, uri):
+    for copy_uri in _copies(spark, uri):
         _restore(spark, copy_uri, uri, column)
         log.warning("A compaction left %s behind; it is no longer needed", copy_uri)
 
 
-def abandoned_copies(spark: SparkSession, uri: str) -> list[str]:
-    """The safety copies that killed compactions left in a table's folder."""
+def needs_recovery(spark: SparkSession, uri: str, column: str) -> bool:
+    """Whether a partition exists only in a safety copy just now."""
+    return any(_missing(spark, copy_uri, uri, column) for copy_uri in _copies(spark, uri))
+
+
+def _copies(spark: SparkSession, uri: str) -> list[str]:
     return files.matching(spark, files.child(uri, f"{_COPY_PREFIX}-*"))
 
 
+def _missing(spark: SparkSession, copy_uri: str, uri: str, column: str) -> set[str]:
+    if not files.read_progress(spark, _note_uri(copy_uri)).get("needed"):
+        return set()
+    return {*partition_values(spark, copy_uri, column)} - {*partition_values(spark, uri, column)}
+
+
 def _restore(spark: SparkSession, copy_uri: str, uri: str, column: str) -> None:
-    if files.read_progress(spark, _note_uri(copy_uri)).get("needed"):
-        present = set(partition_values(spark, uri, column))
-        for value in set(partition_values(spark, copy_uri, column)) - present:
-            folder = f"{column}={value}"
-            files.rename(spark, files.child(copy_uri, folder), files.child(uri, folder))
-        files.write_json(spark, _note_uri(copy_uri), {"needed": False})
+    for value in _missing(spark, copy_uri, uri, column):
+        folder = f"{column}={value}"
+        files.rename(spark, files.child(copy_uri, folder), files.child(uri, folder))
+    files.write_json(spark, _note_uri(copy_uri), {"needed": False})
 
 
 def _note_uri(copy_uri: str) -> str:
