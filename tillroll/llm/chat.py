@@ -64,7 +64,7 @@ def format_conversations(
     ``loss_spans`` holds ``start`` and ``end`` of each text of ``trained_roles``, in code points
     from 0. Each ``turns_per_part`` turn numbers make a part, so an endless conversation is spread
     over many rows and tasks while an ordinary one is a single row. Parts can be concatenated in
-    order; messages are not merged across them.
+    order; messages are not merged across them. Turns that share a number always share a part.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part")
