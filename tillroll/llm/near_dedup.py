@@ -34,7 +34,14 @@ from tillroll.llm.batches import (
     text_function,
     with_fields,
 )
-from tillroll.llm.corpus import ids_and_texts, may_be_listed, one_row_per_id, with_texts
+from tillroll.llm.corpus import (
+    ids_and_texts,
+    join_by_id,
+    may_be_listed,
+    one_row_per_id,
+    sparse_lookup,
+    with_texts,
+)
 from tillroll.llm.words import Words, mix
 from tillroll.operators.components import component_roots
 from tillroll.operators.lookup import lookup
@@ -110,7 +117,7 @@ def near_duplicate_components(documents: DataFrame, rule: Similarity = Similarit
         "doc_id", F.coalesce("root", "original").alias("root")
     )
     component = F.coalesce("root", "doc_id")
-    return sketches.join(roots_of_copies.union(roots), "doc_id", "left").select(
+    return join_by_id(sketches, roots_of_copies.union(roots), "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -126,10 +133,9 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 
 def _without(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """An anti join on ``doc_id`` that shuffles few rows besides the listed ones."""
-    doubtful, ids = may_be_listed(listed), listed.select(F.col("doc_id").alias("listed"))
-    checked = rows.where(doubtful)
-    cleared = checked.join(ids, checked["doc_id"] == ids["listed"], "anti")
-    return rows.where(~doubtful).union(cleared)
+    doubtful = may_be_listed(listed)
+    cleared = join_by_id(rows.where(doubtful), listed.select("doc_id"), "anti")
+    return rows.where(~doubtful).unionByName(cleared)
 
 
 def _copies(keys: DataFrame) -> DataFrame:
@@ -202,11 +208,12 @@ def _leaves(sets: DataFrame, rule: Similarity) -> DataFrame:
             size.alias("size"), F.min("doc_id").alias("hub"), branches_again.alias("inner")
         )
         nodes = materialize(nodes.where(F.col("size") > 1))
-        placed = materialize(lookup(members.drop("size"), nodes, ["node"], "inner"))
+        placed = materialize(sparse_lookup(members.drop("size"), nodes, "node"))
         leaves.append(placed.where(~F.col("inner")).select("hub", "doc_id", "n_shingles"))
         if nodes.where(F.col("inner")).isEmpty():
             return reduce(DataFrame.union, leaves).distinct()
-        growing = placed.where(F.col("inner")).join(sets.select("doc_id", "signature"), "doc_id")
+        inner = placed.where(F.col("inner"))
+        growing = join_by_id(inner, sets.select("doc_id", "signature").where(may_be_listed(inner)))
         fan_out = rule.branches
 
 
@@ -230,7 +237,7 @@ def _roots(leaves: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     members = crowd.where(~is_hub)
     roots = _compare_tiles(whole.union(hubs).union(_tile(members, _own("chunks"))), rule)
 
-    labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    labelled = join_by_id(members, roots.toDF("doc_id", "root"), "left")
     labelled = materialize(labelled.withColumn("root", F.coalesce("root", "doc_id")))
     parts = labelled.groupBy("hub", "root").count()
     largest = parts.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
