@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.batches import map_texts, struct_array, text_function, unfold, with_fields
-from tillroll.llm.corpus import may_be_listed, one_row_per_id, pack, unpacked, with_texts
+from tillroll.llm.corpus import (
+    join_by_id,
+    may_be_listed,
+    one_row_per_id,
+    pack,
+    unpacked,
+    with_texts,
+)
 from tillroll.llm.words import NOT_SPACE, Words
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize
@@ -136,7 +143,7 @@ def _cut_listed(documents: DataFrame, spans: DataFrame) -> DataFrame:
     rows = pack(one_row_per_id(documents), "doc_id", "text")
     listed = materialize(collect_spans(spans))
     touched, no_spans = may_be_listed(listed), F.array().cast(SPANS_TYPE)
-    joined = rows.where(touched).join(listed, "doc_id", "left")
+    joined = join_by_id(rows.where(touched), listed, "left")
     cut = cut_words(joined.withColumn("spans", F.coalesce("spans", no_spans)))
     untouched = rows.where(~touched).withColumns({"spans": no_spans, "emptied": F.lit(False)})
     return cut.unionByName(untouched)

@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_groups, map_texts, offsets_of, unfold
-from tillroll.llm.corpus import ids_and_texts, with_texts
+from tillroll.llm.corpus import ids_and_texts, sparse_lookup, with_texts
 from tillroll.llm.spans import collect_spans, repeated_windows, without_spans
 from tillroll.llm.words import Words
-from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize, materialized
 
 MIN_WORDS = 50
@@ -50,7 +49,7 @@ def find_repeats(
         (F.count("*") > bucket_suffixes).alias("crowded"),
     )
     shared = materialize(buckets.where("shared").drop("shared"))
-    candidates = materialize(lookup(suffixes, shared, ["head"], "inner"))
+    candidates = materialize(sparse_lookup(suffixes, shared, "head"))
 
     spans = map_groups(
         _with_surroundings(candidates.where(~F.col("crowded")), texts, head_words),
