@@ -1,5 +1,7 @@
 """Running array code inside tasks, on batches whose size is bounded in bytes."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -13,7 +15,7 @@ from tillroll.functions.columns import named
 # Array code needs tens of bytes for each byte of text, so it works on pieces of this size.
 PIECE_BYTES = 1024**2
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 1024**2
+_BATCH_BYTES = 2 * 1024**2
 
 BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
@@ -52,6 +54,13 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_function(
     compute: Callable[..., pa.Array], result_type: str, piece_bytes: int = PIECE_BYTES
 ) -> Callable[..., Column]:
@@ -59,7 +68,9 @@ def text_function(
 
     def by_piece(*columns: pa.Array) -> pa.Array:
         parts = pieces(columns[0], piece_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     by_piece.__name__ = compute.__name__
     return F.arrow_udf(by_piece, result_type)
@@ -78,9 +89,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def map_batches(rows: DataFrame, compute: BatchFunction, schema: str) -> DataFrame:
     """Turn each batch of rows into any number of batches."""
-    return in_small_batches(rows).mapInArrow(
-        lambda batches: (result for batch in batches for result in compute(batch)), schema
-    )
+
+    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compute(batch)
+        release_memory()
+
+    return in_small_batches(rows).mapInArrow(by_batch, schema)
 
 
 def map_texts(
@@ -122,6 +137,7 @@ def map_groups(
                 yield from compute(batch[:last_group])
         for batch in unfinished:
             yield from compute(batch)
+        release_memory()
 
     in_order = in_small_batches(rows).repartition(*keys).sortWithinPartitions(*keys, *order)
     return in_order.mapInArrow(by_whole_groups, schema)
