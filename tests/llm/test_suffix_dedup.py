@@ -24,6 +24,19 @@ def test_repeats_equal_brute_force_whether_buckets_are_sorted_or_crowded(
     assert covered(spans, texts) == corpora.repeated_positions(texts, 12)
 
 
+def test_matches_around_a_very_common_passage_are_found_across_chunks(spark):
+    # Few words around the passage, so that matches run on beyond it for various lengths.
+    rng, passage = random.Random(2), prose(1, 44)
+    texts = {
+        doc_id: text(rng.choices("abc", k=12), passage, rng.choices("abc", k=rng.randint(0, 12)))
+        for doc_id in range(500)
+    }
+    texts |= {500 + number: texts[number] for number in range(20)}
+    texts |= {600: "z " * 900, 601: "z " * 50}
+    spans = find_repeats(documents(spark, texts), bucket_suffixes=8).collect()
+    assert covered(spans, texts) == corpora.repeated_positions(texts, 50)
+
+
 def test_fifty_words_are_cut_from_later_documents_and_forty_nine_are_not(spark):
     passage, before, after = prose(1, 50), prose(2, 7), prose(3, 4)
     first, short = text(passage, passage), text(passage[1:])

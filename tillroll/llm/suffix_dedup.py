@@ -13,21 +13,37 @@ an id are one document, for which the greatest text stands. Other columns play n
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_groups, map_texts, offsets_of, unfold
+from tillroll.llm.batches import (
+    group_offsets,
+    lists_by_row,
+    map_groups,
+    map_texts,
+    offsets_of,
+    unfold,
+)
 from tillroll.llm.corpus import ids_and_texts, sparse_lookup, with_texts
-from tillroll.llm.spans import collect_spans, repeated_windows, without_spans
+from tillroll.llm.spans import collect_spans, without_spans
 from tillroll.llm.words import Words
 from tillroll.sources.scratch import materialize, materialized
 
 MIN_WORDS = 50
 BUCKET_SUFFIXES = 1_024
+# From one pass to the next, the words that a window has beyond its head shrink by this factor.
+_NARROWING = 6
+_CODE_BYTES = 4
+_CHUNK_KEYS = ["head", "chunk"]
+_COMPARED = (
+    "doc_id long, start int, end int, "
+    "head long, position int, before binary, after binary, open_parts array<int>"
+)
 
 
 @materialized
@@ -36,32 +52,31 @@ def find_repeats(
 ) -> DataFrame:
     """The longest spans ``(doc_id, start, end)`` of repeated words.
 
-    Suffixes with the same first words, their *head*, form a bucket that one task sorts. A bucket
-    of more than ``bucket_suffixes`` is resolved by an aggregation instead, with the same result.
+    Suffixes with the same first words, their *head*, form a bucket, which is sorted in chunks of
+    about ``bucket_suffixes``. What a chunk can't settle goes on under a longer head, in a smaller
+    bucket, until the head is a whole window. Runs of 50 words take three passes at most.
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     head_words = max(2 * min_words // 5, 1)
     texts = ids_and_texts(documents).dropna()
     suffixes = materialize(_sparse_suffixes(texts, head_words, min_words))
-    buckets = suffixes.groupBy("head").agg(
-        (F.min("doc_id") < F.max("doc_id")).alias("shared"),
-        (F.count("*") > bucket_suffixes).alias("crowded"),
-    )
-    shared = materialize(buckets.where("shared").drop("shared"))
-    candidates = materialize(sparse_lookup(suffixes, shared, "head"))
-
-    spans = map_groups(
-        _with_surroundings(candidates.where(~F.col("crowded")), texts, head_words),
-        ["head"],
-        ["after"],
-        lambda batch: _extend_matches(batch, head_words, min_words),
-        "doc_id long, start int, end int",
-    )
-    crowded = candidates.where("crowded")
-    if not crowded.isEmpty():
-        spans = spans.union(repeated_windows(crowded, texts, min_words).drop("source_id"))
-    return collect_spans(spans).select("doc_id", F.inline("spans"))
+    suffixes = _with_surroundings(_in_shared_buckets(suffixes, bucket_suffixes), texts, head_words)
+
+    spans, reach = [], min_words - head_words
+    while reach:
+        extend = partial(_extend_matches, reach=reach, min_words=min_words)
+        compared = materialize(map_groups(suffixes, _CHUNK_KEYS, ["after"], extend, _COMPARED))
+        spans.append(compared.select("doc_id", "start", "end").dropna())
+        unsettled = compared.where(F.size("open_parts") > 0)
+        if unsettled.isEmpty():
+            break
+        longer = materialize(_with_longer_heads(unsettled, reach))
+        suffixes, reach = _in_shared_buckets(longer, bucket_suffixes), reach // _NARROWING
+    if not reach:
+        later = suffixes.where(F.col("doc_id") > F.col("first_id"))
+        spans.append(later.select("doc_id", "position", F.col("position") + min_words))
+    return collect_spans(reduce(DataFrame.union, spans)).select("doc_id", F.inline("spans"))
 
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -91,13 +106,28 @@ def _sparse_suffixes(texts: DataFrame, head_words: int, min_words: int) -> DataF
     return map_texts(texts, choose, "head long, doc_id long, position int, start int, end int")
 
 
+def _in_shared_buckets(suffixes: DataFrame, bucket_suffixes: int) -> DataFrame:
+    """The suffixes whose head several documents have, with the ``first_id`` of those.
+
+    ``chunk`` is 0 in a bucket that is sorted whole, and counts from 1 in a larger one.
+    """
+    buckets = suffixes.groupBy("head").agg(
+        F.min("doc_id").alias("first_id"),
+        (F.min("doc_id") < F.max("doc_id")).alias("shared"),
+        F.ceil(F.count("*") / bucket_suffixes).alias("chunks"),
+    )
+    shared, chunks = materialize(buckets.where("shared").drop("shared")), F.col("chunks")
+    chunk = F.when(chunks > 1, F.pmod(F.xxhash64("doc_id", "position"), chunks) + 1).otherwise(0)
+    return sparse_lookup(suffixes, shared, "head").withColumn("chunk", chunk).drop("chunks")
+
+
 def _with_surroundings(suffixes: DataFrame, texts: DataFrame, head_words: int) -> DataFrame:
     """Add the codes of the words ``before`` and ``after`` each head, the nearest first."""
 
     def look_around(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, own = Words(batch["text"]), batch["suffixes"].flatten()
         row = pc.list_parent_indices(batch["suffixes"]).to_numpy()
-        position, start, end = (field.to_numpy() for field in own.flatten())
+        position, start, end, chunk = (field.to_numpy() for field in own.flatten())
         head, codes = words.first[row] + position, words.codes()
 
         def read(origin: np.ndarray, direction: int, lengths: np.ndarray) -> pa.Array:
@@ -109,6 +139,7 @@ def _with_surroundings(suffixes: DataFrame, texts: DataFrame, head_words: int) -
         return pa.record_batch(
             {
                 "head": words.run_hashes(head, head_words).view(np.int64),
+                "chunk": chunk,
                 "doc_id": batch["doc_id"].take(row),
                 "position": position,
                 "before": read(head - 1, -1, position - start),
@@ -116,49 +147,98 @@ def _with_surroundings(suffixes: DataFrame, texts: DataFrame, head_words: int) -
             }
         )
 
-    own = F.collect_list(F.struct("position", "start", "end")).alias("suffixes")
+    own = F.collect_list(F.struct("position", "start", "end", "chunk")).alias("suffixes")
     listed = materialize(suffixes.groupBy("doc_id").agg(own))
-    schema = "head long, doc_id long, position int, before binary, after binary"
+    schema = "head long, chunk long, doc_id long, position int, before binary, after binary"
     return map_texts(with_texts(listed, texts), look_around, schema)
 
 
-def _common_with_previous(heads: np.ndarray, codes: pa.Array, width: int) -> np.ndarray:
-    """How many first words each row shares with the row above; -1 if their heads differ."""
-    lengths = pc.binary_length(codes).to_numpy() // 4
-    padded = b"".join(own.ljust(4 * width, b"\0") for own in codes.to_pylist())
+def _with_longer_heads(unsettled: DataFrame, reach: int) -> DataFrame:
+    """A suffix for each open part, whose head takes in the words that all its windows hold."""
+
+    def codes(side: str, skipped: Column | int, words: Column | int) -> Column:
+        return F.substring(side, F.lit(skipped) * _CODE_BYTES + 1, F.lit(words) * _CODE_BYTES)
+
+    rest, left = reach // _NARROWING, F.col("left")
+    right = reach - rest - left
+    return unsettled.withColumn("left", F.explode("open_parts")).select(
+        F.xxhash64("head", codes("before", 0, left), codes("after", 0, right)).alias("head"),
+        "doc_id",
+        (F.col("position") - left).alias("position"),
+        codes("before", left, rest).alias("before"),
+        codes("after", right, rest).alias("after"),
+    )
+
+
+def _word_counts(codes: pa.Array) -> np.ndarray:
+    return pc.binary_length(codes).to_numpy() // _CODE_BYTES
+
+
+def _common_with_previous(chunks: np.ndarray, codes: pa.Array, width: int) -> np.ndarray:
+    """How many first words each row shares with the row above; -1 if their chunks differ."""
+    lengths = _word_counts(codes)
+    padded = b"".join(own.ljust(_CODE_BYTES * width, b"\0") for own in codes.to_pylist())
     words = np.frombuffer(padded, "<u4").reshape(-1, width)
     common = np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
     common = np.minimum(common, np.minimum(lengths[1:], lengths[:-1]))
-    return np.append(-1, np.where(heads[1:] == heads[:-1], common, -1))
+    return np.append(-1, np.where(chunks[1:] == chunks[:-1], common, -1))
 
 
-def _extend_matches(
-    batch: pa.RecordBatch, head_words: int, min_words: int
-) -> Iterator[pa.RecordBatch]:
-    """The repeated span around each suffix of some sorted buckets.
+def _repeated_in_chunk(batch: pa.RecordBatch, reach: int) -> np.ndarray:
+    """Per suffix and number of words left of its head: whether a smaller id has that window too.
 
     Suffixes that agree for some words to the right are neighbours in the given order, and those
     that agree to the left are neighbours when sorted backwards. Two have a window in common if
     they lie in one such run in both orders, for a split of its words between left and right.
     """
-    heads, ids = batch["head"].to_numpy(), batch["doc_id"].to_numpy()
-    reach, rows = min_words - head_words, batch.num_rows
-    backwards = pc.sort_indices(batch, [("head", "ascending"), ("before", "ascending")]).to_numpy()
-    to_right = _common_with_previous(heads, batch["after"], reach)
-    to_left = _common_with_previous(heads[backwards], batch["before"].take(backwards), reach)
+    ids, rows = batch["doc_id"].to_numpy(), batch.num_rows
+    chunks, _ = unfold(np.diff(group_offsets(batch, _CHUNK_KEYS)))
+    by_before = [(name, "ascending") for name in (*_CHUNK_KEYS, "before")]
+    backwards = pc.sort_indices(batch, by_before).to_numpy()
+    to_right = _common_with_previous(chunks, batch["after"], reach)
+    to_left = _common_with_previous(chunks[backwards], batch["before"].take(backwards), reach)
     place_backwards = np.argsort(backwards)
 
-    most_left, most_right = np.full((2, rows), -1, np.int32)
+    repeated = np.empty((rows, reach + 1), np.bool_)
     for left in range(reach + 1):
         right = reach - left
         runs = np.cumsum(to_right < right) * (rows + 1) + np.cumsum(to_left < left)[place_backwards]
         window = pa.array(runs).dictionary_encode().indices.to_numpy()
         first_holder = np.full(rows, ids.max())
         np.minimum.at(first_holder, window, ids)
-        repeated = ids > first_holder[window]
-        most_left[repeated] = left
-        most_right[repeated & (most_right < 0)] = right
+        repeated[:, left] = ids > first_holder[window]
+    return repeated
+
 
-    position = batch["position"].to_numpy()
-    start, end = position - most_left, position + head_words + most_right
-    yield pa.record_batch({"doc_id": ids, "start": start, "end": end}).filter(most_left >= 0)
+def _open_parts(batch: pa.RecordBatch, repeated: np.ndarray, reach: int) -> pa.ListArray:
+    """Per suffix, the runs of its windows that hold one which another chunk may have earlier.
+
+    A run is named by the fewest words that its windows have left of the head. Equal windows have
+    their head at the same place, so they fall into runs of the same name.
+    """
+    left, rest = np.arange(reach + 1, dtype=np.int32), reach // _NARROWING
+    before, after = (_word_counts(batch[side])[:, None] for side in ("before", "after"))
+    is_split = batch["chunk"].to_numpy()[:, None] > 0
+    is_open = is_split & ~repeated & (left <= before) & (reach - left <= after)
+    firsts = left[:: rest + 1]
+    row, part = np.nonzero(np.logical_or.reduceat(is_open, firsts, axis=1))
+    return lists_by_row(pa.array(np.minimum(firsts, reach - rest)[part]), row, batch.num_rows)
+
+
+def _extend_matches(batch: pa.RecordBatch, reach: int, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The repeated span and the open parts of each suffix of some sorted chunks that has either."""
+    repeated, position = _repeated_in_chunk(batch, reach), batch["position"].to_numpy()
+    start = position - reach + repeated[:, ::-1].argmax(axis=1)
+    end = position + min_words - repeated.argmax(axis=1)
+    parts, has_span = _open_parts(batch, repeated, reach), repeated.any(axis=1)
+    is_open = pc.list_value_length(parts).to_numpy() > 0
+    if_open = pa.array(np.arange(batch.num_rows), mask=~is_open)
+    yield pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "start": pa.array(start, pa.int32(), mask=~has_span),
+            "end": pa.array(end, pa.int32(), mask=~has_span),
+            **{name: batch[name].take(if_open) for name in ("head", "position", "before", "after")},
+            "open_parts": parts,
+        }
+    ).filter(has_span | is_open)
