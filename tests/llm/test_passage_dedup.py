@@ -90,6 +90,16 @@ def test_a_passage_is_found_although_earlier_fragments_hold_all_its_seeds(spark)
     assert bag(found) == {(101, 3, 83, 100, 1.0): 1}
 
 
+def test_edited_copies_are_found_although_earlier_fragments_hold_all_their_seeds(spark):
+    # Made-up lines. The edits at their joint leave no seed that only the whole passage has.
+    one, other = PASSAGE[:40], PASSAGE[40:80]
+    texts = {1: text(one), 2: text(other), 100: text(one, other)}
+    texts |= {at: text(one, prose(at, 12), other) for at in range(10, 15)}
+    texts |= {at: text(replaced(one + other, [39, 40], at)) for at in range(101, 105)}
+    found = find_similar_passages(documents(spark, texts)).collect()
+    assert covered(found, texts) == {at: set(range(80 if at > 100 else 0)) for at in texts}
+
+
 def test_odd_rows_and_extra_columns_pass_through(spark):
     first, rest = text(PASSAGE, PASSAGE), text(prose(2, 5))
     rows = [(1, first), (1, first), (2, f"{text(PASSAGE)} {rest}"), (3, first), (None, first)]

@@ -5,9 +5,10 @@ first one in the corpus, so a passage shared by a million documents costs a mill
 rather than their square. A document then receives the blocks of its sources around those seeds,
 and ``chaining`` turns the seeds into passages. The first copy of a passage stays.
 
-The first holders of a passage's seeds may each have only a fragment of it. Stretches that consist
-of known seeds but align with none of them are therefore compared window by window, so that no run
-of ``min_words`` words is left whole in two documents.
+The first holders of a passage's seeds may each have only a fragment of it. A copy and its source
+then have the same fragments near each other, so such pairs of fragments are joined too: with the
+first document that has the pair, and if that leaves them uncut and they span ``min_words``, with
+every earlier one. Only this last step is quadratic, in the documents that share a pair.
 
 Words are separated by ASCII white space, with A-Z lower-cased. Null, empty and short texts repeat
 nothing, and rows without an id and repeats within one document are left alone. Rows that share an
@@ -20,18 +21,20 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.batches import map_texts
 from tillroll.llm.chaining import Aligner
-from tillroll.llm.corpus import ids_and_texts, with_texts
-from tillroll.llm.spans import collect_spans, repeated_windows, without_spans
+from tillroll.llm.corpus import ids_and_texts, join_by_id, may_be_listed, with_texts
+from tillroll.llm.spans import collect_spans, without_spans
 from tillroll.llm.words import Words
 from tillroll.operators.lookup import lookup
 from tillroll.sources.scratch import materialize, materialized
 
+_MATCH = "struct<position: int, source_position: int, length: int>"
+_PAIR_KEY = ["left_id", "right_id"]
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int32(), "codes": pa.binary()})
 _PASSAGES = pa.schema(
     {
@@ -78,23 +81,16 @@ def find_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     ``identity`` is the share of equal words. The spans of one document may overlap.
     """
     texts = ids_and_texts(documents).dropna()
-    requests = materialize(_block_requests(_seed_matches(texts, rule), rule))
-    blocks = materialize(_source_blocks(requests, texts, rule))
-    own_blocks = F.sort_array(F.collect_list(F.struct("source_id", "block", "codes", "seeds")))
-    served = lookup(requests, blocks, ["source_id", "block"])
-    targets = materialize(served.groupBy("doc_id").agg(own_blocks.alias("blocks")))
-    schema = from_arrow_schema(_PASSAGES).toDDL()
-    found = materialize(
-        map_texts(with_texts(targets, texts), lambda batch: _align(batch, rule), schema)
-    )
-
-    unexplained = found.where(F.col("source_id").isNull())
-    if unexplained.isEmpty():
-        return found
-    verbatim = collect_spans(repeated_windows(unexplained, texts, rule.min_words), "source_id")
-    return found.where(F.col("source_id").isNotNull()).union(
-        verbatim.select("doc_id", F.inline("spans"), "source_id", F.lit(1.0))
-    )
+    fragments = _fragments(texts, rule)
+    found = _aligned(fragments, texts, rule)
+    pairs = materialize(_fragment_pairs(fragments, rule))
+    unexplained = pairs.where(F.greatest(*_PAIR_KEY) < F.col("doc_id"))
+    for partners in (_first_partners, _all_partners):
+        unexplained = materialize(_uncut(unexplained, found))
+        matches = materialize(partners(unexplained, pairs, rule))
+        if not matches.isEmpty():
+            found = found.union(_aligned(matches, texts, rule))
+    return found.distinct()
 
 
 def remove_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -102,8 +98,9 @@ def remove_similar_passages(documents: DataFrame, rule: PassageRule = PassageRul
     return without_spans(documents, find_similar_passages(documents, rule))
 
 
-def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every later occurrence of a seed that documents share, with the place of the first one."""
+@materialized
+def _fragments(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Every occurrence of a seed that documents share, with the place of the first one."""
 
     def choose_seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"])
@@ -121,30 +118,110 @@ def _seed_matches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     place = F.struct("doc_id", "position")
     holders = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
     shared = materialize(holders.where(F.col("first.doc_id") < F.col("last")).drop("last"))
-    later = lookup(seeds, shared, ["seed"], "inner").where(place != F.col("first"))
-    return later.select(
+    held = lookup(seeds, shared, ["seed"], "inner")
+    return held.select(
         "doc_id",
         "position",
         F.col("first.doc_id").alias("source_id"),
         F.col("first.position").alias("source_position"),
+        F.lit(rule.seed_words).alias("length"),
+    )
+
+
+def _fragment_pairs(fragments: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each fragment with itself and with those that follow it within ``min_words``."""
+    start, end = F.col("position"), F.col("position") + F.col("length")
+    shift = F.col("source_position") - start
+    span = F.struct(start.alias("start"), end.alias("end"), shift.alias("shift"))
+
+    def side(name: str, cell: Column) -> DataFrame:
+        holder = F.col("source_id").alias(f"{name}_id")
+        return fragments.select("doc_id", holder, span.alias(name), cell.alias("cell"))
+
+    size = rule.min_words
+    ahead = F.sequence(F.floor((end - rule.seed_words) / size), F.floor(end / size) + 1)
+    lefts, rights = side("left", F.explode(ahead)), side("right", F.floor(start / size))
+    follows = F.col("right.start").between(F.col("left.start") + 1, F.col("left.end") + size)
+    pairs = lefts.join(rights.hint("merge"), ["doc_id", "cell"]).where(follows).drop("cell")
+    return pairs.union(fragments.select("doc_id", "source_id", span, "source_id", span))
+
+
+def _uncut(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs of which a fragment is not yet wholly inside the passages found."""
+
+    def is_cut(own: Column) -> Column:
+        return F.exists("spans", lambda s: (s["start"] <= own["start"]) & (own["end"] <= s["end"]))
+
+    joined = join_by_id(pairs, collect_spans(found), "left")
+    settled = is_cut(F.col("left")) & is_cut(F.col("right"))
+    return joined.where(F.col("spans").isNull() | ~settled).drop("spans")
+
+
+def _first_partners(wanted: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Matches with the first document that has fragments of the same two holders side by side."""
+    first = pairs.groupBy(*_PAIR_KEY).agg(F.min("doc_id").alias("doc_id"))
+    offered = pairs.join(first.hint("merge"), [*_PAIR_KEY, "doc_id"], "semi")
+    return _shared_pairs(wanted, offered, rule, rule.seed_words + 1)
+
+
+def _all_partners(wanted: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Matches with every earlier document that shares a pair as wide as a passage."""
+    return _shared_pairs(wanted, pairs, rule, rule.min_words)
+
+
+def _shared_pairs(wanted: DataFrame, pairs: DataFrame, rule: PassageRule, width: int) -> DataFrame:
+    """What wanted pairs have in common with earlier ones, where that spans ``width`` words."""
+
+    def common(side: str) -> tuple[Column, Column, Column]:
+        own, theirs = F.col(side), F.col(f"source.{side}")
+        shift = own["shift"] - theirs["shift"]
+        start = F.greatest(own["start"], theirs["start"] - shift)
+        return start, start + shift, F.least(own["end"], theirs["end"] - shift) - start
+
+    start, source_start, length = left = common("left")
+    later, source_later, later_length = right = common("right")
+    words = later + later_length - start
+    drift = F.abs((later - start) - (source_later - source_start))
+    is_wide = F.col("right.end") - F.col("left.start") >= width
+    source = F.struct("doc_id", "left", "right").alias("source")
+    both = F.inline(F.array(*(F.struct(*match).cast(_MATCH) for match in (left, right))))
+    return (
+        wanted.where(is_wide)
+        .join(pairs.where(is_wide).select(*_PAIR_KEY, source).hint("merge"), _PAIR_KEY)
+        .where(F.col("source.doc_id") < F.col("doc_id"))
+        .where((F.least(length, later_length) >= rule.seed_words) & (words >= width))
+        .where(words / F.greatest(words + drift, F.lit(1)) >= rule.min_identity)
+        .select("doc_id", F.col("source.doc_id").alias("source_id"), both)
     )
 
 
+@materialized
+def _aligned(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages around exact matches."""
+    foreign = matches.where(F.col("source_id") != F.col("doc_id"))
+    requests = materialize(_block_requests(foreign, rule))
+    blocks = materialize(_source_blocks(requests, texts, rule))
+    own_blocks = F.sort_array(F.collect_list(F.struct("source_id", "block", "codes", "seeds")))
+    served = lookup(requests, blocks, ["source_id", "block"])
+    targets = served.groupBy("doc_id").agg(own_blocks.alias("blocks"))
+    involved = texts.where(may_be_listed(materialize(requests.select("doc_id").distinct())))
+    schema = from_arrow_schema(_PASSAGES).toDDL()
+    return map_texts(join_by_id(targets, involved), lambda batch: _align(batch, rule), schema)
+
+
 def _block_requests(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The source blocks that each document needs: those with its ``seeds``, and their neighbours.
+    """The source blocks that each document needs: those of its matches, and their neighbours.
 
-    A document's rows are bounded by its length. ``seeds`` alternates own and source positions.
+    ``seeds`` alternates the own and the source positions of the matches that begin in a block.
     """
-    block = (F.col("source_position") / rule.block_words).cast("int")
-    seeded = (
-        matches.repartition("doc_id")
-        .groupBy("doc_id", "source_id", block.alias("seeded"))
-        .agg(F.flatten(F.collect_list(F.array("position", "source_position"))).alias("seeds"))
-    )
-    around = F.sequence(F.greatest(F.col("seeded") - 1, F.lit(0)), F.col("seeded") + 1)
-    own_seeds = F.when(F.col("block") == F.col("seeded"), F.col("seeds"))
+    first = (F.col("source_position") / rule.block_words).cast("int")
+    last = ((F.col("source_position") + F.col("length") - 1) / rule.block_words).cast("int")
+    around = F.sequence(F.greatest(first - 1, F.lit(0)), last + 1)
+    own_seeds = F.when(F.col("block") == first, F.array("position", "source_position"))
     return (
-        seeded.withColumn("block", F.explode(around))
+        matches.repartition("doc_id")
+        .distinct()
+        .withColumn("block", F.explode(around))
         .groupBy("doc_id", "source_id", "block")
         .agg(F.flatten(F.collect_list(own_seeds)).alias("seeds"))
     )
@@ -163,29 +240,25 @@ def _source_blocks(requests: DataFrame, texts: DataFrame, rule: PassageRule) ->
         ]
         return _as_batch(rows, _BLOCKS)
 
-    foreign = requests.where(F.col("source_id") != F.col("doc_id"))
-    sources = foreign.groupBy(F.col("source_id").alias("doc_id"))
+    sources = requests.groupBy(F.col("source_id").alias("doc_id"))
     wanted = materialize(sources.agg(F.collect_set("block").alias("blocks")))
     return map_texts(with_texts(wanted, texts), cut_blocks, from_arrow_schema(_BLOCKS).toDDL())
 
 
-def _excerpts(doc_id: int, blocks: list[dict]) -> Iterator[tuple[int, list[dict]]]:
+def _excerpts(blocks: list[dict]) -> Iterator[tuple[int, list[dict]]]:
     """Runs of consecutive blocks of other documents."""
     keys = [(block["source_id"], block["block"] - number) for number, block in enumerate(blocks)]
     for (source_id, _), run in groupby(zip(keys, blocks), lambda keyed: keyed[0]):
-        if source_id != doc_id:
-            yield source_id, [block for _, block in run]
+        yield source_id, [block for _, block in run]
 
 
 def _align(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    """The passages of some documents, and without a source their unexplained stretches."""
+    """The passages of some documents."""
     words, ids, rows = Words(batch["text"]), batch["doc_id"].to_pylist(), []
-    is_known, is_cut = np.zeros((2, len(words.hashes)), np.bool_)
-    by_document = zip(ids, words.first.tolist(), np.split(words.codes(), words.first[1:]))
-    for (doc_id, first, codes), blocks in zip(by_document, batch["blocks"].to_pylist()):
-        is_known[[first + position for block in blocks for position in block["seeds"][::2]]] = True
+    by_document = zip(ids, np.split(words.codes(), words.first[1:]), batch["blocks"].to_pylist())
+    for doc_id, codes, blocks in by_document:
         target = codes.tolist()
-        for source_id, run in _excerpts(doc_id, blocks):
+        for source_id, run in _excerpts(blocks):
             source = np.frombuffer(b"".join(block["codes"] for block in run), "<u4").tolist()
             skipped = run[0]["block"] * rule.block_words
             flat = [position for block in run for position in block["seeds"]]
@@ -194,15 +267,6 @@ def _align(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
             for passage in aligner.passages(seeds, rule.min_words):
                 identity = passage.matched / (passage.matched + passage.edits)
                 rows.append((doc_id, passage.start, passage.end, source_id, identity))
-                is_cut[first + passage.start : first + passage.end] = True
-
-    windows, seed = words.minimisers(rule.seed_words, rule.seed_window)
-    is_open = np.zeros(len(is_cut), np.int8)
-    is_open[windows] = is_known[seed] & ~is_cut[windows] & ~is_cut[windows + rule.seed_window - 1]
-    for doc_id, own in zip(ids, np.split(is_open, words.first[1:])):
-        for start, stop in np.flatnonzero(np.diff(own, prepend=0, append=0)).reshape(-1, 2):
-            if (end := stop - 1 + rule.seed_window) - start >= rule.min_words:
-                rows.append((doc_id, start, end, None, None))
     return _as_batch(rows, _PASSAGES)
 
 
