@@ -88,6 +88,18 @@ def test_probabilities_add_up_to_one_in_any_context_of_a_bounded_model(spark, ma
             assert np.exp2(-code_lengths(tree, grams)).sum() == pytest.approx(1)
 
 
+def test_a_model_that_just_fits_its_bound_keeps_every_gram(spark, model):
+    fitting = LanguageModel.train(table(spark, TRAINING, LABELLED), ORDER, model.counts.num_rows)
+    assert fitting.counts.num_rows == model.counts.num_rows
+
+
+def test_pruning_leaves_the_code_length_of_a_kept_gram_unchanged(spark):
+    pruned = LanguageModel.train(table(spark, [("aa", "abababababacad")], LABELLED), 1, 4)
+    assert pruned.counts.num_rows == 4
+    (bits,) = code_lengths(pruned.trees()[0], np.array([int.from_bytes(b"ab", "little")]))
+    assert bits == pytest.approx(-math.log2(5 / (7 + 3)))
+
+
 def test_a_stored_model_keeps_the_wanted_languages(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     stored = LanguageModel.load(spark, str(tmp_path / "model"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_rows
@@ -40,7 +40,10 @@ _BEYOND_ALL_GRAMS = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Frozen counts ``(lang, depth, gram, count)``, where ``depth`` is the context's length."""
+    """Frozen counts ``(lang, depth, gram, count)``, where ``depth`` is the context's length.
+
+    A pruned model also has ``pruned``: the weight that the gram's context lost to its escape.
+    """
 
     counts: pa.Table
 
@@ -50,10 +53,9 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Count the byte contexts of every whole ``text`` that has a ``lang``.
 
-        ``max_grams`` bounds the model. Every language and depth gets an equal share of it, and a
-        gram is kept if it is so frequent that no more than that share can be. Rarer ones are coded
-        through escapes. Null and empty texts teach nothing; repeated rows count as often as they
-        occur.
+        All grams are kept unless there are more than ``max_grams``. Then those that are rarest in
+        their language go, and their weight passes to the escape of their context. Null and empty
+        texts teach nothing; repeated rows count as often as they occur.
         """
         if not 0 <= order <= _LONGEST_ORDER:
             raise ValueError(f"order must be between 0 and {_LONGEST_ORDER}")
@@ -63,15 +65,15 @@ class LanguageModel:
         )
         total = F.sum("count").alias("count")
         longest = materialize(partial.groupBy("lang", "gram").agg(total))
-        sizes = materialize(longest.groupBy("lang").agg(F.sum("count").alias("size")))
-        share = max_grams / max(sizes.count(), 1) / (order + 1)
         shortened = as_rows(
             {"depth": depth, "gram": F.shiftright("gram", 8 * (order - depth))}
             for depth in range(order + 1)
         )
-        counts = longest.select("lang", shortened, "count").groupBy("lang", "depth", "gram")
-        kept = counts.agg(total).join(sizes, "lang").where(F.col("count") * share >= F.col("size"))
-        return cls(kept.drop("size").toArrow())
+        grams = longest.select("lang", shortened, "count").groupBy("lang", "depth", "gram")
+        counts = materialize(grams.agg(total))
+        if counts.count() > max_grams:
+            counts = _most_frequent(counts, max_grams)
+        return cls(counts.toArrow())
 
     def save(self, spark: SparkSession, uri: str) -> None:
         """Store the counts as a new Parquet table."""
@@ -141,6 +143,21 @@ def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": labels, "gram": grams, "count": counts})
 
 
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+    """The most frequent grams that fit. Ties go together, so a kept gram's shorter ones stay."""
+    sizes = counts.where(F.col("depth") == 0).groupBy("lang").agg(F.sum("count").alias("size"))
+    rated = counts.join(sizes, "lang").withColumn("share", F.col("count") / F.col("size"))
+    floor, room = 0.0, max_grams
+    for floor, grams in sorted(rated.groupBy("share").count().collect(), reverse=True):
+        if (room := room - grams) < 0:
+            break
+    is_kept = F.col("share") > floor
+    context = Window.partitionBy("lang", "depth", F.expr("gram % shiftleft(1L, 8 * depth)"))
+    # A byte weighs its count, and one more as a kind of byte in the escape.
+    lost = F.sum(F.when(is_kept, 0).otherwise(F.col("count") + 1)).over(context)
+    return rated.withColumn("pruned", lost).where(is_kept).drop("size", "share")
+
+
 def _context_tree(counts: pa.Table, order: int) -> list[dict]:
     """Per depth: the sorted grams with their counts, and the sorted contexts with their sums.
 
@@ -155,6 +172,9 @@ def _context_tree(counts: pa.Table, order: int) -> list[dict]:
             in_parent = levels[-1]["counts"][np.searchsorted(levels[-1]["grams"], grams >> 8)]
         else:
             in_parent = np.ones(len(grams))
+        pruned = np.zeros(len(contexts))
+        if "pruned" in level.column_names:
+            pruned[context] = level["pruned"].to_numpy()
         levels.append(
             {
                 "grams": np.append(grams, _BEYOND_ALL_GRAMS),
@@ -163,6 +183,7 @@ def _context_tree(counts: pa.Table, order: int) -> list[dict]:
                 "totals": np.bincount(context, times),
                 "kinds": np.bincount(context),
                 "excluded": np.bincount(context, in_parent),
+                "pruned": pruned,
             }
         )
     return levels
@@ -184,7 +205,7 @@ def code_lengths(tree: list[dict], grams: np.ndarray) -> np.ndarray:
         entry = np.searchsorted(level["grams"], gram)
         seen = level["grams"][entry] == gram
         # A context whose bytes are all excluded escapes with certainty.
-        weight = np.maximum(level["kinds"][node] - excluded_kinds[rows], 1)
+        weight = np.maximum(level["kinds"][node] - excluded_kinds[rows] + level["pruned"][node], 1)
         mass = level["totals"][node] - excluded_count[rows] + weight
         weight[seen] = level["counts"][entry[seen]]
         probability[rows] *= weight / mass
