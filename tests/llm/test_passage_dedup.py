@@ -76,7 +76,9 @@ def test_edited_passages_are_found_and_the_text_around_them_is_not(cluster):
     for doc_id in range(100, 400):
         borrowed = replaced(PASSAGE[:90], [rng.randint(10, 80)], doc_id)
         texts[doc_id] = text(prose(doc_id, 5), borrowed)
-        expected[doc_id] = set(range(5, 95))
+        # The word before the passage belongs to it if an earlier copy happens to have it too.
+        is_shared = any(prose(n, 5)[4] == prose(doc_id, 5)[4] for n in range(100, doc_id))
+        expected[doc_id] = set(range(4 if is_shared else 5, 95))
     found = find_similar_passages(documents(cluster, texts)).collect()
     assert covered(found, texts) == expected
     assert len(found) < 2 * len(texts)
@@ -100,6 +102,19 @@ def test_edited_copies_are_found_although_earlier_fragments_hold_all_their_seeds
     assert covered(found, texts) == {at: set(range(80 if at > 100 else 0)) for at in texts}
 
 
+def test_copies_down_to_the_least_identity_are_found_wherever_their_edits_are(spark):
+    # Made-up edits: evenly spread, with no five unchanged words in a row, and at random.
+    edits = [(1000, range(7, 990, 8)), (999, range(4, 999, 5))]
+    edits += [(50, [3, 7, 12, 17, 22, 27, 32, 37, 42, 46])]
+    edits += [(50, random.Random(seed).sample(range(1, 49), 10)) for seed in range(40)]
+    texts, expected = {}, {}
+    for number, (length, places) in enumerate(edits):
+        source, copy = prose(number, length), 100 + number
+        texts |= {number: text(source), copy: text(prose(copy, 9), replaced(source, places, 0))}
+        expected |= {number: set(), copy: set(range(9, 9 + length))}
+    assert covered(find_similar_passages(documents(spark, texts)).collect(), texts) == expected
+
+
 def test_odd_rows_and_extra_columns_pass_through(spark):
     first, rest = text(PASSAGE, PASSAGE), text(prose(2, 5))
     rows = [(1, first), (1, first), (2, f"{text(PASSAGE)} {rest}"), (3, first), (None, first)]

@@ -6,8 +6,10 @@ The gaps and ends of a chain are then aligned by a greedy wavefront that gives u
 part (Zhang et al., "A greedy algorithm for aligning DNA sequences", 2000).
 """
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips on either side; a matched word earns 1.
@@ -82,6 +84,17 @@ def _thinned(matches: list[Alignment], min_words: int) -> list[Alignment]:
     return kept + [match for match in matches if match.matched < min_words]
 
 
+def _with_ends(core: Alignment, left: Point, right: Point) -> Alignment:
+    return Alignment(
+        core.start - left[0],
+        core.end + right[0],
+        core.source_start - left[1],
+        core.source_end + right[1],
+        core.matched + left[2] + right[2],
+        core.edits + left[3] + right[3],
+    )
+
+
 class Aligner:
     """Aligns a target with a source, so that at least ``min_identity`` of the columns match.
 
@@ -99,14 +112,79 @@ class Aligner:
     def passages(self, seeds: Iterable[tuple[int, int]], min_words: int) -> list[Alignment]:
         """The alignments of at least ``min_words`` target words around seeds (target, source)."""
         found, is_covered = [], bytearray(len(self._target))
-        for chain in chain_matches(_thinned(self._exact_matches(seeds), min_words)):
+        matches = [m for m in self._exact_matches(seeds) if self._may_grow(m, min_words)]
+
+        def keep(passage: Alignment) -> None:
+            if (length := passage.end - passage.start) >= min_words:
+                found.append(passage)
+                is_covered[passage.start : passage.end] = b"\1" * length
+
+        for chain in chain_matches(_thinned(matches, min_words)):
             if is_covered.find(0, chain[0].start, chain[-1].end) >= 0:
-                for passage in map(self._extended, self._closed(chain)):
-                    if (length := passage.end - passage.start) >= min_words:
-                        found.append(passage)
-                        is_covered[passage.start : passage.end] = b"\1" * length
+                for core in self._closed(chain):
+                    keep(self._extended(core))
+        for match in matches:
+            if is_covered.find(0, match.start, match.end) >= 0:
+                keep(self._stretched(match, min_words))
         return found
 
+    def _may_grow(self, match: Alignment, min_words: int) -> bool:
+        """Whether the words around a match could make a passage of it, in whatever order.
+
+        Every word that the source has nearby counts as equal, so this errs on the hopeful side.
+        """
+        if (missing := min_words - match.matched) <= 0:
+            return True
+
+        def scores(ahead: list[int], facing: set[int]) -> list[float]:
+            """The best score with at least so many words."""
+            sums = [0.0]
+            for word in ahead:
+                sums.append(sums[-1] + (1 if word in facing else -self._edit_cost))
+                if sums[-1] < -self._patience:
+                    break
+            else:
+                if len(ahead) == min_words:
+                    sums[-1] = math.inf
+            return list(accumulate(reversed(sums), max))[::-1]
+
+        reach = 2 * min_words + int(self._patience)
+        before = self._target[max(match.start - min_words, 0) : match.start][::-1]
+        source_before = self._source[max(match.source_start - reach, 0) : match.source_start]
+        left = scores(before, set(source_before))
+        source_after = self._source[match.source_end : match.source_end + reach]
+        right = scores(self._target[match.end : match.end + min_words], set(source_after))
+        return any(
+            match.matched + left[taken] + right[missing - taken] >= 0
+            for taken in range(max(missing - len(right) + 1, 0), min(len(left), missing + 1))
+        )
+
+    def _stretched(self, match: Alignment, min_words: int) -> Alignment:
+        """The best alignment of ``min_words`` through a match, or the match if there is none.
+
+        Close to ``min_identity`` a passage needs ends that cost more than they earn.
+        """
+
+        def ends(origin: int, source_origin: int, step: int, *rest: int) -> list[Point]:
+            best = {0: (0, 0, 0, 0)}
+            for point in self._wavefront(origin, source_origin, step, *rest):
+                taken, faced = point[:2]
+                last, source_last = origin + step * (taken - 1), source_origin + step * (faced - 1)
+                if taken and faced and self._target[last] == self._source[source_last]:
+                    rival = best.get(taken, point)
+                    best[taken] = max(rival, point, key=lambda end: self._score(*end[2:]))
+            return sorted(best.values(), key=lambda end: -self._score(*end[2:]))
+
+        rest = len(self._target) - match.end, len(self._source) - match.source_end
+        lefts = ends(match.start - 1, match.source_start - 1, -1, match.start, match.source_start)
+        rights, options = ends(match.end, match.source_end, 1, *rest), []
+        for left in lefts:
+            missing = min_words - match.matched - left[0]
+            if right := next((end for end in rights if end[0] >= missing), None):
+                options.append(_with_ends(match, left, right))
+        best = max(options, key=lambda option: self._score(*option[4:]), default=match)
+        return best if self._score(best.matched, best.edits) >= 0 else match
+
     def _score(self, matched: int, edits: int) -> float:
         return matched - self._edit_cost * edits
 
@@ -154,14 +232,7 @@ class Aligner:
         rest = len(self._target) - core.end, len(self._source) - core.source_end
         left = best(core.start - 1, core.source_start - 1, -1, core.start, core.source_start)
         right = best(core.end, core.source_end, 1, *rest)
-        return Alignment(
-            core.start - left[0],
-            core.end + right[0],
-            core.source_start - left[1],
-            core.source_end + right[1],
-            core.matched + left[2] + right[2],
-            core.edits + left[3] + right[3],
-        )
+        return _with_ends(core, left, right)
 
     def _resumes(
         self, origin: int, source_origin: int, step: int, words: int, source_words: int

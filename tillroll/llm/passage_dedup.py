@@ -1,9 +1,9 @@
 """Passages that documents repeat with small changes, found by seeding, chaining and aligning.
 
-Seeds are short runs of words chosen as minimisers. Each occurrence of a seed is joined to the
-first one in the corpus, so a passage shared by a million documents costs a million alignments
-rather than their square. A document then receives the blocks of its sources around those seeds,
-and ``chaining`` turns the seeds into passages. The first copy of a passage stays.
+Seeds are all runs of as many words as any passage must keep unchanged. Each occurrence of a seed
+is joined to the first one in the corpus, so a passage shared by a million documents costs a million
+alignments rather than their square. A document then receives the blocks of its sources around those
+seeds, and ``chaining`` turns the seeds into passages. The first copy of a passage stays.
 
 The first holders of a passage's seeds may each have only a fragment of it. A copy and its source
 then have the same fragments near each other, so such pairs of fragments are joined too: with the
@@ -15,8 +15,10 @@ nothing, and rows without an id and repeats within one document are left alone.
 id are one document, for which the greatest text stands. Other columns play no part.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
@@ -26,15 +28,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.batches import map_texts
+from tillroll.llm.buckets import PARCELS, map_buckets, parcels
 from tillroll.llm.chaining import Aligner
 from tillroll.llm.corpus import ids_and_texts, join_by_id, may_be_listed, with_texts
 from tillroll.llm.spans import collect_spans, without_spans
-from tillroll.llm.words import Words
+from tillroll.llm.words import Words, mix
 from tillroll.operators.lookup import lookup
+from tillroll.session import shuffle_tasks
 from tillroll.sources.scratch import materialize, materialized
 
+# The seeds of this much text are sorted at a time.
+_BUCKET_BYTES = 4 * 1024**2
 _MATCH = "struct<position: int, source_position: int, length: int>"
-_PAIR_KEY = ["left_id", "right_id"]
+_PAIR = ["left", "right", "distance"]
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int32(), "codes": pa.binary()})
 _PASSAGES = pa.schema(
     {
@@ -49,29 +55,35 @@ _PASSAGES = pa.schema(
 
 @dataclass(frozen=True)
 class PassageRule:
-    """What counts as a repeated passage, and how densely to look for one.
+    """What counts as a repeated passage.
 
     A passage has at least ``min_words``, and at least ``min_identity`` of its alignment are equal
-    words, with no more than ``max_edit_run`` edits in a row. Seeds are ``seed_words`` long, and
-    any ``seed_window`` unchanged words hold one. Shorter unchanged runs do so by chance.
+    words, with no more than ``max_edit_run`` edits in a row.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_edit_run: int = 8
-    seed_words: int = 8
-    seed_window: int = 24
 
     def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.seed_window <= self.min_words:
-            raise ValueError("Expected 1 <= seed_words <= seed_window <= min_words")
+        if self.min_words < 1:
+            raise ValueError("min_words must be at least 1")
         if not 0.5 <= self.min_identity < 1:
             raise ValueError("min_identity must be at least 0.5 and below 1")
 
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of unchanged words that every passage has, wherever its edits are."""
+        per_edit = self.min_identity / (1 - self.min_identity)
+        return min(
+            math.ceil(round(max(self.min_words - edits, per_edit * edits) / (edits + 1), 9))
+            for edits in range(self.min_words + 1)
+        )
+
     @property
     def block_words(self) -> int:
         """An alignment can reach at least this far beyond its outermost seeds."""
-        return self.min_words + self.seed_window
+        return math.ceil(self.min_words / self.min_identity) + self.max_edit_run + self.seed_words
 
 
 @materialized
@@ -83,11 +95,13 @@ def find_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     texts = ids_and_texts(documents).dropna()
     fragments = _fragments(texts, rule)
     found = _aligned(fragments, texts, rule)
-    pairs = materialize(_fragment_pairs(fragments, rule))
-    unexplained = pairs.where(F.greatest(*_PAIR_KEY) < F.col("doc_id"))
+    unexplained = pairs = materialize(_fragment_pairs(fragments, rule))
+    offered = pairs.union(fragments.select("doc_id", "position", _held(), _held(), F.lit(0)))
     for partners in (_first_partners, _all_partners):
         unexplained = materialize(_uncut(unexplained, found))
-        matches = materialize(partners(unexplained, pairs, rule))
+        if unexplained.isEmpty():
+            break
+        matches = materialize(_pair_matches(unexplained, partners(unexplained, offered, rule)))
         if not matches.isEmpty():
             found = found.union(_aligned(matches, texts, rule))
     return found.distinct()
@@ -100,106 +114,148 @@ def remove_similar_passages(documents: DataFrame, rule: PassageRule = PassageRul
 
 @materialized
 def _fragments(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every occurrence of a seed that documents share, with the place of the first one."""
+    """The runs of seeds whose first occurrences follow each other in an earlier document."""
+    length = rule.seed_words
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // _BUCKET_BYTES, shuffle_tasks(texts.sparkSession))
 
-    def choose_seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def list_seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(batch["text"])
-        _, chosen = words.minimisers(rule.seed_words, rule.seed_window)
-        seeds = chosen[np.diff(chosen, prepend=-1) != 0]
-        return pa.record_batch(
+        starts = words.windows(length)
+        seed, ids = words.run_hashes(starts, length), batch["doc_id"].to_numpy()
+        # Within a bucket, 48 bits tell the seeds apart.
+        return parcels(seed % buckets, seed >> 16, ids[words.owner[starts]], words.position[starts])
+
+    def find_first(
+        seed: np.ndarray, doc_id: np.ndarray, position: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(seed)
+        doc_id, position = doc_id[order], position[order]
+        is_new = np.diff(seed[order], prepend=-1) != 0
+        starts, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+        source_id = np.minimum.reduceat(doc_id, starts)[group]
+        in_source = np.where(doc_id == source_id, position, position.max())
+        shift = np.minimum.reduceat(in_source, starts)[group] - position
+        shared = np.flatnonzero(source_id < doc_id)
+        shared = shared[np.argsort(doc_id[shared])]
+        fields = [field[shared] for field in (doc_id, position, source_id, shift)]
+        yield parcels(mix(fields[0].view(np.uint64)) % buckets, *fields)
+
+    def join_runs(*fields: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort(fields[1::-1])
+        doc_id, position, source_id, shift = (field[order] for field in fields)
+        constant = doc_id, source_id, shift, position - np.arange(len(order))
+        changes = np.any([field[1:] != field[:-1] for field in constant], axis=0)
+        starts = np.flatnonzero(np.append(True, changes))
+        yield pa.record_batch(
             {
-                "seed": words.run_hashes(seeds, rule.seed_words).view(np.int64),
-                "doc_id": batch["doc_id"].take(words.owner[seeds]),
-                "position": words.position[seeds].astype(np.int32),
+                "doc_id": doc_id[starts],
+                "source_id": source_id[starts],
+                "position": position[starts].astype(np.int32),
+                "source_position": (position + shift)[starts].astype(np.int32),
+                "length": (np.diff(starts, append=len(order)) + length - 1).astype(np.int32),
             }
         )
 
-    seeds = materialize(map_texts(texts, choose_seeds, "seed long, doc_id long, position int"))
-    place = F.struct("doc_id", "position")
-    holders = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-    shared = materialize(holders.where(F.col("first.doc_id") < F.col("last")).drop("last"))
-    held = lookup(seeds, shared, ["seed"], "inner")
-    return held.select(
-        "doc_id",
-        "position",
-        F.col("first.doc_id").alias("source_id"),
-        F.col("first.position").alias("source_position"),
-        F.lit(rule.seed_words).alias("length"),
-    )
+    held = map_buckets(map_texts(texts, list_seeds, PARCELS), 3, find_first, PARCELS)
+    schema = "doc_id long, source_id long, position int, source_position int, length int"
+    return map_buckets(held, 4, join_runs, schema)
 
 
-def _fragment_pairs(fragments: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each fragment with itself and with those that follow it within ``min_words``."""
-    start, end = F.col("position"), F.col("position") + F.col("length")
-    shift = F.col("source_position") - start
-    span = F.struct(start.alias("start"), end.alias("end"), shift.alias("shift"))
+def _held() -> Column:
+    """A fragment's words, named by their place in their first holder."""
+    start, end = F.col("source_position"), F.col("source_position") + F.col("length")
+    return F.struct(F.col("source_id").alias("holder"), start.alias("start"), end.alias("end"))
 
-    def side(name: str, cell: Column) -> DataFrame:
-        holder = F.col("source_id").alias(f"{name}_id")
-        return fragments.select("doc_id", holder, span.alias(name), cell.alias("cell"))
 
-    size = rule.min_words
+def _length(fragment: str) -> Column:
+    return F.col(f"{fragment}.end") - F.col(f"{fragment}.start")
+
+
+def _fragment_pairs(fragments: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each fragment with those that begin ``distance`` later, within ``min_words`` of its end."""
+    start, end, size = F.col("position"), F.col("position") + F.col("length"), rule.min_words
     ahead = F.sequence(F.floor((end - rule.seed_words) / size), F.floor(end / size) + 1)
-    lefts, rights = side("left", F.explode(ahead)), side("right", F.floor(start / size))
-    follows = F.col("right.start").between(F.col("left.start") + 1, F.col("left.end") + size)
-    pairs = lefts.join(rights.hint("merge"), ["doc_id", "cell"]).where(follows).drop("cell")
-    return pairs.union(fragments.select("doc_id", "source_id", span, "source_id", span))
+    lefts = fragments.select("doc_id", start, _held().alias("left"), F.explode(ahead).alias("cell"))
+    rights = fragments.select(
+        "doc_id", start.alias("later"), _held().alias("right"), F.floor(start / size).alias("cell")
+    )
+    return (
+        lefts.join(rights.hint("merge"), ["doc_id", "cell"])
+        .select("doc_id", start, "left", "right", (F.col("later") - start).alias("distance"))
+        .where(F.col("distance").between(1, _length("left") + size))
+    )
 
 
 def _uncut(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs of which a fragment is not yet wholly inside the passages found."""
 
-    def is_cut(own: Column) -> Column:
-        return F.exists("spans", lambda s: (s["start"] <= own["start"]) & (own["end"] <= s["end"]))
+    def is_cut(fragment: str, start: Column) -> Column:
+        end = start + _length(fragment)
+        return F.exists("spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
 
-    joined = join_by_id(pairs, collect_spans(found), "left")
-    settled = is_cut(F.col("left")) & is_cut(F.col("right"))
+    joined, start = join_by_id(pairs, collect_spans(found), "left"), F.col("position")
+    settled = is_cut("left", start) & is_cut("right", start + F.col("distance"))
     return joined.where(F.col("spans").isNull() | ~settled).drop("spans")
 
 
-def _first_partners(wanted: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Matches with the first document that has fragments of the same two holders side by side."""
-    first = pairs.groupBy(*_PAIR_KEY).agg(F.min("doc_id").alias("doc_id"))
-    offered = pairs.join(first.hint("merge"), [*_PAIR_KEY, "doc_id"], "semi")
-    return _shared_pairs(wanted, offered, rule, rule.seed_words + 1)
+def _first_partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each wanted pair, the first document that has seeds of both fragments as far apart."""
+    first = offered.groupBy(*_PAIR).agg(F.min(F.struct("doc_id", "position")).alias("first"))
+    partners = _partners(wanted, first.select("first.*", *_PAIR), rule, rule.seed_words + 1)
+    return partners.groupBy(*_PAIR).agg(F.min("partner").alias("partner"))
 
 
-def _all_partners(wanted: DataFrame, pairs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Matches with every earlier document that shares a pair as wide as a passage."""
-    return _shared_pairs(wanted, pairs, rule, rule.min_words)
+def _all_partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each wanted pair, every document whose seeds of it span a whole passage."""
+    return _partners(wanted, offered, rule, rule.min_words)
 
 
-def _shared_pairs(wanted: DataFrame, pairs: DataFrame, rule: PassageRule, width: int) -> DataFrame:
-    """What wanted pairs have in common with earlier ones, where that spans ``width`` words."""
+def _partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule, width: int) -> DataFrame:
+    """What each distinct wanted pair shares with offered ones, where that spans ``width`` words.
+
+    The matches of a ``partner`` count their own positions from the start of the pair.
+    """
+
+    def common(side: str, at: Column, source_at: Column) -> tuple[Column, Column, Column]:
+        own, theirs = F.col(side), F.col(f"source_{side}")
+        start, end = F.greatest(own["start"], theirs["start"]), F.least(own["end"], theirs["end"])
+        return at + start - own["start"], source_at + start - theirs["start"], end - start
+
+    left = common("left", F.lit(0), F.col("source_position"))
+    right = common("right", F.col("distance"), F.col("source_position") + F.col("source_distance"))
+    words, source_words = (right[side] + right[2] - left[side] for side in (0, 1))
+    identity = F.try_divide(F.least(words, source_words), F.greatest(words, source_words))
+    matches = F.array(*(F.struct(*match).cast(_MATCH) for match in (left, right)))
+
+    is_wide = F.col("distance") + _length("right") >= width
+    distinct = wanted.where(is_wide).groupBy(*_PAIR).agg(F.max("doc_id").alias("last_id"))
+    sources = offered.where(is_wide).toDF(*(f"source_{name}" for name in offered.columns))
+    same = [F.col(f"{side}.holder") == F.col(f"source_{side}.holder") for side in ("left", "right")]
+    return (
+        distinct.join(sources.hint("merge"), same)
+        .where((F.col("source_doc_id") < F.col("last_id")) & (words >= width))
+        .where((F.least(left[2], right[2]) >= rule.seed_words) & (identity >= rule.min_identity))
+        .select(*_PAIR, F.struct("source_doc_id", matches.alias("matches")).alias("partner"))
+    )
 
-    def common(side: str) -> tuple[Column, Column, Column]:
-        own, theirs = F.col(side), F.col(f"source.{side}")
-        shift = own["shift"] - theirs["shift"]
-        start = F.greatest(own["start"], theirs["start"] - shift)
-        return start, start + shift, F.least(own["end"], theirs["end"] - shift) - start
 
-    start, source_start, length = left = common("left")
-    later, source_later, later_length = right = common("right")
-    words = later + later_length - start
-    drift = F.abs((later - start) - (source_later - source_start))
-    is_wide = F.col("right.end") - F.col("left.start") >= width
-    source = F.struct("doc_id", "left", "right").alias("source")
-    both = F.inline(F.array(*(F.struct(*match).cast(_MATCH) for match in (left, right))))
+def _pair_matches(wanted: DataFrame, partners: DataFrame) -> DataFrame:
+    """The exact matches of each wanted pair with its partners in earlier documents."""
+    source_id, start = F.col("partner.source_doc_id"), F.col("position").alias("start")
     return (
-        wanted.where(is_wide)
-        .join(pairs.where(is_wide).select(*_PAIR_KEY, source).hint("merge"), _PAIR_KEY)
-        .where(F.col("source.doc_id") < F.col("doc_id"))
-        .where((F.least(length, later_length) >= rule.seed_words) & (words >= width))
-        .where(words / F.greatest(words + drift, F.lit(1)) >= rule.min_identity)
-        .select("doc_id", F.col("source.doc_id").alias("source_id"), both)
+        wanted.join(partners.hint("merge"), _PAIR)
+        .where(source_id < F.col("doc_id"))
+        .select("doc_id", source_id.alias("source_id"), start, F.inline("partner.matches"))
+        .withColumn("position", F.col("start") + F.col("position"))
+        .drop("start")
     )
 
 
 @materialized
 def _aligned(matches: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages around exact matches."""
-    foreign = matches.where(F.col("source_id") != F.col("doc_id"))
-    requests = materialize(_block_requests(foreign, rule))
+    requests = materialize(_block_requests(matches, rule))
     blocks = materialize(_source_blocks(requests, texts, rule))
     own_blocks = F.sort_array(F.collect_list(F.struct("source_id", "block", "codes", "seeds")))
     served = lookup(requests, blocks, ["source_id", "block"])
