@@ -21,9 +21,10 @@ from tillroll.sources.scratch import materialized, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the texts that are in none.
+    """Learn the languages of the labelled documents, and drop the texts that none compresses.
 
-    Null texts and texts without a letter go. A null ``lang`` only keeps a row out of training.
+    Null texts, texts without a letter and texts in an unlearned script go. An unlearned language
+    that is spelled like a learned one can stay. A null ``lang`` only keeps a row out of training.
     """
     return keep_identified(docs, LanguageModel.train(docs))
 

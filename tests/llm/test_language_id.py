@@ -110,6 +110,14 @@ def test_a_stored_model_keeps_the_wanted_languages(spark, model, tmp_path):
     assert bag(chosen) == {(2, texts[2], len(texts[2]), *CLASHING): 1}
 
 
+def test_texts_that_no_learned_language_explains_are_rejected(spark, model):
+    # Made-up sentences in a script and in a spelling that the model never saw.
+    texts = {1: "Это совсем другой язык", 2: "Why sphinxes judge very dry verbs", 3: "a"}
+    texts |= {seed: sentence("aa" if seed % 2 else "bb", seed) for seed in range(40, 60)}
+    kept = keep_identified(documents(spark, texts), model).collect()
+    assert {row.doc_id for row in kept} == texts.keys() - {1, 2}
+
+
 def test_without_training_text_nothing_is_identified_and_little_rejected(spark):
     empty = LanguageModel.train(table(spark, [], LABELLED))
     docs = documents(spark, {1: "word", 2: "42"})

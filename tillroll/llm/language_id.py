@@ -35,6 +35,8 @@ _LONGEST_ORDER = 6
 # What precedes every text. UTF-8 never holds this byte.
 _START = b"\xff" * 7
 _PIECE_BYTES = 2 * 1024**2
+# A very short text has no room to make up for one rare letter.
+_SPARE_BITS = 32
 _BEYOND_ALL_GRAMS = np.iinfo(np.int64).max
 
 
@@ -113,14 +115,20 @@ def keep_identified(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The documents, unchanged, that are in one of ``languages`` (default: any learned one).
 
+    The score only compares the learned languages, so a text must also cost no more than
+    ``max_bits_per_byte``, by default its plain size. That rejects unlearned scripts; an unlearned
+    language that is spelled like a learned one can pass.
+
     A model without languages can reject only the texts that have no letter.
     """
     judged = identify_languages(pack(documents, "text"), model)
     wanted = F.col("lang_pred").isin(model.languages if languages is None else list(languages))
-    accepted = wanted & (F.col("score") >= min_score) if model.languages else F.lit(True)
+    fits = (F.col("bits_per_byte") - max_bits_per_byte) * F.octet_length("text") <= _SPARE_BITS
+    accepted = wanted & fits & (F.col("score") >= min_score) if model.languages else F.lit(True)
     has_letter = F.col("bits_per_byte").isNotNull()
     return judged.where(has_letter & accepted).select(*unpacked(documents, "text").values())
 
