@@ -17,6 +17,8 @@ GAP_COST = 0.25
 
 # How far an alignment has come: target words, source words, matched words and edits.
 Point = tuple[int, int, int, int]
+# A word sequence, and where a match starts and ends in it.
+Excerpt = tuple[list[int], int, int]
 
 
 class Alignment(NamedTuple):
@@ -129,11 +131,15 @@ class Aligner:
         return found
 
     def _may_grow(self, match: Alignment, min_words: int) -> bool:
-        """Whether the words around a match could make a passage of it, in whatever order.
-
-        Every word that the source has nearby counts as equal, so this errs on the hopeful side.
-        """
-        if (missing := min_words - match.matched) <= 0:
+        """Whether the words around a match could make a passage of it, in whatever order."""
+        own, theirs = (self._target, *match[:2]), (self._source, *match[2:4])
+        min_equal = int(min_words * self._edit_cost / (self._edit_cost + 1))
+        return self._may_reach(theirs, own, min_equal) and self._may_reach(own, theirs, min_words)
+
+    def _may_reach(self, side: Excerpt, other_side: Excerpt, min_words: int) -> bool:
+        """Whether one side gets to ``min_words`` if all words the other has nearby are equal."""
+        (words, start, end), (others, other_start, other_end) = side, other_side
+        if (missing := min_words - (end - start)) <= 0:
             return True
 
         def scores(ahead: list[int], facing: set[int]) -> list[float]:
@@ -149,13 +155,11 @@ class Aligner:
             return list(accumulate(reversed(sums), max))[::-1]
 
         reach = 2 * min_words + int(self._patience)
-        before = self._target[max(match.start - min_words, 0) : match.start][::-1]
-        source_before = self._source[max(match.source_start - reach, 0) : match.source_start]
-        left = scores(before, set(source_before))
-        source_after = self._source[match.source_end : match.source_end + reach]
-        right = scores(self._target[match.end : match.end + min_words], set(source_after))
+        before = words[max(start - min_words, 0) : start][::-1]
+        left = scores(before, set(others[max(other_start - reach, 0) : other_start]))
+        right = scores(words[end : end + min_words], set(others[other_end : other_end + reach]))
         return any(
-            match.matched + left[taken] + right[missing - taken] >= 0
+            end - start + left[taken] + right[missing - taken] >= 0
             for taken in range(max(missing - len(right) + 1, 0), min(len(left), missing + 1))
         )
 

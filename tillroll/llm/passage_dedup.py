@@ -23,7 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -173,15 +173,28 @@ def _length(fragment: str) -> Column:
 
 
 def _fragment_pairs(fragments: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each fragment with those that begin ``distance`` later, within ``min_words`` of its end."""
+    """Each fragment with those that begin ``distance`` later, within ``min_words`` of its end.
+
+    Where text goes round in circles, the first and the last turn within reach stand for the others.
+    """
     start, end, size = F.col("position"), F.col("position") + F.col("length"), rule.min_words
     ahead = F.sequence(F.floor((end - rule.seed_words) / size), F.floor(end / size) + 1)
     lefts = fragments.select("doc_id", start, _held().alias("left"), F.explode(ahead).alias("cell"))
+    turns = Window.partitionBy("doc_id", "source_id", "source_position", "length").orderBy(start)
     rights = fragments.select(
-        "doc_id", start.alias("later"), _held().alias("right"), F.floor(start / size).alias("cell")
+        "doc_id",
+        start.alias("later"),
+        _held().alias("right"),
+        F.floor(start / size).alias("cell"),
+        F.lag(start).over(turns).alias("previous"),
+        F.lead(start).over(turns).alias("next"),
+    )
+    is_inner = (F.col("previous") >= F.greatest(start + 1, F.col("later") - _length("right"))) & (
+        F.col("next") <= F.least(start + _length("left") + size, F.col("later") + _length("right"))
     )
     return (
         lefts.join(rights.hint("merge"), ["doc_id", "cell"])
+        .where(~is_inner.eqNullSafe(True))
         .select("doc_id", start, "left", "right", (F.col("later") - start).alias("distance"))
         .where(F.col("distance").between(1, _length("left") + size))
     )
