@@ -5,10 +5,11 @@ import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING, ODD_TEXTS, covered, documents, prose, replaced, text
-from tests.support import bag, sample_folder
-from tillroll.llm import queries
+from tests.support import bag, sample_folder, table
+from tillroll.llm import passage_dedup, queries
 from tillroll.llm.chaining import GAP_COST, Aligner, Alignment, chain_matches
 from tillroll.llm.passage_dedup import find_similar_passages, remove_similar_passages
+from tillroll.llm.screening import Screen, outlines_of, promising
 
 PASSAGE = prose(1, 300)
 
@@ -138,3 +139,44 @@ def test_the_sample_keeps_no_run_twice_and_leaves_clean_documents_alone(spark):
         for start, end in zip(edges[::2], edges[1::2]):
             for window in corpora.windows_of(words[start:end], 50):
                 assert holders.setdefault(window, doc_id) == doc_id
+
+
+@pytest.fixture
+def aligned(monkeypatch):
+    """The matches for which text is fetched and aligned."""
+    seen, align = [], passage_dedup._aligned
+
+    def watched(matches, *arguments):
+        seen.extend(matches.collect())
+        return align(matches, *arguments)
+
+    monkeypatch.setattr(passage_dedup, "_aligned", watched)
+    return seen
+
+
+def test_common_phrases_and_spare_turns_of_a_loop_are_not_aligned(spark, aligned):
+    # Made-up texts: one phrase in unrelated prose, and one word said again and again.
+    texts = {at: text(prose(at, 70), PASSAGE[:6], prose(at + 100, 70)) for at in range(10, 50)}
+    texts |= {100: "la " * 2000, 101: "la " * 2000}
+    found = find_similar_passages(documents(spark, texts)).collect()
+    assert covered(found, texts) == {at: set(range(2000 if at == 101 else 0)) for at in texts}
+    assert {match.doc_id for match in aligned} == {101} and len(aligned) < 200
+
+
+def test_the_screen_passes_every_match_that_the_aligner_makes_a_passage_of(spark):
+    # Made-up copies with replaced, dropped and added words, some at the joint of two sections.
+    rng, texts, matches, needed = random.Random(3), {}, [], set()
+    for number in range(200):
+        source = prose(number, 80)
+        edits = [rng.choices([[word], [], ["x"], [word, "y"]], [14, 1, 1, 1])[0] for word in source]
+        before = prose(number + 1000, rng.choice([0, 2010])) + sum(edits[:38], [])
+        target = before + source[38:42] + sum(edits[42:], [])
+        texts |= {number: text(source), number + 1000: text(target)}
+        matches.append((number + 1000, number, len(before), 38, 4))
+        if Aligner(target, source, 0.8, 8).passages([(len(before), 38)], 50):
+            needed.add(matches[-1])
+    schema = "doc_id long, source_id long, position int, source_position int, length int"
+    screen = Screen(50, 0.8, 8)
+    outlines = outlines_of(documents(spark, texts), screen)
+    assert len(needed) > 100
+    assert needed <= set(bag(promising(table(spark, matches, schema), outlines, screen)))

@@ -128,19 +128,30 @@ def map_groups(
     """
 
     def by_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
-            last_group = int(group_offsets(batch, keys)[-2])
-            unfinished = [batch[last_group:]]
-            if last_group:
-                yield from compute(batch[:last_group])
-        for batch in unfinished:
+        for batch in whole_groups(batches, keys):
             yield from compute(batch)
         release_memory()
 
-    in_order = in_small_batches(rows).repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(by_whole_groups, schema)
+    return in_groups(rows, keys, order).mapInArrow(by_whole_groups, schema)
+
+
+def in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows of each group together in one task, in ``order``."""
+    return in_small_batches(rows).repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Recut the batches of rows ``in_groups``, so that no group spans two of them."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        last_group = int(group_offsets(batch, keys)[-2])
+        unfinished = [batch[last_group:]]
+        if last_group:
+            yield batch[:last_group]
+    yield from unfinished
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Shuffling a record per word at a few bytes each, where a Spark row would take tens."""
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.llm.batches import in_small_batches, release_memory
+from tillroll.llm.batches import in_small_batches, release_memory, whole_groups
 
 PARCELS = "bucket int, size int, records binary"
 _CODEC = "zstd"
+# Records are gathered up to this size, so that parcels stay large when there are many buckets.
+_GATHERED_BYTES = 16 * 1024**2
 
 
 def parcels(bucket: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
@@ -34,6 +36,32 @@ def parcels(bucket: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def parcelled(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[Sequence[np.ndarray]]],
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """The ``parcels`` of all the buckets and fields that ``compute`` makes of batches of rows.
+
+    If the rows are ``in_groups`` by ``keys``, each batch holds only whole groups.
+    """
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        recut = whole_groups(batches, keys) if keys else batches
+        for records in chain.from_iterable(map(compute, recut)):
+            waiting.append(records)
+            size += sum(field.nbytes for field in records)
+            if size >= _GATHERED_BYTES:
+                yield parcels(*map(np.concatenate, zip(*waiting)))
+                waiting, size = [], 0
+        if waiting:
+            yield parcels(*map(np.concatenate, zip(*waiting)))
+        release_memory()
+
+    return in_small_batches(rows).mapInArrow(gathered, PARCELS)
+
+
 def map_buckets(
     rows: DataFrame, fields: int, compute: Callable[..., Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:

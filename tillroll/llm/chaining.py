@@ -14,6 +14,8 @@ from typing import NamedTuple
 
 # What a chain pays for each word that it skips on either side; a matched word earns 1.
 GAP_COST = 0.25
+# Exact matches are followed this many words at a time.
+_STRIDES = (64, 8, 1)
 
 # How far an alignment has come: target words, source words, matched words and edits.
 Point = tuple[int, int, int, int]
@@ -201,8 +203,11 @@ class Aligner:
             first, last = max(0, -shift), min(len(target), len(source) - shift)
             while start > first and target[start - 1] == source[start - 1 + shift]:
                 start -= 1
-            while end < last and target[end] == source[end + shift]:
-                end += 1
+            for step in _STRIDES:
+                while end + step <= last and (
+                    target[end : end + step] == source[end + shift : end + shift + step]
+                ):
+                    end += step
             reached[shift] = end
             if start < end:
                 matches.append(Alignment(start, end, start + shift, end + shift, end - start))

@@ -5,36 +5,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.operators.lookup import lookup
+from tillroll.operators.membership import may_be_listed
 from tillroll.operators.rows import whole_row
 from tillroll.sources.scratch import materialize
 
-_BITS_PER_KEY = 32
-# The size of Spark's bitmaps, and how many of them a filter may use: 32 MiB in all.
-_PAGE_BITS = 32_768
-_MOST_PAGES = 8_192
-
-
-def may_be_listed(listed: DataFrame, key: str = "doc_id") -> Column:
-    """A filter that passes every value of an integer ``key`` in a stored table, and few others.
-
-    It is a hashed bitmap of bounded size, which spares the other rows a shuffle. The more keys
-    there are beyond some millions, the more others pass too, and in the end all. Null never does.
-    """
-    count, has_key = listed.count(), F.col(key).isNotNull()
-    if count > _MOST_PAGES * _PAGE_BITS:
-        return has_key
-    pages = min(count * _BITS_PER_KEY // _PAGE_BITS + 1, _MOST_PAGES)
-    slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(pages * _PAGE_BITS)).cast("int")
-    every_page = listed.sparkSession.range(pages, numPartitions=1).select("id", F.lit(0))
-    marks = every_page.union(listed.select(F.floor(slot / _PAGE_BITS), slot % _PAGE_BITS))
-    digits = F.regexp_extract_all(F.hex(F.bitmap_construct_agg("bit")), F.lit(".{16}"), 0)
-    longs = F.transform(digits, lambda sixteen: F.conv(sixteen, 16, -10).cast("long"))
-    by_page = marks.toDF("page", "bit").groupBy("page").agg(longs.alias("longs"))
-    whole = F.flatten(F.sort_array(F.collect_list(F.struct("page", "longs")))["longs"])
-    # Bitmaps count their bytes from the left, and numbers from the right.
-    bit = slot.bitwiseAND(63).bitwiseXOR(56)
-    return has_key & (F.getbit(F.get(by_page.agg(whole).scalar(), F.shiftright(slot, 6)), bit) == 1)
-
 
 def sparse_lookup(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """An inner ``lookup`` in a stored table that most rows have no partner in."""

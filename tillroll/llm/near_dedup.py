@@ -37,7 +37,6 @@ from tillroll.llm.batches import (
 from tillroll.llm.corpus import (
     ids_and_texts,
     join_by_id,
-    may_be_listed,
     one_row_per_id,
     sparse_lookup,
     with_texts,
@@ -45,6 +44,7 @@ from tillroll.llm.corpus import (
 from tillroll.llm.words import Words, mix
 from tillroll.operators.components import component_roots
 from tillroll.operators.lookup import lookup
+from tillroll.operators.membership import may_be_listed
 from tillroll.operators.rows import expand_copies
 from tillroll.sources.scratch import materialize, materialized
 

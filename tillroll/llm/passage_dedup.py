@@ -2,8 +2,9 @@
 
 Seeds are all runs of as many words as any passage must keep unchanged. Each occurrence of a seed
 is joined to the first one in the corpus, so a passage shared by a million documents costs a million
-alignments rather than their square. A document then receives the blocks of its sources around those
-seeds, and ``chaining`` turns the seeds into passages. The first copy of a passage stays.
+alignments rather than their square. ``screening`` rules out the sources that share only a phrase. A
+document then receives the blocks of its other sources around those seeds, and ``chaining`` turns
+the seeds into passages. The first copy of a passage stays.
 
 The first holders of a passage's seeds may each have only a fragment of it. A copy and its source
 then have the same fragments near each other, so such pairs of fragments are joined too: with the
@@ -19,28 +20,34 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.batches import map_texts
-from tillroll.llm.buckets import PARCELS, map_buckets, parcels
+from tillroll.llm.batches import in_groups, map_texts, pieces, unfold
+from tillroll.llm.buckets import PARCELS, map_buckets, parcelled, parcels
 from tillroll.llm.chaining import Aligner
-from tillroll.llm.corpus import ids_and_texts, join_by_id, may_be_listed, with_texts
+from tillroll.llm.corpus import ids_and_texts, join_by_id, with_texts
+from tillroll.llm.screening import Screen, outlines_of, promising
 from tillroll.llm.spans import collect_spans, without_spans
 from tillroll.llm.words import Words, mix
 from tillroll.operators.lookup import lookup
+from tillroll.operators.membership import may_be_listed
 from tillroll.session import shuffle_tasks
 from tillroll.sources.scratch import materialize, materialized
 
 # The seeds of this much text are sorted at a time.
 _BUCKET_BYTES = 4 * 1024**2
 _MATCH = "struct<position: int, source_position: int, length: int>"
+_FRAGMENT = "struct<holder: long, start: int, end: int>"
 _PAIR = ["left", "right", "distance"]
+_PAIR_FIELDS = ["doc_id", "position", "distance", "period"] + [
+    f"{side}_{name}" for name in ("holder", "start", "length") for side in ("left", "right")
+]
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int32(), "codes": pa.binary()})
 _PASSAGES = pa.schema(
     {
@@ -93,15 +100,22 @@ def find_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     ``identity`` is the share of equal words. The spans of one document may overlap.
     """
     texts = ids_and_texts(documents).dropna()
-    fragments = _fragments(texts, rule)
-    found = _aligned(fragments, texts, rule)
-    unexplained = pairs = materialize(_fragment_pairs(fragments, rule))
-    offered = pairs.union(fragments.select("doc_id", "position", _held(), _held(), F.lit(0)))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // _BUCKET_BYTES, shuffle_tasks(texts.sparkSession))
+    fragments = _fragments(texts, rule, buckets)
+    screen = Screen(rule.min_words, rule.min_identity, rule.max_edit_run)
+    outlines = materialize(outlines_of(texts, screen))
+    found = _aligned(promising(fragments, outlines, screen), texts, rule)
+    unexplained = pairs = materialize(_fragment_pairs(fragments, found, rule, buckets))
+    singles = fragments.select("doc_id", "position", _held(), _held(), F.lit(0), F.lit(0))
+    offered = pairs.union(singles)
     for partners in (_first_partners, _all_partners):
         unexplained = materialize(_uncut(unexplained, found))
         if unexplained.isEmpty():
             break
         matches = materialize(_pair_matches(unexplained, partners(unexplained, offered, rule)))
+        if not matches.isEmpty():
+            matches = promising(matches, outlines, screen)
         if not matches.isEmpty():
             found = found.union(_aligned(matches, texts, rule))
     return found.distinct()
@@ -113,18 +127,17 @@ def remove_similar_passages(documents: DataFrame, rule: PassageRule = PassageRul
 
 
 @materialized
-def _fragments(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _fragments(texts: DataFrame, rule: PassageRule, buckets: int) -> DataFrame:
     """The runs of seeds whose first occurrences follow each other in an earlier document."""
     length = rule.seed_words
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // _BUCKET_BYTES, shuffle_tasks(texts.sparkSession))
 
-    def list_seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(batch["text"])
-        starts = words.windows(length)
-        seed, ids = words.run_hashes(starts, length), batch["doc_id"].to_numpy()
-        # Within a bucket, 48 bits tell the seeds apart.
-        return parcels(seed % buckets, seed >> 16, ids[words.owner[starts]], words.position[starts])
+    def list_seeds(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for part in pieces(batch["text"]):
+            words = Words(batch["text"][part])
+            starts = words.windows(length)
+            seed, ids = words.run_hashes(starts, length), batch["doc_id"][part].to_numpy()
+            # Within a bucket, 48 bits tell the seeds apart.
+            yield seed % buckets, seed >> 16, ids[words.owner[starts]], words.position[starts]
 
     def find_first(
         seed: np.ndarray, doc_id: np.ndarray, position: np.ndarray
@@ -147,21 +160,41 @@ def _fragments(texts: DataFrame, rule: PassageRule) -> DataFrame:
         constant = doc_id, source_id, shift, position - np.arange(len(order))
         changes = np.any([field[1:] != field[:-1] for field in constant], axis=0)
         starts = np.flatnonzero(np.append(True, changes))
-        yield pa.record_batch(
-            {
-                "doc_id": doc_id[starts],
-                "source_id": source_id[starts],
-                "position": position[starts].astype(np.int32),
-                "source_position": (position + shift)[starts].astype(np.int32),
-                "length": (np.diff(starts, append=len(order)) + length - 1).astype(np.int32),
-            }
-        )
-
-    held = map_buckets(map_texts(texts, list_seeds, PARCELS), 3, find_first, PARCELS)
+        runs = {
+            "doc_id": doc_id[starts],
+            "source_id": source_id[starts],
+            "position": position[starts].astype(np.int32),
+            "source_position": (position + shift)[starts].astype(np.int32),
+            "length": (np.diff(starts, append=len(order)) + length - 1).astype(np.int32),
+        }
+        yield pa.record_batch(runs).filter(pa.array(~_is_spare_turn(*runs.values(), rule)))
+
+    held = map_buckets(parcelled(texts, list_seeds), 3, find_first, PARCELS)
     schema = "doc_id long, source_id long, position int, source_position int, length int"
     return map_buckets(held, 4, join_runs, schema)
 
 
+def _is_spare_turn(
+    doc_id: np.ndarray,
+    source_id: np.ndarray,
+    position: np.ndarray,
+    source_position: np.ndarray,
+    length: np.ndarray,
+    rule: PassageRule,
+) -> np.ndarray:
+    """Which of some ordered fragments add nothing, because their text goes round in circles.
+
+    Away from its ends, every turn aligns like the next. One in each ``min_words`` covers the rest.
+    """
+    period = length - rule.seed_words + 1
+    same = [field[1:] == field[:-1] for field in (doc_id, source_id, source_position, length)]
+    goes_on = np.all([*same, np.diff(position) == period[1:]], axis=0)
+    turns = np.diff(np.flatnonzero(np.append(True, ~goes_on)), append=len(position))
+    loop, turn = unfold(turns)
+    is_inside = np.minimum(turn, turns[loop] - 1 - turn) * period > rule.min_words
+    return is_inside & (turn % np.maximum(rule.min_words // period, 1) != 0)
+
+
 def _held() -> Column:
     """A fragment's words, named by their place in their first holder."""
     start, end = F.col("source_position"), F.col("source_position") + F.col("length")
@@ -172,34 +205,106 @@ def _length(fragment: str) -> Column:
     return F.col(f"{fragment}.end") - F.col(f"{fragment}.start")
 
 
-def _fragment_pairs(fragments: DataFrame, rule: PassageRule) -> DataFrame:
+def _fragment_pairs(
+    fragments: DataFrame, found: DataFrame, rule: PassageRule, buckets: int
+) -> DataFrame:
     """Each fragment with those that begin ``distance`` later, within ``min_words`` of its end.
 
-    Where text goes round in circles, the first and the last turn within reach stand for the others.
+    Pairs can only be partners if they have the same two holders and the later one is uncut. Most
+    have no such counterpart, and never become rows.
     """
-    start, end, size = F.col("position"), F.col("position") + F.col("length"), rule.min_words
-    ahead = F.sequence(F.floor((end - rule.seed_words) / size), F.floor(end / size) + 1)
-    lefts = fragments.select("doc_id", start, _held().alias("left"), F.explode(ahead).alias("cell"))
-    turns = Window.partitionBy("doc_id", "source_id", "source_position", "length").orderBy(start)
-    rights = fragments.select(
+
+    def list_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        fields = [column.to_numpy().astype(np.int64) for column in batch.columns]
+        doc_id, holder, position, start, length = fields
+        is_span, end = holder == doc_id, position + length
+        span = np.maximum.accumulate(np.where(is_span, np.arange(len(end)), 0))
+        is_cut = (is_span[span] & (doc_id[span] == doc_id) & (end <= end[span]))[~is_span]
+        doc_id, holder, position, start, length = fields = [field[~is_span] for field in fields]
+        scrambled = mix(holder.view(np.uint64))
+        for left, right, period in _neighbours(*fields, rule.min_words):
+            yield (
+                mix(scrambled[left] + holder[right].view(np.uint64)) % buckets,
+                is_cut[left] & is_cut[right],
+                doc_id[left],
+                position[left],
+                position[right] - position[left],
+                period,
+                *(field[side] for field in (holder, start, length) for side in (left, right)),
+            )
+
+    def keep_shared(is_cut: np.ndarray, *fields: np.ndarray) -> Iterator[pa.RecordBatch]:
+        pairs = dict(zip(_PAIR_FIELDS, fields))
+        order = np.lexsort([pairs["left_holder"], pairs["right_holder"]])
+        doc_id, left, right = (pairs[n][order] for n in ("doc_id", "left_holder", "right_holder"))
+        is_uncut = is_cut[order] == 0
+        is_new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
+        starts, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+        first_id = np.minimum.reduceat(doc_id, starts)[group]
+        last_uncut = np.maximum.reduceat(np.where(is_uncut, doc_id, first_id), starts)[group]
+        # Two fragments of one holder can also have a single fragment as their partner.
+        is_wanted = is_uncut & ((first_id < doc_id) | (left == right))
+        yield pa.record_batch(pairs).take(order[is_wanted | (doc_id < last_uncut)])
+
+    def fragment(side: str) -> Column:
+        start, length = (F.col(f"{side}_{name}").cast("int") for name in ("start", "length"))
+        return F.struct(f"{side}_holder", start, start + length).cast(_FRAGMENT).alias(side)
+
+    # What is cut already travels with the fragments, as if the document held it itself.
+    spans = collect_spans(found).select("doc_id", F.inline("spans"))
+    cut = spans.select("doc_id", "doc_id", "start", "start", F.col("end") - F.col("start"))
+    order = ["position", F.desc("source_id")]
+    listed = parcelled(in_groups(fragments.union(cut), ["doc_id"], order), list_pairs, ["doc_id"])
+    schema = ", ".join(f"{name} long" for name in _PAIR_FIELDS)
+    return map_buckets(listed, len(_PAIR_FIELDS) + 1, keep_shared, schema).select(
         "doc_id",
-        start.alias("later"),
-        _held().alias("right"),
-        F.floor(start / size).alias("cell"),
-        F.lag(start).over(turns).alias("previous"),
-        F.lead(start).over(turns).alias("next"),
-    )
-    is_inner = (F.col("previous") >= F.greatest(start + 1, F.col("later") - _length("right"))) & (
-        F.col("next") <= F.least(start + _length("left") + size, F.col("later") + _length("right"))
-    )
-    return (
-        lefts.join(rights.hint("merge"), ["doc_id", "cell"])
-        .where(~is_inner.eqNullSafe(True))
-        .select("doc_id", start, "left", "right", (F.col("later") - start).alias("distance"))
-        .where(F.col("distance").between(1, _length("left") + size))
+        F.col("position").cast("int"),
+        fragment("left"),
+        fragment("right"),
+        F.col("distance").cast("int"),
+        F.col("period").cast("int"),
     )
 
 
+def _neighbours(
+    doc_id: np.ndarray,
+    holder: np.ndarray,
+    position: np.ndarray,
+    start: np.ndarray,
+    length: np.ndarray,
+    gap: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The numbers of ordered fragments, and of those that begin at most ``gap`` after their end.
+
+    Where text goes round in circles, the first and the last turn within reach stand for the others.
+    The third array says how many words earlier the same pair is listed, or 0.
+    """
+    order = np.lexsort([length, start, holder, doc_id])
+    earlier, later = order[:-1], order[1:]
+    same = [field[earlier] == field[later] for field in (doc_id, holder, start, length)]
+    is_turn = np.all([*same, position[later] - position[earlier] <= length[later]], axis=0)
+    # A fragment that has no such turn points to itself.
+    previous, following = np.arange(len(order)), np.arange(len(order))
+    previous[later[is_turn]], following[earlier[is_turn]] = earlier[is_turn], later[is_turn]
+    period, reach = position - position[previous], position + length + gap
+
+    def is_inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        before, after = previous[right], following[right]
+        is_between = (left < before) & (before < right) & (right < after)
+        return is_between & (position[after] <= reach[left])
+
+    left = np.arange(len(order))
+    for step in count(1):
+        left = left[left + step < len(order)]
+        left = left[(doc_id[left + step] == doc_id[left]) & (position[left + step] <= reach[left])]
+        if not len(left):
+            return
+        kept = left[~is_inner(left, left + step)]
+        right = kept + step
+        repeats = (period[kept] == period[right]) & ~is_inner(previous[kept], previous[right])
+        yield kept, right, np.where(repeats, period[kept], 0)
+
+
 def _uncut(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs of which a fragment is not yet wholly inside the passages found."""
 
@@ -213,10 +318,15 @@ def _uncut(pairs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _first_partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each wanted pair, the first document that has seeds of both fragments as far apart."""
-    first = offered.groupBy(*_PAIR).agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    partners = _partners(wanted, first.select("first.*", *_PAIR), rule, rule.seed_words + 1)
-    return partners.groupBy(*_PAIR).agg(F.min("partner").alias("partner"))
+    """For each wanted pair, the first document that has seeds of both fragments as far apart.
+
+    The first in which they span a whole passage is tried too, which spares most copies the rest.
+    """
+    place = F.min(F.struct("doc_id", "position", "period")).alias("first")
+    first = offered.groupBy(*_PAIR).agg(place).select("first.*", *_PAIR)
+    partners = _partners(wanted, first, rule, rule.seed_words + 1)
+    chosen = partners.groupBy(*_PAIR, "is_whole").agg(F.min("partner").alias("partner"))
+    return chosen.withColumn("source_period", F.lit(0))
 
 
 def _all_partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule) -> DataFrame:
@@ -235,6 +345,14 @@ def _partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule, width: i
         start, end = F.greatest(own["start"], theirs["start"]), F.least(own["end"], theirs["end"])
         return at + start - own["start"], source_at + start - theirs["start"], end - start
 
+    def cell(word: Column) -> Column:
+        return F.floor(word / rule.min_words)
+
+    def by_cell(pairs: DataFrame) -> DataFrame:
+        """Left fragments can only share a seed if they reach the same part of their holder."""
+        cells = F.sequence(cell(F.col("left.start")), cell(F.col("left.end") - rule.seed_words))
+        return pairs.withColumn("cell", F.explode(cells))
+
     left = common("left", F.lit(0), F.col("source_position"))
     right = common("right", F.col("distance"), F.col("source_position") + F.col("source_distance"))
     words, source_words = (right[side] + right[2] - left[side] for side in (0, 1))
@@ -243,25 +361,47 @@ def _partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule, width: i
 
     is_wide = F.col("distance") + _length("right") >= width
     distinct = wanted.where(is_wide).groupBy(*_PAIR).agg(F.max("doc_id").alias("last_id"))
-    sources = offered.where(is_wide).toDF(*(f"source_{name}" for name in offered.columns))
-    same = [F.col(f"{side}.holder") == F.col(f"source_{side}.holder") for side in ("left", "right")]
+    sources = by_cell(offered.where(is_wide))
+    sources = sources.toDF(*(f"source_{name}" for name in sources.columns))
+    same = [F.col(key) == F.col(f"source_{key}") for key in ("left.holder", "right.holder", "cell")]
     return (
-        distinct.join(sources.hint("merge"), same)
+        by_cell(distinct)
+        .join(sources.hint("merge"), same)
+        .where(F.col("cell") == cell(F.greatest("left.start", "source_left.start")))
         .where((F.col("source_doc_id") < F.col("last_id")) & (words >= width))
         .where((F.least(left[2], right[2]) >= rule.seed_words) & (identity >= rule.min_identity))
-        .select(*_PAIR, F.struct("source_doc_id", matches.alias("matches")).alias("partner"))
+        .select(
+            *_PAIR,
+            "source_period",
+            (F.least(words, source_words) >= rule.min_words).alias("is_whole"),
+            F.struct("source_doc_id", matches.alias("matches")).alias("partner"),
+        )
     )
 
 
 def _pair_matches(wanted: DataFrame, partners: DataFrame) -> DataFrame:
-    """The exact matches of each wanted pair with its partners in earlier documents."""
+    """The exact matches of each wanted pair with its partners in earlier documents.
+
+    If both had the same pair one ``period`` before, they are on a match that began there. Matches
+    that overlap are joined.
+    """
     source_id, start = F.col("partner.source_doc_id"), F.col("position").alias("start")
-    return (
+    goes_on = (F.col("period") > 0) & (F.col("period") == F.col("source_period"))
+    matches = (
         wanted.join(partners.hint("merge"), _PAIR)
-        .where(source_id < F.col("doc_id"))
+        .where((source_id < F.col("doc_id")) & ~goes_on)
         .select("doc_id", source_id.alias("source_id"), start, F.inline("partner.matches"))
-        .withColumn("position", F.col("start") + F.col("position"))
-        .drop("start")
+        .withColumn("start", F.col("start") + F.col("position"))
+    )
+    start, end = F.col("start"), F.col("end")
+    placed = {"end": start + F.col("length"), "shift": F.col("source_position") - start}
+    joined = collect_spans(matches.withColumns(placed), "source_id", "shift")
+    return joined.select("*", F.inline("spans")).select(
+        "doc_id",
+        "source_id",
+        start.alias("position"),
+        (start + F.col("shift")).alias("source_position"),
+        (end - start).alias("length"),
     )
 
 

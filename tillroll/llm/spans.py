@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from tillroll.llm.batches import map_texts, struct_array, text_function, unfold, with_fields
 from tillroll.llm.corpus import (
     join_by_id,
-    may_be_listed,
     one_row_per_id,
     pack,
     unpacked,
@@ -23,6 +22,7 @@ from tillroll.llm.corpus import (
 )
 from tillroll.llm.words import NOT_SPACE, Words
 from tillroll.operators.lookup import lookup
+from tillroll.operators.membership import may_be_listed
 from tillroll.sources.scratch import materialize
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"

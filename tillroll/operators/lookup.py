@@ -51,16 +51,22 @@ def lookup(
     return lookup_all(facts, [Dimension.measure(dimension, keys)], how)
 
 
-def lookup_all(facts: DataFrame, dimensions: Sequence[Dimension], how: str = "left") -> DataFrame:
+def lookup_all(
+    facts: DataFrame,
+    dimensions: Sequence[Dimension],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts`` to each dimension by columns of the facts. Null matches nothing.
 
     A dimension measured to be small is broadcast. Otherwise both sides are shuffled, and the rows
     of hot keys are spread over many tasks. One extra scan of ``facts`` finds the hot keys of all
-    joins, so they should be stored or cheap to compute. ``how`` is ``left``, ``inner``, ``semi``
-    or ``anti``.
+    joins, so they should be stored or cheap to compute, or ``keys_from`` should be such a table
+    with the same keys. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     large = [dimension.keys for dimension in dimensions if not dimension.is_small]
-    salt_counts = iter(_salts_per_key(facts, large) if large else [])
+    scanned = facts if keys_from is None else keys_from
+    salt_counts = iter(_salts_per_key(scanned, large) if large else [])
     for dimension in dimensions:
         if dimension.is_small:
             facts = facts.join(F.broadcast(dimension.rows), list(dimension.keys), how)
