@@ -167,3 +167,10 @@ def test_sessions_recover_from_a_swap_that_broke_off(spark, silver, tmp_path, mo
         sessions.catch_up()
     sessions.catch_up()
     assert bag(sessions.read(), "session_start", "line_count") == {(at("2024-01-31 23:10"), 4): 1}
+
+
+def test_a_delivery_too_large_to_broadcast_is_compared_with_its_own_invoices(cluster, tmp_path):
+    silver = IncrementalSilver(cluster, str(tmp_path / "silver"))
+    silver.merge(table(cluster, [line(invoice=str(number)) for number in range(50)]))
+    history = silver._possible_copies(table(cluster, [line(invoice="7"), line(invoice="99")]))
+    assert bag(history, "invoice") == {("7",): 1}

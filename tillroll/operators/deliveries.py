@@ -37,7 +37,7 @@ def delivery_verdicts(
     few_duplicates = F.col("duplicate_surplus") * 100 <= rows * max_duplicate_percent
     few_incomplete = F.col("incomplete_rows") * 100 <= rows * max_incomplete_percent
     return (
-        count_copies(feed.select("delivery_id", *LINE_COLUMNS))
+        count_copies(feed.select(*LINE_COLUMNS, "delivery_id"))
         .groupBy("delivery_id")
         .agg(
             F.sum(copies).alias("row_count"),

@@ -1,5 +1,6 @@
 """Operators on whole rows of any table: counting, choosing and repeating them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,12 @@ from tillroll.functions.columns import named
 from tillroll.session import shuffle_tasks
 
 COPIES_PER_TASK = 100_000
+_ROWS_PER_TASK = 100_000
+_MOST_ROWS_PER_TASK = 2_000_000
+# For more tasks than this, Spark sorts the rows that it shuffles, and spills them if need be.
+_UNSORTED_SHUFFLE_TASKS = 200
+# Values are counted in this many groups, which bounds the list of counts.
+_SLOTS = 4096
 
 
 def whole_row(rows: DataFrame) -> Column:
@@ -20,15 +27,43 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*map(named, rows.columns))
 
 
+def tasks_for(row_count: int) -> int:
+    """Into how many tasks to shuffle rows that each task has to hold in memory."""
+    preferred = min(math.ceil(row_count / _ROWS_PER_TASK), _UNSORTED_SHUFFLE_TASKS)
+    return max(preferred, math.ceil(row_count / _MOST_ROWS_PER_TASK), 1)
+
+
+def _per_distinct_row(rows: DataFrame, columns: Sequence[str], aggregate: Column) -> DataFrame:
+    """Each distinct combination of ``columns`` with an ``aggregate`` of its rows.
+
+    Whole rows are nearly unique, so aggregating them before the shuffle would hold, and then spill,
+    all that a task reads. They are dealt by their first column instead, over as many tasks as their
+    number calls for. That keeps the lines of an invoice together, which makes this shuffle, the
+    next one and the stored files smaller. One scan of that column finds the values that would
+    crowd a task: their rows are aggregated first and dealt by all columns.
+    """
+    lead, row = named(columns[0]), F.struct(*map(named, columns)).alias("_row")
+    slot = F.pmod(F.xxhash64(lead), F.lit(_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    tasks = tasks_for(total)
+    limit = total / _SLOTS + max(total / tasks, _ROWS_PER_TASK)
+    is_crowded = slot.isin([number for number, size in sizes.items() if size > limit])
+
+    dealt = rows.where(~is_crowded).repartition(tasks, lead)
+    ordinary = dealt.groupBy(lead.alias("_lead"), row).agg(aggregate).drop("_lead")
+    crowded = rows.where(is_crowded).groupBy(row).agg(aggregate)
+    return ordinary.union(crowded).select("_row.*", named(crowded.columns[-1]))
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each row once. Copies are dropped before the shuffle too, so their number doesn't matter."""
-    return rows.select(whole_row(rows).alias("row")).distinct().select("row.*")
+    """Each row once, however many copies it has."""
+    return count_copies(rows, "_copies").drop("_copies")
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """Each distinct row with its number of occurrences."""
-    counted = rows.groupBy(whole_row(rows).alias("row")).agg(F.count("*").alias(name))
-    return counted.select("row.*", name)
+    return _per_distinct_row(rows, rows.columns, F.count("*").alias(name))
 
 
 def mark_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -36,10 +71,9 @@ def mark_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
     One aggregation does the work of two deduplications and an anti-join.
     """
-    both = known.select(whole_row(arrived).alias("row"), F.lit(False).alias("is_new")).union(
-        arrived.select(whole_row(arrived), F.lit(True))
-    )
-    return both.groupBy("row").agg(F.bool_and("is_new").alias("is_new")).select("row.*", "is_new")
+    earlier = known.select(*map(named, arrived.columns), F.lit(False).alias("is_new"))
+    both = earlier.union(arrived.select("*", F.lit(True)))
+    return _per_distinct_row(both, arrived.columns, F.bool_and("is_new").alias("is_new"))
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tillroll.functions.calendar import day_of, wall_clock
 from tillroll.functions.columns import literal_table
 from tillroll.operators.cleaning import is_sale
+from tillroll.operators.membership import may_be_listed
 from tillroll.operators.rows import mark_new, whole_row
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
@@ -173,10 +174,13 @@ class IncrementalSilver:
         """Narrow the history before it is shuffled: a copy has the same day and invoice."""
         days = lines_per_day(sales)
         history = self.on_days(days)
+        invoice_hash = F.xxhash64("invoice")
+        invoices = sales.select(invoice_hash.alias("invoice_hash"))
         if sum(days.values()) * _BYTES_PER_BROADCAST_KEY > broadcast_limit(self.spark):
-            return history
-        invoices = F.broadcast(sales.select(F.xxhash64("invoice").alias("invoice_hash")))
-        return history.join(invoices, F.xxhash64("invoice") == F.col("invoice_hash"), "semi")
+            hashed = history.withColumn("invoice_hash", invoice_hash)
+            is_suspect = may_be_listed(invoices.distinct(), "invoice_hash")
+            return hashed.where(is_suspect).drop("invoice_hash")
+        return history.join(F.broadcast(invoices), invoice_hash == F.col("invoice_hash"), "semi")
 
     def _move_in(self, staging_uri: str, folder: str) -> None:
         source, target = files.child(staging_uri, folder), files.child(self.uri, folder)
