@@ -1,4 +1,6 @@
 from tests.support import bag, line, table, write_rows
+from tillroll.operators import audit
+from tillroll.operators import rows as row_operators
 from tillroll.operators.audit import gold_findings, line_findings
 from tillroll.plans.audits import audit_bronze, audit_silver, reconcile_layers
 from tillroll.plans.gold import publish
@@ -59,3 +61,21 @@ def test_reconciliation_names_the_months_of_a_stale_layer(spark, tmp_path):
     reconcile_layers(spark, bronze, silver, str(tmp_path / "business_performance"), str(report))
     heads = [text.split(": {")[0] for text in report.read_text().splitlines()]
     assert heads == ["Months out of balance: 2", "2024-02-01", "undated"]
+
+
+def test_an_audit_compares_only_rows_whose_hash_repeats(spark, monkeypatch):
+    compared, count_copies = [], row_operators.count_copies
+
+    def watched(rows, name):
+        if "a" in rows.columns:
+            compared.append(rows.count())
+        return count_copies(rows, name)
+
+    monkeypatch.setattr(row_operators, "count_copies", watched)
+    # Hashes skip nulls, so the last two rows have the same one without being equal.
+    odd = table(spark, [(5, 5), (5, 5), (6, 6), (None, 1), (1, None)], "a long, b long")
+    rows = spark.range(150_000).selectExpr("id AS a", "id AS b").union(odd)
+    checks = [audit.row_count(), audit.duplicate_groups(), audit.duplicate_surplus()]
+    found = audit.run_checks(rows, [*checks, *audit.null_counts(rows)]).orderBy("position")
+    assert [row.value for row in found.collect()] == [150_005, 2, 3, 1, 1]
+    assert 7 <= sum(compared) < 1000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.columns import as_rows, named
-from tillroll.operators.rows import count_copies
+from tillroll.operators.rows import repeated_rows
 from tillroll.schema import line_contents
 
 _COPIES = "_copies"
@@ -70,17 +70,20 @@ def nonpositive_aov() -> Check:
 
 
 def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """``(position, metric, column_name, value)`` for each check, all from one scan.
+    """``(position, metric, column_name, value)`` for each check.
 
-    Rows are shuffled only if a check compares them. A check whose column is missing has a null
-    value, since 0 would claim that it passed.
+    Checks that compare rows see the ``repeated_rows``; all others share one scan. A check whose
+    column is missing has a null value, since 0 would claim that it passed.
     """
+
+    def value(check: Check) -> Column:
+        return sum_or_zero(F.when((F.col(_COPIES) > 1) == check.compares_rows, check.weight))
+
+    weighted = table.withColumn(_COPIES, F.lit(1))
     if any(check.compares_rows for check in checks):
-        weighted = count_copies(table, _COPIES)
-    else:
-        weighted = table.withColumn(_COPIES, F.lit(1))
+        weighted = weighted.union(repeated_rows(table, _COPIES))
     present = {None, *map(str.lower, table.columns)}
-    values = [sum_or_zero(c.weight) if c.needs in present else F.lit(None) for c in checks]
+    values = [value(check) if check.needs in present else F.lit(None) for check in checks]
     return weighted.agg(F.array(*values).cast("array<bigint>").alias("values")).select(
         as_rows(
             {

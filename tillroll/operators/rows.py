@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
+from tillroll.operators.membership import may_be_listed
 from tillroll.session import shuffle_tasks
+from tillroll.sources.scratch import materialize
 
 COPIES_PER_TASK = 100_000
 _ROWS_PER_TASK = 100_000
@@ -76,9 +78,18 @@ def mark_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
     return _per_distinct_row(both, arrived.columns, F.bool_and("is_new").alias("is_new"))
 
 
-def repeated_rows(rows: DataFrame) -> DataFrame:
-    """The rows that occur more than once, with their ``copies``."""
-    return count_copies(rows).where(F.col("copies") > 1)
+def repeated_rows(rows: DataFrame, name: str = "copies") -> DataFrame:
+    """The rows of a stored table that occur more than once, with their number as ``name``.
+
+    Unless one task can take the table, hashes are counted first, so that only the rows whose hash
+    repeats are shuffled and compared.
+    """
+    is_repeated = named(name) > 1
+    if tasks_for(rows.count()) > 1:
+        hashed = rows.withColumn("_hash", F.xxhash64(whole_row(rows)))
+        repeated = materialize(count_copies(hashed.select("_hash"), name).where(is_repeated))
+        rows = materialize(hashed.where(may_be_listed(repeated, "_hash")).drop("_hash"))
+    return count_copies(rows, name).where(is_repeated)
 
 
 def expand_copies(
