@@ -32,7 +32,8 @@ def whole_row(rows: DataFrame) -> Column:
 def tasks_for(row_count: int) -> int:
     """Into how many tasks to shuffle rows that each task has to hold in memory."""
     preferred = min(math.ceil(row_count / _ROWS_PER_TASK), _UNSORTED_SHUFFLE_TASKS)
-    return max(preferred, math.ceil(row_count / _MOST_ROWS_PER_TASK), 1)
+    # After a shuffle into one task, Spark would keep all later steps in that task too.
+    return max(preferred, math.ceil(row_count / _MOST_ROWS_PER_TASK), 2)
 
 
 def _per_distinct_row(rows: DataFrame, columns: Sequence[str], aggregate: Column) -> DataFrame:
@@ -85,7 +86,7 @@ def repeated_rows(rows: DataFrame, name: str = "copies") -> DataFrame:
     repeats are shuffled and compared.
     """
     is_repeated = named(name) > 1
-    if tasks_for(rows.count()) > 1:
+    if rows.count() > _ROWS_PER_TASK:
         hashed = rows.withColumn("_hash", F.xxhash64(whole_row(rows)))
         repeated = materialize(count_copies(hashed.select("_hash"), name).where(is_repeated))
         rows = materialize(hashed.where(may_be_listed(repeated, "_hash")).drop("_hash"))
