@@ -99,6 +99,16 @@ def test_one_scan_without_a_join_finds_the_hot_keys_of_several_lookups(cluster,
     assert joined.count() == 4000 and largest_task_share(joined) < 0.5
 
 
+def test_facts_are_not_sorted_for_a_dimension_that_the_tasks_can_hold(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    facts = session.range(4000).selectExpr("id % 2000 AS key")
+    joined = lookup(facts, session.range(1000).selectExpr("id AS key", "id AS found"), ["key"])
+    joined.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+    assert bag(joined) == {(key, key if key < 1000 else None): 2 for key in range(2000)}
+
+
 def test_broadcast_check_measures_text_uncompressed(spark):
     notes = spark.range(3000).withColumn("note", F.repeat(F.lit("x"), 4000))
     assert fits_broadcast(notes.select("id")) and not fits_broadcast(notes)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +12,24 @@ from tillroll.operators.sketches import heavy_values
 from tillroll.session import broadcast_limit, shuffle_tasks
 
 _FIELD_OVERHEAD_BYTES = 16
+# A task may hold a share of a dimension that is this many times the broadcast limit.
+_BROADCASTS_PER_TASK = 4
 # This bounds the list of hot keys at a few hundred. Milder skew is left to adaptive execution.
 _SMALLEST_HOT_SHARE = 0.002
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against the broadcast limit, uncompressed: file sizes understate text."""
+def _plain_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of ``rows``: file sizes understate text."""
     row_bytes = sum(
         F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) + _FIELD_OVERHEAD_BYTES
         for name in rows.columns
     )
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` against the broadcast limit."""
+    return _plain_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -32,16 +39,19 @@ class Dimension:
     rows: DataFrame
     keys: Sequence[str]
     is_small: bool
+    fits_tasks: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Dimension":
-        """Find out whether ``rows`` can be broadcast."""
-        return cls(rows, keys, fits_broadcast(rows))
+        """Find out whether ``rows`` can be broadcast, or each task can hold its share."""
+        size, limit = _plain_bytes(rows), broadcast_limit(rows.sparkSession)
+        share = size / shuffle_tasks(rows.sparkSession)
+        return cls(rows, keys, size <= limit, share <= limit * _BROADCASTS_PER_TASK)
 
     def renamed(self, **names: str) -> "Dimension":
         """The same table in another role, with new names for some of its columns."""
         keys = [names.get(key, key) for key in self.keys]
-        return Dimension(self.rows.withColumnsRenamed(names), keys, self.is_small)
+        return replace(self, rows=self.rows.withColumnsRenamed(names), keys=keys)
 
 
 def lookup(
@@ -79,7 +89,8 @@ def _salted_join(
     facts: DataFrame, dimension: Dimension, salts: Column | None, how: str
 ) -> DataFrame:
     # Left to itself, Spark would broadcast a large table whose files are small.
-    rows = dimension.rows.hint("merge")
+    # A hash join streams the facts, which a merge join has to sort and may spill.
+    rows = dimension.rows.hint("shuffle_hash" if dimension.fits_tasks else "merge")
     if salts is None:
         return facts.join(rows, list(dimension.keys), how)
     # Unlike a random number, the task's own number sends rows the same way when it is retried.

@@ -41,7 +41,9 @@ def enrich(sales: DataFrame, dimensions: list[Dimension]) -> DataFrame:
 
 def reporting_facts(silver: DataFrame, names: DataFrame, segments: DataFrame) -> DataFrame:
     """One flat row per silver line for dashboards, with the year and month to partition by."""
-    return enrich(silver, sales_dimensions(names, segments)).select(
+    products, customers = sales_dimensions(names, segments)
+    # Names are the widest column, so they are added last.
+    return enrich(silver, [customers, products]).select(
         "invoice",
         "stock_code",
         "product_name",
