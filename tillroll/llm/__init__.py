@@ -3,7 +3,8 @@
 Choosing documents: ``language_id``, ``url_filter``, ``decontamination``.
 Removing repeats: ``near_dedup``, ``simhash``, ``suffix_dedup``, ``passage_dedup``.
 Formats: ``warc``, ``chat``, ``bpe``.
-Shared parts: ``batches``, ``words``, ``corpus``, ``spans``, ``shards``, ``screening``, ``chaining``.
+Shared parts: ``batches``, ``words``, ``corpus``, ``spans``, ``shards``, ``screening``,
+``chaining``.
 
 A table of *documents* has an integer ``doc_id``, a ``text`` and any other columns.
 """
