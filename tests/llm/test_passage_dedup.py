@@ -180,3 +180,24 @@ def test_the_screen_passes_every_match_that_the_aligner_makes_a_passage_of(spark
     outlines = outlines_of(documents(spark, texts), screen)
     assert len(needed) > 100
     assert needed <= set(bag(promising(table(spark, matches, schema), outlines, screen)))
+
+
+def test_one_loop_stands_for_its_copies_and_its_shifts_travel_together(spark, aligned):
+    # Made-up texts: loops of one word, and later ones that break off and start again.
+    texts = {at: "la " * 120 for at in range(20)}
+    texts |= {at: text(["la"] * 60, prose(at, 15), ["la"] * 20) for at in range(100, 120)}
+    found = find_similar_passages(documents(spark, texts)).collect()
+    lengths = {at: 60 if at >= 100 else 120 for at in texts} | {0: 0}
+    assert covered(found, texts) == {at: set(range(lengths[at])) for at in texts}
+    # The first loop holds the seed, and the second is the first to have pairs of fragments.
+    assert {match.source_id for match in aligned if match.source_id < 100} == {0, 1}
+    links = [(match.doc_id, match.source_id) for match in aligned if match.source_id >= 100]
+    assert len(links) <= 2 * len(set(links))
+
+
+def test_a_longer_loop_is_a_source_although_a_shorter_one_came_first(spark):
+    # Made-up texts. Only the third has a loop that is long enough for the last.
+    texts = {1: "la " * 30, 2: text(["la"] * 20, prose(2, 14), ["la"] * 20), 3: "la " * 70}
+    texts[4] = text(["la"] * 28, prose(4, 2), ["la"] * 28)
+    found = find_similar_passages(documents(spark, texts)).collect()
+    assert covered(found, texts) == {at: set(range(58 if at == 4 else 0)) for at in texts}

@@ -16,6 +16,7 @@ from tillroll.functions.columns import named
 PIECE_BYTES = 1024**2
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 * 1024**2
+_ITEMS_PER_STEP = 2**17
 
 BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
@@ -25,6 +26,14 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column without a copy, where each value begins, and where the last ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8), edges
+
+
 def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each of at most ``size`` bytes plus its last text."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -43,6 +52,42 @@ def unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(counts)[run]
 
 
+def unfold_in_steps(
+    counts: np.ndarray, size: int = _ITEMS_PER_STEP
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``unfold`` for at most ``size`` items at a time."""
+    offsets = offsets_of(counts)
+    for start in range(0, offsets[-1], size):
+        end = min(start + size, offsets[-1])
+        first, stop = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end)
+        run = np.repeat(np.arange(first, stop), np.diff(offsets[first : stop + 1].clip(start, end)))
+        yield run, np.arange(start, end) - offsets[run]
+
+
+def order_by(*keys: np.ndarray) -> np.ndarray:
+    """The order of rows by 64-bit integer keys. As many keys as fit are sorted as one number."""
+    if not len(keys[0]):
+        return np.arange(0)
+    packed, room = [], 0
+    for key in keys:
+        least = key.min()
+        values = int(key.max()) - int(least) + 1
+        if values <= room:
+            packed[-1] = packed[-1] * values + (key - least)
+            room //= values
+        else:
+            room = (2**63 - 1) // values
+            packed.append(key - least if room else key)
+    return np.argsort(packed[0]) if len(packed) == 1 else np.lexsort(packed[::-1])
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of rows with equal ``keys`` begins."""
+    is_new = np.ones(len(keys[0]), np.bool_)
+    is_new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(is_new)
+
+
 def lists_by_row(values: pa.Array, row: np.ndarray, rows: int) -> pa.ListArray:
     """Deal ``values`` into one list for each of ``rows`` rows; ``row`` must be ascending."""
     offsets = np.searchsorted(row, np.arange(rows + 1))

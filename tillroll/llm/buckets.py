@@ -36,6 +36,18 @@ def parcels(bucket: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _gathered(made: Iterable[Sequence[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for records in made:
+        waiting.append(records)
+        size += sum(field.nbytes for field in records)
+        if size >= _GATHERED_BYTES:
+            yield parcels(*map(np.concatenate, zip(*waiting)))
+            waiting, size = [], 0
+    if waiting:
+        yield parcels(*map(np.concatenate, zip(*waiting)))
+
+
 def parcelled(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Iterable[Sequence[np.ndarray]]],
@@ -47,16 +59,8 @@ def parcelled(
     """
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
         recut = whole_groups(batches, keys) if keys else batches
-        for records in chain.from_iterable(map(compute, recut)):
-            waiting.append(records)
-            size += sum(field.nbytes for field in records)
-            if size >= _GATHERED_BYTES:
-                yield parcels(*map(np.concatenate, zip(*waiting)))
-                waiting, size = [], 0
-        if waiting:
-            yield parcels(*map(np.concatenate, zip(*waiting)))
+        yield from _gathered(chain.from_iterable(map(compute, recut)))
         release_memory()
 
     return in_small_batches(rows).mapInArrow(gathered, PARCELS)
@@ -66,7 +70,23 @@ def map_buckets(
     rows: DataFrame, fields: int, compute: Callable[..., Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Give ``compute`` all the records of one bucket of ``parcels`` at a time, field by field."""
+    return _by_bucket(rows, fields, compute, iter, schema)
+
 
+def rebucketed(
+    rows: DataFrame, fields: int, compute: Callable[..., Iterable[Sequence[np.ndarray]]]
+) -> DataFrame:
+    """The ``parcels`` of all the buckets and fields that ``compute`` makes of each bucket."""
+    return _by_bucket(rows, fields, compute, _gathered, PARCELS)
+
+
+def _by_bucket(
+    rows: DataFrame,
+    fields: int,
+    compute: Callable[..., Iterable],
+    as_batches: Callable[[Iterable], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
     def unpacked(received: list[dict]) -> np.ndarray:
         records = np.empty((fields, sum(row["size"] for row in received), 8), np.uint8)
         codec, at = pa.Codec(_CODEC), 0
@@ -79,8 +99,9 @@ def map_buckets(
 
     def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = (row for batch in batches for row in batch.to_pylist())
-        for _, own in groupby(received, lambda row: row["bucket"]):
-            yield from compute(*unpacked(list(own)))
+        buckets = groupby(received, lambda row: row["bucket"])
+        made = (compute(*unpacked(list(own))) for _, own in buckets)
+        yield from as_batches(chain.from_iterable(made))
         release_memory()
 
     in_order = in_small_batches(rows).repartition("bucket").sortWithinPartitions("bucket")

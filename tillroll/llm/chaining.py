@@ -9,18 +9,18 @@ part (Zhang et al., "A greedy algorithm for aligning DNA sequences", 2000).
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import compress, count
+from operator import add, ne
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips on either side; a matched word earns 1.
 GAP_COST = 0.25
 # Exact matches are followed this many words at a time.
-_STRIDES = (64, 8, 1)
+_STRIDE = 48
 
 # How far an alignment has come: target words, source words, matched words and edits.
 Point = tuple[int, int, int, int]
-# A word sequence, and where a match starts and ends in it.
-Excerpt = tuple[list[int], int, int]
 
 
 class Alignment(NamedTuple):
@@ -40,6 +40,9 @@ def chain_matches(matches: list[Alignment]) -> Iterator[list[Alignment]]:
     Matches are visited by their start in the target. Those that have ended by then are kept in a
     Fenwick tree by their end in the source, which gives the best predecessor in logarithmic time.
     """
+    if len(matches) == 1:
+        yield list(matches)
+        return
     matches = sorted(matches)
     source_ends = sorted(match.source_end for match in matches)
     unentered = sorted(range(len(matches)), key=lambda number: -matches[number].end)
@@ -51,13 +54,14 @@ def chain_matches(matches: list[Alignment]) -> Iterator[list[Alignment]]:
             ended = matches[number]
             entry = (scores[number] + GAP_COST * (ended.end + ended.source_end), number)
             node = bisect_right(source_ends, ended.source_end)
-            while node < len(tree):
-                tree[node] = max(tree[node], entry)
+            while node < len(tree) and tree[node] < entry:
+                tree[node] = entry
                 node += node & -node
         way_here = GAP_COST * (match.start + match.source_start)
         best, node = (way_here, -1), bisect_right(source_ends, match.source_start)
         while node:
-            best = max(best, tree[node])
+            if tree[node] > best:
+                best = tree[node]
             node &= node - 1
         scores.append(match.matched + best[0] - way_here)
         predecessors.append(best[1])
@@ -88,6 +92,17 @@ def _thinned(matches: list[Alignment], min_words: int) -> list[Alignment]:
     return kept + [match for match in matches if match.matched < min_words]
 
 
+def _ahead(words: list[int], origin: int, step: int, most: int) -> list[int]:
+    """At ``most`` so many words from ``origin`` on, forwards or backwards."""
+    if step > 0:
+        return words[origin : origin + most]
+    return words[max(origin + 1 - most, 0) : origin + 1][::-1]
+
+
+def _first_difference(words: list[int], others: list[int]) -> int:
+    return next(compress(count(), map(ne, words, others)))
+
+
 def _with_ends(core: Alignment, left: Point, right: Point) -> Alignment:
     return Alignment(
         core.start - left[0],
@@ -99,6 +114,61 @@ def _with_ends(core: Alignment, left: Point, right: Point) -> Alignment:
     )
 
 
+@lru_cache(maxsize=4096)
+def _best_scores(is_near: bytes, min_words: int, edit_cost: float, patience: float) -> list[float]:
+    """The best score of an end with at least so many words, if the marked ones are equal."""
+    if len(is_near) == min_words and edit_cost * is_near.count(0) < patience:
+        return [math.inf] * (min_words + 1)
+    score, sums = 0.0, [0.0]
+    for mark in is_near:
+        score += 1 if mark else -edit_cost
+        sums.append(score)
+        if score < -patience:
+            break
+    else:
+        if len(is_near) == min_words:
+            sums[-1] = math.inf
+    best = sums[-1]
+    return [best := score if score > best else best for score in reversed(sums)][::-1]
+
+
+@lru_cache(maxsize=16384)
+def _may_reach(before: bytes, after: bytes, matched: int, min_words: int, *prices: float) -> bool:
+    """Whether a match gets to ``min_words`` if the marked words around it are equal."""
+    left, right = _best_scores(before, min_words, *prices), _best_scores(after, min_words, *prices)
+    missing = min_words - matched
+    least = max(missing - len(right) + 1, 0)
+    totals = map(add, left[least:], right[missing - least :: -1])
+    return matched + max(totals, default=-math.inf) >= 0
+
+
+class _Surroundings:
+    """Marks the words next to a match that the other sequence has within ``reach`` of it.
+
+    In text that goes round in circles, thousands of matches have the same few surroundings.
+    """
+
+    def __init__(self, words: list[int], others: list[int], width: int, reach: int):
+        @lru_cache(maxsize=1024)
+        def facing(start: int, end: int) -> frozenset[int]:
+            return frozenset(others[max(start, 0) : end])
+
+        @lru_cache(maxsize=4096)
+        def marks(start: int, end: int, nearby: frozenset[int]) -> bytes:
+            return bytes(map(nearby.__contains__, words[max(start, 0) : end]))
+
+        self._facing, self._marks, self._width, self._reach = facing, marks, width, reach
+
+    def of(self, start: int, end: int, other_start: int, other_end: int) -> tuple[bytes, bytes]:
+        """The marks before and after a match, both leading away from it."""
+        before = self._facing(other_start - self._reach, other_start)
+        after = self._facing(other_end, other_end + self._reach)
+        return (
+            self._marks(start - self._width, start, before)[::-1],
+            self._marks(end, end + self._width, after),
+        )
+
+
 class Aligner:
     """Aligns a target with a source, so that at least ``min_identity`` of the columns match.
 
@@ -111,12 +181,12 @@ class Aligner:
         self._target, self._source = target, source
         # At this price for an edit, a score of 0 is an identity of exactly ``min_identity``.
         self._edit_cost = round(min_identity / (1 - min_identity), 9)
-        self._patience = self._edit_cost * max_edit_run
+        self._patience, self._max_edit_run = self._edit_cost * max_edit_run, max_edit_run
 
     def passages(self, seeds: Iterable[tuple[int, int]], min_words: int) -> list[Alignment]:
         """The alignments of at least ``min_words`` target words around seeds (target, source)."""
         found, is_covered = [], bytearray(len(self._target))
-        matches = [m for m in self._exact_matches(seeds) if self._may_grow(m, min_words)]
+        matches = self._growing(self._exact_matches(seeds), min_words)
 
         def keep(passage: Alignment) -> None:
             if (length := passage.end - passage.start) >= min_words:
@@ -132,39 +202,26 @@ class Aligner:
                 keep(self._stretched(match, min_words))
         return found
 
-    def _may_grow(self, match: Alignment, min_words: int) -> bool:
-        """Whether the words around a match could make a passage of it, in whatever order."""
-        own, theirs = (self._target, *match[:2]), (self._source, *match[2:4])
+    def _growing(self, matches: list[Alignment], min_words: int) -> list[Alignment]:
+        """The matches of which the words around them could make a passage, in whatever order."""
+        if all(match.matched >= min_words for match in matches):
+            return matches
         min_equal = int(min_words * self._edit_cost / (self._edit_cost + 1))
-        return self._may_reach(theirs, own, min_equal) and self._may_reach(own, theirs, min_words)
-
-    def _may_reach(self, side: Excerpt, other_side: Excerpt, min_words: int) -> bool:
-        """Whether one side gets to ``min_words`` if all words the other has nearby are equal."""
-        (words, start, end), (others, other_start, other_end) = side, other_side
-        if (missing := min_words - (end - start)) <= 0:
-            return True
-
-        def scores(ahead: list[int], facing: set[int]) -> list[float]:
-            """The best score with at least so many words."""
-            sums = [0.0]
-            for word in ahead:
-                sums.append(sums[-1] + (1 if word in facing else -self._edit_cost))
-                if sums[-1] < -self._patience:
-                    break
-            else:
-                if len(ahead) == min_words:
-                    sums[-1] = math.inf
-            return list(accumulate(reversed(sums), max))[::-1]
-
-        reach = 2 * min_words + int(self._patience)
-        before = words[max(start - min_words, 0) : start][::-1]
-        left = scores(before, set(others[max(other_start - reach, 0) : other_start]))
-        right = scores(words[end : end + min_words], set(others[other_end : other_end + reach]))
-        return any(
-            end - start + left[taken] + right[missing - taken] >= 0
-            for taken in range(max(missing - len(right) + 1, 0), min(len(left), missing + 1))
+        reach, prices = 2 * min_words + int(self._patience), (self._edit_cost, self._patience)
+        own = _Surroundings(self._target, self._source, min_words, reach)
+        theirs = _Surroundings(
+            self._source, self._target, min_equal, 2 * min_equal + int(self._patience)
         )
 
+        def may_grow(match: Alignment) -> bool:
+            here, there, matched = match[:2], match[2:4], match.matched
+            if matched < min_equal:
+                if not _may_reach(*theirs.of(*there, *here), matched, min_equal, *prices):
+                    return False
+            return _may_reach(*own.of(*here, *there), matched, min_words, *prices)
+
+        return [match for match in matches if match.matched >= min_words or may_grow(match)]
+
     def _stretched(self, match: Alignment, min_words: int) -> Alignment:
         """The best alignment of ``min_words`` through a match, or the match if there is none.
 
@@ -172,6 +229,8 @@ class Aligner:
         """
 
         def ends(origin: int, source_origin: int, step: int, *rest: int) -> list[Point]:
+            if self._parts(origin, source_origin, step):
+                return [(0, 0, 0, 0)]
             best = {0: (0, 0, 0, 0)}
             for point in self._wavefront(origin, source_origin, step, *rest):
                 taken, faced = point[:2]
@@ -202,12 +261,13 @@ class Aligner:
                 continue
             first, last = max(0, -shift), min(len(target), len(source) - shift)
             while start > first and target[start - 1] == source[start - 1 + shift]:
-                start -= 1
-            for step in _STRIDES:
-                while end + step <= last and (
-                    target[end : end + step] == source[end + shift : end + shift + step]
-                ):
-                    end += step
+                stop = max(start - _STRIDE, first)
+                own, theirs = target[stop:start], source[stop + shift : start + shift]
+                start -= len(own) if own == theirs else _first_difference(own[::-1], theirs[::-1])
+            while end < last and target[end] == source[end + shift]:
+                stop = min(end + _STRIDE, last)
+                own, theirs = target[end:stop], source[end + shift : stop + shift]
+                end += len(own) if own == theirs else _first_difference(own, theirs)
             reached[shift] = end
             if start < end:
                 matches.append(Alignment(start, end, start + shift, end + shift, end - start))
@@ -218,7 +278,9 @@ class Aligner:
         passage = chain[0]
         for match in chain[1:]:
             gap = match.start - passage.end, match.source_start - passage.source_end
-            reached = self._wavefront(passage.end, passage.source_end, 1, *gap)
+            origin = passage.end, passage.source_end, 1
+            is_broken = max(gap) > self._max_edit_run and self._parts(*origin)
+            reached = [] if is_broken else self._wavefront(*origin, *gap)
             if bridge := next((point for point in reached if point[:2] == gap), None):
                 joined = passage._replace(
                     end=match.end,
@@ -243,6 +305,12 @@ class Aligner:
         right = best(core.end, core.source_end, 1, *rest)
         return _with_ends(core, left, right)
 
+    def _parts(self, origin: int, source_origin: int, step: int) -> bool:
+        """Whether no run of edits from here gets to an equal word. Most ends are like that."""
+        words = self._max_edit_run + 1
+        own = set(_ahead(self._target, origin, step, words))
+        return own.isdisjoint(_ahead(self._source, source_origin, step, words))
+
     def _resumes(
         self, origin: int, source_origin: int, step: int, words: int, source_words: int
     ) -> bool:
@@ -250,11 +318,12 @@ class Aligner:
 
         An extension starts with an edit and can only gain by such a run. Most ends have none.
         """
+        if self._parts(origin, source_origin, step):
+            return False
         length = int(self._edit_cost) + 1
 
         def runs(sequence: list[int], first: int, available: int) -> Iterator[tuple[int, ...]]:
-            stop = first + step * min(available, int(2 * self._patience) + length)
-            ahead = [sequence[at] for at in range(first, stop, step)]
+            ahead = _ahead(sequence, first, step, min(available, int(2 * self._patience) + length))
             return zip(*(ahead[shift:] for shift in range(length)))
 
         own = set(runs(self._target, origin, words))
@@ -279,7 +348,8 @@ class Aligner:
                 ):
                     taken, matched = taken + 1, matched + 1
                 yield taken, taken + shift, matched, edits
-                best = max(best, matched - cost)
+                if matched - cost > best:
+                    best = matched - cost
                 if matched - cost - self._edit_cost >= best - self._patience:
                     for diagonal, advance in ((shift - 1, 1), (shift, 1), (shift + 1, 0)):
                         if (point := (taken + advance, matched)) > following.get(diagonal, ()):

@@ -7,7 +7,7 @@ document then receives the blocks of its other sources around those seeds, and `
 the seeds into passages. The first copy of a passage stays.
 
 The first holders of a passage's seeds may each have only a fragment of it. A copy and its source
-then have the same fragments near each other, so such pairs of fragments are joined too: with the
+then have the same fragments near each other, so ``pairing`` joins such pairs too: with the
 first document that has the pair, and if that leaves them uncut and they span ``min_words``, with
 every earlier one. Only this last step is quadratic, in the documents that share a pair.
 
@@ -16,24 +16,33 @@ nothing, and rows without an id and repeats within one document are left alone.
 id are one document, for which the greatest text stands. Other columns play no part.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import count, groupby
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.batches import in_groups, map_texts, pieces, unfold
-from tillroll.llm.buckets import PARCELS, map_buckets, parcelled, parcels
+from tillroll.llm.batches import (
+    flat_bytes,
+    map_texts,
+    offsets_of,
+    order_by,
+    pieces,
+    run_starts,
+    unfold,
+)
+from tillroll.llm.buckets import map_buckets, parcelled, rebucketed
 from tillroll.llm.chaining import Aligner
 from tillroll.llm.corpus import ids_and_texts, join_by_id, with_texts
-from tillroll.llm.screening import Screen, outlines_of, promising
-from tillroll.llm.spans import collect_spans, without_spans
+from tillroll.llm.pairing import all_partners, first_partners
+from tillroll.llm.passage_rule import PassageRule
+from tillroll.llm.screening import Screen, is_bundled, outlines_of, promising
+from tillroll.llm.spans import without_spans
 from tillroll.llm.words import Words, mix
 from tillroll.operators.lookup import lookup
 from tillroll.operators.membership import may_be_listed
@@ -42,12 +51,6 @@ from tillroll.sources.scratch import materialize, materialized
 
 # The seeds of this much text are sorted at a time.
 _BUCKET_BYTES = 4 * 1024**2
-_MATCH = "struct<position: int, source_position: int, length: int>"
-_FRAGMENT = "struct<holder: long, start: int, end: int>"
-_PAIR = ["left", "right", "distance"]
-_PAIR_FIELDS = ["doc_id", "position", "distance", "period"] + [
-    f"{side}_{name}" for name in ("holder", "start", "length") for side in ("left", "right")
-]
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int32(), "codes": pa.binary()})
 _PASSAGES = pa.schema(
     {
@@ -60,39 +63,6 @@ _PASSAGES = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeated passage.
-
-    A passage has at least ``min_words``, and at least ``min_identity`` of its alignment are equal
-    words, with no more than ``max_edit_run`` edits in a row.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    max_edit_run: int = 8
-
-    def __post_init__(self) -> None:
-        if self.min_words < 1:
-            raise ValueError("min_words must be at least 1")
-        if not 0.5 <= self.min_identity < 1:
-            raise ValueError("min_identity must be at least 0.5 and below 1")
-
-    @cached_property
-    def seed_words(self) -> int:
-        """The longest run of unchanged words that every passage has, wherever its edits are."""
-        per_edit = self.min_identity / (1 - self.min_identity)
-        return min(
-            math.ceil(round(max(self.min_words - edits, per_edit * edits) / (edits + 1), 9))
-            for edits in range(self.min_words + 1)
-        )
-
-    @property
-    def block_words(self) -> int:
-        """An alignment can reach at least this far beyond its outermost seeds."""
-        return math.ceil(self.min_words / self.min_identity) + self.max_edit_run + self.seed_words
-
-
 @materialized
 def find_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Spans ``(doc_id, start, end)`` that repeat the earlier document ``source_id``.
@@ -105,15 +75,9 @@ def find_similar_passages(documents: DataFrame, rule: PassageRule = PassageRule(
     fragments = _fragments(texts, rule, buckets)
     screen = Screen(rule.min_words, rule.min_identity, rule.max_edit_run)
     outlines = materialize(outlines_of(texts, screen))
-    found = _aligned(promising(fragments, outlines, screen), texts, rule)
-    unexplained = pairs = materialize(_fragment_pairs(fragments, found, rule, buckets))
-    singles = fragments.select("doc_id", "position", _held(), _held(), F.lit(0), F.lit(0))
-    offered = pairs.union(singles)
-    for partners in (_first_partners, _all_partners):
-        unexplained = materialize(_uncut(unexplained, found))
-        if unexplained.isEmpty():
-            break
-        matches = materialize(_pair_matches(unexplained, partners(unexplained, offered, rule)))
+    found = _aligned(promising(fragments.drop("turn", "turns"), outlines, screen), texts, rule)
+    for partners in (first_partners, all_partners):
+        matches = materialize(partners(fragments, found, rule, buckets))
         if not matches.isEmpty():
             matches = promising(matches, outlines, screen)
         if not matches.isEmpty():
@@ -141,25 +105,25 @@ def _fragments(texts: DataFrame, rule: PassageRule, buckets: int) -> DataFrame:
 
     def find_first(
         seed: np.ndarray, doc_id: np.ndarray, position: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         order = np.argsort(seed)
-        doc_id, position = doc_id[order], position[order]
         is_new = np.diff(seed[order], prepend=-1) != 0
+        repeated = np.flatnonzero(~(is_new & np.append(is_new[1:], True)))
+        order, is_new = order[repeated], is_new[repeated]
+        doc_id, position = doc_id[order], position[order]
         starts, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
         source_id = np.minimum.reduceat(doc_id, starts)[group]
-        in_source = np.where(doc_id == source_id, position, position.max())
+        in_source = np.where(doc_id == source_id, position, position.max(initial=0))
         shift = np.minimum.reduceat(in_source, starts)[group] - position
         shared = np.flatnonzero(source_id < doc_id)
-        shared = shared[np.argsort(doc_id[shared])]
+        shared = shared[order_by(doc_id[shared], position[shared])]
         fields = [field[shared] for field in (doc_id, position, source_id, shift)]
-        yield parcels(mix(fields[0].view(np.uint64)) % buckets, *fields)
+        yield mix(fields[0].view(np.uint64)) % buckets, *fields
 
     def join_runs(*fields: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort(fields[1::-1])
+        order = order_by(*fields[:2])
         doc_id, position, source_id, shift = (field[order] for field in fields)
-        constant = doc_id, source_id, shift, position - np.arange(len(order))
-        changes = np.any([field[1:] != field[:-1] for field in constant], axis=0)
-        starts = np.flatnonzero(np.append(True, changes))
+        starts = run_starts(doc_id, source_id, shift, position - np.arange(len(order)))
         runs = {
             "doc_id": doc_id[starts],
             "source_id": source_id[starts],
@@ -167,24 +131,27 @@ def _fragments(texts: DataFrame, rule: PassageRule, buckets: int) -> DataFrame:
             "source_position": (position + shift)[starts].astype(np.int32),
             "length": (np.diff(starts, append=len(order)) + length - 1).astype(np.int32),
         }
-        yield pa.record_batch(runs).filter(pa.array(~_is_spare_turn(*runs.values(), rule)))
+        turn, turns, is_spare = _turns(*runs.values(), rule)
+        runs |= {"turn": turn.astype(np.int32), "turns": turns.astype(np.int32)}
+        yield pa.record_batch(runs).filter(pa.array(~is_spare))
 
-    held = map_buckets(parcelled(texts, list_seeds), 3, find_first, PARCELS)
+    held = rebucketed(parcelled(texts, list_seeds), 3, find_first)
     schema = "doc_id long, source_id long, position int, source_position int, length int"
-    return map_buckets(held, 4, join_runs, schema)
+    return map_buckets(held, 4, join_runs, f"{schema}, turn int, turns int")
 
 
-def _is_spare_turn(
+def _turns(
     doc_id: np.ndarray,
     source_id: np.ndarray,
     position: np.ndarray,
     source_position: np.ndarray,
     length: np.ndarray,
     rule: PassageRule,
-) -> np.ndarray:
-    """Which of some ordered fragments add nothing, because their text goes round in circles.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which turn of how many each of some ordered fragments is, and whether it adds nothing.
 
-    Away from its ends, every turn aligns like the next. One in each ``min_words`` covers the rest.
+    Only text that goes round in circles has more than one turn. Away from its ends, every turn
+    aligns like the next. One in each ``min_words`` covers the rest.
     """
     period = length - rule.seed_words + 1
     same = [field[1:] == field[:-1] for field in (doc_id, source_id, source_position, length)]
@@ -192,217 +159,7 @@ def _is_spare_turn(
     turns = np.diff(np.flatnonzero(np.append(True, ~goes_on)), append=len(position))
     loop, turn = unfold(turns)
     is_inside = np.minimum(turn, turns[loop] - 1 - turn) * period > rule.min_words
-    return is_inside & (turn % np.maximum(rule.min_words // period, 1) != 0)
-
-
-def _held() -> Column:
-    """A fragment's words, named by their place in their first holder."""
-    start, end = F.col("source_position"), F.col("source_position") + F.col("length")
-    return F.struct(F.col("source_id").alias("holder"), start.alias("start"), end.alias("end"))
-
-
-def _length(fragment: str) -> Column:
-    return F.col(f"{fragment}.end") - F.col(f"{fragment}.start")
-
-
-def _fragment_pairs(
-    fragments: DataFrame, found: DataFrame, rule: PassageRule, buckets: int
-) -> DataFrame:
-    """Each fragment with those that begin ``distance`` later, within ``min_words`` of its end.
-
-    Pairs can only be partners if they have the same two holders and the later one is uncut. Most
-    have no such counterpart, and never become rows.
-    """
-
-    def list_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        fields = [column.to_numpy().astype(np.int64) for column in batch.columns]
-        doc_id, holder, position, start, length = fields
-        is_span, end = holder == doc_id, position + length
-        span = np.maximum.accumulate(np.where(is_span, np.arange(len(end)), 0))
-        is_cut = (is_span[span] & (doc_id[span] == doc_id) & (end <= end[span]))[~is_span]
-        doc_id, holder, position, start, length = fields = [field[~is_span] for field in fields]
-        scrambled = mix(holder.view(np.uint64))
-        for left, right, period in _neighbours(*fields, rule.min_words):
-            yield (
-                mix(scrambled[left] + holder[right].view(np.uint64)) % buckets,
-                is_cut[left] & is_cut[right],
-                doc_id[left],
-                position[left],
-                position[right] - position[left],
-                period,
-                *(field[side] for field in (holder, start, length) for side in (left, right)),
-            )
-
-    def keep_shared(is_cut: np.ndarray, *fields: np.ndarray) -> Iterator[pa.RecordBatch]:
-        pairs = dict(zip(_PAIR_FIELDS, fields))
-        order = np.lexsort([pairs["left_holder"], pairs["right_holder"]])
-        doc_id, left, right = (pairs[n][order] for n in ("doc_id", "left_holder", "right_holder"))
-        is_uncut = is_cut[order] == 0
-        is_new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
-        starts, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
-        first_id = np.minimum.reduceat(doc_id, starts)[group]
-        last_uncut = np.maximum.reduceat(np.where(is_uncut, doc_id, first_id), starts)[group]
-        # Two fragments of one holder can also have a single fragment as their partner.
-        is_wanted = is_uncut & ((first_id < doc_id) | (left == right))
-        yield pa.record_batch(pairs).take(order[is_wanted | (doc_id < last_uncut)])
-
-    def fragment(side: str) -> Column:
-        start, length = (F.col(f"{side}_{name}").cast("int") for name in ("start", "length"))
-        return F.struct(f"{side}_holder", start, start + length).cast(_FRAGMENT).alias(side)
-
-    # What is cut already travels with the fragments, as if the document held it itself.
-    spans = collect_spans(found).select("doc_id", F.inline("spans"))
-    cut = spans.select("doc_id", "doc_id", "start", "start", F.col("end") - F.col("start"))
-    order = ["position", F.desc("source_id")]
-    listed = parcelled(in_groups(fragments.union(cut), ["doc_id"], order), list_pairs, ["doc_id"])
-    schema = ", ".join(f"{name} long" for name in _PAIR_FIELDS)
-    return map_buckets(listed, len(_PAIR_FIELDS) + 1, keep_shared, schema).select(
-        "doc_id",
-        F.col("position").cast("int"),
-        fragment("left"),
-        fragment("right"),
-        F.col("distance").cast("int"),
-        F.col("period").cast("int"),
-    )
-
-
-def _neighbours(
-    doc_id: np.ndarray,
-    holder: np.ndarray,
-    position: np.ndarray,
-    start: np.ndarray,
-    length: np.ndarray,
-    gap: int,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The numbers of ordered fragments, and of those that begin at most ``gap`` after their end.
-
-    Where text goes round in circles, the first and the last turn within reach stand for the others.
-    The third array says how many words earlier the same pair is listed, or 0.
-    """
-    order = np.lexsort([length, start, holder, doc_id])
-    earlier, later = order[:-1], order[1:]
-    same = [field[earlier] == field[later] for field in (doc_id, holder, start, length)]
-    is_turn = np.all([*same, position[later] - position[earlier] <= length[later]], axis=0)
-    # A fragment that has no such turn points to itself.
-    previous, following = np.arange(len(order)), np.arange(len(order))
-    previous[later[is_turn]], following[earlier[is_turn]] = earlier[is_turn], later[is_turn]
-    period, reach = position - position[previous], position + length + gap
-
-    def is_inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        before, after = previous[right], following[right]
-        is_between = (left < before) & (before < right) & (right < after)
-        return is_between & (position[after] <= reach[left])
-
-    left = np.arange(len(order))
-    for step in count(1):
-        left = left[left + step < len(order)]
-        left = left[(doc_id[left + step] == doc_id[left]) & (position[left + step] <= reach[left])]
-        if not len(left):
-            return
-        kept = left[~is_inner(left, left + step)]
-        right = kept + step
-        repeats = (period[kept] == period[right]) & ~is_inner(previous[kept], previous[right])
-        yield kept, right, np.where(repeats, period[kept], 0)
-
-
-def _uncut(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """The pairs of which a fragment is not yet wholly inside the passages found."""
-
-    def is_cut(fragment: str, start: Column) -> Column:
-        end = start + _length(fragment)
-        return F.exists("spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
-
-    joined, start = join_by_id(pairs, collect_spans(found), "left"), F.col("position")
-    settled = is_cut("left", start) & is_cut("right", start + F.col("distance"))
-    return joined.where(F.col("spans").isNull() | ~settled).drop("spans")
-
-
-def _first_partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each wanted pair, the first document that has seeds of both fragments as far apart.
-
-    The first in which they span a whole passage is tried too, which spares most copies the rest.
-    """
-    place = F.min(F.struct("doc_id", "position", "period")).alias("first")
-    first = offered.groupBy(*_PAIR).agg(place).select("first.*", *_PAIR)
-    partners = _partners(wanted, first, rule, rule.seed_words + 1)
-    chosen = partners.groupBy(*_PAIR, "is_whole").agg(F.min("partner").alias("partner"))
-    return chosen.withColumn("source_period", F.lit(0))
-
-
-def _all_partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each wanted pair, every document whose seeds of it span a whole passage."""
-    return _partners(wanted, offered, rule, rule.min_words)
-
-
-def _partners(wanted: DataFrame, offered: DataFrame, rule: PassageRule, width: int) -> DataFrame:
-    """What each distinct wanted pair shares with offered ones, where that spans ``width`` words.
-
-    The matches of a ``partner`` count their own positions from the start of the pair.
-    """
-
-    def common(side: str, at: Column, source_at: Column) -> tuple[Column, Column, Column]:
-        own, theirs = F.col(side), F.col(f"source_{side}")
-        start, end = F.greatest(own["start"], theirs["start"]), F.least(own["end"], theirs["end"])
-        return at + start - own["start"], source_at + start - theirs["start"], end - start
-
-    def cell(word: Column) -> Column:
-        return F.floor(word / rule.min_words)
-
-    def by_cell(pairs: DataFrame) -> DataFrame:
-        """Left fragments can only share a seed if they reach the same part of their holder."""
-        cells = F.sequence(cell(F.col("left.start")), cell(F.col("left.end") - rule.seed_words))
-        return pairs.withColumn("cell", F.explode(cells))
-
-    left = common("left", F.lit(0), F.col("source_position"))
-    right = common("right", F.col("distance"), F.col("source_position") + F.col("source_distance"))
-    words, source_words = (right[side] + right[2] - left[side] for side in (0, 1))
-    identity = F.try_divide(F.least(words, source_words), F.greatest(words, source_words))
-    matches = F.array(*(F.struct(*match).cast(_MATCH) for match in (left, right)))
-
-    is_wide = F.col("distance") + _length("right") >= width
-    distinct = wanted.where(is_wide).groupBy(*_PAIR).agg(F.max("doc_id").alias("last_id"))
-    sources = by_cell(offered.where(is_wide))
-    sources = sources.toDF(*(f"source_{name}" for name in sources.columns))
-    same = [F.col(key) == F.col(f"source_{key}") for key in ("left.holder", "right.holder", "cell")]
-    return (
-        by_cell(distinct)
-        .join(sources.hint("merge"), same)
-        .where(F.col("cell") == cell(F.greatest("left.start", "source_left.start")))
-        .where((F.col("source_doc_id") < F.col("last_id")) & (words >= width))
-        .where((F.least(left[2], right[2]) >= rule.seed_words) & (identity >= rule.min_identity))
-        .select(
-            *_PAIR,
-            "source_period",
-            (F.least(words, source_words) >= rule.min_words).alias("is_whole"),
-            F.struct("source_doc_id", matches.alias("matches")).alias("partner"),
-        )
-    )
-
-
-def _pair_matches(wanted: DataFrame, partners: DataFrame) -> DataFrame:
-    """The exact matches of each wanted pair with its partners in earlier documents.
-
-    If both had the same pair one ``period`` before, they are on a match that began there. Matches
-    that overlap are joined.
-    """
-    source_id, start = F.col("partner.source_doc_id"), F.col("position").alias("start")
-    goes_on = (F.col("period") > 0) & (F.col("period") == F.col("source_period"))
-    matches = (
-        wanted.join(partners.hint("merge"), _PAIR)
-        .where((source_id < F.col("doc_id")) & ~goes_on)
-        .select("doc_id", source_id.alias("source_id"), start, F.inline("partner.matches"))
-        .withColumn("start", F.col("start") + F.col("position"))
-    )
-    start, end = F.col("start"), F.col("end")
-    placed = {"end": start + F.col("length"), "shift": F.col("source_position") - start}
-    joined = collect_spans(matches.withColumns(placed), "source_id", "shift")
-    return joined.select("*", F.inline("spans")).select(
-        "doc_id",
-        "source_id",
-        start.alias("position"),
-        (start + F.col("shift")).alias("source_position"),
-        (end - start).alias("length"),
-    )
+    return turn, turns[loop], is_inside & (turn % np.maximum(rule.min_words // period, 1) != 0)
 
 
 @materialized
@@ -426,10 +183,10 @@ def _block_requests(matches: DataFrame, rule: PassageRule) -> DataFrame:
     first = (F.col("source_position") / rule.block_words).cast("int")
     last = ((F.col("source_position") + F.col("length") - 1) / rule.block_words).cast("int")
     around = F.sequence(F.greatest(first - 1, F.lit(0)), last + 1)
-    own_seeds = F.when(F.col("block") == first, F.array("position", "source_position"))
+    seeds = F.col("seeds") if is_bundled(matches) else F.array("position", "source_position")
+    own_seeds = F.when(F.col("block") == first, seeds)
     return (
-        matches.repartition("doc_id")
-        .distinct()
+        matches.repartition("doc_id", "source_id")
         .withColumn("block", F.explode(around))
         .groupBy("doc_id", "source_id", "block")
         .agg(F.flatten(F.collect_list(own_seeds)).alias("seeds"))
@@ -454,28 +211,32 @@ def _source_blocks(requests: DataFrame, texts: DataFrame, rule: PassageRule) ->
     return map_texts(with_texts(wanted, texts), cut_blocks, from_arrow_schema(_BLOCKS).toDDL())
 
 
-def _excerpts(blocks: list[dict]) -> Iterator[tuple[int, list[dict]]]:
-    """Runs of consecutive blocks of other documents."""
-    keys = [(block["source_id"], block["block"] - number) for number, block in enumerate(blocks)]
-    for (source_id, _), run in groupby(zip(keys, blocks), lambda keyed: keyed[0]):
-        yield source_id, [block for _, block in run]
+def _excerpts(served: pa.ListArray, block_words: int) -> Iterator[tuple[int, int, list, list]]:
+    """The row, the source, the word codes and the seeds of each run of consecutive blocks."""
+    blocks, row = served.flatten(), pc.list_parent_indices(served).to_numpy()
+    source_id, block = (blocks.field(name).to_numpy() for name in ("source_id", "block"))
+    codes, code_edges = flat_bytes(blocks.field("codes"))
+    seeds = blocks.field("seeds").flatten().to_numpy()
+    seed_edges = offsets_of(pc.list_value_length(blocks.field("seeds")).to_numpy())
+    starts = run_starts(row, source_id, block - np.arange(len(block))).tolist()
+    for first, end in pairwise([*starts, len(block)]):
+        source = codes[code_edges[first] : code_edges[end]].view("<u4")
+        own_seeds = seeds[seed_edges[first] : seed_edges[end]].reshape(-1, 2)
+        within = own_seeds - (0, block[first] * block_words)
+        yield int(row[first]), int(source_id[first]), source.tolist(), within.tolist()
 
 
 def _align(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     """The passages of some documents."""
     words, ids, rows = Words(batch["text"]), batch["doc_id"].to_pylist(), []
-    by_document = zip(ids, np.split(words.codes(), words.first[1:]), batch["blocks"].to_pylist())
-    for doc_id, codes, blocks in by_document:
-        target = codes.tolist()
-        for source_id, run in _excerpts(blocks):
-            source = np.frombuffer(b"".join(block["codes"] for block in run), "<u4").tolist()
-            skipped = run[0]["block"] * rule.block_words
-            flat = [position for block in run for position in block["seeds"]]
-            seeds = [(own, theirs - skipped) for own, theirs in zip(flat[::2], flat[1::2])]
+    codes = words.codes()
+    for row, excerpts in groupby(_excerpts(batch["blocks"], rule.block_words), itemgetter(0)):
+        target = codes[words.first[row] : words.first[row + 1]].tolist()
+        for _, source_id, source, seeds in excerpts:
             aligner = Aligner(target, source, rule.min_identity, rule.max_edit_run)
             for passage in aligner.passages(seeds, rule.min_words):
                 identity = passage.matched / (passage.matched + passage.edits)
-                rows.append((doc_id, passage.start, passage.end, source_id, identity))
+                rows.append((ids[row], passage.start, passage.end, source_id, identity))
     return _as_batch(rows, _PASSAGES)
 
 

@@ -3,24 +3,36 @@
 Most short matches are common phrases, and their number grows faster than the corpus. They are
 judged on outlines of one byte per word. Equal words have equal bytes, so an outline can only
 overrate a match.
+
+A row is one match ``(doc_id, source_id, position, source_position, length)``, or a bundle of
+matches that begin close together. A bundle lists their own and source positions in turn as
+``seeds``, and their ``lengths``. Together they reach over ``length`` words of the source, and
+``own_length`` words of the document.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_batches, map_texts
+from tillroll.llm.batches import flat_bytes, map_batches, map_texts, order_by, run_starts
 from tillroll.llm.words import Words
 from tillroll.operators.lookup import Dimension, lookup_all
 from tillroll.operators.membership import may_be_listed
 from tillroll.sources.scratch import materialize, materialized
 
+BUNDLES = (
+    "doc_id long, source_id long, position int, source_position int, length int, own_length int, "
+    "seeds array<int>, lengths array<int>"
+)
 # One row of an outline serves the matches that begin within this many words.
 _SECTION_WORDS = 2048
 _NO_WORD = 0
+_MATCHES_PER_STEP = 4096
 
 
 class Screen:
@@ -37,18 +49,35 @@ class Screen:
 
     def passing(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The links of the matches whose two ends can make up for the words that they lack."""
-
-        def outward(name: str, words: int) -> tuple[np.ndarray, np.ndarray]:
-            marks = np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8)
-            by_word = marks.reshape(-1, 2 * words).T.copy()
-            return by_word[words - 1 :: -1], by_word[words:]
-
-        own, theirs = outward("own", self.min_words), outward("theirs", self.reach)
-        left, right = map(self._best_scores, own, theirs)
-        length = batch["length"].to_numpy()
+        if "seeds" in batch.column_names:
+            row = pc.list_parent_indices(batch["lengths"]).to_numpy()
+            length = batch["lengths"].flatten().to_numpy()
+            origins = [batch[name].to_numpy()[row] for name in ("position", "source_position")]
+            starts = batch["seeds"].flatten().to_numpy().reshape(-1, 2).T - origins
+        else:
+            row, length, starts = np.arange(len(batch)), batch["length"].to_numpy(), (0, 0)
+
+        def outward(name: str, start: np.ndarray | int, words: int) -> tuple[np.ndarray, ...]:
+            marks, edges = flat_bytes(batch[name])
+            before = edges[row] + start
+            return sliding_window_view(marks, words), before, before + words + length
+
+        sides = outward("own", starts[0], self.min_words), outward("theirs", starts[1], self.reach)
+        passes = np.zeros(len(batch), np.bool_)
+        # One match is enough for its bundle, so each step takes a few of every bundle that is left.
+        steps = math.ceil(len(row) / _MATCHES_PER_STEP)
+        for step in range(steps):
+            some = np.arange(step, len(row), steps)
+            some = some[~passes[row[some]]]
+            left = self._best_scores(*(flanks[at[some]].T[::-1].copy() for flanks, at, _ in sides))
+            right = self._best_scores(*(flanks[at[some]].T.copy() for flanks, _, at in sides))
+            passes[row[some[self._suffice(left, right, length[some])]]] = True
+        return batch.select(["link"]).filter(pa.array(passes))
+
+    def _suffice(self, left: np.ndarray, right: np.ndarray, length: np.ndarray) -> np.ndarray:
         missing = np.maximum(self.min_words - length - np.arange(len(left))[:, None], 0)
         best = length + (left + np.take_along_axis(right, missing, axis=0)).max(axis=0)
-        return batch.select(["link"]).filter(pa.array(best.round(6) >= 0))
+        return best.round(6) >= 0
 
     def _best_scores(self, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """The best score with at least so many words, if all that the source has nearby are equal.
@@ -57,11 +86,15 @@ class Screen:
         ``min_words`` may earn any score.
         """
         shift, matches = self.reach - self.min_words, own.shape[1]
+        is_near = np.zeros(own.shape, np.bool_)
+        for by in range(max(-shift, 1 - len(own)), shift + 1):
+            first = max(-by, 0)
+            is_near[first:] |= own[first:] == theirs[first + by : len(own) + by]
+        outcome = is_near.view(np.uint8) + 2 * (own == _NO_WORD).view(np.uint8)
+        earned = np.array([-self._edit_cost, 1, -math.inf, -math.inf])
         scores = np.zeros((len(own) + 1, matches))
-        for at, word in enumerate(own):
-            is_near = (theirs[max(at - shift, 0) : at + shift + 1] == word).any(axis=0)
-            earned = np.where(is_near, 1, -self._edit_cost)
-            scores[at + 1] = np.where(word == _NO_WORD, -math.inf, scores[at] + earned)
+        for at, outcomes in enumerate(outcome):
+            np.add(scores[at], earned.take(outcomes), out=scores[at + 1])
         scores[-1, scores.min(axis=0).round(6) >= -self._patience] = np.finfo(np.float32).max
         for at in reversed(range(len(own))):
             np.maximum(scores[at], scores[at + 1], out=scores[at])
@@ -88,11 +121,48 @@ def outlines_of(texts: DataFrame, screen: Screen) -> DataFrame:
     return map_texts(texts, outline, "doc_id long, section int, outline binary")
 
 
+def is_bundled(matches: DataFrame) -> bool:
+    """Whether each row is a bundle rather than one match."""
+    return "seeds" in matches.columns
+
+
+def bundles(
+    doc_id: np.ndarray,
+    source_id: np.ndarray,
+    position: np.ndarray,
+    source_position: np.ndarray,
+    length: np.ndarray,
+    block_words: int,
+) -> pa.RecordBatch:
+    """One row for the matches that begin in the same sections and the same block of a source."""
+    sections = position // _SECTION_WORDS, source_position // _SECTION_WORDS
+    keys = doc_id, source_id, *sections, source_position // block_words
+    order = order_by(*keys)
+    starts = run_starts(*(key[order] for key in keys))
+    seeds = np.stack([position[order], source_position[order]], axis=1).astype(np.int32)
+    length, first = length[order].astype(np.int32), np.minimum.reduceat(seeds, starts)
+    own_length, source_length = (np.maximum.reduceat(seeds + length[:, None], starts) - first).T
+    offsets = np.append(starts, len(order)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "doc_id": doc_id[order[starts]],
+            "source_id": source_id[order[starts]],
+            "position": first[:, 0],
+            "source_position": first[:, 1],
+            "length": source_length,
+            "own_length": own_length,
+            "seeds": pa.ListArray.from_arrays(2 * offsets, seeds.ravel()),
+            "lengths": pa.ListArray.from_arrays(offsets, length),
+        }
+    )
+
+
 @materialized
 def promising(matches: DataFrame, outlines: DataFrame, screen: Screen) -> DataFrame:
     """All stored ``matches`` of those documents and sources of which any match passes."""
     linked = matches.withColumn("link", F.xxhash64("doc_id", "source_id"))
-    is_long = F.col("length") >= screen.min_words
+    longest = F.array_max("lengths") if is_bundled(matches) else F.col("length")
+    is_long = longest >= screen.min_words
     flanked = _with_flanks(linked.where(~is_long), outlines, screen)
     grown = map_batches(flanked, lambda batch: [screen.passing(batch)], "link long")
     links = materialize(grown.union(linked.where(is_long).select("link")).distinct())
@@ -101,27 +171,31 @@ def promising(matches: DataFrame, outlines: DataFrame, screen: Screen) -> DataFr
 
 
 def _with_flanks(matches: DataFrame, outlines: DataFrame, screen: Screen) -> DataFrame:
-    """Each match with the outline before and after it, in its ``own`` text and ``theirs``."""
+    """Each row with the outline of and around its matches, in its ``own`` text and ``theirs``."""
 
     def section(position: str) -> Column:
         return (F.col(position) / _SECTION_WORDS).cast("int").alias("section")
 
-    def flanks(position: str, words: int) -> Column:
+    def flanked(position: str, length: str, words: int) -> Column:
         start = F.col(position) % _SECTION_WORDS + screen.reach + 1
-        sides = start - words, start + F.col("length")
-        return F.concat(*(F.substring("outline", at, words) for at in sides))
-
-    keys = ["doc_id", "section"]
-    with_own = matches.select("*", section("position")).join(outlines.hint("merge"), keys)
-    asked = with_own.select(
-        "link",
-        "length",
-        "source_position",
+        return F.substring("outline", start - words, F.col(length) + 2 * words)
+
+    def outlines_for(name: str) -> DataFrame:
+        listed = materialize(matches.select(F.col(name).alias("doc_id")).distinct())
+        return outlines.where(may_be_listed(listed))
+
+    keys, kept = ["doc_id", "section"], ["link", "length", "source_position"]
+    own_length = "own_length" if is_bundled(matches) else "length"
+    kept += ["position", "seeds", "lengths"] if is_bundled(matches) else []
+    placed = matches.select("*", section("position"))
+    asked = placed.join(outlines_for("doc_id").hint("merge"), keys).select(
+        *kept,
         F.col("source_id").alias("doc_id"),
         section("source_position"),
-        flanks("position", screen.min_words).alias("own"),
+        flanked("position", own_length, screen.min_words).alias("own"),
     )
     wanted = matches.select(F.col("source_id").alias("doc_id"), section("source_position"))
-    served = lookup_all(asked, [Dimension(outlines, keys, False)], "inner", keys_from=wanted)
-    theirs = flanks("source_position", screen.reach).alias("theirs")
-    return served.select("link", "length", "own", theirs)
+    sources = Dimension(outlines_for("source_id"), keys, False)
+    served = lookup_all(asked, [sources], "inner", keys_from=wanted)
+    theirs = flanked("source_position", "length", screen.reach).alias("theirs")
+    return served.select(*kept, "own", theirs)

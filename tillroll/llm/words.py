@@ -1,6 +1,7 @@
 """Splitting a batch of texts into words, and hashing runs of words, without a loop over words."""
 
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,12 @@ _LOW_HALF = np.uint64(2**32 - 1)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""
-    values = (values ^ (values >> 30)) * np.uint64(_MIX_1)
-    values = (values ^ (values >> 27)) * np.uint64(_MIX_2)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(_MIX_1)
+    values ^= values >> 27
+    values *= np.uint64(_MIX_2)
+    values ^= values >> 31
+    return values
 
 
 class Words:
@@ -46,23 +50,39 @@ class Words:
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.first = np.searchsorted(self._edges[::2], self._text_starts)
         self.counts = np.diff(self.first)
-        self.owner, self.position = unfold(self.counts)
-        self.hashes = self._hash_words()
-        powers = np.cumprod(np.full(len(self.hashes), _GOLDEN, np.uint64))
-        self._inverse_powers = np.cumprod(np.full(len(powers), pow(_GOLDEN, -1, 2**64), np.uint64))
-        self._sums = np.insert(np.cumsum(self.hashes * powers), 0, 0)
 
-    def _hash_words(self) -> np.ndarray:
+    @cached_property
+    def owner(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    @cached_property
+    def position(self) -> np.ndarray:
+        return np.arange(self.first[-1]) - np.repeat(self.first[:-1], self.counts)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
         """Words are read eight bytes at a time, each read salted with the bytes still to come."""
-        starts, ends = self._edges[::2], self._edges[1::2]
         eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-        reads = (ends - starts + 7) >> 3
-        word, step = unfold(reads)
-        at = starts[word] + 8 * step
-        to_come = ends[word] - at
-        content = eight_bytes_at[at] & _FIRST_BYTES[np.minimum(to_come, 8)]
-        sums = np.cumsum(mix(content + to_come.view(np.uint64) * np.uint64(_GOLDEN)))
-        return np.diff(sums[np.cumsum(reads) - 1], prepend=np.uint64(0))
+
+        def read(at: np.ndarray, to_come: np.ndarray) -> np.ndarray:
+            content = eight_bytes_at[at] & _FIRST_BYTES.take(to_come, mode="clip")
+            return mix(content + to_come.view(np.uint64) * np.uint64(_GOLDEN))
+
+        starts, sizes = self._edges[::2], self._edges[1::2] - self._edges[::2]
+        hashes, long = read(starts, sizes), np.flatnonzero(sizes > 8)
+        number, step = unfold((sizes[long] - 1) >> 3)
+        word, done = long[number], 8 * (step + 1)
+        np.add.at(hashes, word, read(starts[word] + done, sizes[word] - done))
+        return hashes
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        powers = np.cumprod(np.full(len(self.hashes), _GOLDEN, np.uint64))
+        return np.insert(np.cumsum(self.hashes * powers), 0, 0)
+
+    @cached_property
+    def _inverse_powers(self) -> np.ndarray:
+        return np.cumprod(np.full(len(self.hashes), pow(_GOLDEN, -1, 2**64), np.uint64))
 
     def codes(self) -> np.ndarray:
         """A 32-bit code per word, for comparing passages word by word away from their texts."""
