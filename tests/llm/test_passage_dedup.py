@@ -201,3 +201,12 @@ def test_a_longer_loop_is_a_source_although_a_shorter_one_came_first(spark):
     texts[4] = text(["la"] * 28, prose(4, 2), ["la"] * 28)
     found = find_similar_passages(documents(spark, texts)).collect()
     assert covered(found, texts) == {at: set(range(58 if at == 4 else 0)) for at in texts}
+
+
+def test_the_turns_of_a_loop_share_their_wavefronts(monkeypatch):
+    calls, wavefront = [], Aligner._wavefront
+    monkeypatch.setattr(Aligner, "_wavefront", lambda *given: calls.append(1) or wavefront(*given))
+    source = [1] * 9 + [0] * 20 + [2] * 5 + [0] * 17 + [3] * 20
+    seeds = [(at, 9) for at in range(200, 10_000, 50)]
+    assert Aligner([0] * 10_200, source, 0.8, 8).passages(seeds, 50) == []
+    assert 0 < len(calls) <= 4

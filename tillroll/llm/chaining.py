@@ -8,7 +8,7 @@ part (Zhang et al., "A greedy algorithm for aligning DNA sequences", 2000).
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import compress, count
 from operator import add, ne
@@ -18,6 +18,8 @@ from typing import NamedTuple
 GAP_COST = 0.25
 # Exact matches are followed this many words at a time.
 _STRIDE = 48
+# So many ends are remembered, if they were settled within so many words.
+_KNOWN_ENDS, _KNOWN_END_WORDS = 4096, 128
 
 # How far an alignment has come: target words, source words, matched words and edits.
 Point = tuple[int, int, int, int]
@@ -103,6 +105,11 @@ def _first_difference(words: list[int], others: list[int]) -> int:
     return next(compress(count(), map(ne, words, others)))
 
 
+def _words_read(reached: list[Point]) -> int:
+    """At most how far a wavefront has looked into either sequence."""
+    return max(reached)[0] + reached[-1][3] + 1
+
+
 def _with_ends(core: Alignment, left: Point, right: Point) -> Alignment:
     return Alignment(
         core.start - left[0],
@@ -182,6 +189,8 @@ class Aligner:
         # At this price for an edit, a score of 0 is an identity of exactly ``min_identity``.
         self._edit_cost = round(min_identity / (1 - min_identity), 9)
         self._patience, self._max_edit_run = self._edit_cost * max_edit_run, max_edit_run
+        self._lookahead = int(2 * self._patience) + int(self._edit_cost) + 1
+        self._known_ends: dict[tuple, list[Point]] = {}
 
     def passages(self, seeds: Iterable[tuple[int, int]], min_words: int) -> list[Alignment]:
         """The alignments of at least ``min_words`` target words around seeds (target, source)."""
@@ -228,17 +237,8 @@ class Aligner:
         Close to ``min_identity`` a passage needs ends that cost more than they earn.
         """
 
-        def ends(origin: int, source_origin: int, step: int, *rest: int) -> list[Point]:
-            if self._parts(origin, source_origin, step):
-                return [(0, 0, 0, 0)]
-            best = {0: (0, 0, 0, 0)}
-            for point in self._wavefront(origin, source_origin, step, *rest):
-                taken, faced = point[:2]
-                last, source_last = origin + step * (taken - 1), source_origin + step * (faced - 1)
-                if taken and faced and self._target[last] == self._source[source_last]:
-                    rival = best.get(taken, point)
-                    best[taken] = max(rival, point, key=lambda end: self._score(*end[2:]))
-            return sorted(best.values(), key=lambda end: -self._score(*end[2:]))
+        def ends(*direction: int) -> list[Point]:
+            return self._ends(Aligner._best_of_each_length, *direction)
 
         rest = len(self._target) - match.end, len(self._source) - match.source_end
         lefts = ends(match.start - 1, match.source_start - 1, -1, match.start, match.source_start)
@@ -297,14 +297,49 @@ class Aligner:
 
     def _extended(self, core: Alignment) -> Alignment:
         def best(*direction: int) -> Point:
-            reached = self._wavefront(*direction) if self._resumes(*direction) else [(0, 0, 0, 0)]
-            return max(reached, key=lambda point: self._score(*point[2:]))
+            return self._ends(Aligner._best, *direction)[0]
 
         rest = len(self._target) - core.end, len(self._source) - core.source_end
         left = best(core.start - 1, core.source_start - 1, -1, core.start, core.source_start)
         right = best(core.end, core.source_end, 1, *rest)
         return _with_ends(core, left, right)
 
+    def _ends(self, choose: Callable, *direction: int) -> list[Point]:
+        """Some points of a wavefront. Each turn of a loop has the same words ahead as the last."""
+        origin, source_origin, step = direction[:3]
+        if self._parts(origin, source_origin, step):
+            return [(0, 0, 0, 0)]
+        own = tuple(_ahead(self._target, origin, step, _KNOWN_END_WORDS))
+        key = choose, own, tuple(_ahead(self._source, source_origin, step, _KNOWN_END_WORDS))
+        if known := self._known_ends.get(key):
+            return known
+        chosen, words_read = choose(self, *direction)
+        if words_read <= _KNOWN_END_WORDS:
+            if len(self._known_ends) == _KNOWN_ENDS:
+                self._known_ends.clear()
+            self._known_ends[key] = chosen
+        return chosen
+
+    def _best(self, *direction: int) -> tuple[list[Point], int]:
+        """The end with the best score, and how many words it took to tell."""
+        reached = list(self._wavefront(*direction)) if self._resumes(*direction) else [(0, 0, 0, 0)]
+        best = max(reached, key=lambda point: point[2] - self._edit_cost * point[3])
+        return [best], max(_words_read(reached), self._lookahead)
+
+    def _best_of_each_length(
+        self, origin: int, source_origin: int, step: int, *rest: int
+    ) -> tuple[list[Point], int]:
+        """The ends on an equal word, by falling score, and how many words it took to tell."""
+        best, reached = {0: (0, 0, 0, 0)}, list(self._wavefront(origin, source_origin, step, *rest))
+        for point in reached:
+            taken, faced = point[:2]
+            last, source_last = origin + step * (taken - 1), source_origin + step * (faced - 1)
+            if taken and faced and self._target[last] == self._source[source_last]:
+                rival = best.setdefault(taken, point)
+                if self._score(*point[2:]) > self._score(*rival[2:]):
+                    best[taken] = point
+        return sorted(best.values(), key=lambda end: -self._score(*end[2:])), _words_read(reached)
+
     def _parts(self, origin: int, source_origin: int, step: int) -> bool:
         """Whether no run of edits from here gets to an equal word. Most ends are like that."""
         words = self._max_edit_run + 1
@@ -318,12 +353,10 @@ class Aligner:
 
         An extension starts with an edit and can only gain by such a run. Most ends have none.
         """
-        if self._parts(origin, source_origin, step):
-            return False
         length = int(self._edit_cost) + 1
 
         def runs(sequence: list[int], first: int, available: int) -> Iterator[tuple[int, ...]]:
-            ahead = _ahead(sequence, first, step, min(available, int(2 * self._patience) + length))
+            ahead = _ahead(sequence, first, step, min(available, self._lookahead))
             return zip(*(ahead[shift:] for shift in range(length)))
 
         own = set(runs(self._target, origin, words))

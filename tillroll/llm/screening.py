@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import flat_bytes, map_batches, map_texts, order_by, run_starts
 from tillroll.llm.words import Words
-from tillroll.operators.lookup import Dimension, lookup_all
+from tillroll.operators.lookup import Dimension, lookup_counted
 from tillroll.operators.membership import may_be_listed
 from tillroll.sources.scratch import materialize, materialized
 
@@ -180,22 +180,21 @@ def _with_flanks(matches: DataFrame, outlines: DataFrame, screen: Screen) -> Dat
         start = F.col(position) % _SECTION_WORDS + screen.reach + 1
         return F.substring("outline", start - words, F.col(length) + 2 * words)
 
-    def outlines_for(name: str) -> DataFrame:
-        listed = materialize(matches.select(F.col(name).alias("doc_id")).distinct())
-        return outlines.where(may_be_listed(listed))
-
+    own, theirs = (
+        materialize(matches.groupBy(F.col(name).alias("doc_id")).count())
+        for name in ("doc_id", "source_id")
+    )
     keys, kept = ["doc_id", "section"], ["link", "length", "source_position"]
     own_length = "own_length" if is_bundled(matches) else "length"
     kept += ["position", "seeds", "lengths"] if is_bundled(matches) else []
     placed = matches.select("*", section("position"))
-    asked = placed.join(outlines_for("doc_id").hint("merge"), keys).select(
+    asked = placed.join(outlines.where(may_be_listed(own)).hint("merge"), keys).select(
         *kept,
         F.col("source_id").alias("doc_id"),
         section("source_position"),
         flanked("position", own_length, screen.min_words).alias("own"),
     )
-    wanted = matches.select(F.col("source_id").alias("doc_id"), section("source_position"))
-    sources = Dimension(outlines_for("source_id"), keys, False)
-    served = lookup_all(asked, [sources], "inner", keys_from=wanted)
-    theirs = flanked("source_position", "length", screen.reach).alias("theirs")
-    return served.select(*kept, "own", theirs)
+    sources = Dimension(outlines.where(may_be_listed(theirs)), keys, False)
+    return lookup_counted(asked, sources, theirs, "inner").select(
+        *kept, "own", flanked("source_position", "length", screen.reach).alias("theirs")
+    )

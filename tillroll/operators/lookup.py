@@ -85,6 +85,24 @@ def lookup_all(
     return facts
 
 
+def lookup_counted(
+    facts: DataFrame, dimension: Dimension, counts: DataFrame, how: str = "left"
+) -> DataFrame:
+    """A shuffled ``lookup`` that needs no scan for hot keys, because the facts are counted.
+
+    ``counts`` is a stored table of the dimension's first key and its ``count`` among the facts.
+    """
+    key, total = dimension.keys[0], counts.agg(F.sum("count")).scalar()
+    part = total * max(0.5 / shuffle_tasks(facts.sparkSession), _SMALLEST_HOT_SHARE)
+    hot = counts.dropna().where(F.col("count") > part)
+    parts = dict(hot.select(key, F.ceil(F.col("count") / part)).collect())
+    salts = F.lit(1)
+    if parts:
+        by_key = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
+        salts = F.coalesce(F.try_element_at(by_key, F.col(key)), salts)
+    return _salted_join(facts, dimension, salts, how)
+
+
 def _salted_join(
     facts: DataFrame, dimension: Dimension, salts: Column | None, how: str
 ) -> DataFrame:
