@@ -8,7 +8,12 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import as_rows
 from tillroll.functions.parsing import parse_number, parse_quantity, parse_timestamp
-from tillroll.operators.rows import count_copies, distinct_rows, expand_copies
+from tillroll.operators.rows import (
+    count_copies,
+    distinct_rows,
+    distinct_stored_rows,
+    expand_copies,
+)
 from tillroll.schema import COMPACT_CUSTOMER_NAME, LINE_SCHEMA, line_contents, standard_names
 from tillroll.sources.scratch import materialize
 
@@ -77,6 +82,12 @@ def clean_lines(bronze: DataFrame) -> DataFrame:
     return sale_lines(distinct_rows(line_contents(bronze)))
 
 
+def clean_stored_lines(bronze: DataFrame) -> DataFrame:
+    """``clean_lines`` for a stored table. Only the sales that may have a copy are shuffled."""
+    lines = line_contents(bronze)
+    return sale_lines(distinct_stored_rows(lines.where(is_sale(lines))))
+
+
 def clean_lines_as_landed(bronze: DataFrame) -> DataFrame:
     """The lines of ``clean_lines`` with quantity and price as they landed, and ``CustomerID``."""
     lines = distinct_rows(line_contents(bronze))

@@ -18,6 +18,7 @@ _MOST_ROWS_PER_TASK = 2_000_000
 _UNSORTED_SHUFFLE_TASKS = 200
 # Values are counted in this many groups, which bounds the list of counts.
 _SLOTS = 4096
+_SHORT_HASH = 2**24 - 1
 
 
 def whole_row(rows: DataFrame) -> Column:
@@ -69,6 +70,30 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return _per_distinct_row(rows, rows.columns, F.count("*").alias(name))
 
 
+def count_stored_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
+    """``count_copies`` for a stored table, which is scanned several times to shuffle few rows.
+
+    Unless one task can take the table, a short hash of each row is counted first, beside a hash of
+    its first column. The lines of an invoice share the latter, so both compress to a few bytes. A
+    row that is alone with its hashes has no copy, and stays where it is.
+    """
+    if rows.count() <= _ROWS_PER_TASK:
+        return count_copies(rows, name)
+    lead = F.xxhash64(named(rows.columns[0]))
+    mark = F.xxhash64(*map(named, rows.columns)).bitwiseAND(_SHORT_HASH)
+    counted = count_copies(rows.select(lead.alias("lead"), mark.alias("mark")))
+    key = F.col("lead").bitwiseXOR(F.col("mark")).alias("_hash")
+    is_doubtful = may_be_listed(materialize(counted.where("copies > 1").select(key)), "_hash")
+    hashed = rows.withColumn("_hash", lead.bitwiseXOR(mark))
+    single = hashed.where(~is_doubtful).drop("_hash").select("*", F.lit(1).cast("long").alias(name))
+    return single.union(count_copies(materialize(hashed.where(is_doubtful).drop("_hash")), name))
+
+
+def distinct_stored_rows(rows: DataFrame) -> DataFrame:
+    """``distinct_rows`` by way of ``count_stored_copies``."""
+    return count_stored_copies(rows, "_copies").drop("_copies")
+
+
 def mark_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The distinct rows of both tables, with ``is_new`` on those that only ``arrived`` has.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import (
-    clean_lines,
     clean_lines_as_landed,
+    clean_stored_lines,
     conform_silver,
     split_lines,
 )
@@ -24,7 +24,7 @@ def build_silver(
 
     With ``as_landed``, quantity and price keep their types and the customer is ``CustomerID``.
     """
-    clean = clean_lines_as_landed if as_landed else clean_lines
+    clean = clean_lines_as_landed if as_landed else clean_stored_lines
     return replace_table(clean(read_table(spark, bronze_uri)), silver_uri)
 
 
