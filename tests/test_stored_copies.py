@@ -59,3 +59,10 @@ def test_building_silver_shuffles_few_lines(spark, bronze_uri, compared, tmp_pat
     silver = build_silver(spark, bronze_uri, str(tmp_path / "silver"))
     assert silver.count() == silver.distinct().count() == LINES
     assert max(compared) < 500
+
+
+def test_keeping_rejects_shuffles_few_lines(spark, bronze_uri, compared, tmp_path):
+    uris = str(tmp_path / "silver"), str(tmp_path / "rejects")
+    rejects = build_silver_with_rejects(spark, bronze_uri, *uris)
+    assert bag(rejects.select("stock_code", "reason")) == {(code, "duplicate"): 2 for code in "012"}
+    assert max(compared) < 500

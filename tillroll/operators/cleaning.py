@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import as_rows
 from tillroll.functions.parsing import parse_number, parse_quantity, parse_timestamp
 from tillroll.operators.rows import (
-    count_copies,
+    count_stored_copies,
     distinct_rows,
     distinct_stored_rows,
     expand_copies,
@@ -108,7 +108,7 @@ def split_lines(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     All copies of a row but one are a ``duplicate``; the last is judged by ``reject_reason``.
     """
     lines = line_contents(bronze)
-    counted = materialize(count_copies(lines))
+    counted = materialize(count_stored_copies(lines))
     outcomes = as_rows(
         [
             {"reason": "duplicate", "rows": F.col("copies") - 1},
