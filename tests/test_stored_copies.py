@@ -66,3 +66,11 @@ def test_keeping_rejects_shuffles_few_lines(spark, bronze_uri, compared, tmp_pat
     rejects = build_silver_with_rejects(spark, bronze_uri, *uris)
     assert bag(rejects.select("stock_code", "reason")) == {(code, "duplicate"): 2 for code in "012"}
     assert max(compared) < 500
+
+
+def test_balancing_the_layers_shuffles_few_lines(spark, bronze_uri, compared, tmp_path):
+    bronze = spark.read.parquet(bronze_uri)
+    performance = publish("business_performance", bronze.distinct(), str(tmp_path))
+    (month,) = monthly_balance(bronze, bronze.distinct(), performance).collect()
+    assert (month.bronze_rows, month.duplicate_rows, month.silver_rows) == (LINES + 6, 6, LINES)
+    assert max(compared) < 500

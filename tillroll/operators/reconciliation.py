@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import line_amount, rounded, sum_or_zero
 from tillroll.functions.calendar import month_of
 from tillroll.operators.cleaning import conform_silver, has_keys, is_sale, reject_reason
-from tillroll.operators.rows import count_copies, distinct_rows
+from tillroll.operators.rows import count_stored_copies, distinct_rows
 from tillroll.schema import gold_names, line_contents, standard_names
 
 # Sums of doubles differ in their last digits with the order in which they are added.
@@ -23,7 +23,7 @@ def monthly_balance(bronze: DataFrame, silver: DataFrame, performance: DataFrame
     month = month_of().alias("month_start")
     lines = line_contents(bronze)
     of_bronze = (
-        count_copies(lines)
+        count_stored_copies(lines)
         .groupBy(month)
         .agg(
             F.sum("copies").alias("bronze_rows"),
