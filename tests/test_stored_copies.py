@@ -74,3 +74,10 @@ def test_balancing_the_layers_shuffles_few_lines(spark, bronze_uri, compared, tm
     (month,) = monthly_balance(bronze, bronze.distinct(), performance).collect()
     assert (month.bronze_rows, month.duplicate_rows, month.silver_rows) == (LINES + 6, 6, LINES)
     assert max(compared) < 500
+
+
+def test_the_first_merge_compares_few_lines(spark, bronze_uri, compared, tmp_path):
+    silver = IncrementalSilver(spark, str(tmp_path / "silver"))
+    silver.merge(spark.read.parquet(bronze_uri))
+    assert silver.read().count() == silver.read().distinct().count() == LINES
+    assert max(compared) < 500

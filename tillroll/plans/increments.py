@@ -13,7 +13,7 @@ from tillroll.functions.calendar import day_of, wall_clock
 from tillroll.functions.columns import literal_table
 from tillroll.operators.cleaning import is_sale
 from tillroll.operators.membership import may_be_listed
-from tillroll.operators.rows import mark_new, whole_row
+from tillroll.operators.rows import distinct_stored_rows, mark_new, whole_row
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
 from tillroll.sources import compaction, files
@@ -118,8 +118,10 @@ class IncrementalSilver:
         """
         compaction.recover(self.spark, self.uri, MONTH)
         sales, (last, months) = _in_stored_form(lines), self._progress()
-        history = self._possible_copies(sales) if months else self.no_lines()
-        unseen = mark_new(history, sales).where("is_new").drop("is_new")
+        if months:
+            unseen = mark_new(self._possible_copies(sales), sales).where("is_new").drop("is_new")
+        else:
+            unseen = distinct_stored_rows(sales)
         stamped = unseen.withColumns({"increment": F.lit(last + 1), MONTH: month_key()})
         laid_out = stamped.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "invoice_date")
 
