@@ -7,9 +7,9 @@ document then receives the blocks of its other sources around those seeds, and `
 the seeds into passages. The first copy of a passage stays.
 
 The first holders of a passage's seeds may each have only a fragment of it. A copy and its source
-then have the same fragments near each other, so ``pairing`` joins such pairs too: with the
-first document that has the pair, and if that leaves them uncut and they span ``min_words``, with
-every earlier one. Only this last step is quadratic, in the documents that share a pair.
+then have the same fragments near each other, so ``pairing`` joins such pairs too: with the first
+document that has the pair, and if that leaves them uncut and they span ``min_words``, with every
+earlier one. Only this last step is quadratic, in the documents that share a pair.
 
 Words are separated by ASCII white space, with A-Z lower-cased. Null, empty and short texts repeat
 nothing, and rows without an id and repeats within one document are left alone. Rows that share an
