@@ -55,9 +55,20 @@ def order_figures(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def performance(silver: DataFrame) -> DataFrame:
-    """The gold sales table: figures per invoice time and country, with calendar parts and AOV."""
+    """The gold sales table: figures per invoice time and country, with calendar parts and AOV.
+
+    Few orders share such a key, so ``order_figures`` would shuffle each up to seven times. Invoices
+    and customers are listed by a narrow scan each instead, and then counted together.
+    """
     keys = ["invoice_date", "country"]
-    figures = order_figures(orders_by(silver, keys), keys)
+    invoices = silver.groupBy(*keys, "invoice").agg(*revenue_and_volume())
+    customers = silver.select(*keys, "customer_id").distinct()
+    listed = invoices.unionByName(customers, allowMissingColumns=True)
+    figures = listed.groupBy(*keys).agg(
+        *_sums("revenue", "sales_volume"),
+        F.count("invoice").alias("order_count"),
+        F.count("customer_id").alias("customer_count"),
+    )
     return figures.withColumns({**calendar_parts(), "aov": average_order_value()})
 
 

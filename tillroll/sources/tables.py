@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from tillroll.functions.columns import named
 from tillroll.sources import files
 
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 
 class SchemaMismatch(ValueError):
     """The offered rows don't fit the schema of the stored table."""
@@ -27,6 +29,10 @@ def _siblings(uri: str) -> tuple[str, str]:
 
 def _overwrite(rows: DataFrame, uri: str, file_format: str, partition_by: Sequence[str]) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if file_format == "parquet":
+        # The more products there are, the more of a file is their names, which Snappy packs poorly.
+        codec = rows.sparkSession.conf.get(_PARQUET_CODEC, None) or "zstd"
+        writer = writer.option("compression", codec)
     writer.partitionBy(*partition_by).save(uri, file_format)
 
 
