@@ -105,6 +105,18 @@ def bag(rows, *columns):
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them all jobs together have read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def data_files(folder):
     return {path for path in Path(folder).rglob("part-*")}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import sum_or_zero
 from tillroll.functions.columns import as_rows, named
-from tillroll.operators.rows import repeated_rows
+from tillroll.operators.rows import Census, repeated_rows, row_hash
 from tillroll.schema import line_contents
 
 _COPIES = "_copies"
@@ -72,18 +72,22 @@ def nonpositive_aov() -> Check:
 def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """``(position, metric, column_name, value)`` for each check.
 
-    Checks that compare rows see the ``repeated_rows``; all others share one scan. A check whose
-    column is missing has a null value, since 0 would claim that it passed.
+    Checks that compare rows see the ``repeated_rows``; all others share one scan, which also sizes
+    the search for those rows. A check whose column is missing has a null value, since 0 would claim
+    that it passed.
     """
+    present = {None, *map(str.lower, table.columns)}
 
     def value(check: Check) -> Column:
-        return sum_or_zero(F.when((F.col(_COPIES) > 1) == check.compares_rows, check.weight))
+        return sum_or_zero(check.weight) if check.needs in present else F.lit(None)
 
-    weighted = table.withColumn(_COPIES, F.lit(1))
+    weighted, values = table.withColumn(_COPIES, F.lit(1)), list(map(value, checks))
     if any(check.compares_rows for check in checks):
-        weighted = weighted.union(repeated_rows(table, _COPIES))
-    present = {None, *map(str.lower, table.columns)}
-    values = [value(check) if check.needs in present else F.lit(None) for check in checks]
+        plain = [n for n, c in enumerate(checks) if c.needs in present and not c.compares_rows]
+        census = Census.take(weighted, row_hash(table), [checks[index].weight for index in plain])
+        for index, total in zip(plain, census.sums):
+            values[index] = F.lit(total)
+        weighted = repeated_rows(table, _COPIES, census)
     return weighted.agg(F.array(*values).cast("array<bigint>").alias("values")).select(
         as_rows(
             {

@@ -1,7 +1,8 @@
 """Operators on whole rows of any table: counting, choosing and repeating them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,22 +38,52 @@ def tasks_for(row_count: int) -> int:
     return max(preferred, math.ceil(row_count / _MOST_ROWS_PER_TASK), 2)
 
 
-def _per_distinct_row(rows: DataFrame, columns: Sequence[str], aggregate: Column) -> DataFrame:
+def row_hash(rows: DataFrame) -> Column:
+    """A hash that all copies of a row share. It leaves out maps, which Spark doesn't hash."""
+    return F.xxhash64(whole_row(rows.drop(*(name for name, kind in rows.dtypes if "map<" in kind))))
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_SLOTS))
+
+
+@dataclass(frozen=True)
+class Census:
+    """What one scan tells about a table: its rows in each slot of a key, and some ``sums``."""
+
+    sizes: Mapping[int, int]
+    sums: Sequence[int]
+
+    @classmethod
+    def take(cls, rows: DataFrame, key: Column, weights: Sequence[Column] = ()) -> "Census":
+        """Size a shuffle by ``key``, and add up each of the integer ``weights`` on the way."""
+        slots = rows.groupBy(_slot(key)).agg(F.count("*"), *map(F.sum, weights)).collect()
+        sums = [sum(slot[2 + index] or 0 for slot in slots) for index in range(len(weights))]
+        return cls({number: size for number, size, *_ in slots}, sums)
+
+    @property
+    def row_count(self) -> int:
+        """The rows of all slots."""
+        return sum(self.sizes.values())
+
+
+def _per_distinct_row(
+    rows: DataFrame, columns: Sequence[str], aggregate: Column, census: Census | None = None
+) -> DataFrame:
     """Each distinct combination of ``columns`` with an ``aggregate`` of its rows.
 
     Whole rows are nearly unique, so aggregating them before the shuffle would hold, and then spill,
     all that a task reads. They are dealt by their first column instead, over as many tasks as their
     number calls for. That keeps the lines of an invoice together, which makes this shuffle, the
-    next one and the stored files smaller. One scan of that column finds the values that would
+    next one and the stored files smaller. A ``census`` of that column finds the values that would
     crowd a task: their rows are aggregated first and dealt by all columns.
     """
     lead, row = named(columns[0]), F.struct(*map(named, columns)).alias("_row")
-    slot = F.pmod(F.xxhash64(lead), F.lit(_SLOTS))
-    sizes = dict(rows.groupBy(slot).count().collect())
-    total = sum(sizes.values())
+    census = census or Census.take(rows, lead)
+    total = census.row_count
     tasks = tasks_for(total)
     limit = total / _SLOTS + max(total / tasks, _ROWS_PER_TASK)
-    is_crowded = slot.isin([number for number, size in sizes.items() if size > limit])
+    is_crowded = _slot(lead).isin([number for number, size in census.sizes.items() if size > limit])
 
     dealt = rows.where(~is_crowded).repartition(tasks, lead)
     ordinary = dealt.groupBy(lead.alias("_lead"), row).agg(aggregate).drop("_lead")
@@ -65,9 +96,12 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return count_copies(rows, "_copies").drop("_copies")
 
 
-def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
-    """Each distinct row with its number of occurrences."""
-    return _per_distinct_row(rows, rows.columns, F.count("*").alias(name))
+def count_copies(rows: DataFrame, name: str = "copies", census: Census | None = None) -> DataFrame:
+    """Each distinct row with its number of occurrences.
+
+    A ``census`` of the first column, if one is at hand, spares a scan.
+    """
+    return _per_distinct_row(rows, rows.columns, F.count("*").alias(name), census)
 
 
 def count_stored_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
@@ -104,18 +138,21 @@ def mark_new(known: DataFrame, arrived: DataFrame) -> DataFrame:
     return _per_distinct_row(both, arrived.columns, F.bool_and("is_new").alias("is_new"))
 
 
-def repeated_rows(rows: DataFrame, name: str = "copies") -> DataFrame:
+def repeated_rows(rows: DataFrame, name: str = "copies", census: Census | None = None) -> DataFrame:
     """The rows of a stored table that occur more than once, with their number as ``name``.
 
     Unless one task can take the table, hashes are counted first, so that only the rows whose hash
-    repeats are shuffled and compared.
+    repeats are shuffled and compared. A ``census`` of the ``row_hash`` spares a scan.
     """
-    is_repeated = named(name) > 1
-    if rows.count() > _ROWS_PER_TASK:
-        hashed = rows.withColumn("_hash", F.xxhash64(whole_row(rows)))
-        repeated = materialize(count_copies(hashed.select("_hash"), name).where(is_repeated))
-        rows = materialize(hashed.where(may_be_listed(repeated, "_hash")).drop("_hash"))
-    return count_copies(rows, name).where(is_repeated)
+    is_repeated, census = named(name) > 1, census or Census.take(rows, row_hash(rows))
+    if census.row_count <= _ROWS_PER_TASK:
+        # So few rows crowd no task, whichever key they were counted by.
+        return count_copies(rows, name, census).where(is_repeated)
+    hashed = rows.withColumn("_hash", row_hash(rows))
+    counted = _per_distinct_row(hashed, ["_hash"], F.count("*").alias(name), census)
+    is_doubtful = may_be_listed(materialize(counted.where(is_repeated)), "_hash")
+    doubtful = materialize(hashed.where(is_doubtful).drop("_hash"))
+    return count_copies(doubtful, name).where(is_repeated)
 
 
 def expand_copies(

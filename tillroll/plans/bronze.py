@@ -66,15 +66,19 @@ def gate_feed(
     return gate_deliveries(spark.read.parquet(feed_uri), published_uri, quarantine_uri)
 
 
-def gate_deliveries(feed: DataFrame, published_uri: str, quarantine_uri: str) -> DataFrame:
+def gate_deliveries(
+    feed: DataFrame, published_uri: str, quarantine_uri: str, verdicts: DataFrame | None = None
+) -> DataFrame:
     """Publish each delivery that passes its audit, whole and unchanged, and quarantine the rest.
 
     Every delivery is one partition, so running it again replaces it instead of doubling it, and
     deliveries from earlier runs stay. One whose verdict has changed is emptied on its former side.
+    A caller that has stored the feed's ``delivery_verdicts`` can pass them as ``verdicts``.
     Returns the verdicts with the ``published_rows`` read back.
     """
     spark = feed.sparkSession
-    verdicts = materialize(delivery_verdicts(feed))
+    if verdicts is None:
+        verdicts = materialize(delivery_verdicts(feed))
     has_passed = dict(verdicts.select("delivery_id", "passed").collect())
 
     def store(passed: bool, uri: str) -> None:

@@ -17,6 +17,7 @@ from tillroll.operators.rows import distinct_stored_rows, mark_new, whole_row
 from tillroll.schema import LINE_COLUMNS, LINE_SCHEMA, standard_names
 from tillroll.session import broadcast_limit
 from tillroll.sources import compaction, files
+from tillroll.sources.scratch import materialize, release
 from tillroll.sources.tables import check_schema, partition_values, replace_partitions
 
 MONTH = "invoice_month"
@@ -118,10 +119,11 @@ class IncrementalSilver:
         """
         compaction.recover(self.spark, self.uri, MONTH)
         sales, (last, months) = _in_stored_form(lines), self._progress()
-        if months:
-            unseen = mark_new(self._possible_copies(sales), sales).where("is_new").drop("is_new")
-        else:
+        known = self._possible_copies(sales) if months else None
+        if known is None:
             unseen = distinct_stored_rows(sales)
+        else:
+            unseen = mark_new(known, sales).where("is_new").drop("is_new")
         stamped = unseen.withColumns({"increment": F.lit(last + 1), MONTH: month_key()})
         laid_out = stamped.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "invoice_date")
 
@@ -135,6 +137,8 @@ class IncrementalSilver:
                 self._move_in(staging.uri, f"{MONTH}={month}")
         finally:
             staging.remove()
+            if known is not None:
+                release(known)
         self._compact([month for month in gained if month in months])
         months |= dict.fromkeys(gained, last + 1)
         files.write_json(self.spark, self._note_uri, {"last": last + 1, "months": months})
@@ -173,16 +177,21 @@ class IncrementalSilver:
         return reader.parquet(*(files.child(self.uri, f"{MONTH}={month}") for month in months))
 
     def _possible_copies(self, sales: DataFrame) -> DataFrame:
-        """Narrow the history before it is shuffled: a copy has the same day and invoice."""
-        days = lines_per_day(sales)
-        history = self.on_days(days)
-        invoice_hash = F.xxhash64("invoice")
-        invoices = sales.select(invoice_hash.alias("invoice_hash"))
+        """Narrow the history before it is shuffled: a copy has the same day and invoice.
+
+        This takes one scan of the sales and one of their days. The caller releases the result.
+        """
+        invoice_hash = F.xxhash64("invoice").alias("invoice_hash")
+        keys = materialize(sales.select(day_of().alias("invoice_date"), invoice_hash).distinct())
+        days = lines_per_day(keys)
+        history = self.on_days(days).select(*sales.columns, invoice_hash)
         if sum(days.values()) * _BYTES_PER_BROADCAST_KEY > broadcast_limit(self.spark):
-            hashed = history.withColumn("invoice_hash", invoice_hash)
-            is_suspect = may_be_listed(invoices.distinct(), "invoice_hash")
-            return hashed.where(is_suspect).drop("invoice_hash")
-        return history.join(F.broadcast(invoices), invoice_hash == F.col("invoice_hash"), "semi")
+            suspects = history.where(may_be_listed(keys, "invoice_hash"))
+        else:
+            suspects = history.join(F.broadcast(keys), "invoice_hash", "semi")
+        stored = materialize(suspects.drop("invoice_hash"))
+        release(keys)
+        return stored
 
     def _move_in(self, staging_uri: str, folder: str) -> None:
         source, target = files.child(staging_uri, folder), files.child(self.uri, folder)
