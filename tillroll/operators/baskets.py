Count product pairs in tasks sized by the data (product_pair_affinity)

Symptom: The memory of a task that counts product pairs grew with the input, which ends in spills on large tables.
Evidence: On ten times sf0.1, 12 tasks held 23.9 million partial pair counts before their shuffle, up to 268 MB each, against 50 MB for any task on sf0.1.
Fix: Basket items and pairs are dealt over as many tasks as their number calls for and aggregated after that; only pairs of two best sellers, which are few and hot, are counted before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2152 -> 1810 s, shuffle 6.43 -> 5.79 GB, spill 4.22 -> 0.00 GB, read 3.09 -> 2.29 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 1275 -> 772 MB; at 6 GB of input CPU 12977 -> 9511 s, shuffle 51.91 -> 49.83 GB, spill 29.26 -> 6.56 GB, read 24.01 -> 21.82 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 1275 -> 1107 MB; with hot keys, at 1 GB of input CPU 2189 -> 1695 s, shuffle 6.63 -> 5.96 GB, spill 4.32 -> 0.00 GB, read 3.32 -> 2.44 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 1275 -> 805 MB.

@@ -1,6 +1,7 @@
 """Products that are ordered together. A basket is the set of stock codes on one invoice."""
 
 import math
+from collections.abc import Mapping
 from fractions import Fraction
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import coded
 from tillroll.operators.lookup import Dimension, lookup, lookup_all
-from tillroll.operators.rows import top_per_group
+from tillroll.operators.rows import distinct_rows, tasks_for, top_per_group
 from tillroll.sources.scratch import materialize, release
 
 # Baskets with more products than this are bulk orders, and are cut into chunks of about this size.
@@ -17,18 +18,36 @@ CHUNK_SIZE = 512
 _SIDES = ("one", "other")
 # A product's orders of one kind are summed up in a signature of this many 64-bit words.
 _SIGNATURE_WORDS = 4
+_PAIRS_FORMED_PER_TASK = 2_000_000
+# This many products make half a million different pairs, which any task can hold.
+_BEST_SELLERS = 1000
 
 
-def _basket_items(sales: DataFrame) -> tuple[DataFrame, int]:
-    """The stored distinct ``(invoice, stock_code)`` rows, and the number of baskets."""
-    items = materialize(coded(sales).select("invoice", "stock_code").distinct())
-    return items, items.select("invoice").distinct().count()
+def _basket_items(sales: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The stored distinct ``(invoice, stock_code)`` rows, and their ``_baskets_by_size``."""
+    items = materialize(distinct_rows(coded(sales).select("invoice", "stock_code")))
+    return items, _baskets_by_size(items)
+
+
+def _basket_sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("invoice").agg(F.count("*").alias("size"))
+
+
+def _baskets_by_size(items: DataFrame) -> dict[int, int]:
+    """How many baskets there are of each size."""
+    return dict(_basket_sizes(items).groupBy("size").count().collect())
+
+
+def _pairing_rows(baskets_by_size: Mapping[int, int], most_products: float = math.inf) -> int:
+    """How many items and pairs some baskets have, if ``most_products`` of each take part."""
+    sizes = baskets_by_size.items()
+    return sum(count * math.comb(min(size, most_products) + 1, 2) for size, count in sizes)
 
 
 def _common_products(items: DataFrame, min_orders: int) -> DataFrame:
-    """The products in enough baskets, stored with their ``orders`` and a unique number."""
+    """The products in enough baskets, stored with their ``orders`` and numbered best first."""
     counts = items.groupBy("stock_code").agg(F.count("*").alias("orders"))
-    common = counts.where(F.col("orders") >= min_orders)
+    common = counts.where(F.col("orders") >= min_orders).orderBy(F.desc("orders"), "stock_code")
     return materialize(common.withColumn("product", F.monotonically_increasing_id()))
 
 
@@ -37,20 +56,24 @@ def pair_affinity(sales: DataFrame, min_orders: int = 5, chunk_size: int = CHUNK
 
     Counts are exact and every basket counts. Rare products are removed first, and a large basket
     is paired chunk by chunk in separate tasks. ``_count_pairs_with_bulk`` keeps its many hopeless
-    pairs from being shuffled or stored.
+    pairs from being shuffled or stored. The more pairs there are, the more tasks share them.
     """
-    all_items, baskets = _basket_items(sales)
+    all_items, by_size = _basket_items(sales)
+    baskets, rows = sum(by_size.values()), _pairing_rows(by_size, chunk_size)
     products = _common_products(all_items, min_orders)
+    best_sellers = products.orderBy("product").limit(_BEST_SELLERS)
+    last_best = best_sellers.agg(F.max("product")).first()[0] or 0
     # Pairs of numbers are much cheaper to count than pairs of codes.
     numbers = products.select("stock_code", "product")
     items = lookup(all_items, numbers, ["stock_code"], "inner").select("invoice", "product")
-    sizes = items.groupBy("invoice").agg(F.count("*").alias("size"))
-    bulk_orders = materialize(sizes.where(F.col("size") > chunk_size))
-    if bulk_orders.isEmpty():
-        met = _basket_pairs(items.withColumns({"chunks": F.lit(1), "member": F.col("product")}))
-        counts = met.groupBy(F.least(*_SIDES), F.greatest(*_SIDES)).count()
+    bulk_orders = None
+    if max(by_size, default=0) > chunk_size:
+        bulk_orders = materialize(_basket_sizes(items).where(F.col("size") > chunk_size))
+    if bulk_orders is None or bulk_orders.isEmpty():
+        members = items.withColumns({"chunks": F.lit(1), "member": F.col("product")})
+        counts = _per_pair(_basket_pairs(members, rows), rows, last_best, F.count("*"))
     else:
-        counts = _count_pairs_with_bulk(items, bulk_orders, min_orders, chunk_size)
+        counts = _count_pairs_with_bulk(items, bulk_orders, min_orders, chunk_size, rows, last_best)
 
     frequent = counts.toDF(*_SIDES, "pair_orders").where(F.col("pair_orders") >= min_orders)
     details = products.select("product", F.struct("stock_code", "orders").alias("details"))
@@ -76,10 +99,11 @@ def _on_both_sides(pairs: DataFrame, products: DataFrame, column: str) -> DataFr
     return lookup_all(pairs, roles)
 
 
-def _basket_pairs(items: DataFrame) -> DataFrame:
+def _basket_pairs(items: DataFrame, rows: int) -> DataFrame:
     """The ``member`` values of every two products of a basket, to be filtered or counted at once.
 
-    A task sees at most two of a basket's ``chunks`` at a time.
+    ``rows`` are the items' ``_pairing_rows``, which set the number of tasks. A task sees at most
+    two of a basket's ``chunks`` at a time.
     """
     own, facing, member = F.col("own"), F.col("facing"), F.col("member")
     placed = items.select(
@@ -88,9 +112,10 @@ def _basket_pairs(items: DataFrame) -> DataFrame:
         member,
         F.pmod(F.xxhash64("product"), F.col("chunks")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("facing"),
-    )
-    cell = F.least(own, facing).alias("low"), F.greatest(own, facing).alias("high")
-    cells = placed.groupBy("invoice", "chunks", *cell).agg(
+    ).withColumns({"low": F.least(own, facing), "high": F.greatest(own, facing)})
+    tasks = max(math.ceil(rows / _PAIRS_FORMED_PER_TASK), 2)
+    dealt = placed.repartition(tasks, "invoice", "low", "high")
+    cells = dealt.groupBy("invoice", "chunks", "low", "high").agg(
         F.collect_list(F.when(own <= facing, member)).alias("in_low"),
         F.collect_list(F.when(own > facing, member)).alias("in_high"),
     )
@@ -100,6 +125,24 @@ def _basket_pairs(items: DataFrame) -> DataFrame:
     return firsts.select("chunks", "one", F.explode(partners).alias("other"))
 
 
+def _per_pair(met: DataFrame, rows: int, last_best: int, *aggregates: Column) -> DataFrame:
+    """Each pair of product numbers, the lower first, with ``aggregates`` of its meetings.
+
+    Most pairs are rare, so aggregating them before the shuffle would hold, and then spill, nearly
+    all that a task forms. They are first dealt over as many tasks as ``rows`` meetings call for.
+    Pairs of two best sellers, the products up to ``last_best``, are few and could crowd a task, so
+    they are aggregated where they are formed.
+    """
+    pairs = met.withColumns({"one": F.least(*_SIDES), "other": F.greatest(*_SIDES)})
+    is_popular, tasks = F.col("other") <= last_best, tasks_for(rows)
+    # The pairs of one product compress well together. Each best seller outsells that product, so
+    # it needs splitting only once there are more tasks than best sellers.
+    part = F.col("one") % math.ceil(tasks / _BEST_SELLERS)
+    dealt = pairs.where(~is_popular).withColumn("part", part).repartition(tasks, "other", "part")
+    rare = dealt.groupBy(*_SIDES, "part").agg(*aggregates).drop("part")
+    return rare.union(pairs.where(is_popular).groupBy(*_SIDES).agg(*aggregates))
+
+
 def _order_signatures(sized: DataFrame) -> DataFrame:
     """Per product, how many ``bulk`` and ``small`` orders it is in, and which bits they hash to."""
     bit = F.pmod(F.xxhash64("invoice"), F.lit(64 * _SIGNATURE_WORDS)).cast("int")
@@ -124,7 +167,12 @@ def _most_shared(kind: str) -> Column:
 
 
 def _count_pairs_with_bulk(
-    items: DataFrame, bulk_orders: DataFrame, min_orders: int, chunk_size: int
+    items: DataFrame,
+    bulk_orders: DataFrame,
+    min_orders: int,
+    chunk_size: int,
+    small_rows: int,
+    last_best: int,
 ) -> DataFrame:
     """Exact counts for a superset of the pairs that reach ``min_orders``.
 
@@ -142,13 +190,16 @@ def _count_pairs_with_bulk(
         ~F.array_contains("sat_out", F.col("invoice")).eqNullSafe(True)
     )
     chunks = F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1))
-    numbers = [f"{side}.product" for side in _SIDES]
-    unseen = F.max(_most_shared("bulk")) - F.count_if(F.col("chunks") > 1)
-    found = materialize(
-        _basket_pairs(taking_part.withColumn("chunks", chunks))
+    rows = small_rows + _pairing_rows(_baskets_by_size(taking_part.dropna(subset="size")))
+    numbers = [F.col(f"{side}.product").alias(side) for side in _SIDES]
+    met = (
+        _basket_pairs(taking_part.withColumn("chunks", chunks), rows)
         .where(_most_shared("bulk") + _most_shared("small") >= min_orders)
-        .groupBy(F.least(*numbers), F.greatest(*numbers))
-        .agg(F.count("*"), F.least(unseen, F.lit(min_orders - 1)))
+        .select(*numbers, "chunks", _most_shared("bulk").alias("most_bulk"))
+    )
+    unseen = F.max("most_bulk") - F.count_if(F.col("chunks") > 1)
+    found = materialize(
+        _per_pair(met, rows, last_best, F.count("*"), F.least(unseen, F.lit(min_orders - 1)))
         .toDF(*_SIDES, "seen", "unseen")
         .where(F.col("seen") + F.col("unseen") >= min_orders)
     )
@@ -169,7 +220,8 @@ def frequent_sets(sales: DataFrame, min_share: float = 0.005, min_orders: int =
     but the last of their members. Counting is an ordinary aggregation. MLlib's FP-growth would
     instead gather all baskets of a best seller in one task's memory.
     """
-    items, baskets = _basket_items(sales)
+    items, by_size = _basket_items(sales)
+    baskets = sum(by_size.values())
     needed = max(min_orders, math.ceil(Fraction(str(min_share)) * baskets))
     products = _common_products(items, needed)
     # Rare products come first, so that the sets being extended are in few baskets.
