@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, counting_reads, line, table
 from tillroll.operators import rows as row_operators
+from tillroll.operators.cleaning import clean_stored_lines
 from tillroll.operators.reconciliation import monthly_balance
 from tillroll.plans.gold import publish
 from tillroll.plans.increments import IncrementalSilver
@@ -55,6 +56,39 @@ def test_rows_with_equal_hashes_are_still_told_apart(spark):
     assert bag(counted.where("copies > 1")) == {(None, 0, None, 2): 1, (None, None, 0, 2): 1}
 
 
+def test_cleaning_scans_bronze_four_times_and_stores_only_hashes(spark, bronze_uri, monkeypatch):
+    stored, materialize = [], row_operators.materialize
+
+    def watched(rows):
+        stored.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(row_operators, "materialize", watched)
+    bronze, read = counting_reads(spark.read.parquet(bronze_uri))
+    assert clean_stored_lines(bronze).count() == LINES
+    assert read.value <= 4 * (LINES + 6)
+    assert stored == ["_hash"]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_small_table_is_scanned_twice(spark, copies):
+    odd = [line(), line(invoice=None), line(description=""), dict.fromkeys(line())]
+    rows, read = counting_reads(table(spark, odd * copies))
+    found = bag(row_operators.count_stored_copies(rows))
+    assert found == {(*row.values(), copies): 1 for row in odd * copies}
+    assert read.value <= 2 * len(odd) * copies
+
+
+def test_a_huge_invoice_of_copies_is_spread_over_tasks(cluster):
+    lines = cluster.range(2 * LINES, numPartitions=2)
+    rows = lines.selectExpr("string(NULL) AS invoice", "id DIV 2 AS item")
+    counted = row_operators.count_stored_copies(rows)
+    tasks = counted.selectExpr("spark_partition_id() AS task", "copies").groupBy("task", "copies")
+    sizes = tasks.count().collect()
+    assert sum(size for _, _, size in sizes) == LINES
+    assert all(copies == 2 and size < LINES / 4 for _, copies, size in sizes)
+
+
 def test_building_silver_shuffles_few_lines(spark, bronze_uri, compared, tmp_path):
     silver = build_silver(spark, bronze_uri, str(tmp_path / "silver"))
     assert silver.count() == silver.distinct().count() == LINES

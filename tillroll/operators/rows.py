@@ -109,18 +109,21 @@ def count_stored_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
 
     Unless one task can take the table, a short hash of each row is counted first, beside a hash of
     its first column. The lines of an invoice share the latter, so both compress to a few bytes. A
-    row that is alone with its hashes has no copy, and stays where it is.
+    row that is alone with its hashes has no copy, and stays where it is. One census sizes both the
+    shuffle of the hashes and that of the other rows.
     """
-    if rows.count() <= _ROWS_PER_TASK:
-        return count_copies(rows, name)
     lead = F.xxhash64(named(rows.columns[0]))
+    census = Census.take(rows, lead)
+    if census.row_count <= _ROWS_PER_TASK:
+        return count_copies(rows, name, census)
     mark = F.xxhash64(*map(named, rows.columns)).bitwiseAND(_SHORT_HASH)
-    counted = count_copies(rows.select(lead.alias("lead"), mark.alias("mark")))
+    counted = count_copies(rows.select(lead.alias("lead"), mark.alias("mark")), census=census)
     key = F.col("lead").bitwiseXOR(F.col("mark")).alias("_hash")
     is_doubtful = may_be_listed(materialize(counted.where("copies > 1").select(key)), "_hash")
     hashed = rows.withColumn("_hash", lead.bitwiseXOR(mark))
     single = hashed.where(~is_doubtful).drop("_hash").select("*", F.lit(1).cast("long").alias(name))
-    return single.union(count_copies(materialize(hashed.where(is_doubtful).drop("_hash")), name))
+    doubtful = hashed.where(is_doubtful).select(lead.alias("_hash"), *map(named, rows.columns))
+    return single.union(count_copies(doubtful, name, census).drop("_hash"))
 
 
 def distinct_stored_rows(rows: DataFrame) -> DataFrame:
